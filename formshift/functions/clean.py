@@ -51,7 +51,7 @@ def is_plain_number(c: str | Column) -> Column:
 def parse_date(c: str | Column, formats: Iterable[str] = DATE_FORMATS, strip: bool = True) -> Column:
     """First format that reads the whole text as a valid date, else NULL."""
     c = strip_ws(c) if strip else col_of(c)
-    return F.coalesce(*[F.try_to_date(c, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
 
 
 def matched_format(c: str | Column, formats: Iterable[str] = DATE_FORMATS, strip: bool = True) -> Column:
@@ -59,14 +59,14 @@ def matched_format(c: str | Column, formats: Iterable[str] = DATE_FORMATS, strip
     c = strip_ws(c) if strip else col_of(c)
     expr = None
     for f in formats:
-        hit = F.try_to_date(c, F.lit(f)).isNotNull()
+        hit = F.try_to_date(c, f).isNotNull()
         expr = F.when(hit, F.lit(f)) if expr is None else expr.when(hit, F.lit(f))
     return expr
 
 
 def strict_date(c: str | Column, fmt: str = "d/M/yyyy") -> Column:
     """Date read with one format and no trimming; NULL when it does not fit."""
-    return F.try_to_date(col_of(c), F.lit(fmt))
+    return F.try_to_date(col_of(c), fmt)
 
 
 def to_flag(c: str | Column, true_value: str = "YES", strip: bool = True,
@@ -126,13 +126,13 @@ def bad_number(c: str | Column) -> Column:
 
 def to_int_if_digits(c: str | Column, strip: bool = False) -> Column:
     v = F.trim(col_of(c)) if strip else col_of(c)
-    return F.when(v.rlike(ALL_DIGITS), F.try_cast(v, "int"))
+    return F.when(v.rlike(ALL_DIGITS), v.try_cast("int"))
 
 
 def extract_number(c: str | Column, precision: int = 10, scale: int = 2) -> Column:
     """First ``digits[.digits]`` in free text as a decimal, else NULL."""
     hit = F.regexp_substr(col_of(c), F.lit(r"[0-9]+(\.[0-9]+)?"))
-    return F.try_cast(hit, f"decimal({precision},{scale})")
+    return hit.try_cast(f"decimal({precision},{scale})")
 
 
 def fiscal_year(c: str | Column, start_month: int = 4) -> Column:

@@ -163,7 +163,7 @@ def _integer_shares_sql(x: str) -> str:
             "regexp_extract(trim(i), '^(.*)\\(([0-9]+)\\)$', 2) || '>>0' ELSE trim(i) END")
     return (f"CASE WHEN {x} IS NULL OR {x} = '' THEN NULL "
             f"WHEN strpos({x}, ',') = 0 AND strpos({x}, '(') = 0 THEN {x} || '>>100>>0' "
-            f"ELSE array_to_string(list_transform(string_split({x}, ','), i -> {item}), ', ') END")
+            f"ELSE array_to_string(list_transform(string_split({x}, ','), lambda i: {item}), ', ') END")
 
 
 COST_PROFIT_HEADER_SQL = f"""
@@ -206,7 +206,7 @@ def _lenient_shares_sql(x: str) -> str:
     item = ("trim(split_part(i, '(', 1)) || '>>' || CASE WHEN strpos(i, '(') > 0 "
             "THEN trim(replace(split_part(split_part(i, '(', 2), ')', 1), '%', '')) ELSE '100' END || '>>20>>'")
     return (f"CASE WHEN {x} IS NULL OR {x} = '' THEN NULL "
-            f"ELSE array_to_string(list_transform(string_split({x}, ','), i -> {item}), ',') END")
+            f"ELSE array_to_string(list_transform(string_split({x}, ','), lambda i: {item}), ',') END")
 
 
 BANK_GUARANTEE_HEADER_SQL = f"""
@@ -433,8 +433,10 @@ def first_active_comment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 FIRST_ACTIVE_COMMENT_SQL = """
-SELECT comment_id, arg_min(id, id) AS id, arg_min(comment_data, id) AS comment_data,
-       arg_min(created_on, id) AS created_on, CAST(count(*) AS INTEGER) AS active_count
-FROM form_comments WHERE is_active = '1' GROUP BY comment_id
+SELECT f.comment_id, f.id, f.comment_data, f.created_on, n.active_count
+FROM (SELECT DISTINCT ON (comment_id) comment_id, id, comment_data, created_on
+      FROM form_comments WHERE is_active = '1' ORDER BY comment_id, id) f
+JOIN (SELECT comment_id, CAST(count(*) AS INTEGER) AS active_count
+      FROM form_comments WHERE is_active = '1' GROUP BY comment_id) n USING (comment_id)
 """
 

@@ -57,8 +57,8 @@ def latest_live(codes: Sequence[str] | None, earliest: bool = False, live: bool
 
 CREATORS_MIGRATED = "(SELECT migrated_user_id, min(user_id) AS user_id FROM user_map WHERE is_migrated = 1 GROUP BY 1)"
 CREATORS_ANY = "(SELECT migrated_user_id, min(user_id) AS user_id FROM user_map GROUP BY 1)"
-FIRST_COMMENT = ("(SELECT comment_id, arg_min(comment_data, id) AS comment_data FROM form_comments "
-                 "WHERE is_active = '1' GROUP BY 1)")
+FIRST_COMMENT = ("(SELECT DISTINCT ON (comment_id) comment_id, comment_data FROM form_comments "
+                 "WHERE is_active = '1' ORDER BY comment_id, id)")
 REGISTRY = "(SELECT DISTINCT ref_id FROM work_items)"
 
 
