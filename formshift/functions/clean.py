@@ -25,8 +25,11 @@ MONTH_NAMES = {
     "9": "September", "10": "October", "11": "November", "12": "December",
 }
 
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
-ALL_DIGITS = r"^[0-9]+$"
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+ALL_DIGITS = r"^[0-9]+\z"
+# White space as Python's str.split() sees it: ASCII space and controls,
+# the information separators, NEL and every Unicode space separator.
+WORD_SPACE = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]"
 
 
 def col_of(c: str | Column) -> Column:
@@ -149,7 +152,7 @@ def month_name(c: str | Column) -> Column:
 
 def split_names(c: str | Column) -> tuple[Column, Column, Column]:
     """First, middle and last name from white-space separated words; missing parts ''."""
-    words = F.filter(F.split(F.coalesce(col_of(c), F.lit("")), r"\s+"), lambda w: w != F.lit(""))
+    words = F.filter(F.split(F.coalesce(col_of(c), F.lit("")), WORD_SPACE + "+"), lambda w: w != F.lit(""))
     n = F.size(words)
     first = F.coalesce(F.try_element_at(words, F.lit(1)), F.lit(""))
     last = F.when(n >= 2, F.element_at(words, -1)).otherwise(F.lit(""))
@@ -172,6 +175,9 @@ def recode_shares_lenient(c: str | Column) -> Column:
     return F.when(F.nullif(c, F.lit("")).isNotNull(), F.array_join(F.transform(items, one), ","))
 
 
+_SHARE_ITEM = r"^(.*)\(([0-9]+)\)\z"
+
+
 def recode_shares_integer(c: str | Column) -> Column:
     """'A(60),B(40)' to 'A>>60>>0, B>>40>>0'; a single name gets '>>100>>0'."""
     c = col_of(c)
@@ -179,9 +185,9 @@ def recode_shares_integer(c: str | Column) -> Column:
     items = F.transform(F.split(c, ",", -1), lambda i: F.trim(i))
     recoded = F.transform(
         items,
-        lambda i: F.when(i.rlike(r"\([0-9]+\)$"),
-                         F.concat(F.trim(F.regexp_extract(i, r"^(.*)\(([0-9]+)\)$", 1)), F.lit(">>"),
-                                  F.regexp_extract(i, r"^(.*)\(([0-9]+)\)$", 2), F.lit(">>0")))
+        lambda i: F.when(i.rlike(_SHARE_ITEM),
+                         F.concat(F.trim(F.regexp_extract(i, _SHARE_ITEM, 1)), F.lit(">>"),
+                                  F.regexp_extract(i, _SHARE_ITEM, 2), F.lit(">>0")))
         .otherwise(i))
     return (F.when(c.isNull() | (c == F.lit("")), F.lit(None).cast("string"))
             .when(single, F.concat(c, F.lit(">>100>>0")))

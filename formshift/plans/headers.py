@@ -157,18 +157,9 @@ def migrate_cost_profit_header(spark: SparkSession, source_dir: str) -> DataFram
     return cost_profit_header(load_many(spark, source_dir, ["forms", "work_items", "user_map", "form_comments"])).output
 
 
-def _integer_shares_sql(x: str) -> str:
-    item = ("CASE WHEN regexp_matches(trim(i), '\\([0-9]+\\)$') "
-            "THEN trim(regexp_extract(trim(i), '^(.*)\\(([0-9]+)\\)$', 1)) || '>>' || "
-            "regexp_extract(trim(i), '^(.*)\\(([0-9]+)\\)$', 2) || '>>0' ELSE trim(i) END")
-    return (f"CASE WHEN {x} IS NULL OR {x} = '' THEN NULL "
-            f"WHEN strpos({x}, ',') = 0 AND strpos({x}, '(') = 0 THEN {x} || '>>100>>0' "
-            f"ELSE array_to_string(list_transform(string_split({x}, ','), lambda i: {item}), ', ') END")
-
-
 COST_PROFIT_HEADER_SQL = f"""
 SELECT v.refid AS application_number, coalesce(u.user_id, 5) AS created_by, v.created_on AS creation_date,
-       v.blockname AS block_name, {_integer_shares_sql('v.consortium')} AS consortium_shares,
+       v.blockname AS block_name, {q.integer_shares('v.consortium')} AS consortium_shares,
        CASE upper(trim(v.ocr_avaiable)) WHEN 'YES' THEN 'Yes' WHEN 'NO' THEN 'No' END AS ocr_available,
        {q.one_date('v.dos_contract', 'd/M/yyyy')} AS contract_date, c.comment_data AS remarks,
        34 AS process_id, 'DRAFT' AS current_status, 1 AS is_active, 1 AS is_migrated
@@ -202,16 +193,10 @@ def migrate_bank_guarantee_header(spark: SparkSession, source_dir: str) -> DataF
     return bank_guarantee_header(load_many(spark, source_dir, ["forms", "work_items", "user_map", "form_comments"])).output
 
 
-def _lenient_shares_sql(x: str) -> str:
-    item = ("trim(split_part(i, '(', 1)) || '>>' || CASE WHEN strpos(i, '(') > 0 "
-            "THEN trim(replace(split_part(split_part(i, '(', 2), ')', 1), '%', '')) ELSE '100' END || '>>20>>'")
-    return (f"CASE WHEN {x} IS NULL OR {x} = '' THEN NULL "
-            f"ELSE array_to_string(list_transform(string_split({x}, ','), lambda i: {item}), ',') END")
-
 
 BANK_GUARANTEE_HEADER_SQL = f"""
 SELECT v.refid AS application_number, u.user_id AS created_by, v.created_on AS creation_date,
-       v.blockname AS block_name, {_lenient_shares_sql('v.consortium')} AS consortium_shares,
+       v.blockname AS block_name, {q.lenient_shares('v.consortium')} AS consortium_shares,
        c.comment_data AS remarks, 18 AS process_id, 'DRAFT' AS current_status, 1 AS is_active, 1 AS is_migrated
 FROM {q.latest_live(['BG'], earliest=True)} v
 LEFT JOIN {q.CREATORS_ANY} u ON u.migrated_user_id = v.created_by
