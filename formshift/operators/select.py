@@ -118,3 +118,10 @@ def route_by_range(df: DataFrame, col: str, ranges: Mapping[str, tuple[int, int]
         c = F.col(col).between(lo, hi)
         tag = F.when(c, F.lit(name)) if tag is None else tag.when(c, F.lit(name))
     return df.withColumn(out, tag).filter(F.col(out).isNotNull())
+
+
+def evolve(df: DataFrame, add: Mapping[str, tuple[object, str]] | None = None,
+           rename: Mapping[str, str] | None = None) -> DataFrame:
+    """Bring rows to a newer schema: rename columns, then add typed columns holding their defaults."""
+    out = df.withColumnsRenamed(dict(rename or {}))
+    return out.withColumns({k: F.lit(v).cast(t) for k, (v, t) in (add or {}).items()})

@@ -277,3 +277,12 @@ def highest_live(forms: DataFrame) -> DataFrame:
 
 def latest_per_refid(forms: DataFrame) -> DataFrame:
     return latest_per_key(forms, ["refid"], [F.col("seq"), F.col("created_on"), F.col("created_by")])
+
+
+def pending_applications(forms: DataFrame, work_items: DataFrame, target: DataFrame) -> DataFrame:
+    """Registered live applications not yet in ``target``, with their process code (the rerun guard)."""
+    from formshift.operators.joins import only_new
+
+    v = gate(current_version(forms, None), work_items, "refid", "ref_id")
+    return only_new(v, target, "refid", "application_number").select(
+        F.col("refid").alias("application_number"), "process_code")
