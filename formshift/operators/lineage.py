@@ -19,31 +19,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formshift.session import scratch_dir
+
 
 def dependency_levels(edges: DataFrame, roots: Sequence[str], parent_col: str = "parent_table",
-                      child_col: str = "child_table", checkpoint_every: int = 8) -> DataFrame:
+                      child_col: str = "child_table") -> DataFrame:
     """``(table_name, depth, parent)`` for every node reachable from ``roots``.
 
     depth is the shortest path length plus one (a root is 1); parent is the
-    smallest parent name on a shortest path, NULL for roots.
+    smallest parent name on a shortest path, NULL for roots.  The edge table
+    and each level's frontier are checkpointed, so no level recomputes the
+    edges or the levels before it.
     """
     spark = edges.sparkSession
-    e = edges.select(F.col(parent_col).alias("__parent"), F.col(child_col).alias("__child")).distinct()
+    scratch_dir(spark)
+    e = (edges.select(F.col(parent_col).alias("__parent"), F.col(child_col).alias("__child")).distinct()
+         .checkpoint(eager=True))
     frontier = spark.createDataFrame([(r, 1, None) for r in roots], "table_name string, depth int, parent string")
     visited = frontier
-    level = 1
     while True:
         step = (frontier.join(e, F.col("table_name") == F.col("__parent"))
                 .select(F.col("__child").alias("table_name"), (F.col("depth") + 1).alias("depth"),
                         F.col("__parent").alias("parent")))
         step = step.join(visited.select("table_name"), "table_name", "left_anti")
-        step = step.groupBy("table_name").agg(F.min("depth").alias("depth"), F.min("parent").alias("parent"))
-        level += 1
-        if level % checkpoint_every == 0:
-            step = step.checkpoint(eager=True)
+        step = (step.groupBy("table_name").agg(F.min("depth").alias("depth"), F.min("parent").alias("parent"))
+                .checkpoint(eager=True))
         if step.isEmpty():
             break
-        visited = visited.unionByName(step)
+        visited = visited.unionByName(step).checkpoint(eager=True)
         frontier = step
     return visited
 

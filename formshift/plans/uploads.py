@@ -33,6 +33,7 @@ from pyspark.sql.types import StructType
 from formshift.functions import clean
 from formshift.plans.labels import update_by_key
 from formshift.sources.fileshare import FOUND
+from formshift.sources.snapshots import exists
 
 UPLOADED, NO_ID, FAILED, NO_NAME, NOT_FOUND, UNMAPPED = (
     "uploaded", "no id in response", "upload failed", "no file name", "file not found", "unmapped key")
@@ -85,7 +86,8 @@ def upload_requests(located: DataFrame) -> DataFrame:
     """One request per distinct file, with the metadata of its first slot (by slot, then application)."""
     w = Window.partitionBy("file_id").orderBy("application_number", "document_type_id")
     one = located.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") == 1).drop("__n")
-    return one.withColumn("idempotency_key", idempotency_key()).select(*REQUEST_COLUMNS)
+    extra = [c for c in located.columns if c not in REQUEST_COLUMNS]
+    return one.withColumn("idempotency_key", idempotency_key()).select(*REQUEST_COLUMNS, *extra)
 
 
 def _sender(transport):
@@ -100,7 +102,9 @@ def _sender(transport):
                     with open(row.path, "rb") as fh:
                         content = fh.read()
                     fields = {"referenceNumber": row.application_number, "block": row.block_name,
-                              "regime": row.regime, "financialYear": row.fiscal_year, "label": row.doc_type_name}
+                              "regime": row.regime, "financialYear": row.fiscal_year, "label": row.doc_type_name,
+                              "process": getattr(row, "process_name", None),
+                              "module": getattr(row, "module_name", None)}
                     replies.append(transport.send(row.idempotency_key, row.file_name, content, fields))
                     errors.append(None)
                 except Exception as exc:  # one failed file must not stop the others
@@ -189,7 +193,7 @@ def pending_requests(requests: DataFrame, ledger: DataFrame | None) -> DataFrame
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
-    if not os.path.isdir(path):
+    if not exists(spark, path):
         return None
     return spark.read.parquet(path)
 

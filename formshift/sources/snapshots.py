@@ -36,3 +36,11 @@ def write_snapshots(tables: Mapping[str, DataFrame], run_dir: str, order: Sequen
 
 def read_snapshots(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(p) for name, p in paths.items()}
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked through Spark's Hadoop file system (works for any shared store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))

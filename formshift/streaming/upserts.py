@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formshift.session import scratch_dir
+from formshift.sources.snapshots import exists
 from formshift.sources.tables import EXTRACT_SCHEMAS
 
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
@@ -38,12 +39,9 @@ class VersionedTable:
         self.log = os.path.join(root, "_commits")
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("batch_id long, path string").parquet(self.log)
-        except Exception as exc:  # no commit yet: the log folder does not exist
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        if not exists(self.spark, self.log):
+            return None
+        return self.spark.read.schema("batch_id long, path string").parquet(self.log)
 
     def latest_path(self, before: int | None = None) -> str | None:
         commits = self._commits()

@@ -21,3 +21,11 @@ CASES = {
 def test_matches_reference_sql(spark, sf_dir, name):
     job, sql = CASES[name]
     assert_same(job(spark, sf_dir), duck(sf_dir), sql)
+
+
+def test_child_document_links(spark, sf_dir):
+    from formshift.plans import children
+
+    out = children.link_child_documents(spark, sf_dir)
+    assert_same(out, duck(sf_dir), children.LINK_CHILD_DOCUMENTS_SQL)
+    assert out.filter("child_seq IS NULL").count() > 0 and out.filter("child_seq IS NOT NULL").count() > 0
