@@ -82,7 +82,8 @@ def only_new(df: DataFrame, target: DataFrame, key: str, target_key: str) -> Dat
 
 
 def value_at_offset(anchors: DataFrame, rows: DataFrame, key: str, pos: str, offset: int,
-                    label_col: str, label: str, value_col: str, out: str) -> DataFrame:
+                    label_col: str, label: str, value_col: str, out: str,
+                    anchor_pos: str = "anchor_seq") -> DataFrame:
     """Value of the row exactly ``offset`` places after each anchor if its label matches.
 
     A self-join on (key, position + offset); gaps in positions leave NULL, unlike ``lead``.
@@ -91,7 +92,7 @@ def value_at_offset(anchors: DataFrame, rows: DataFrame, key: str, pos: str, off
     hit = (rows.filter(F.col(label_col) == F.lit(label))
            .groupBy(F.col(key).alias("__k"), F.col(pos).alias("__p"))
            .agg(F.max(value_col).alias(out)))
-    return (anchors.join(hit, (F.col(key) == F.col("__k")) & (F.col(pos) + F.lit(offset) == F.col("__p")),
+    return (anchors.join(hit, (F.col(key) == F.col("__k")) & (F.col(anchor_pos) + F.lit(offset) == F.col("__p")),
                          "left").drop("__k", "__p"))
 
 
@@ -133,10 +134,10 @@ def keep_if_in(df: DataFrame, col: str, other: DataFrame, other_col: str) -> Dat
 
 
 def orphans(child: DataFrame, parent: DataFrame, child_col: Column, parent_col: Column) -> DataFrame:
-    """Child rows whose non-NULL reference has no parent: ``(orphan_value)`` per row."""
-    c = child.select(child_col.alias("orphan_value")).filter(F.col("orphan_value").isNotNull())
+    """Child rows whose non-NULL reference has no parent (all child columns kept)."""
     p = parent.select(parent_col.alias("__p")).filter(F.col("__p").isNotNull()).distinct()
-    return c.join(p, F.col("orphan_value") == F.col("__p"), "left_anti")
+    c = child.filter(child_col.isNotNull())
+    return c.join(p, child_col == F.col("__p"), "left_anti")
 
 
 def attach_parent(child: DataFrame, parent_ids: DataFrame, key: str, parent_key: str,

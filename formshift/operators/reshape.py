@@ -125,3 +125,31 @@ def tag_sections(df: DataFrame, col: str, tags: Mapping[str, Sequence[str]]) ->
     allowed = sorted({v for vs in tags.values() for v in vs})
     out = df.filter(F.col(col).isin(allowed))
     return out.withColumns({t: F.when(F.col(col).isin(list(vs)), 1).otherwise(0) for t, vs in tags.items()})
+
+
+def repeat_stats(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Exact ``(by..., total_rows, distinct_rows, max_copies)`` of rows equal in every column.
+
+    Two phases keep the shuffle small when rows are wide: first every row is
+    reduced to a 64-bit hash and counted per hash (a few bytes per row cross
+    the network); only rows whose hash occurs more than once are then
+    compared in full.  Hash collisions land in the second phase, so counts
+    stay exact.  NULLs compare equal, as in ``distinct``.
+    """
+    cols = list(df.columns)
+    keys = list(by) or ["__all"]
+    base = df if by else df.withColumn("__all", F.lit(1))
+    hashed = base.withColumn("__h", F.xxhash64(*[F.col(c) for c in cols]))
+    per_hash = hashed.groupBy(*keys, "__h").agg(F.count(F.lit(1)).alias("__n"))
+    singles = per_hash.filter(F.col("__n") == 1).groupBy(*keys).agg(F.count(F.lit(1)).alias("__single"))
+    shared = per_hash.filter(F.col("__n") > 1).select(*keys, "__h")
+    candidates = hashed.join(shared, [*keys, "__h"], "left_semi")
+    groups = candidates.groupBy(*keys, *[c for c in cols if c not in keys]).agg(F.count(F.lit(1)).alias("__copies"))
+    multi = groups.groupBy(*keys).agg(F.sum("__copies").alias("__multi_rows"), F.count(F.lit(1)).alias("__multi"),
+                                      F.max("__copies").alias("__max"))
+    out = singles.join(multi, keys, "full")
+    single = F.coalesce(F.col("__single"), F.lit(0))
+    out = out.select(*keys, (single + F.coalesce(F.col("__multi_rows"), F.lit(0))).alias("total_rows"),
+                     (single + F.coalesce(F.col("__multi"), F.lit(0))).alias("distinct_rows"),
+                     F.greatest(F.when(single > 0, F.lit(1)), F.col("__max")).cast("bigint").alias("max_copies"))
+    return out if by else out.drop("__all")

@@ -191,7 +191,13 @@ def flare_meters(t: Tables) -> Result:
         F.col("refid").alias("__r"), "num_seq", "label_text", "label_value")
     band = ((F.col("refid") == F.col("__r")) & (F.col("num_seq") >= F.col("anchor_seq") + 1)
             & (F.col("num_seq") <= F.col("anchor_seq") + FLARE_SPAN))
-    grouped = greatest_by_label(anchors.join(rows, band, "left"), ["refid", "anchor_seq"], METER_FIELDS)
+    # Inner band join plus the anchors themselves (with no label): anchors
+    # without rows still get a row of NULLs, and no outer join keeps the
+    # large side from being split when one application is heavy.
+    matched = anchors.join(rows, band, "inner").select("refid", "anchor_seq", "label_text", "label_value")
+    bare = anchors.select("refid", "anchor_seq", F.lit(None).cast("string").alias("label_text"),
+                          F.lit(None).cast("string").alias("label_value"))
+    grouped = greatest_by_label(matched.unionByName(bare), ["refid", "anchor_seq"], METER_FIELDS)
     out = map_columns(grouped, {"application_number": "refid", "anchor_seq": "anchor_seq",
                                 **{c: c for c in METER_FIELDS}}, {"is_migrated": (1, "int")}, FLARE_COLUMNS)
     return Result(out)

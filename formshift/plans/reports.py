@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from formshift.functions import clean
 from formshift.operators.attachments import application_files
 from formshift.operators.joins import creator_crosswalk, orphans
+from formshift.operators.reshape import repeat_stats
 from formshift.operators.select import is_live
 from formshift.plans import sqlparts as q
 from formshift.sources.tables import load, load_many
@@ -30,13 +31,13 @@ def form_type(refid_col: str = "refid"):
 
 
 def reconcile(forms: DataFrame, work_items: DataFrame, user_map: DataFrame) -> DataFrame:
-    """Applications at each migration gate per process code, from one scan of ``forms``."""
-    copies = forms.groupBy(*forms.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    volume = copies.groupBy("process_code").agg(
-        F.sum("__copies").alias("versions"), F.count(F.lit(1)).alias("__distinct"),
-        F.count_distinct("refid").alias("source_apps"))
+    """Applications at each migration gate per process code."""
+    volume = forms.groupBy("process_code").agg(F.count(F.lit(1)).alias("versions"),
+                                               F.count_distinct("refid").alias("source_apps"))
+    distinct = repeat_stats(forms, ["process_code"]).select("process_code", F.col("distinct_rows").alias("__distinct"))
+    volume = volume.join(distinct, "process_code")
     order = F.struct("seq", "created_on", "created_by")
-    live = (copies.filter(is_live("status")).groupBy("process_code", "refid")
+    live = (forms.filter(is_live("status")).groupBy("process_code", "refid")
             .agg(F.max_by("created_by", order).alias("__creator")))
     registry = work_items.select(F.col("ref_id").alias("__reg")).distinct().withColumn("__gated", F.lit(True))
     users = creator_crosswalk(user_map).select(F.col("legacy_user").alias("__u"), F.lit(True).alias("__known"))
@@ -162,9 +163,12 @@ def orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_many(spark, source_dir, {n for r in RELATIONS.values() for n in (r[0], r[2])})
     parts = []
     for name, (child, ccol, parent, pcol) in RELATIONS.items():
-        found = orphans(t[child], t[parent], F.col(ccol).cast("string"), F.col(pcol).cast("string"))
-        parts.append(found.groupBy("orphan_value").agg(F.count(F.lit(1)).alias("child_rows"))
-                     .select(F.lit(name).alias("relation"), "orphan_value", "child_rows"))
+        # Count per child value first: partial aggregation shrinks a heavily
+        # repeated value to one row before the anti-join shuffle.
+        values = (t[child].filter(F.col(ccol).isNotNull())
+                  .groupBy(F.col(ccol).cast("string").alias("orphan_value")).agg(F.count(F.lit(1)).alias("child_rows")))
+        found = orphans(values, t[parent], F.col("orphan_value"), F.col(pcol).cast("string"))
+        parts.append(found.select(F.lit(name).alias("relation"), "orphan_value", "child_rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -182,11 +186,9 @@ DUPLICATE_TABLES = ("forms", "form_fields", "form_labels", "form_json", "work_it
 
 def repeat_profile(df: DataFrame, name: str) -> DataFrame:
     """``(table_name, total_rows, distinct_rows, repeated, max_copies)`` of one table."""
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    return copies.agg(F.lit(name).alias("table_name"), F.sum("__n").alias("total_rows"),
-                      F.count(F.lit(1)).alias("distinct_rows"), F.max("__n").alias("max_copies")).select(
-        "table_name", "total_rows", "distinct_rows", (F.col("total_rows") - F.col("distinct_rows")).alias("repeated"),
-        "max_copies")
+    stats = repeat_stats(df)
+    return stats.select(F.lit(name).alias("table_name"), "total_rows", "distinct_rows",
+                        (F.col("total_rows") - F.col("distinct_rows")).alias("repeated"), "max_copies")
 
 
 def duplicate_row_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -217,7 +219,10 @@ def creator_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     per_user = joined.groupBy("user_id").agg(
         F.count_distinct("refid").alias("applications"), F.sum("__v").alias("versions"),
         F.min("__f").alias("first_created"), F.max("__l").alias("last_created"))
-    return per_user.withColumn("share", F.col("versions") / F.sum("versions").over(Window.partitionBy()))
+    # The total is one row: joining it on a constant key broadcasts a single value.
+    total = t["forms"].agg(F.count(F.lit(1)).alias("__total")).withColumn("__one", F.lit(1))
+    return (per_user.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
+            .withColumn("share", F.col("versions") / F.col("__total")).drop("__one", "__total"))
 
 
 CREATOR_WORKLOAD_SQL = f"""
@@ -295,8 +300,12 @@ def meter_count_check(labels: DataFrame) -> DataFrame:
               .select(F.col("refid").alias("__mr"), F.col("num_seq").alias("__mp")).distinct())
     in_range = ((F.col("refid") == F.col("__mr")) & (F.col("__mp") > F.col("anchor_seq") + 1)
                 & (F.col("__next").isNull() | (F.col("__mp") < F.col("__next"))))
-    found = nxt.join(meters, in_range, "left").groupBy("refid", "anchor", "anchor_seq", "declared_text").agg(
-        F.count("__mp").alias("found_rows"))
+    # Inner band join (adaptive execution may split a large application on
+    # either side); anchors with no meter rows come back through the counts join.
+    counts = (nxt.join(meters, in_range, "inner").groupBy(F.col("refid").alias("__fr"), F.col("anchor_seq").alias("__fa"))
+              .agg(F.count(F.lit(1)).alias("__found")))
+    found = (nxt.join(counts, (F.col("refid") == F.col("__fr")) & (F.col("anchor_seq") == F.col("__fa")), "left")
+             .withColumn("found_rows", F.coalesce(F.col("__found"), F.lit(0)).cast("bigint")))
     declared = clean.to_int_if_digits("declared_text", strip=True)
     return found.select("refid", "anchor", "anchor_seq", "declared_text", declared.alias("declared"), "found_rows",
                         (declared.isNotNull() & (F.col("found_rows") == declared * 6)).alias("consistent"))
