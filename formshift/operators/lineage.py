@@ -90,15 +90,28 @@ def delete_order(relations: Sequence[Relation], root: str) -> list[str]:
     return list(reversed(order))
 
 
+def _materialised(keys: DataFrame, workdir: str | None, name: str) -> DataFrame:
+    """Compute a key set once: write it under ``workdir`` and read it back (or checkpoint it)."""
+    if workdir is None:
+        scratch_dir(keys.sparkSession)
+        return keys.checkpoint(eager=True)
+    path = f"{workdir.rstrip('/')}/keys/{name}"
+    keys.write.mode("errorifexists").parquet(path)
+    return keys.sparkSession.read.parquet(path)
+
+
 def cascade_delete(tables: Mapping[str, DataFrame], relations: Sequence[Relation], root: str,
-                   root_col: str, root_keys: DataFrame) -> dict[str, Removal]:
+                   root_col: str, root_keys: DataFrame, workdir: str | None = None) -> dict[str, Removal]:
     """Remove root rows whose ``root_col`` is in ``root_keys`` and every dependent row, transitively.
 
     A child row goes when its reference is held by a removed parent row and
-    by no surviving one.  Returns survivors and removed rows per table, in
-    dependency order (parents first).
+    by no surviving one.  Each table's doomed key set is computed once and
+    checkpointed (it is read by the table's survivors, its removed rows and
+    every child's key set); with ``workdir`` the key sets are written there
+    as tables, otherwise checkpointed.  Returns survivors and removed rows per
+    table, in dependency order (parents first).
     """
-    keys = root_keys.select(F.col(root_keys.columns[0]).alias("__k")).distinct()
+    keys = _materialised(root_keys.select(F.col(root_keys.columns[0]).alias("__k")).distinct(), workdir, root)
     base = tables[root]
     out: dict[str, Removal] = {root: Removal(
         base.join(keys, F.col(root_col) == F.col("__k"), "left_anti"),
@@ -117,21 +130,22 @@ def cascade_delete(tables: Mapping[str, DataFrame], relations: Sequence[Relation
         if len(cols) != 1:
             raise ValueError(f"{name}: one reference column per child table is supported, got {cols}")
         ref = cols[0]
-        doomed_keys = doomed.select("__k").distinct()
+        doomed_keys = _materialised(doomed.select("__k").distinct(), workdir, name)
         out[name] = Removal(df.join(doomed_keys, F.col(ref) == F.col("__k"), "left_anti"),
                             df.join(doomed_keys, F.col(ref) == F.col("__k"), "left_semi"))
     return out
 
 
-def removal_counts(result: Mapping[str, Removal]) -> DataFrame:
-    """``(table_name, rows_before, rows_removed, rows_after)`` from one pass over each table's two sides."""
+def removal_counts(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    """``(table_name, rows_before, rows_removed, rows_after)`` from each source and its surviving snapshot."""
     parts = []
-    for name, r in result.items():
-        parts.append(r.survivors.select(F.lit(name).alias("table_name"), F.lit(0).alias("__gone")))
-        parts.append(r.removed.select(F.lit(name).alias("table_name"), F.lit(1).alias("__gone")))
-    union = parts[0]
+    for name in after:
+        b = before[name].agg(F.count(F.lit(1)).alias("rows_before"))
+        a = after[name].agg(F.count(F.lit(1)).alias("rows_after"))
+        parts.append(b.withColumn("__one", F.lit(1)).join(a.withColumn("__one", F.lit(1)), "__one")
+                     .select(F.lit(name).alias("table_name"), "rows_before",
+                             (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"), "rows_after"))
+    out = parts[0]
     for p in parts[1:]:
-        union = union.unionByName(p)
-    counts = union.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_before"),
-                                             F.sum("__gone").cast("bigint").alias("rows_removed"))
-    return counts.withColumn("rows_after", F.col("rows_before") - F.col("rows_removed"))
+        out = out.unionByName(p)
+    return out

@@ -26,24 +26,24 @@ EXTRACT_RELATIONS = [
 ROLLBACK_TABLES = ("forms", "form_fields", "form_labels", "form_json", "work_items", "file_sets", "file_links")
 
 
-def rollback_process(tables: dict[str, DataFrame], process_code: str) -> dict[str, Removal]:
+def rollback_process(tables: dict[str, DataFrame], process_code: str,
+                     workdir: str | None = None) -> dict[str, Removal]:
     roots = tables["forms"].filter(F.col("process_code") == F.lit(process_code)).select("refid").distinct()
-    return cascade_delete(tables, EXTRACT_RELATIONS, "forms", "refid", roots)
+    return cascade_delete(tables, EXTRACT_RELATIONS, "forms", "refid", roots, workdir)
 
 
-def persist_rollback(spark: SparkSession, result: dict[str, Removal], job: str,
-                     root: str | None = None) -> DataFrame:
-    """Write survivors deepest first and count from the written snapshots."""
-    run_dir = new_run_dir(spark, job, root)
+def persist_rollback(spark: SparkSession, tables: dict[str, DataFrame], result: dict[str, Removal],
+                     run_dir: str) -> DataFrame:
+    """Write survivors deepest first; count from the sources and the written snapshots."""
     order = list(reversed(delete_order(EXTRACT_RELATIONS, "forms")))
     paths = write_snapshots({n: r.survivors for n, r in result.items()}, run_dir, order)
-    written = read_snapshots(spark, paths)
-    return removal_counts({n: Removal(written[n], result[n].removed) for n in result})
+    return removal_counts(tables, read_snapshots(spark, paths))
 
 
 def rollback_process_forms(spark: SparkSession, source_dir: str, process_code: str = "AOA") -> DataFrame:
     tables = load_many(spark, source_dir, ROLLBACK_TABLES)
-    return persist_rollback(spark, rollback_process(tables, process_code), "rollback_process_forms")
+    run_dir = new_run_dir(spark, "rollback_process_forms")
+    return persist_rollback(spark, tables, rollback_process(tables, process_code, run_dir), run_dir)
 
 
 def _count_sql(table: str, removed_where: str) -> str:

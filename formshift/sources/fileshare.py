@@ -1,11 +1,12 @@
 """Finding attachment bytes on a file share.
 
-The share is listed with Spark's ``binaryFile`` source (metadata only: the
-content column is pruned, so no bytes move) and joined to the manifest by
-relative path.  ``binaryFile`` skips empty files and names starting with
-``_`` or ``.``, so manifest rows it did not see are rechecked by path in
-``mapInPandas`` before they are reported missing.  Only the misses take that
-per-file Python path.
+Each manifest row's file is looked up by path on the executors, inside
+``mapInPandas``: the work is one ``stat`` (and a one-byte read) per listed
+file, spread over the manifest's partitions, so it grows with the manifest
+and not with the size of the share.  Listing the share with Spark's
+``binaryFile`` source instead (``share_listing``) costs a listing of every
+file on the share and silently skips empty files and names starting with
+``_`` or ``.``, which a migration must report rather than miss.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def share_listing(spark: SparkSession, root: str) -> DataFrame:
                         F.col("length").alias("__size"))
 
 
-def _recheck(root: str):
+def _lookup(root: str):
     base = _local(root)
 
     def run(batches):
@@ -66,16 +67,10 @@ def locate_files(manifest: DataFrame, root: str) -> DataFrame:
     Status is 'no file name' for a NULL or blank name, 'found', 'empty file',
     'file not found' or 'unreadable'.
     """
-    spark = manifest.sparkSession
     blank = F.col("file_name").isNull() | (F.trim("file_name") == F.lit(""))
     named = manifest.filter(~blank)
-    listed = named.join(share_listing(spark, root), F.col("file_name") == F.col("__rel"), "left")
-    hits = (listed.filter(F.col("__path").isNotNull())
-            .withColumns({"path": F.col("__path"), "size": F.col("__size"), "locate_status": F.lit(FOUND)})
-            .drop("__rel", "__path", "__size"))
-    misses = listed.filter(F.col("__path").isNull()).drop("__rel", "__path", "__size")
-    schema = StructType(misses.schema.fields + StructType.fromDDL(LOCATED_FIELDS).fields)
-    rechecked = misses.mapInPandas(_recheck(root), schema)
+    schema = StructType(named.schema.fields + StructType.fromDDL(LOCATED_FIELDS).fields)
+    looked_up = named.mapInPandas(_lookup(root), schema)
     unnamed = manifest.filter(blank).withColumns({
         "path": F.lit(None).cast("string"), "size": F.lit(None).cast("long"), "locate_status": F.lit(NO_NAME)})
-    return hits.unionByName(rechecked).unionByName(unnamed)
+    return looked_up.unionByName(unnamed)
