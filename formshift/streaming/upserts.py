@@ -1,12 +1,15 @@
 """Upserted tables maintained from Structured Streaming sources.
 
-Parquet has no MERGE, so the maintained table is a sequence of immutable
-versions: micro-batch N writes version N computed from the latest version
-committed before N and the rows of batch N, then appends ``(batch, path)`` to
-a small commit log (a Parquet table written by Spark, so it works on any
-shared file system).  A batch replayed after a restart rereads the same base
-version and writes a new folder, so replays can neither lose nor double-count
-rows; readers follow the commit log to the newest version.
+Parquet has no MERGE, so the maintained table is kept merge-on-read: each
+micro-batch appends one small delta (the batch already aggregated per key)
+and a commit-log row; a reader resolves the latest base plus the deltas
+committed after it with the same associative aggregate that produced them.
+Every ``compact_every`` batches the resolved table is written as a new base,
+so a batch costs work proportional to the batch, not to the table, and reads
+stay bounded.  A batch replayed after a restart commits a second, identical
+delta under the same batch id; readers take one delta per batch id, so
+replays neither lose nor double-count rows.  The commit log is a Parquet
+table written by Spark, so all of this works on any shared file system.
 
 ``latest_version_intake`` keeps each application's latest form version;
 ``current_field_values`` keeps the current value of each (application, key).
@@ -27,49 +30,67 @@ from formshift.session import scratch_dir
 from formshift.sources.snapshots import exists
 from formshift.sources.tables import EXTRACT_SCHEMAS
 
-Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
+Resolve = Callable[[DataFrame], DataFrame]
+Prepare = Callable[[DataFrame], DataFrame]
 
 
 class VersionedTable:
-    """A table stored as committed versions under ``root``."""
+    """A merge-on-read table under ``root``: a base plus deltas, tracked in a commit log."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, resolve: Resolve):
         self.spark = spark
         self.root = root
+        self.resolve = resolve
         self.log = os.path.join(root, "_commits")
 
-    def _commits(self) -> DataFrame | None:
+    def _commits(self, before: int | None) -> list:
         if not exists(self.spark, self.log):
-            return None
-        return self.spark.read.schema("batch_id long, path string").parquet(self.log)
-
-    def latest_path(self, before: int | None = None) -> str | None:
-        commits = self._commits()
-        if commits is None:
-            return None
+            return []
+        commits = self.spark.read.schema("batch_id long, kind string, path string").parquet(self.log)
         if before is not None:
             commits = commits.filter(F.col("batch_id") < before)
-        row = commits.agg(F.max_by("path", "batch_id").alias("p")).first()
-        return None if row is None else row["p"]
+        # One committed folder per (batch, kind): a replayed batch may have committed twice.
+        return commits.groupBy("batch_id", "kind").agg(F.max("path").alias("path")).collect()
+
+    def parts(self, before: int | None = None) -> list[str]:
+        """Folders making up the table: the newest base and the deltas committed after it."""
+        commits = self._commits(before)
+        bases = [c for c in commits if c["kind"] == "base"]
+        base_id = max((c["batch_id"] for c in bases), default=-1)
+        paths = [c["path"] for c in bases if c["batch_id"] == base_id]
+        paths += [c["path"] for c in commits if c["kind"] == "delta" and c["batch_id"] > base_id]
+        return paths
 
     def read(self, before: int | None = None) -> DataFrame | None:
-        path = self.latest_path(before)
-        return None if path is None else self.spark.read.parquet(path)
+        paths = self.parts(before)
+        if not paths:
+            return None
+        return self.resolve(self.spark.read.parquet(*paths))
 
-    def commit(self, df: DataFrame, batch_id: int) -> str:
-        path = os.path.join(self.root, f"v{batch_id:012d}-{uuid.uuid4().hex}")
+    def _commit(self, df: DataFrame, batch_id: int, kind: str) -> str:
+        path = os.path.join(self.root, f"{kind}-{batch_id:012d}-{uuid.uuid4().hex}")
         df.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(batch_id, path)], "batch_id long, path string") \
+        self.spark.createDataFrame([(batch_id, kind, path)], "batch_id long, kind string, path string") \
             .write.mode("append").parquet(self.log)
         return path
 
+    def append_delta(self, delta: DataFrame, batch_id: int) -> str:
+        return self._commit(delta, batch_id, "delta")
 
-def run_upserts(stream: DataFrame, merge: Merge, target: VersionedTable, checkpoint: str) -> None:
-    """Process every available input file, merging each micro-batch into ``target``."""
+    def compact(self, batch_id: int) -> str | None:
+        """Write the table as of ``batch_id`` (inclusive) as a new base."""
+        table = self.read(before=batch_id + 1)
+        return None if table is None else self._commit(table, batch_id, "base")
+
+
+def run_upserts(stream: DataFrame, prepare: Prepare, target: VersionedTable, checkpoint: str,
+                compact_every: int = 8) -> None:
+    """Process every available input file: each micro-batch becomes a delta of ``target``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = target.read(before=batch_id)
-        target.commit(merge(previous, batch), batch_id)
+        target.append_delta(prepare(batch), batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            target.compact(batch_id)
 
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -90,31 +111,33 @@ def extract_stream(spark: SparkSession, source_dir: str, name: str, max_files_pe
 INTAKE_COLUMNS = ["refid", "seq", "status", "created_by", "created_on", "versions_seen"]
 
 
-def merge_latest_versions(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Per refid: the greatest (seq, created_on, created_by) row and the set of seqs seen.
-
-    Taking a maximum and a set union are idempotent, so repeats and replays
-    change nothing; a late row with a lower seq never wins.
-    """
+def versions_delta(batch: DataFrame) -> DataFrame:
+    """A batch reduced per refid: its greatest (seq, created_on, created_by) row and its set of seqs."""
     best = F.struct("seq", "created_on", "created_by", "status")
-    fresh = batch.groupBy("refid").agg(F.max(best).alias("best"), F.collect_set("seq").alias("seqs"))
-    if previous is not None:
-        old = previous.select("refid", F.struct("seq", "created_on", "created_by", "status").alias("best"), "seqs")
-        fresh = (old.unionByName(fresh).groupBy("refid")
-                 .agg(F.max("best").alias("best"), F.array_distinct(F.flatten(F.collect_list("seqs"))).alias("seqs")))
-    return fresh.select("refid", "best.seq", "best.status", "best.created_by", "best.created_on",
-                        F.size("seqs").cast("int").alias("versions_seen"), "seqs")
+    return batch.groupBy("refid").agg(F.max(best).alias("best"), F.collect_set("seq").alias("seqs"))
+
+
+def resolve_versions(parts: DataFrame) -> DataFrame:
+    """Combine deltas: the greatest row wins and the seq sets unite, so repeats and late rows change nothing."""
+    merged = parts.groupBy("refid").agg(F.max("best").alias("best"),
+                                        F.array_distinct(F.flatten(F.collect_list("seqs"))).alias("seqs"))
+    return merged.select("refid", "best", "seqs")
+
+
+def intake_table(resolved: DataFrame) -> DataFrame:
+    return resolved.select("refid", "best.seq", "best.status", "best.created_by", "best.created_on",
+                           F.size("seqs").cast("int").alias("versions_seen"))
 
 
 def latest_version_intake(spark: SparkSession, source_dir: str, root: str | None = None,
                           max_files_per_trigger: int = 1) -> DataFrame:
     """Run the intake stream over ``source_dir``'s forms files; return the maintained table."""
     root = root or os.path.join(scratch_dir(spark), "incremental_form_intake")
-    target = VersionedTable(spark, os.path.join(root, "table"))
+    target = VersionedTable(spark, os.path.join(root, "table"), resolve_versions)
     stream = extract_stream(spark, source_dir, "forms", max_files_per_trigger).select(
         "refid", "seq", "status", "created_by", "created_on")
-    run_upserts(stream, merge_latest_versions, target, os.path.join(root, "checkpoint"))
-    return target.read().select(*INTAKE_COLUMNS)
+    run_upserts(stream, versions_delta, target, os.path.join(root, "checkpoint"))
+    return intake_table(target.read())
 
 
 def incremental_form_intake(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,21 +156,21 @@ JOIN (SELECT refid, CAST(count(DISTINCT seq) AS INTEGER) AS versions_seen FROM f
 FIELD_VALUE_COLUMNS = ["refid", "data_id", "data_value", "last_row_no", "changes"]
 
 
-def merge_field_values(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Per (refid, data_id): the value of the greatest row_no and the count of distinct row_nos.
+def values_delta(batch: DataFrame) -> DataFrame:
+    """A batch reduced per (refid, data_id): value of its greatest row_no, that row_no, its row count.
 
-    The batch arrives already free of row_nos seen in earlier batches
-    (streaming deduplication), so counts add up across batches.  Grouped
-    aggregates are partial per partition, so one application with many rows
-    is combined before the shuffle.
+    The batch arrives free of row_nos seen in earlier batches (streaming
+    deduplication), so counts add up across deltas.  The aggregate is partial
+    per partition, so one application with many rows combines before the
+    shuffle.
     """
-    fresh = batch.groupBy("refid", "data_id").agg(
+    return batch.groupBy("refid", "data_id").agg(
         F.max_by("data_value", "row_no").alias("data_value"), F.max("row_no").alias("last_row_no"),
         F.count(F.lit(1)).alias("changes"))
-    if previous is None:
-        return fresh
-    both = previous.select(*FIELD_VALUE_COLUMNS).unionByName(fresh)
-    return both.groupBy("refid", "data_id").agg(
+
+
+def resolve_values(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("refid", "data_id").agg(
         F.max_by("data_value", "last_row_no").alias("data_value"), F.max("last_row_no").alias("last_row_no"),
         F.sum("changes").alias("changes"))
 
@@ -155,10 +178,10 @@ def merge_field_values(previous: DataFrame | None, batch: DataFrame) -> DataFram
 def current_field_values(spark: SparkSession, source_dir: str, root: str | None = None,
                          max_files_per_trigger: int = 1) -> DataFrame:
     root = root or os.path.join(scratch_dir(spark), "upsert_field_values")
-    target = VersionedTable(spark, os.path.join(root, "table"))
+    target = VersionedTable(spark, os.path.join(root, "table"), resolve_values)
     stream = (extract_stream(spark, source_dir, "form_fields", max_files_per_trigger)
               .select("refid", "data_id", "data_value", "row_no").dropDuplicates(["row_no"]))
-    run_upserts(stream, merge_field_values, target, os.path.join(root, "checkpoint"))
+    run_upserts(stream, values_delta, target, os.path.join(root, "checkpoint"))
     return target.read().select(*FIELD_VALUE_COLUMNS)
 
 

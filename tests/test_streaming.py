@@ -49,6 +49,20 @@ def test_intake_with_shuffled_batches_and_a_restart(spark, sf_dir):
 def test_field_values_with_shuffled_batches(spark, sf_dir):
     work = tempfile.mkdtemp(prefix="run-")
     fields = load(spark, sf_dir, "form_fields")
-    _split_into_files(spark, fields, os.path.join(work, "src", "form_fields"), 5, seed=11)
+    _split_into_files(spark, fields, os.path.join(work, "src", "form_fields"), 11, seed=11)
     final = up.current_field_values(spark, os.path.join(work, "src"), os.path.join(work, "state"))
     assert_same(final, duck(sf_dir), up.UPSERT_FIELD_VALUES_SQL)
+
+
+def test_replayed_batch_counts_once(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    table = up.VersionedTable(spark, os.path.join(work, "t"), up.resolve_values)
+    rows = spark.createDataFrame([("A", "k", "v1", 1), ("A", "k", None, 2)],
+                                 "refid string, data_id string, data_value string, row_no long")
+    table.append_delta(up.values_delta(rows), 0)
+    table.append_delta(up.values_delta(rows), 0)  # the same batch committed again after a restart
+    later = spark.createDataFrame([("A", "k", "v0", 0)], "refid string, data_id string, data_value string, row_no long")
+    table.append_delta(up.values_delta(later), 1)
+    table.compact(1)
+    r = table.read().first()
+    assert (r.data_value, r.last_row_no, r.changes) == (None, 2, 3)
