@@ -125,3 +125,18 @@ def evolve(df: DataFrame, add: Mapping[str, tuple[object, str]] | None = None,
     """Bring rows to a newer schema: rename columns, then add typed columns holding their defaults."""
     out = df.withColumnsRenamed(dict(rename or {}))
     return out.withColumns({k: F.lit(v).cast(t) for k, (v, t) in (add or {}).items()})
+
+
+def with_defaults(df: DataFrame, constants: Mapping[str, tuple[object, str]] | None = None,
+                  fallbacks: Mapping[str, object] | None = None, run_ts: str | None = None,
+                  run_ts_columns: Sequence[str] = ()) -> DataFrame:
+    """Stamp constants, replace NULLs by fallbacks, and stamp the run's clock.
+
+    The clock is a parameter (``run_ts``, ``yyyy-MM-dd HH:mm:ss``), never read
+    per row, so recomputed partitions carry the same time.
+    """
+    out = stamp(df, constants or {})
+    out = out.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in (fallbacks or {}).items()})
+    if run_ts is not None:
+        out = out.withColumns({c: F.lit(run_ts).cast("timestamp_ntz") for c in run_ts_columns})
+    return out

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formshift.functions import clean
-from formshift.operators.joins import creator_crosswalk, gate, remap_key
+from formshift.operators.joins import creator_crosswalk, gate, remap_key, update_by_key
 from formshift.operators.reshape import pivot_last
 from formshift.operators.select import Result, current_version, header_stamp, map_columns, split_rejects
 from formshift.plans import sqlparts as q
@@ -388,20 +388,6 @@ FROM p JOIN {q.CREATORS_MIGRATED} u ON u.migrated_user_id = p.created_by
 DAMAGES_FIELDS = {"__from": "Period from", "__to": "Period to", "__penalty": "Item 3"}
 
 
-def update_by_key(target: DataFrame, changes: DataFrame, key: str, change_key: str,
-                  values: Mapping[str, Column]) -> DataFrame:
-    """Overwrite ``values`` on target rows that have a change row (even with NULL); never insert.
-
-    ``values`` are expressions over the change columns.  The change side has
-    one row per key, so the left join keeps the target's row count.
-    """
-    marked = changes.withColumn("__matched", F.lit(True))
-    joined = target.join(marked, F.col(key) == F.col(change_key), "left")
-    hit = F.coalesce(F.col("__matched"), F.lit(False))
-    return joined.select(*[F.when(hit, values[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c)
-                           for c in target.columns])
-
-
 def damages_fields(t: Tables) -> Result:
     target = damages_header(t).output
     labels = t["form_labels"].filter(F.col("label_text").isin(list(DAMAGES_FIELDS.values())))

@@ -30,7 +30,7 @@ from formshift.operators.numbering import dense_ids
 from formshift.operators.select import Result
 from formshift.plans import attachment_run as ar
 from formshift.plans import documents, headers, uploads
-from formshift.plans.labels import update_by_key
+from formshift.operators.joins import update_by_key
 from formshift.plans.steps import HEADER_ID_START
 from formshift.sources.fileshare import locate_files
 from formshift.sources.snapshots import exists, write_snapshot

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formshift.functions import clean
-from formshift.plans.labels import update_by_key
+from formshift.operators.joins import update_by_key
 from formshift.sources.fileshare import FOUND
 from formshift.sources.snapshots import exists
 

@@ -44,3 +44,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def append(df: DataFrame, target: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> None:
+    """Append rows to a target table by column name (Parquet folder or, with ``fmt='jdbc'``, a database table).
+
+    Columns are put in the target's order first when the target already
+    exists, so a reordered DataFrame never lands in the wrong columns.
+    """
+    spark = df.sparkSession
+    if fmt == "parquet" and exists(spark, target):
+        df = df.select(*spark.read.parquet(target).columns)
+    writer = df.write.mode("append").format(fmt)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    if fmt == "jdbc":
+        writer.option("dbtable", target).save()
+    else:
+        writer.save(target)

@@ -59,7 +59,7 @@ def test_offsets_do_not_bridge_gaps_and_bands_are_inclusive(spark):
 
 
 def test_update_by_key_overwrites_with_null_and_never_inserts(spark):
-    from formshift.plans.labels import update_by_key
+    from formshift.operators.joins import update_by_key
 
     target = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     changes = spark.createDataFrame([("a", None), ("z", 9)], "__k string, __v int")
@@ -104,3 +104,20 @@ def test_cleaning_helpers(spark):
                   clean.fiscal_year(F.to_timestamp("ts")).alias("fy")).first()
     assert str(r.d) == "2021-04-05" and r.s1 == "A>>60>>20>>,B>>100>>20>>" and r.s2 == "A>>60>>0, B>>40>>0"
     assert r.f == 1 and str(r.n) == "12.50" and r.fy == "2021-2022"
+
+
+def test_append_by_name_and_defaults(spark):
+    import os
+    import tempfile
+
+    from formshift.sources.snapshots import append
+
+    target = os.path.join(tempfile.mkdtemp(prefix="run-"), "t")
+    append(spark.createDataFrame([(1, "a")], "id int, name string"), target)
+    append(spark.createDataFrame([("b", 2)], "name string, id int"), target)
+    assert sorted((r.id, r.name) for r in spark.read.parquet(target).collect()) == [(1, "a"), (2, "b")]
+    df = spark.createDataFrame([(None,), ("x",)], "note string")
+    out = select.with_defaults(df, {"is_migrated": (1, "int")}, {"note": "none"}, "2024-04-01 00:00:00",
+                               ["created_on"]).collect()
+    assert [(r.note, r.is_migrated, str(r.created_on)) for r in out] == [
+        ("none", 1, "2024-04-01 00:00:00"), ("x", 1, "2024-04-01 00:00:00")]
