@@ -273,3 +273,29 @@ FROM (SELECT DISTINCT s.refid, c.file_id, c.created_on, c.file_label
       FROM file_sets s JOIN file_links l ON l.ref_id = s.fileref AND l.is_active = 1
       JOIN cms_files c ON c.file_id = l.file_id AND c.is_active = 1)
 """
+
+
+# -- files listed more than once -------------------------------------------------------------------
+
+SHARED_FILE_COLUMNS = ["file_id", "file_name", "applications", "slots", "listings"]
+
+
+def shared_attachment_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active files reached through more than one (application, attachment cell) of migrated forms.
+
+    These are the files whose document id and label write-back must choose
+    between slots, and that a per-slot upload would send more than once.
+    """
+    t = load_many(spark, source_dir, ["forms", "work_items", "file_sets", "file_links", "cms_files"])
+    manifest = form_attachment_manifest(t)
+    per_file = manifest.groupBy("file_id").agg(
+        F.max("file_name").alias("file_name"), F.count_distinct("application_number").alias("applications"),
+        F.count_distinct("slot").alias("slots"), F.count(F.lit(1)).alias("listings"))
+    return per_file.filter(F.col("listings") > 1).select(*SHARED_FILE_COLUMNS)
+
+
+SHARED_ATTACHMENT_FILES_SQL = f"""
+SELECT file_id, max(file_name) AS file_name, count(DISTINCT application_number) AS applications,
+       count(DISTINCT slot) AS slots, count(*) AS listings
+FROM ({BUILD_FORM_ATTACHMENT_MANIFEST_SQL}) m GROUP BY file_id HAVING count(*) > 1
+"""

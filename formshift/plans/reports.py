@@ -333,3 +333,69 @@ FROM (SELECT n.refid, n.anchor, n.anchor_seq, n.declared_text,
                 AND (n.nxt IS NULL OR m.num_seq < n.nxt) AND m.label_text IN {METER_FIELDS}) AS found_rows
       FROM nxt n)
 """
+
+
+# -- per-application readiness -------------------------------------------------------------------
+
+READINESS_COLUMNS = ["application_number", "process_code", "live", "registered", "creator_known", "files",
+                     "unnamed_files", "uploaded_files", "blocked_by"]
+
+
+def application_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per application: which migration gates it passes and the first one that stops it.
+
+    Gates in order: a live version, a registry entry, a creator known to the
+    user crosswalk (on the highest live version).  File counts cover active
+    files reached through the application's file sets.
+    """
+    t = load_many(spark, source_dir, ["forms", "work_items", "user_map", "file_sets", "file_links", "cms_files"])
+    order = F.struct("seq", "created_on", "created_by")
+    apps = t["forms"].groupBy("refid").agg(
+        F.max("process_code").alias("process_code"),
+        F.max_by(F.when(is_live("status"), F.col("created_by")), F.when(is_live("status"), order)).alias("__creator"),
+        F.max(is_live("status")).alias("live"))
+    registry = t["work_items"].select(F.col("ref_id").alias("__reg")).distinct()
+    users = creator_crosswalk(t["user_map"]).select(F.col("legacy_user").alias("__u"))
+    apps = (apps.join(registry.withColumn("registered", F.lit(True)), F.col("refid") == F.col("__reg"), "left")
+            .join(users.withColumn("__known", F.lit(True)), F.col("__creator") == F.col("__u"), "left"))
+    files = application_files(t["file_sets"], t["file_links"], t["cms_files"],
+                              cols=["file_id", "file_name", "logical_doc_id"])
+    unnamed = F.col("file_name").isNull() | (F.trim("file_name") == F.lit(""))
+    per_app = files.groupBy(F.col("refid").alias("__fr")).agg(
+        F.count(F.lit(1)).alias("files"), F.count(F.when(unnamed, 1)).alias("unnamed_files"),
+        F.count(F.when(F.col("logical_doc_id").isNotNull(), 1)).alias("uploaded_files"))
+    apps = apps.join(per_app, F.col("refid") == F.col("__fr"), "left")
+    registered = F.coalesce(F.col("registered"), F.lit(False))
+    known = F.col("live") & F.col("__known").isNotNull()
+    blocked = (F.when(~F.col("live"), F.lit("no live version")).when(~registered, F.lit("not registered"))
+               .when(~known, F.lit("unknown creator")))
+    return apps.select(F.col("refid").alias("application_number"), "process_code", "live",
+                       registered.alias("registered"), known.alias("creator_known"),
+                       *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("files", "unnamed_files", "uploaded_files")],
+                       blocked.alias("blocked_by"))
+
+
+APPLICATION_READINESS_SQL = f"""
+WITH apps AS (
+  SELECT refid, max(process_code) AS process_code, bool_or(coalesce(trim(status) = '1', FALSE)) AS live
+  FROM forms GROUP BY refid),
+lv AS (
+  SELECT DISTINCT ON (refid) refid, created_by FROM forms WHERE trim(status) = '1'
+  ORDER BY refid, seq DESC, created_on DESC, created_by DESC NULLS LAST),
+f AS (
+  SELECT refid, count(*) AS files, count(*) FILTER (WHERE file_name IS NULL OR trim(file_name) = '') AS unnamed_files,
+         count(*) FILTER (WHERE logical_doc_id IS NOT NULL) AS uploaded_files
+  FROM (SELECT DISTINCT s.refid, c.file_id, c.file_name, c.logical_doc_id FROM file_sets s
+        JOIN file_links l ON l.ref_id = s.fileref AND l.is_active = 1
+        JOIN cms_files c ON c.file_id = l.file_id AND c.is_active = 1) GROUP BY refid)
+SELECT a.refid AS application_number, a.process_code, a.live,
+       a.refid IN (SELECT ref_id FROM work_items) AS registered,
+       coalesce(a.live AND lv.created_by IN (SELECT migrated_user_id FROM {q.CREATORS_MIGRATED}), FALSE) AS creator_known,
+       coalesce(f.files, 0) AS files, coalesce(f.unnamed_files, 0) AS unnamed_files,
+       coalesce(f.uploaded_files, 0) AS uploaded_files,
+       CASE WHEN NOT a.live THEN 'no live version'
+            WHEN a.refid NOT IN (SELECT ref_id FROM work_items) THEN 'not registered'
+            WHEN NOT coalesce(lv.created_by IN (SELECT migrated_user_id FROM {q.CREATORS_MIGRATED}), FALSE)
+              THEN 'unknown creator' END AS blocked_by
+FROM apps a LEFT JOIN lv USING (refid) LEFT JOIN f USING (refid)
+"""

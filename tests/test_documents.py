@@ -14,6 +14,7 @@ CASES = {
     "certificates": (d.build_certificate_manifest, d.BUILD_CERTIFICATE_MANIFEST_SQL),
     "tank_pairs": (d.pair_tanks_with_files, d.PAIR_TANKS_WITH_FILES_SQL),
     "numbered": (d.number_form_documents, d.NUMBER_FORM_DOCUMENTS_SQL),
+    "shared_files": (d.shared_attachment_files, d.SHARED_ATTACHMENT_FILES_SQL),
 }
 
 

@@ -30,6 +30,7 @@ CASES = {
     "duplicate_row_report": (r.duplicate_row_report, r.DUPLICATE_ROW_REPORT_SQL),
     "creator_workload": (r.creator_workload, r.CREATOR_WORKLOAD_SQL),
     "check_meter_counts": (r.check_meter_counts, r.CHECK_METER_COUNTS_SQL),
+    "application_readiness": (r.application_readiness, r.APPLICATION_READINESS_SQL),
 }
 
 
