@@ -35,11 +35,6 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) ->
             .select(*key, *[F.col("__row")[c].alias(c) for c in payload]))
 
 
-def number_within(df: DataFrame, key: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:
-    """Number rows 1..n within each key in a total order."""
-    return df.withColumn(out, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-
-
 def pivot_fields(df: DataFrame, key: Sequence[str], fields: Mapping[str, str],
                  key_col: str = "data_id", value_col: str = "data_value",
                  convert: Callable[[Column], Column] | None = None,
