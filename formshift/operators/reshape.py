@@ -86,19 +86,22 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     return out
 
 
-def unpivot_measures(df: DataFrame, spec: DataFrame, match: Sequence[str], measures: Sequence[str],
+def unpivot_measures(df: DataFrame, spec: DataFrame, match: Sequence[str],
+                     measures: Sequence[str] | Mapping[str, Column],
                      measure_col: str = "measure", value_col: str = "amount") -> DataFrame:
     """Rows times matching spec rows, picking the named measure per spec row.
 
     One scan of ``df``: ``spec`` (a small literal table) is broadcast and joined on
-    ``match``; the measure column named by the spec row is chosen with a CASE
-    expression.  NULL measures are kept.
+    ``match``; the measure named by the spec row is chosen with a CASE
+    expression.  ``measures`` lists measure columns, or maps measure names to
+    expressions (to convert while picking).  NULL measures are kept.
     """
+    exprs = measures if isinstance(measures, Mapping) else {m: F.col(m) for m in measures}
     joined = df.join(F.broadcast(spec), list(match), "inner")
     pick = None
-    for m in measures:
-        cond = F.col(measure_col) == F.lit(m)
-        pick = F.when(cond, F.col(m)) if pick is None else pick.when(cond, F.col(m))
+    for name, expr in exprs.items():
+        cond = F.col(measure_col) == F.lit(name)
+        pick = F.when(cond, expr) if pick is None else pick.when(cond, expr)
     return joined.withColumn(value_col, pick)
 
 

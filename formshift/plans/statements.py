@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formshift.functions import clean
-from formshift.operators.reshape import latest_batch
+from formshift.operators.reshape import latest_batch, unpivot_measures
 from formshift.operators.select import Result, header_stamp, map_columns, split_rejects
 from formshift.plans import sqlparts as q
 from formshift.sources.tables import load
@@ -156,16 +156,14 @@ def pricing_levies(lines: DataFrame) -> Result:
     named = checked.output.join(names, (F.col("prod_val_sta_id") == F.col("__ns")) & (F.col("seq") == F.col("__nq")),
                                 "left")
     # The specification is a six-row literal table: broadcasting it is bounded.
-    spread = named.join(F.broadcast(levy_spec(spark)), "label_no")
-    pick = None
-    for m in sorted({m for _, m, *_ in LEVY_SPEC}):
-        cond = F.col("measure") == F.lit(m)
-        pick = F.when(cond, measure(measure_column(m))) if pick is None else pick.when(cond, measure(measure_column(m)))
+    picked = {m: measure(measure_column(m)) for m in sorted({m for _, m, *_ in LEVY_SPEC})}
+    spread = unpivot_measures(named, levy_spec(spark), ["label_no"], picked, "measure", "__amount")
     particular = clean.decode("label_text", PARTICULARS)
     out = map_columns(spread, {
         "statement_id": "prod_val_sta_id", "seq": "seq", "label_no": "label_no", "field_name": "field_name",
         "particular_id": particular.cast("int"), "measure": "measure", "hydrocarbon_id": "hydrocarbon_id",
-        "unit_id": F.when(particular == 1, F.col("unit_first")).otherwise(F.col("unit_other")), "amount": pick,
+        "unit_id": F.when(particular == 1, F.col("unit_first")).otherwise(F.col("unit_other")),
+        "amount": "__amount",
     })
     return Result(out, checked.rejects)
 
