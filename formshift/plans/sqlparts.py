@@ -1,6 +1,6 @@
-"""Shared fragments of the DuckDB reference SQL that tests compare jobs with.
+"""Shared fragments of the DuckDB SQL that states each job's result, which tests compare jobs with.
 
-The reference SQL states each job's result independently of the Spark plan,
+That SQL states each job's result independently of the Spark plan,
 in set-based SQL over the same extracts registered as views.
 """
 

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with DuckDB reference SQL."""
+"""Order-insensitive comparison of a Spark result with DuckDB SQL stating the same result."""
 
 from __future__ import annotations
 

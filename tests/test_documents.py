@@ -1,4 +1,4 @@
-"""Attachment manifests and document links against their reference SQL."""
+"""Attachment manifests and document links against the DuckDB SQL stating their results."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf_dir, name):
+def test_matches_result_sql(spark, sf_dir, name):
     job, sql = CASES[name]
     assert_same(job(spark, sf_dir), duck(sf_dir), sql)
 

@@ -1,4 +1,4 @@
-"""Header migrations of wide forms against their reference SQL."""
+"""Header migrations of wide forms against the DuckDB SQL stating their results."""
 
 from __future__ import annotations
 
@@ -23,6 +23,6 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf_dir, name):
+def test_matches_result_sql(spark, sf_dir, name):
     job, sql = CASES[name]
     assert_same(job(spark, sf_dir), duck(sf_dir), sql)

@@ -11,7 +11,7 @@ from formshift.sources.tables import load_many
 from tests.compare import assert_same, duck
 
 
-def test_rollback_matches_reference_sql(spark, sf_dir):
+def test_rollback_matches_result_sql(spark, sf_dir):
     assert_same(rb.rollback_process_forms(spark, sf_dir), duck(sf_dir), rb.ROLLBACK_PROCESS_FORMS_SQL)
 
 

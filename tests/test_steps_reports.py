@@ -1,4 +1,4 @@
-"""Single steps and reports against their reference SQL, plus approximate reports
+"""Single steps and reports against the DuckDB SQL stating their results, plus approximate reports
 against exact brute-force counts."""
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf_dir, name):
+def test_matches_result_sql(spark, sf_dir, name):
     job, sql = CASES[name]
     assert_same(job(spark, sf_dir), duck(sf_dir), sql)
 
