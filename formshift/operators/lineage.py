@@ -140,11 +140,11 @@ def removal_counts(before: Mapping[str, DataFrame], after: Mapping[str, DataFram
     """``(table_name, rows_before, rows_removed, rows_after)`` from each source and its surviving snapshot."""
     parts = []
     for name in after:
-        b = before[name].agg(F.count(F.lit(1)).alias("rows_before"))
-        a = after[name].agg(F.count(F.lit(1)).alias("rows_after"))
-        parts.append(b.withColumn("__one", F.lit(1)).join(a.withColumn("__one", F.lit(1)), "__one")
-                     .select(F.lit(name).alias("table_name"), "rows_before",
-                             (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"), "rows_after"))
+        b = before[name].agg(F.count(F.lit(1))).scalar()
+        a = after[name].agg(F.count(F.lit(1))).scalar()
+        parts.append(after[name].sparkSession.range(1).select(
+            F.lit(name).alias("table_name"), b.alias("rows_before"), (b - a).alias("rows_removed"),
+            a.alias("rows_after")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

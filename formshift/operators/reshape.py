@@ -135,19 +135,19 @@ def repeat_stats(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     stay exact.  NULLs compare equal, as in ``distinct``.
     """
     cols = list(df.columns)
-    keys = list(by) or ["__all"]
-    base = df if by else df.withColumn("__all", F.lit(1))
-    hashed = base.withColumn("__h", F.xxhash64(*[F.col(c) for c in cols]))
+    keys = list(by)
+    hashed = df.withColumn("__h", F.xxhash64(*[F.col(c) for c in cols]))
     per_hash = hashed.groupBy(*keys, "__h").agg(F.count(F.lit(1)).alias("__n"))
-    singles = per_hash.filter(F.col("__n") == 1).groupBy(*keys).agg(F.count(F.lit(1)).alias("__single"))
+    singles = per_hash.filter(F.col("__n") == 1).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"),
+        F.lit(1).cast("bigint").alias("max_copies"))
     shared = per_hash.filter(F.col("__n") > 1).select(*keys, "__h")
     candidates = hashed.join(shared, [*keys, "__h"], "left_semi")
     groups = candidates.groupBy(*keys, *[c for c in cols if c not in keys]).agg(F.count(F.lit(1)).alias("__copies"))
-    multi = groups.groupBy(*keys).agg(F.sum("__copies").alias("__multi_rows"), F.count(F.lit(1)).alias("__multi"),
-                                      F.max("__copies").alias("__max"))
-    out = singles.join(multi, keys, "full")
-    single = F.coalesce(F.col("__single"), F.lit(0))
-    out = out.select(*keys, (single + F.coalesce(F.col("__multi_rows"), F.lit(0))).alias("total_rows"),
-                     (single + F.coalesce(F.col("__multi"), F.lit(0))).alias("distinct_rows"),
-                     F.greatest(F.when(single > 0, F.lit(1)), F.col("__max")).cast("bigint").alias("max_copies"))
-    return out if by else out.drop("__all")
+    multi = groups.groupBy(*keys).agg(F.sum("__copies").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"),
+                                      F.max("__copies").alias("max_copies"))
+    # Both sides have one row per group: a union and a sum combine them without a join.
+    both = singles.unionByName(multi)
+    return both.groupBy(*keys).agg(F.sum("total_rows").cast("bigint").alias("total_rows"),
+                                   F.sum("distinct_rows").cast("bigint").alias("distinct_rows"),
+                                   F.max("max_copies").cast("bigint").alias("max_copies"))

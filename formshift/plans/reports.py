@@ -219,10 +219,9 @@ def creator_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     per_user = joined.groupBy("user_id").agg(
         F.count_distinct("refid").alias("applications"), F.sum("__v").alias("versions"),
         F.min("__f").alias("first_created"), F.max("__l").alias("last_created"))
-    # The total is one row: joining it on a constant key broadcasts a single value.
-    total = t["forms"].agg(F.count(F.lit(1)).alias("__total")).withColumn("__one", F.lit(1))
-    return (per_user.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
-            .withColumn("share", F.col("versions") / F.col("__total")).drop("__one", "__total"))
+    # The total is a scalar subquery: computed once, no window over one partition.
+    total = t["forms"].agg(F.count(F.lit(1))).scalar()
+    return per_user.withColumn("share", F.col("versions") / total)
 
 
 CREATOR_WORKLOAD_SQL = f"""
