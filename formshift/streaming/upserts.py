@@ -43,22 +43,25 @@ class VersionedTable:
         self.resolve = resolve
         self.log = os.path.join(root, "_commits")
 
-    def _commits(self, before: int | None) -> list:
+    def parts(self, before: int | None = None) -> list[str]:
+        """Folders making up the table: the newest base and the deltas committed after it.
+
+        Only commits from the newest base on are brought to the driver, so
+        what it reads is bounded by the compaction interval, not by the
+        stream's age.
+        """
         if not exists(self.spark, self.log):
             return []
         commits = self.spark.read.schema("batch_id long, kind string, path string").parquet(self.log)
         if before is not None:
             commits = commits.filter(F.col("batch_id") < before)
+        base_id = commits.filter(F.col("kind") == "base").agg(F.max("batch_id")).first()[0]
+        base_id = -1 if base_id is None else base_id
         # One committed folder per (batch, kind): a replayed batch may have committed twice.
-        return commits.groupBy("batch_id", "kind").agg(F.max("path").alias("path")).collect()
-
-    def parts(self, before: int | None = None) -> list[str]:
-        """Folders making up the table: the newest base and the deltas committed after it."""
-        commits = self._commits(before)
-        bases = [c for c in commits if c["kind"] == "base"]
-        base_id = max((c["batch_id"] for c in bases), default=-1)
-        paths = [c["path"] for c in bases if c["batch_id"] == base_id]
-        paths += [c["path"] for c in commits if c["kind"] == "delta" and c["batch_id"] > base_id]
+        recent = (commits.filter(F.col("batch_id") >= base_id).groupBy("batch_id", "kind")
+                  .agg(F.max("path").alias("path")).collect())
+        paths = [c["path"] for c in recent if c["kind"] == "base" and c["batch_id"] == base_id]
+        paths += [c["path"] for c in recent if c["kind"] == "delta" and c["batch_id"] > base_id]
         return paths
 
     def read(self, before: int | None = None) -> DataFrame | None:
