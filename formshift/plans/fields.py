@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formshift.functions import clean
-from formshift.operators.joins import creator_crosswalk, gate, remap_key
+from formshift.operators.joins import creator_crosswalk, gate, only_new, remap_key
 from formshift.operators.reshape import pivot_fields
 from formshift.operators.select import Result, current_version, header_stamp, map_columns, split_rejects
 from formshift.plans import sqlparts as q
@@ -148,8 +148,6 @@ def strict_decimal_problem(c: str):
 def site_restoration_header(t: Tables, loaded: DataFrame | None = None) -> Result:
     v = gate(current_version(t["forms"], ["SRP"]), t["work_items"], "refid", "ref_id")
     if loaded is not None:
-        from formshift.operators.joins import only_new
-
         v = only_new(v, loaded, "refid", "application_number")
     v = remap_key(v, creator_crosswalk(t["user_map"], migrated_only=False), "created_by", "new_created_by", "drop")
     v = _attach(v, live_field_pivot(t["form_fields"], SITE_FIELDS))

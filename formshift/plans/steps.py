@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formshift.functions import clean
-from formshift.operators.joins import creator_crosswalk, gate
+from formshift.operators.joins import creator_crosswalk, gate, only_new
 from formshift.operators.numbering import dense_ids
 from formshift.operators.reshape import latest_batch, latest_per_key, pivot_fields
 from formshift.operators.select import current_version, is_live, split_rejects
@@ -281,8 +281,6 @@ def latest_per_refid(forms: DataFrame) -> DataFrame:
 
 def pending_applications(forms: DataFrame, work_items: DataFrame, target: DataFrame) -> DataFrame:
     """Registered live applications not yet in ``target``, with their process code (the rerun guard)."""
-    from formshift.operators.joins import only_new
-
     v = gate(current_version(forms, None), work_items, "refid", "ref_id")
     return only_new(v, target, "refid", "application_number").select(
         F.col("refid").alias("application_number"), "process_code")

@@ -13,6 +13,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 # Declared schemas of the legacy extracts (lower-case names, legacy types).
 EXTRACT_SCHEMAS: dict[str, str] = {
@@ -91,8 +92,6 @@ def normalize_source(df: DataFrame, aliases: Mapping[str, str] | None = None) ->
 
 def check_schema(df: DataFrame, declared: str) -> list[str]:
     """Problems with ``df`` against a declared DDL schema: missing columns or other types."""
-    from pyspark.sql.types import StructType
-
     want = StructType.fromDDL(declared)
     have = {f.name: f.dataType for f in df.schema.fields}
     problems = []
@@ -106,8 +105,6 @@ def check_schema(df: DataFrame, declared: str) -> list[str]:
 
 
 def _same_timestamp(a, b) -> bool:
-    from pyspark.sql.types import TimestampNTZType, TimestampType
-
     kinds = (TimestampType, TimestampNTZType)
     return isinstance(a, kinds) and isinstance(b, kinds)
 
