@@ -157,3 +157,39 @@ def update_by_key(target: DataFrame, changes: DataFrame, key: str, change_key: s
     hit = F.coalesce(F.col("__matched"), F.lit(False))
     return joined.select(*[F.when(hit, values[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c)
                            for c in target.columns])
+
+
+HOT_KEY_ROWS = 1_000_000
+
+
+def skew_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner",
+              buckets: int = 32, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Equi-join that spreads keys holding more than ``hot_rows`` right-side rows over ``buckets`` tasks.
+
+    A hot key's right rows are salted by a hash of the row into ``buckets``
+    and its left rows are copied once per bucket, so no single task receives
+    the whole group.  The hot-key list has at most ``rows / hot_rows``
+    entries, a proven bound, and is broadcast.  For ``how='left'`` the left
+    rows without any right match are added back with NULL right columns, so
+    the result equals a plain left join.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("skew_join supports inner and left joins")
+    hot = (right.groupBy(F.col(right_key).alias("__hot")).agg(F.count(F.lit(1)).alias("__n"))
+           .filter(F.col("__n") > hot_rows).select("__hot", F.lit(True).alias("__is_hot")))
+    rs = (right.join(F.broadcast(hot), F.col(right_key) == F.col("__hot"), "left")
+          .withColumn("__rs", F.when(F.col("__is_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in right.columns]),
+                                                               F.lit(buckets))).otherwise(F.lit(0)))
+          .drop("__hot", "__is_hot"))
+    copies = F.when(F.col("__is_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    ls = (left.join(F.broadcast(hot), F.col(left_key) == F.col("__hot"), "left")
+          .withColumn("__ls", F.explode(copies)).drop("__hot", "__is_hot"))
+    matched = ls.join(rs, (F.col(left_key) == F.col(right_key)) & (F.col("__ls") == F.col("__rs")), "inner") \
+        .drop("__ls", "__rs")
+    if how == "inner":
+        return matched
+    keys = right.select(F.col(right_key).alias("__rk")).filter(F.col("__rk").isNotNull()).distinct()
+    unmatched = left.join(keys, F.col(left_key) == F.col("__rk"), "left_anti")
+    for field in right.schema.fields:
+        unmatched = unmatched.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return matched.unionByName(unmatched.select(*matched.columns))

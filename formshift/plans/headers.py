@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formshift.functions import clean
-from formshift.operators.joins import creator_crosswalk, gate, remap_key
+from formshift.operators.joins import creator_crosswalk, gate, remap_key, skew_join
 from formshift.operators.reshape import pivot_fields
 from formshift.operators.select import Result, current_version, header_stamp, map_columns, split_rejects
 from formshift.plans import sqlparts as q
@@ -42,12 +42,17 @@ def with_remark(df: DataFrame, form_comments: DataFrame) -> DataFrame:
 
 
 def with_all_active_remarks(df: DataFrame, form_comments: DataFrame, active_only: bool = True) -> DataFrame:
-    """One row per matching comment (a form with none keeps one row with NULL remarks)."""
+    """One row per matching comment (a form with none keeps one row with NULL remarks).
+
+    A comment thread holding very many rows is spread over several tasks
+    (``skew_join``), since it sits on the side of the left join that
+    adaptive execution cannot split.
+    """
     c = form_comments
     if active_only:
         c = c.filter(F.col("is_active") == F.lit("1"))
     c = c.select(F.col("comment_id").alias("__cid"), F.col("comment_data").alias("remarks"))
-    return df.join(c, F.col("commentid") == F.col("__cid"), "left").drop("__cid")
+    return skew_join(df, c, "commentid", "__cid", "left").drop("__cid")
 
 
 def _gated_version(t: Tables, code: str, registry: bool = True, earliest: bool = False) -> DataFrame:

@@ -121,3 +121,14 @@ def test_append_by_name_and_defaults(spark):
                                ["created_on"]).collect()
     assert [(r.note, r.is_migrated, str(r.created_on)) for r in out] == [
         ("none", 1, "2024-04-01 00:00:00"), ("x", 1, "2024-04-01 00:00:00")]
+
+
+def test_skew_join_equals_plain_join(spark):
+    left = spark.createDataFrame([(1, "hot"), (2, "hot"), (3, "cold"), (4, "none"), (5, None)], "id int, k string")
+    right = spark.createDataFrame([("hot", i) for i in range(40)] + [("cold", 1), ("cold", 2), (None, 9)],
+                                  "rk string, v int")
+    for how in ("inner", "left"):
+        want = sorted(map(tuple, left.join(right, left["k"] == right["rk"], how).collect()), key=repr)
+        got = sorted(map(tuple, joins.skew_join(left, right, "k", "rk", how, buckets=4, hot_rows=5).collect()),
+                     key=repr)
+        assert got == want
