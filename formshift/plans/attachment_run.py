@@ -48,10 +48,13 @@ def new_run_id() -> str:
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
-def combined_manifest(t: Tables, process_codes: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def combined_manifest(t: Tables, process_codes: list[str] | None = None,
+                      form_slots: Mapping[str, tuple[int, str]] = documents.FORM_SLOTS,
+                      field_slots: Mapping[str, tuple[int, str]] = documents.FIELD_SLOTS
+                      ) -> tuple[DataFrame, DataFrame]:
     """Files behind form cells and upload keys in one manifest, plus the unmapped-key rows."""
-    forms = documents.form_attachment_manifest(t)
-    fields = documents.field_attachment_manifest(t)
+    forms = documents.form_attachment_manifest(t, slots=form_slots)
+    fields = documents.field_attachment_manifest(t, field_slots)
     listed = fields.filter(F.col("status") == "listed")
     created = t["cms_files"].select(F.col("file_id").alias("__fid"), "created_on")
     versions = documents.migrated_versions(t).select(F.col("refid").alias("__r"), "regime", "blockname")
@@ -70,11 +73,17 @@ def combined_manifest(t: Tables, process_codes: list[str] | None = None) -> tupl
 
 
 def migrate_attachments(spark: SparkSession, t: Tables, share_root: str, transport, paths: RunPaths,
-                        process_codes: list[str] | None = None, run_id: str | None = None) -> dict[str, DataFrame]:
-    """Run every stage once; returns the stored outputs of this run, read back."""
+                        process_codes: list[str] | None = None, run_id: str | None = None,
+                        form_slots: Mapping[str, tuple[int, str]] = documents.FORM_SLOTS,
+                        field_slots: Mapping[str, tuple[int, str]] = documents.FIELD_SLOTS) -> dict[str, DataFrame]:
+    """Run every stage once; returns the stored outputs of this run, read back.
+
+    ``form_slots`` and ``field_slots`` configure the form type's attachment
+    cells and upload keys; their order is the slot order of write-back.
+    """
     run_id = run_id or new_run_id()
     run_dir = paths.run_dir(run_id)
-    manifest, unmapped = combined_manifest(t, process_codes)
+    manifest, unmapped = combined_manifest(t, process_codes, form_slots, field_slots)
     located = spark.read.parquet(write_snapshot(locate_files(manifest, share_root), run_dir, "located"))
     requests = uploads.pending_requests(uploads.upload_requests(located), uploads.read_ledger(spark, paths.ledger))
     results = spark.read.parquet(write_snapshot(uploads.upload(requests, transport), run_dir, "results"))
@@ -83,7 +92,7 @@ def migrate_attachments(spark: SparkSession, t: Tables, share_root: str, transpo
     ledger = spark.read.parquet(paths.ledger)
     status = uploads.latest_status(ledger)
     uploaded = status.filter(F.col("status") == uploads.UPLOADED).select("file_id", "logical_doc_id")
-    slot_order = list(documents.FORM_SLOTS) + list(documents.FIELD_SLOTS)
+    slot_order = list(form_slots) + list(field_slots)
     files = uploads.write_back(t["cms_files"], located, uploaded, slot_order)
     files = spark.read.parquet(write_snapshot(files, run_dir, "cms_files"))
     return {"located": located, "results": results, "outcomes": done, "ledger": ledger, "status": status,

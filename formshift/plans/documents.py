@@ -64,16 +64,18 @@ FORM_MANIFEST_COLUMNS = ["application_number", "slot", "document_type_id", "doc_
                          "fiscal_year", "regime", "block_name"]
 
 
-def form_attachment_manifest(t: Tables, skip_uploaded: bool = False) -> DataFrame:
+def form_attachment_manifest(t: Tables, skip_uploaded: bool = False,
+                             slots: Mapping[str, tuple[int, str]] = FORM_SLOTS) -> DataFrame:
     """One row per (application, slot, active file) reached through the attachment cells.
 
-    ``skip_uploaded`` leaves out files that already hold a document id, for
-    reruns after uploads.
+    ``slots`` maps each attachment cell to its document type (id, name), so
+    each form type can bring its own cells.  ``skip_uploaded`` leaves out
+    files that already hold a document id, for reruns after uploads.
     """
     v = migrated_versions(t)
-    slots = unpivot_slots(v, ["refid"], FORM_SLOTS, keep=["regime", "blockname"])
+    cells = unpivot_slots(v, ["refid"], slots, keep=["regime", "blockname"])
     cols = ("file_id", "file_name", "created_on", "logical_doc_id")
-    files = files_behind(slots, "set_id", t, cols)
+    files = files_behind(cells, "set_id", t, cols)
     if skip_uploaded:
         files = files.filter(F.col("logical_doc_id").isNull())
     files = files.dropDuplicates(["refid", "slot", "file_id"])
@@ -108,19 +110,23 @@ FIELD_MANIFEST_COLUMNS = ["application_number", "data_id", "document_type_id", "
                           "file_name", "status"]
 
 
-def field_slots_table(spark: SparkSession) -> DataFrame:
-    rows = [(k, i, n) for k, (i, n) in FIELD_SLOTS.items()]
+def field_slots_table(spark: SparkSession, slots: Mapping[str, tuple[int, str]] = FIELD_SLOTS) -> DataFrame:
+    rows = [(k, i, n) for k, (i, n) in slots.items()]
     return spark.createDataFrame(rows, "__key string, document_type_id int, doc_type_name string")
 
 
-def field_attachment_manifest(t: Tables) -> DataFrame:
-    """Files behind upload keys (status 'listed') and unmapped keys (status 'unmapped key')."""
+def field_attachment_manifest(t: Tables, slots: Mapping[str, tuple[int, str]] = FIELD_SLOTS) -> DataFrame:
+    """Files behind upload keys (status 'listed') and unmapped keys (status 'unmapped key').
+
+    ``slots`` maps upload keys (matched case-sensitively) to document types;
+    document-type ids differ between environments, so each run passes its own.
+    """
     spark = t["form_fields"].sparkSession
     rows = t["form_fields"].filter(F.lower(F.col("data_id")).startswith("btn_") & (F.col("status") == F.lit("1"))
                                    & F.col("data_value").isNotNull() & (F.col("data_value") != F.lit("")))
     rows = gate(rows, t["work_items"], "refid", "ref_id").select("refid", "data_id", "data_value").distinct()
     # The key map is a literal table of a few rows: broadcasting it is bounded.
-    mapped = rows.join(F.broadcast(field_slots_table(spark)), F.col("data_id") == F.col("__key"), "left")
+    mapped = rows.join(F.broadcast(field_slots_table(spark, slots)), F.col("data_id") == F.col("__key"), "left")
     listed = files_behind(mapped.filter(F.col("__key").isNotNull()), "data_value", t, ("file_id", "file_name"))
     listed = listed.dropDuplicates(["refid", "data_id", "file_id"]).select(
         F.col("refid").alias("application_number"), "data_id", "document_type_id", "doc_type_name", "file_id",
