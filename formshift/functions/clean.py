@@ -108,6 +108,33 @@ def decode(c: str | Column, mapping: Mapping, default=None, keep_original: bool
     return hit
 
 
+def canonicalize(c: str | Column, values: Mapping[str, str] | None = None, null_values: Iterable[str] = (),
+                 keep_other: bool = False) -> Column:
+    """Recase answers to their canonical spelling after trim and upper-casing.
+
+    ``values`` maps upper-cased answers to their spelling (YES/NO/NA by
+    default); ``null_values`` become NULL; other text passes through trimmed
+    when ``keep_other`` is set, else becomes NULL.
+    """
+    values = values or {"YES": "Yes", "NO": "No", "NA": "NA"}
+    v = F.trim(col_of(c))
+    up = F.upper(v)
+    expr = None
+    for raw in null_values:
+        cond = v == F.lit(raw)
+        expr = F.when(cond, F.lit(None).cast("string")) if expr is None else expr.when(cond, F.lit(None))
+    for raw, spelled in values.items():
+        cond = up == F.lit(raw.upper())
+        expr = F.when(cond, F.lit(spelled)) if expr is None else expr.when(cond, F.lit(spelled))
+    return expr.otherwise(v) if keep_other else expr
+
+
+def filled_flag(c: str | Column, filled: int = 0, empty: int = 1) -> Column:
+    """``filled`` when the text is non-NULL and non-empty, else ``empty`` (a 'not applicable' tick)."""
+    v = col_of(c)
+    return F.when(v.isNotNull() & (v != F.lit("")), F.lit(filled)).otherwise(F.lit(empty))
+
+
 def canonicalize_yes_no(c: str | Column) -> Column:
     """Recase YES/NO/NA answers to Yes/No/NA after trim; other text NULL."""
     v = F.upper(F.trim(col_of(c)))
@@ -138,12 +165,18 @@ def extract_number(c: str | Column, precision: int = 10, scale: int = 2) -> Colu
     return hit.try_cast(f"decimal({precision},{scale})")
 
 
-def fiscal_year(c: str | Column, start_month: int = 4) -> Column:
-    """'Y-(Y+1)' from the start month onwards, else '(Y-1)-Y'."""
-    d = col_of(c)
+def fiscal_year(c: str | Column, start_month: int = 4, fallback: str | None = None) -> Column:
+    """'Y-(Y+1)' from the start month onwards, else '(Y-1)-Y'.
+
+    Takes a timestamp or its text (``yyyy-MM-dd HH:mm:ss[.SSSSSS]``); text
+    that does not read as one gives ``fallback`` (NULL by default, 'NA' in
+    some jobs).
+    """
+    d = col_of(c).try_cast("timestamp_ntz")
     y = F.year(d)
     start = F.when(F.month(d) >= start_month, y).otherwise(y - 1)
-    return F.concat(start.cast("string"), F.lit("-"), (start + 1).cast("string"))
+    fy = F.concat(start.cast("string"), F.lit("-"), (start + 1).cast("string"))
+    return fy if fallback is None else F.coalesce(fy, F.lit(fallback))
 
 
 def month_name(c: str | Column) -> Column:

@@ -385,7 +385,7 @@ def discovery_header(t: Tables) -> Result:
         "field_name": "field_name", "regime_code": "regime_code",
         "onland_tick": F.when(F.col("regime_code") == "PSC", 1).otherwise(0),
         "offshore_tick": F.when(F.col("regime_code") == "NELP", 1).otherwise(0),
-        "no_field_flag": F.when(F.col("field_name").isNotNull() & (F.col("field_name") != ""), 0).otherwise(1),
+        "no_field_flag": clean.filled_flag("field_name"),
         "application_date": clean.parse_date("app_date_text"), "remarks": "remarks",
     }, {"process_id": (14, "int"), "current_status": ("DRAFT", "string"), "is_migrated": (1, "int")},
         DISCOVERY_COLUMNS)

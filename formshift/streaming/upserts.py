@@ -104,7 +104,7 @@ def extract_stream(spark: SparkSession, source_dir: str, name: str, max_files_pe
     """Stream the files of one extract: ``<name>.parquet`` files or a ``<name>`` folder."""
     reader = spark.readStream.schema(EXTRACT_SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
     folder = os.path.join(source_dir, name)
-    if os.path.isdir(folder):
+    if exists(spark, folder):
         return reader.option("recursiveFileLookup", "true").parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 

@@ -132,3 +132,13 @@ def test_skew_join_equals_plain_join(spark):
         got = sorted(map(tuple, joins.skew_join(left, right, "k", "rk", how, buckets=4, hot_rows=5).collect()),
                      key=repr)
         assert got == want
+
+
+def test_canonical_answers_fiscal_text_and_filled_flags(spark):
+    df = spark.createDataFrame([(" yes ", "2021-03-31 23:59:59"), ("0", "not a time"), ("maybe", None), (None, "")],
+                               "a string, t string")
+    rows = df.select(clean.canonicalize("a").alias("strict"),
+                     clean.canonicalize("a", null_values=["0"], keep_other=True).alias("lenient"),
+                     clean.fiscal_year("t", fallback="NA").alias("fy"), clean.filled_flag("a").alias("f")).collect()
+    assert [(r.strict, r.lenient, r.fy, r.f) for r in rows] == [
+        ("Yes", "Yes", "2020-2021", 0), (None, None, "NA", 0), (None, "maybe", "NA", 0), (None, None, "NA", 1)]
