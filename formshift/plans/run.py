@@ -12,6 +12,9 @@ output before the next step reads it:
 6. self-certificates: uploaded, then the registry and the header updated;
 7. a summary of rows written per output, read back from storage.
 
+``FORM_JOBS`` configures the eleven form types whose headers have one row
+per application, with their child tables.
+
 Each run writes under ``<root>/<form>/runs/<run id>``; the ledger and the
 loaded-header list persist under ``<root>/<form>`` so reruns resume.
 """
@@ -29,7 +32,7 @@ from formshift.operators.joins import attach_parent, only_new
 from formshift.operators.numbering import dense_ids
 from formshift.operators.select import Result
 from formshift.plans import attachment_run as ar
-from formshift.plans import documents, headers, uploads
+from formshift.plans import documents, fields, headers, labels, uploads
 from formshift.operators.joins import update_by_key
 from formshift.plans.steps import HEADER_ID_START
 from formshift.sources.fileshare import locate_files
@@ -46,14 +49,32 @@ class FormJob:
     process_code: str
     header: Callable[[Tables], Result]
     children: dict[str, Callable[[Tables], Result]] = field(default_factory=dict)
+    # Child tables whose rows stay when their application has no header (NULL header id).
+    keep_unmatched: tuple[str, ...] = ()
+
+
+def _notice_children(t: Tables) -> Result:
+    routed = headers.notice_children(t)
+    return Result(routed["next_phase"].unionByName(routed["relinquishment"]))
 
 
+# Form types whose header has one row per application, with their child tables.
 FORM_JOBS = {
     "AOA": FormJob("AOA", headers.auditor_header),
     "INS": FormJob("INS", headers.insurance_header),
     "CPP": FormJob("CPP", headers.cost_profit_header),
-    "CFM": FormJob("CFM", headers.calibration_header),
+    "CFM": FormJob("CFM", headers.calibration_header, {"calibration_equipment": labels.calibration_equipment},
+                   keep_unmatched=("calibration_equipment",)),
     "BG": FormJob("BG", headers.bank_guarantee_header, {"bank_guarantee_detail": headers.bank_guarantee_detail}),
+    "EOY": FormJob("EOY", fields.year_end_header),
+    "NNP": FormJob("NNP", headers.notice_header, {"notice_children": _notice_children}),
+    "LQD": FormJob("LQD", labels.damages_fields),
+    "INV": FormJob("INV", labels.inventory_header),
+    "EXP": FormJob("EXP", labels.exploration_extension),
+    "MOP": FormJob("MOP", labels.measurement_header, {
+        "custody_meters": lambda t: labels.counted_meters(t, "Custody Transfer Meter"),
+        "internal_meters": lambda t: labels.counted_meters(t, "Internal Meter"),
+        "flare_meters": labels.flare_meters, "tank_details": labels.tank_details}),
 }
 
 
@@ -109,7 +130,8 @@ def migrate_form(spark: SparkSession, t: Tables, job: FormJob, share_root: str,
                                                       "id", "header_id"), run_dir, "headers")
 
     for name, child in job.children.items():
-        rows = attach_parent(child(t).output, ids, "application_number", "application_number", "id", "header_id")
+        how = "left" if name in job.keep_unmatched else "inner"
+        rows = attach_parent(child(t).output, ids, "application_number", "application_number", "id", "header_id", how)
         written[name] = write_snapshot(rows, run_dir, name)
 
     paths = ar.RunPaths(form_root)
