@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formshift.operators.joins import attach_parent, only_new
+from formshift.operators.lineage import Relation, cascade_delete, delete_order, removal_counts
 from formshift.operators.numbering import dense_ids
 from formshift.operators.select import Result
 from formshift.plans import attachment_run as ar
@@ -36,7 +37,7 @@ from formshift.plans import documents, fields, headers, labels, uploads
 from formshift.operators.joins import update_by_key
 from formshift.plans.steps import HEADER_ID_START
 from formshift.sources.fileshare import locate_files
-from formshift.sources.snapshots import exists, write_snapshot
+from formshift.sources.snapshots import exists, read_snapshots, write_snapshot, write_snapshots
 from formshift.sources.tables import load_many
 
 Tables = Mapping[str, DataFrame]
@@ -79,8 +80,16 @@ FORM_JOBS = {
 
 
 def _loaded_headers(spark: SparkSession, form_root: str) -> DataFrame | None:
+    """Applications an earlier run loaded and no rollback has removed since."""
     path = os.path.join(form_root, "loaded")
-    return spark.read.parquet(path) if exists(spark, path) else None
+    if not exists(spark, path):
+        return None
+    loaded = spark.read.parquet(path)
+    undone = os.path.join(form_root, "rolled_back")
+    if exists(spark, undone):
+        gone = spark.read.parquet(undone).select(F.col("application_number").alias("__gone"))
+        loaded = loaded.join(gone, F.col("application_number") == F.col("__gone"), "left_anti")
+    return loaded
 
 
 def certificate_run(spark: SparkSession, t: Tables, code: str, share_root: str, transport,
@@ -120,9 +129,11 @@ def migrate_form(spark: SparkSession, t: Tables, job: FormJob, share_root: str,
     if result.rejects is not None:
         written["header_rejects"] = write_snapshot(result.rejects, run_dir, "header_rejects")
 
+    # Ids are never reused: start above every id any run issued, rolled back or not.
     start = HEADER_ID_START
-    if loaded is not None:
-        start = max(HEADER_ID_START, (loaded.agg(F.max("id")).first()[0] or 0) + 1)
+    issued = os.path.join(form_root, "loaded")
+    if exists(spark, issued):
+        start = max(HEADER_ID_START, (spark.read.parquet(issued).agg(F.max("id")).first()[0] or 0) + 1)
     ids_path = write_snapshot(dense_ids(fresh, "application_number", start), run_dir, "header_ids")
     ids = spark.read.parquet(ids_path)
     written["header_ids"] = ids_path
@@ -165,3 +176,28 @@ def run_form_migration(spark: SparkSession, source_dir: str, share_root: str, tr
                        process_code: str = "AOA") -> DataFrame:
     return migrate_form(spark, load_many(spark, source_dir, RUN_TABLES), FORM_JOBS[process_code], share_root,
                         transport, root)
+
+
+def rollback_form_run(spark: SparkSession, root: str, process_code: str, run_id: str) -> DataFrame:
+    """Undo one run of a form type: remove its migrated headers and every row hanging off them.
+
+    Headers with ``is_migrated = 1`` are the roots; child tables and document
+    rows go with their header id (deepest tables are written first).  The
+    surviving rows are written as new snapshots beside the run, and the
+    removed applications are recorded so a later run migrates them again.
+    Returns ``(table_name, rows_before, rows_removed, rows_after)``.
+    """
+    job = FORM_JOBS[process_code]
+    form_root = os.path.join(root, process_code)
+    run_dir = os.path.join(form_root, "runs", run_id)
+    names = ["headers", *job.children, "document_links"]
+    tables = {n: spark.read.parquet(os.path.join(run_dir, n)) for n in names}
+    relations = [Relation(n, "header_id", "headers", "header_id") for n in names[1:]]
+    marked = tables["headers"].filter(F.col("is_migrated") == 1).select("header_id")
+    undo_dir = os.path.join(form_root, "rollbacks", ar.new_run_id())
+    result = cascade_delete(tables, relations, "headers", "header_id", marked, undo_dir)
+    order = list(reversed(delete_order(relations, "headers")))
+    written = read_snapshots(spark, write_snapshots({n: r.survivors for n, r in result.items()}, undo_dir, order))
+    result["headers"].removed.select("application_number").distinct().write.mode("append").parquet(
+        os.path.join(form_root, "rolled_back"))
+    return removal_counts(tables, written)
