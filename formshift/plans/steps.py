@@ -59,9 +59,16 @@ PIVOT_KEYS = {
 
 
 def pivot_form_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wide rows for a fixed key list, plus each application's row count.
+
+    The count is a hash aggregate reading only ``refid``; the pivot (a sort
+    aggregate, as ``max`` on text is) sees only rows of the listed keys, so
+    long values of other keys are never sorted or shuffled.
+    """
     fields = load(spark, source_dir, "form_fields")
-    return pivot_fields(fields, ["refid"], PIVOT_KEYS,
-                        extra=[F.count(F.lit(1)).alias("field_rows")])
+    counts = fields.groupBy("refid").agg(F.count(F.lit(1)).alias("field_rows"))
+    wide = pivot_fields(fields.filter(F.col("data_id").isin(list(PIVOT_KEYS.values()))), ["refid"], PIVOT_KEYS)
+    return counts.join(wide, "refid", "left").select("refid", *PIVOT_KEYS, "field_rows")
 
 
 PIVOT_FORM_FIELDS_SQL = "SELECT refid, " + ", ".join(
