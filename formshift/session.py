@@ -16,7 +16,9 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
@@ -44,3 +46,28 @@ def scratch_dir(spark: SparkSession, *parts: str) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     spark.sparkContext.setCheckpointDir(base)
     return os.path.join(base, *parts)
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """On-disk size of the given files or folders, summed through Spark's Hadoop file system."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            total += fs.getContentSummary(path).getLength()
+    return total
+
+
+def size_shuffle(spark: SparkSession, paths: list[str], expansion: float = 4.0,
+                 target_bytes: int = 256 << 20, floor: int = 200) -> int:
+    """Set ``spark.sql.shuffle.partitions`` so a shuffle of these inputs lands near ``target_bytes`` a partition.
+
+    Parquet expands several times when decoded, hence ``expansion``.
+    Adaptive execution then coalesces partitions that turn out small, so
+    erring high is cheap while erring low spills.
+    """
+    n = max(floor, -(-int(input_bytes(spark, paths) * expansion) // target_bytes))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    return n

@@ -142,3 +142,18 @@ def test_canonical_answers_fiscal_text_and_filled_flags(spark):
                      clean.fiscal_year("t", fallback="NA").alias("fy"), clean.filled_flag("a").alias("f")).collect()
     assert [(r.strict, r.lenient, r.fy, r.f) for r in rows] == [
         ("Yes", "Yes", "2020-2021", 0), (None, None, "NA", 0), (None, "maybe", "NA", 0), (None, None, "NA", 1)]
+
+
+def test_shuffle_sizing_follows_input_size(spark, sf_dir):
+    import os
+
+    from formshift.session import input_bytes, size_shuffle
+
+    paths = [os.path.join(sf_dir, "form_fields.parquet")]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert input_bytes(spark, paths) == os.path.getsize(paths[0])
+        assert size_shuffle(spark, paths, floor=3) == 3
+        assert size_shuffle(spark, paths, expansion=1.0, target_bytes=1 << 16, floor=1) > 3
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
