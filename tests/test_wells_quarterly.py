@@ -9,6 +9,7 @@ def test_families_keep_course_one_or_two_and_reject_bad_depths(spark):
     cols = ["wel_loc_cha_deep_id", "well_type", "well_no", "ocr_avail", "ocr_unavail_text"]
     fam = [c for f in wells.WELL_FAMILIES.values() for c in f.values()]
     base = dict.fromkeys(cols + fam)
+    # Made up for the test: application numbers, wells and depths are invented.
     row1 = {**base, "wel_loc_cha_deep_id": "WLC/1", "well_type": "1", "well_no": "W-1", "ocr_avail": "1",
             "rew_well_course_type": "1", "rew_tag_well_depth": "12.345", "rew_int_depth": "",
             "chan_well_course_type": "2", "chan_tag_well_depth": "7", "deep_well_course_type": "3"}
