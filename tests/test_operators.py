@@ -157,3 +157,22 @@ def test_shuffle_sizing_follows_input_size(spark, sf_dir):
         assert size_shuffle(spark, paths, expansion=1.0, target_bytes=1 << 16, floor=1) > 3
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_lookups_membership_tags_and_unions(spark):
+    df = spark.createDataFrame([("A", " 12 ", "PSC"), ("B", "12", "NELP"), ("C", None, "PSC")],
+                               "k string, num string, regime string")
+    dim = spark.createDataFrame([(12, "PSC", 500), (12, "NELP", 501)], "n int, r string, block bigint")
+    got = {r.k: r.block for r in joins.lookup(df, dim, [F.trim("num").try_cast("int"), F.col("regime")],
+                                              ["n", "r"]).collect()}
+    assert got == {"A": 500, "B": 501, "C": None}
+    comments = spark.createDataFrame([("A", "x"), ("A", "y")], "cid string, text string")
+    assert joins.lookup_all(df, comments, "k", "cid").count() == 4
+    labels = spark.createDataFrame([("A",), ("A",), ("Z",)], "v string")
+    assert sorted(r.k for r in joins.keep_if_in(df, "k", labels, "v").collect()) == ["A"]
+    tagged = reshape.tag_sections(df, "regime", {"onland": ["PSC"], "offshore": ["NELP"]}).collect()
+    assert sorted((r.k, r.onland, r.offshore) for r in tagged) == [("A", 1, 0), ("B", 0, 1), ("C", 1, 0)]
+    padded = reshape.union_all(df.select("k"), spark.createDataFrame([(1,)], "extra int"))
+    assert padded.columns == ["k", "extra"] and padded.count() == 4
+    flags = select.live_rows(spark.createDataFrame([(" 1",), ("1 ",), ("Y",), (None,)], "s string"), {"s": "1"})
+    assert flags.count() == 2
