@@ -176,3 +176,17 @@ def test_lookups_membership_tags_and_unions(spark):
     assert padded.columns == ["k", "extra"] and padded.count() == 4
     flags = select.live_rows(spark.createDataFrame([(" 1",), ("1 ",), ("Y",), (None,)], "s string"), {"s": "1"})
     assert flags.count() == 2
+
+
+def test_command_line_lists_and_runs_a_job(spark, sf_dir, capsys):
+    import os
+    import tempfile
+
+    from formshift import cli
+
+    assert cli.main(["list"], spark) == 0
+    listed = capsys.readouterr().out.split()
+    assert "migrate_auditor_header" in listed and "pivot_form_fields" in listed and len(listed) > 50
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "auditor")
+    assert cli.main(["run", "migrate_auditor_header", "--source", sf_dir, "--out", out], spark) == 0
+    assert int(capsys.readouterr().out.strip()) == spark.read.parquet(out).count() > 0
