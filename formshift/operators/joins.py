@@ -5,8 +5,10 @@ by accident and the large side keeps its own partitioning.  Broadcasting is
 left to adaptive execution, which measures the reduced side at run time and
 falls back to a sort-merge join when it is large; skewed keys on the large
 side (one legacy user owning a tenth of the forms) are split by AQE's skew
-handling.  Positional joins (offsets, bands) are equi-joins on the form key
-with a residual on position, never nested loops.
+handling.  Where a hot key sits on the side adaptive execution cannot split
+(the right of a left join), ``skew_join`` salts it explicitly.  Positional
+joins (offsets, bands) are equi-joins on the form key with a residual on
+position, never nested loops.
 """
 
 from __future__ import annotations
