@@ -398,3 +398,44 @@ SELECT a.refid AS application_number, a.process_code, a.live,
               THEN 'unknown creator' END AS blocked_by
 FROM apps a LEFT JOIN lv USING (refid) LEFT JOIN f USING (refid)
 """
+
+
+# -- date spellings by source ----------------------------------------------------------------------
+
+DATE_FIELD_KEYS = ("txt_DateOfAgreement", "txt_ApplicationDate")
+DATE_LABELS = ("Period from", "Period to", "Date of calibration", "Calibration date")
+
+
+def legacy_date_formats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per date-bearing source and matched format: rows and distinct texts (format NULL: nothing fits).
+
+    Sources are the contract-date column of wide forms, the date keys of
+    key/value forms and the date labels of label lists; each text is matched
+    after trimming white space against the formats the jobs accept.
+    """
+    t = load_many(spark, source_dir, ["forms", "form_fields", "form_labels"])
+    texts = (t["forms"].select(F.lit("forms.dos_contract").alias("source"), F.col("dos_contract").alias("text"))
+             .unionByName(t["form_fields"].filter(F.col("data_id").isin(*DATE_FIELD_KEYS))
+                          .select(F.concat(F.lit("form_fields."), F.col("data_id")).alias("source"),
+                                  F.col("data_value").alias("text")))
+             .unionByName(t["form_labels"].filter(F.col("label_text").isin(*DATE_LABELS))
+                          .select(F.concat(F.lit("form_labels."), F.col("label_text")).alias("source"),
+                                  F.col("label_value").alias("text"))))
+    texts = texts.filter(F.col("text").isNotNull())
+    per_text = texts.groupBy("source", "text").agg(F.count(F.lit(1)).alias("__n"))
+    return (per_text.withColumn("matched_format", clean.matched_format("text"))
+            .groupBy("source", "matched_format")
+            .agg(F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("texts")))
+
+
+LEGACY_DATE_FORMATS_SQL = f"""
+WITH t AS (
+  SELECT 'forms.dos_contract' AS source, dos_contract AS text FROM forms
+  UNION ALL SELECT 'form_fields.' || data_id, data_value FROM form_fields WHERE data_id IN {DATE_FIELD_KEYS}
+  UNION ALL SELECT 'form_labels.' || label_text, label_value FROM form_labels WHERE label_text IN {DATE_LABELS}),
+p AS (SELECT source, text, count(*) AS n FROM t WHERE text IS NOT NULL GROUP BY 1, 2)
+SELECT source, CASE {' '.join(f"WHEN {q.one_date(q.strip_ws('text'), f)} IS NOT NULL THEN '{f}'"
+                              for f in q.ALL_FORMATS)} END AS matched_format,
+       sum(n) AS rows, count(*) AS texts
+FROM p GROUP BY 1, 2
+"""

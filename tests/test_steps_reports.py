@@ -31,6 +31,7 @@ CASES = {
     "creator_workload": (r.creator_workload, r.CREATOR_WORKLOAD_SQL),
     "check_meter_counts": (r.check_meter_counts, r.CHECK_METER_COUNTS_SQL),
     "application_readiness": (r.application_readiness, r.APPLICATION_READINESS_SQL),
+    "legacy_date_formats": (r.legacy_date_formats, r.LEGACY_DATE_FORMATS_SQL),
 }
 
 
