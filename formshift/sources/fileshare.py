@@ -36,6 +36,13 @@ def share_listing(spark: SparkSession, root: str) -> DataFrame:
                         F.col("length").alias("__size"))
 
 
+def inside(base: str, name: str) -> str | None:
+    """``base/name`` when it stays inside ``base`` (no '..' or absolute-path escape), else None."""
+    root = os.path.realpath(base)
+    path = os.path.realpath(os.path.join(root, name))
+    return path if os.path.commonpath([root, path]) == root and path != root else None
+
+
 def _lookup(root: str):
     base = _local(root)
 
@@ -43,7 +50,10 @@ def _lookup(root: str):
         for pdf in batches:
             paths, sizes, states = [], [], []
             for name in pdf["file_name"]:
-                p = os.path.join(base, name)
+                p = inside(base, name)
+                if p is None:
+                    paths.append(None), sizes.append(None), states.append(UNREADABLE)
+                    continue
                 try:
                     if not os.path.isfile(p):
                         paths.append(None), sizes.append(None), states.append(MISSING)
@@ -65,7 +75,8 @@ def locate_files(manifest: DataFrame, root: str) -> DataFrame:
     """Add ``path``, ``size`` and ``locate_status`` to every manifest row (``file_name`` column).
 
     Status is 'no file name' for a NULL or blank name, 'found', 'empty file',
-    'file not found' or 'unreadable'.
+    'file not found' or 'unreadable' (also for a name that would lead outside
+    the share).
     """
     blank = F.col("file_name").isNull() | (F.trim("file_name") == F.lit(""))
     named = manifest.filter(~blank)

@@ -33,7 +33,10 @@ def _manifest(spark):
             ("APP/2", "fileref", 203, "Other documents", 5, "gone.pdf", "2019-2020", None, None),
             ("APP/3", "fileref", 203, "Other documents", 6, "", "2019-2020", None, None),
             ("APP/3", "fileref", 203, "Other documents", 7, None, "2019-2020", None, None),
-            ("APP/3", "upload_ocr", 201, "OCR document", 8, "b.pdf", "2019-2020", None, None)]
+            ("APP/3", "upload_ocr", 201, "OCR document", 8, "b.pdf", "2019-2020", None, None),
+            # Made up for the test: names that try to leave the share.
+            ("APP/3", "fileref", 203, "Other documents", 9, "../a.pdf", "2019-2020", None, None),
+            ("APP/3", "fileref", 203, "Other documents", 10, "/etc/hostname", "2019-2020", None, None)]
     return spark.createDataFrame(rows, MANIFEST)
 
 
@@ -49,18 +52,19 @@ class NoIdStore(uploads.FolderDocumentStore):
 def test_locate_marks_every_kind_of_file(spark):
     got = {r.file_id: r.locate_status for r in locate_files(_manifest(spark), _share()).collect()}
     assert got == {1: "found", 2: "found", 3: "empty file", 4: "found", 5: "file not found",
-                   6: "no file name", 7: "no file name", 8: "found"}
+                   6: "no file name", 7: "no file name", 8: "found", 9: "unreadable", 10: "unreadable"}
 
 
 def test_upload_outcomes_and_idempotent_store(spark):
     share, store_root = _share(), tempfile.mkdtemp(prefix="run-")
     located = locate_files(_manifest(spark), share)
     requests = uploads.upload_requests(located)
-    assert requests.count() == 8
+    assert requests.count() == 10
     done = uploads.outcomes(uploads.upload(requests, NoIdStore(store_root), partitions=3))
     status = {r.file_id: r.status for r in done.collect()}
     assert status == {1: "uploaded", 2: "uploaded", 3: "file not found", 4: "uploaded", 5: "file not found",
-                      6: "no file name", 7: "no file name", 8: "no id in response"}
+                      6: "no file name", 7: "no file name", 8: "no id in response", 9: "file not found",
+                      10: "file not found"}
     store = uploads.FolderDocumentStore(store_root)
     keys = store.stored_keys()
     uploads.outcomes(uploads.upload(requests, NoIdStore(store_root), partitions=2)).count()
