@@ -26,7 +26,7 @@ import os
 from collections.abc import Mapping, Sequence
 
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -83,9 +83,11 @@ def idempotency_key(file_id: str | Column = "file_id") -> Column:
 
 
 def upload_requests(located: DataFrame) -> DataFrame:
-    """One request per distinct file, with the metadata of its first slot (by slot, then application)."""
-    w = Window.partitionBy("file_id").orderBy("application_number", "document_type_id")
-    one = located.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") == 1).drop("__n")
+    """One request per distinct file, with the metadata of its first listing (by application, then type)."""
+    others = [c for c in located.columns if c != "file_id"]
+    one = (located.groupBy("file_id")
+           .agg(F.min_by(F.struct(*others), F.struct("application_number", "document_type_id")).alias("__r"))
+           .select("file_id", *[F.col(f"__r.{c}").alias(c) for c in others]))
     extra = [c for c in located.columns if c not in REQUEST_COLUMNS]
     return one.withColumn("idempotency_key", idempotency_key()).select(*REQUEST_COLUMNS, *extra)
 
