@@ -84,6 +84,7 @@ def to_flag(c: str | Column, true_value: str = "YES", strip: bool = True,
     return F.when(c == F.lit(true_value), F.lit(1)).otherwise(F.lit(0))
 
 
+# Three-way answers and their codes.
 YES_NO_NA = {"YES": 1, "NO": 0, "NA": 2}
 
 

@@ -274,6 +274,7 @@ WHERE v.refid IN (SELECT ref_id FROM work_items)
 
 NOTICE_COLUMNS = ["application_number", "created_by", "creation_date", "option", "period_value", "remarks",
                   "process_id", "current_status", "is_active", "is_migrated"]
+# Option codes of the next-phase notice, their labels and the child table each one needs.
 NOTICE_OPTIONS = {"1": "Next Phase", "2": "Relinquishment"}
 NOTICE_CHILD_TABLES = {"1": "next_phase", "2": "relinquishment"}
 

@@ -191,8 +191,10 @@ PRICING_LEVIES_SQL = "\nUNION ALL\n".join(_levy_branch(*spec) for spec in LEVY_S
 
 # -- pricing forms 6A and 6B sales -------------------------------------------------------------
 
+# Sales grid rows: role flag -> (table class, label number).
 SALES_TAGS = {"is_customer": ("FORM6A", "42"), "is_refinery": ("FORM6A", "50"), "is_sales": ("FORM6B", "65"),
               "is_appropriation": ("FORM6B", "67")}
+# Sales amounts -> source measure columns.
 SALES_MEASURES = {"roy_oil_usd": "mthly_roy_oil_usd", "roy_oil_inr": "mthly_roy_oil_inr",
                   "roy_gas_usd": "mthly_roy_gas_usd", "roy_gas_inr": "mthly_roy_gas_inr", "qty_mt": "oil_mt"}
 SALES_COLUMNS = ["statement_id", "seq", "form", "label_no", "buyer", *SALES_TAGS, *SALES_MEASURES]

@@ -56,6 +56,7 @@ WELL_FAMILIES = {
                   "course_type": "deep_well_course_type", "target_depth": "deep_tag_well_depth_met",
                   "intended_depth": "deep_int_depth_met", "geological_objective": "deep_exp_geo_obj"},
 }
+# Well type codes of the legacy well table and their names.
 WELL_TYPES = {"1": "Exploratory", "2": "Appraisal", "3": "Development"}
 WELL_TASK_COLUMNS = ["application_number", "well_type", "task_type", "well_name", "surface_latitude",
                      "surface_longitude", "sub_surface_latitude", "sub_surface_longitude", "well_course",
