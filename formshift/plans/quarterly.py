@@ -42,6 +42,7 @@ DEVELOPMENT_ACTIVITIES = [
 ]  # ids 26-35
 PROGRAMME_QUANTITIES = ["Oil", "Gas", "Condensate"]  # ids 36-38
 
+# Target table of each activity-id range; uncatalogued rows follow SECTION_ROUTES by section.
 ROUTES = {"exploration": (1, 17), "production": (18, 25), "development": (26, 35), "quantity": (36, 38)}
 SECTION_ROUTES = {"EXPLORATION": "exploration", "PRODUCTION": "production", "DEVELOPMENT": "development"}
 
