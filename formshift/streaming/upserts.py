@@ -24,6 +24,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from formshift.session import scratch_dir
@@ -87,17 +88,24 @@ class VersionedTable:
 
 
 def run_upserts(stream: DataFrame, prepare: Prepare, target: VersionedTable, checkpoint: str,
-                compact_every: int = 8) -> None:
-    """Process every available input file: each micro-batch becomes a delta of ``target``."""
+                compact_every: int = 8, processing_time: str | None = None) -> StreamingQuery | None:
+    """Merge each micro-batch into ``target`` as a delta.
+
+    By default every available input file is processed and the call returns
+    when done; with ``processing_time`` (e.g. ``'1 minute'``) the stream keeps
+    running and its query handle is returned.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         target.append_delta(prepare(batch), batch_id)
         if (batch_id + 1) % compact_every == 0:
             target.compact(batch_id)
 
-    query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    if processing_time is not None:
+        return writer.trigger(processingTime=processing_time).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 def extract_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -200,3 +208,17 @@ FROM (SELECT DISTINCT ON (refid, data_id) refid, data_id, data_value, row_no FRO
 JOIN (SELECT refid, data_id, count(DISTINCT row_no) AS changes FROM form_fields GROUP BY 1, 2) n
   USING (refid, data_id)
 """
+
+
+def start_intake(spark: SparkSession, source_dir: str, root: str, processing_time: str = "1 minute",
+                 max_files_per_trigger: int = 1) -> tuple[StreamingQuery, VersionedTable]:
+    """Keep the latest-version table current as form files arrive; returns the running query and table.
+
+    ``intake_table(table.read())`` gives the table as of the last committed batch.
+    """
+    target = VersionedTable(spark, os.path.join(root, "table"), resolve_versions)
+    stream = extract_stream(spark, source_dir, "forms", max_files_per_trigger).select(
+        "refid", "seq", "status", "created_by", "created_on")
+    query = run_upserts(stream, versions_delta, target, os.path.join(root, "checkpoint"),
+                        processing_time=processing_time)
+    return query, target

@@ -66,3 +66,15 @@ def test_replayed_batch_counts_once(spark):
     table.compact(1)
     r = table.read().first()
     assert (r.data_value, r.last_row_no, r.changes) == (None, 2, 3)
+
+
+def test_continuous_intake_keeps_up_with_arrivals(spark, sf_dir):
+    work = tempfile.mkdtemp(prefix="run-")
+    forms = load(spark, sf_dir, "forms")
+    _split_into_files(spark, forms, os.path.join(work, "src", "forms"), 3, seed=3)
+    query, table = up.start_intake(spark, os.path.join(work, "src"), os.path.join(work, "state"), "1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same(up.intake_table(table.read()), duck(sf_dir), up.INCREMENTAL_FORM_INTAKE_SQL)
