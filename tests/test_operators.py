@@ -190,3 +190,9 @@ def test_command_line_lists_and_runs_a_job(spark, sf_dir, capsys):
     out = os.path.join(tempfile.mkdtemp(prefix="run-"), "auditor")
     assert cli.main(["run", "migrate_auditor_header", "--source", sf_dir, "--out", out], spark) == 0
     assert int(capsys.readouterr().out.strip()) == spark.read.parquet(out).count() > 0
+
+
+def test_numbering_an_empty_input(spark):
+    empty = spark.createDataFrame([], "k string, v int")
+    assert numbering.dense_ids(empty, "k", 1).count() == 0
+    assert numbering.number_within(empty, ["k"], ["v"], "n").count() == 0
