@@ -439,3 +439,42 @@ SELECT source, CASE {' '.join(f"WHEN {q.one_date(q.strip_ws('text'), f)} IS NOT
        sum(n) AS rows, count(*) AS texts
 FROM p GROUP BY 1, 2
 """
+
+
+# -- key skew ----------------------------------------------------------------------------------------
+
+# (table, key column) pairs that jobs group or join on.
+SKEW_KEYS = (("forms", "refid"), ("forms", "created_by"), ("form_fields", "refid"), ("form_labels", "refid"),
+             ("form_comments", "comment_id"), ("file_sets", "refid"), ("file_links", "ref_id"),
+             ("statement_lines", "prod_val_sta_id"))
+
+
+def key_skew_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per (table, key): rows, distinct keys, the heaviest key, its rows and its share of the table.
+
+    NULL keys count as one group.  The heaviest key is the one with most rows
+    (the smallest value on ties); its share tells whether joins on the key
+    need salting.  Each profile is two grouped aggregates.
+    """
+    t = load_many(spark, source_dir, {name for name, _ in SKEW_KEYS})
+    parts = []
+    for name, key in SKEW_KEYS:
+        per_key = t[name].groupBy(F.col(key).alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
+        stats = per_key.agg(F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("keys"),
+                            F.max("__n").alias("top_rows"),
+                            F.min_by("__k", F.struct((-F.col("__n")).alias("n"), F.col("__k").alias("k")))
+                            .alias("top_key"))
+        parts.append(stats.select(F.lit(name).alias("table_name"), F.lit(key).alias("key_column"), "rows", "keys",
+                                  F.col("top_key").cast("string").alias("top_key"), "top_rows",
+                                  (F.col("top_rows") / F.col("rows")).alias("top_share")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+KEY_SKEW_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, '{key}' AS key_column, sum(n) AS rows, count(*) AS keys, "
+    f"CAST(arg_min(k, (-n, k)) AS VARCHAR) AS top_key, max(n) AS top_rows, max(n) / sum(n) AS top_share "
+    f"FROM (SELECT {key} AS k, count(*) AS n FROM {name} GROUP BY 1)"
+    for name, key in SKEW_KEYS)

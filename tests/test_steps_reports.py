@@ -32,6 +32,7 @@ CASES = {
     "check_meter_counts": (r.check_meter_counts, r.CHECK_METER_COUNTS_SQL),
     "application_readiness": (r.application_readiness, r.APPLICATION_READINESS_SQL),
     "legacy_date_formats": (r.legacy_date_formats, r.LEGACY_DATE_FORMATS_SQL),
+    "key_skew_profile": (r.key_skew_profile, r.KEY_SKEW_PROFILE_SQL),
 }
 
 
