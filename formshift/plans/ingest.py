@@ -28,7 +28,12 @@ class SchemaMismatch(ValueError):
 
 
 def normalise_columns(df: DataFrame) -> DataFrame:
+    """Lower-case names and map upper-case legacy key spellings; two spellings of one name stop the run."""
     renamed = {c: LEGACY_KEY_SPELLINGS.get(c, c.lower()) for c in df.columns}
+    targets = list(renamed.values())
+    clashes = sorted({t for t in targets if targets.count(t) > 1})
+    if clashes:
+        raise SchemaMismatch("columns spelled more than one way: " + ", ".join(clashes))
     return df.withColumnsRenamed({k: v for k, v in renamed.items() if k != v})
 
 

@@ -25,3 +25,9 @@ def test_type_mismatch_stops_the_run(spark):
     missing = spark.createDataFrame([("x",)], "ref_id string")
     with pytest.raises(ing.SchemaMismatch):
         ing.validated(missing.withColumn("certificate_file", F.lit("c")), "work_items")
+
+
+def test_two_spellings_of_one_column_stop_the_run(spark):
+    df = spark.createDataFrame([("A", "B")], "REF_ID string, refid string")
+    with pytest.raises(ing.SchemaMismatch):
+        ing.normalise_columns(df)
