@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 
 from formshift.functions import clean
 from formshift.operators.joins import update_by_key
-from formshift.sources.fileshare import FOUND
+from formshift.sources.fileshare import FOUND, read_bytes
 from formshift.sources.snapshots import exists
 
 UPLOADED, NO_ID, FAILED, NO_NAME, NOT_FOUND, UNMAPPED = (
@@ -101,8 +101,7 @@ def _sender(transport):
                     replies.append(None), errors.append(None)
                     continue
                 try:
-                    with open(row.path, "rb") as fh:
-                        content = fh.read()
+                    content = read_bytes(row.path)
                     fields = {"referenceNumber": row.application_number, "block": row.block_name,
                               "regime": row.regime, "financialYear": row.fiscal_year, "label": row.doc_type_name,
                               "process": getattr(row, "process_name", None),

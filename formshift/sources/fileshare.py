@@ -12,8 +12,11 @@ file on the share and silently skips empty files and names starting with
 from __future__ import annotations
 
 import os
+import posixpath
+from urllib.parse import quote
 
 import pandas as pd
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,17 +46,61 @@ def inside(base: str, name: str) -> str | None:
     return path if os.path.commonpath([root, path]) == root and path != root else None
 
 
+def is_uri(root: str) -> bool:
+    """Shares given as ``scheme://...`` URIs (object stores, HDFS, ``file://``) go through ``pyarrow.fs``."""
+    return "://" in root
+
+
+def _uri_inside(root: str, name: str) -> str | None:
+    """The URI of ``name`` under the share URI ``root`` (percent-encoded), or None if it would leave it."""
+    scheme, _, rest = root.partition("://")
+    base = posixpath.normpath("/" + rest.lstrip("/")) if scheme == "file" else posixpath.normpath(rest)
+    joined = posixpath.normpath(posixpath.join(base, name))
+    if not joined.startswith(base.rstrip("/") + "/"):
+        return None
+    return f"{scheme}://{quote(joined)}"
+
+
+def _stat_uri(uri: str) -> tuple[str, int | None]:
+    """(status, size) of one file behind a URI."""
+    filesystem, path = pafs.FileSystem.from_uri(uri)
+    info = filesystem.get_file_info(path)
+    if info.type != pafs.FileType.File:
+        return MISSING, None
+    with filesystem.open_input_stream(path) as fh:
+        fh.read(1)
+    return (FOUND if info.size > 0 else EMPTY), info.size
+
+
+def read_bytes(path: str) -> bytes:
+    """Whole content of a located file, from a local path or a URI."""
+    if is_uri(path):
+        filesystem, inner = pafs.FileSystem.from_uri(path)
+        with filesystem.open_input_stream(inner) as fh:
+            return fh.readall()
+    with open(path, "rb") as fh:
+        return fh.read()
+
+
 def _lookup(root: str):
     base = _local(root)
+    remote = is_uri(root)
 
     def run(batches):
         for pdf in batches:
             paths, sizes, states = [], [], []
             for name in pdf["file_name"]:
-                p = inside(base, name)
+                p = _uri_inside(root, name) if remote else inside(base, name)
                 if p is None:
                     paths.append(None), sizes.append(None), states.append(UNREADABLE)
                     continue
+                if remote:
+                    try:
+                        state, size = _stat_uri(p)
+                    except Exception:  # any failure to reach one file marks that file, not the run
+                        state, size = UNREADABLE, None
+                    paths.append(p if state != MISSING else None), sizes.append(size), states.append(state)
+                    continue
                 try:
                     if not os.path.isfile(p):
                         paths.append(None), sizes.append(None), states.append(MISSING)

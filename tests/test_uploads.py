@@ -101,3 +101,14 @@ def test_reply_parsing(spark):
         ('{"responseObject": [{"fileName": "a", "docId": 0}]}', "a"),
         ('{"responseObject": []}', "a"), ("not json", "a")], "reply string, file_name string")
     assert [r.d for r in replies.select(uploads.document_id().alias("d")).collect()] == [9, None, None, None]
+
+
+def test_uri_shares_behave_like_mounted_ones(spark):
+    root = _share()
+    local = {r.file_id: r.locate_status for r in locate_files(_manifest(spark), root).collect()}
+    located = locate_files(_manifest(spark), "file://" + root)
+    remote = {r.file_id: r.locate_status for r in located.collect()}
+    assert remote == local
+    done = uploads.outcomes(uploads.upload(uploads.upload_requests(located), uploads.FolderDocumentStore(
+        tempfile.mkdtemp(prefix="run-"))))
+    assert {r.file_id for r in done.filter("status = 'uploaded'").collect()} == {1, 2, 4, 8}
