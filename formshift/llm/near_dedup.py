@@ -150,37 +150,42 @@ def _compare_outliers(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": outlier["component"].to_numpy()[i], "b": other["component"].to_numpy()[j]}).drop_duplicates()
 
 
-def _confirm(members: DataFrame) -> DataFrame:
-    """(node, component) for ``members`` (node, region, text), joined where the full sets are near duplicates."""
-    sizes = members.groupBy(F.col("region").alias("of")).agg(F.count(F.lit(1)).alias("size"))
-    sized = members.join(sizes, F.col("region") == F.col("of")).drop("of")
+def _confirm(regions: DataFrame, rows: DataFrame) -> DataFrame:
+    """(node, component) for ``regions`` (node, region), joined where the full sets are near duplicates.
+
+    ``rows`` holds the texts by __row.  Where a class goes is settled before its
+    text is fetched, so the text of a large region is never in one place.
+    """
+    sizes = regions.groupBy(F.col("region").alias("of")).agg(F.count(F.lit(1)).alias("size"))
+    sized = regions.join(sizes, F.col("region") == F.col("of")).drop("of")
+    # All texts are shuffled once, by the same plan for every size of corpus.
+    texts = keep(rows.select(F.col(ROW).alias("node"), "text").hint("merge").join(sized, "node"), "region-texts")
     ways = F.when(F.col("size") <= BLOCK, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(WAYS - 1)))
     blocks = F.ceil(F.col("size") / BLOCK)
-    links = keep(sized.withColumn("way", F.explode(ways))
+    links = keep(texts.withColumn("way", F.explode(ways))
                  .withColumn("block", F.pmod(F.xxhash64("node", "way"), blocks))
-                 .groupBy("region", "size", "way", "block")
+                 .groupBy("region", "way", "block")
                  .applyInPandas(_compare_block, "a long, b long"), "confirmed")
-    large = keep(sized.where(F.col("size") > BLOCK), "large-regions")
     joined = components(links)
+    large = texts.where(F.col("size") > BLOCK)
     if large.isEmpty():
         return joined
-    placed = (large.join(joined.withColumnRenamed("node", "n"), F.col("node") == F.col("n"), "left").drop("n")
-              .withColumn("component", F.coalesce("component", "node")))
+    placed = keep(large.drop("text").join(joined.withColumnRenamed("node", "n"), F.col("node") == F.col("n"), "left")
+                  .drop("n").withColumn("component", F.coalesce("component", "node")), "large-regions")
     counts = placed.groupBy("region", "component").agg(F.count(F.lit(1)).alias("n"))
     main = counts.groupBy(F.col("region").alias("of")).agg(F.max(F.struct("n", "component"))["component"].alias("main"))
     rest = counts.join(main, F.col("region") == F.col("of")).where("component != main")
-    parts = rest.groupBy(F.col("of").alias("in")).agg(F.ceil(F.sum("n") / BLOCK).alias("parts"))
+    parts = keep(rest.groupBy("of", "main").agg(F.ceil(F.sum("n") / BLOCK).alias("parts")), "outliers")
     # Outliers of one part meet each block of their region, in a task of its own.
-    known = keep(placed.join(main, F.col("region") == F.col("of")).join(parts, F.col("region") == F.col("in"))
-                 .drop("of", "in"), "outliers")
-    blocks, part = F.ceil(F.col("size") / BLOCK), F.pmod(F.xxhash64("node"), F.col("parts"))
-    columns = ["region", "part", "block", "outlier", "node", "component", "text"]
+    known = placed.join(parts, F.col("region") == F.col("of")).drop("of")
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
     outliers = (known.where("component != main").withColumn("part", part).withColumn("outlier", F.lit(True))
                 .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))))
     others = (known.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("outlier", F.lit(False))
               .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
-    more = (outliers.select(*columns).unionByName(others.select(*columns)).groupBy("region", "part", "block")
-            .applyInPandas(_compare_outliers, "a long, b long"))
+    columns = ["region", "part", "block", "outlier", "node", "component"]
+    more = (outliers.select(*columns).unionByName(others.select(*columns)).join(large.select("node", "text"), "node")
+            .groupBy("region", "part", "block").applyInPandas(_compare_outliers, "a long, b long"))
     return components(links.unionByName(more))
 
 
@@ -192,10 +197,8 @@ def find_near_duplicates(rows: DataFrame) -> DataFrame:
     classes = keep(signed.where("set_key IS NOT NULL").groupBy("set_key")
                    .agg(F.min(order).alias("first"), F.first("signature").alias("signature"))
                    .select("set_key", "first", F.col(f"first.{ROW}").alias("node"), "signature"), "classes")
-    regions = components(neighbours(classes)).select(F.col("node").alias("member"), F.col("component").alias("region"))
-    members = keep(rows.select(F.col(ROW).alias("node"), "text").join(regions, F.col("node") == F.col("member"))
-                   .drop("member"), "regions")
-    found = _confirm(members).select(F.col("node").alias("member"), "component")
+    regions = components(neighbours(classes)).withColumnRenamed("component", "region")
+    found = _confirm(regions, rows).select(F.col("node").alias("member"), "component")
     placed = keep(classes.join(found, F.col("node") == F.col("member"), "left")
                   .select("set_key", "first", F.coalesce("component", "node").alias("component")), "class-components")
     firsts = placed.groupBy(F.col("component").alias("of")).agg(F.min("first").alias("stays"))
