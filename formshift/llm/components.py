@@ -19,7 +19,8 @@ def _to_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
     """Link each node's neighbours (the larger ones, or the smaller ones and itself) to its smallest neighbour."""
     turned = links.select(F.col("b").alias("a"), F.col("a").alias("b"))
     near = links.unionByName(turned) if both_ways else links
-    smallest = near.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("least"))
+    # Written before the join: both sides are then plain scans, whose most linked nodes Spark can split.
+    smallest = keep(near.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("least")), "smallest-neighbours")
     met = near.join(smallest, F.col("a") == F.col("of"))
     if both_ways:
         return met.where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
