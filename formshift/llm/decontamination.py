@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formshift.llm.tables import ROW, keep, keep_numbered, read, text_or_empty
+from formshift.llm.tables import ROW, keep, read, text_or_empty
 
 WINDOW_WORDS = 10
 #: Windows are sent to all executors in blocks of about this many bytes; a large benchmark takes several passes.
@@ -107,9 +107,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDO
 
 def uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no window occurs, with all their columns."""
-    rows = keep_numbered(docs, "checked-documents")
-    clean = find_contamination(rows.select(ROW, "text"), benchmark).where("NOT contaminated").select(ROW)
-    return rows.join(clean, ROW, "left_semi").select(*docs.columns)
+    digest = F.sha2(text_or_empty(), 256)  # equal texts share their fate, so a text stands for its rows
+    spaced = docs.select(digest.alias(ROW), spaced_words(text_or_empty()).alias("spaced")).where("spaced != ''")
+    keyed = keep(with_rarest_word(benchmark_windows(benchmark), spaced), "benchmark-windows")
+    found = keep(occurrences(spaced, keyed).select(F.col(ROW).alias("__found")).distinct(), "contaminated-texts")
+    return docs.join(found, digest == F.col("__found"), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

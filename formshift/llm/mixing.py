@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formshift.llm.tables import ROW, keep_numbered, read, text_or_empty
+from formshift.llm.tables import ROW, keep, read, text_or_empty
 
 #: Weight at the start and at the end, given to sources in code point order, again and again; means 5, 2 and 1.
 CURRICULUM = ((7.0, 3.0), (2.0, 2.0), (0.5, 1.5))
@@ -38,6 +38,10 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
 
 
+def _sized(*columns: str) -> list[Column | str]:
+    return [*columns, word_count(text_or_empty()).alias("size"), F.xxhash64("doc_id", "text").alias(ROW)]
+
+
 def source_targets(sizes: DataFrame, curriculum: Sequence[tuple[float, float]] = CURRICULUM,
                    repeats: int = REPEATS) -> DataFrame:
     """One row per source: its documents, words, weights at start and end, and target in words."""
@@ -75,19 +79,21 @@ def schedule(sizes: DataFrame, curriculum: Sequence[tuple[float, float]] = CURRI
              repeats: int = REPEATS) -> DataFrame:
     """How often each row of ``sizes`` (__row, source, size and any others) is taken, and when.
 
+    ``__row`` is a hash of the row that doesn't change from run to run; it gives the order inside a source.
+
     Adds source_size, target, taken (words), copies and positions (one per copy, ascending).
     A source's running sum is taken over groups of about ``GROUP_ROWS`` rows
     first and inside them after, so no task holds a whole source.
     """
-    targets = source_targets(sizes, curriculum, repeats)
-    spot = F.shiftrightunsigned(F.xxhash64(F.col(ROW), F.lit("order")), 11) / F.lit(float(1 << 53))
+    targets = keep(source_targets(sizes, curriculum, repeats), "source-targets")
+    spot = F.shiftrightunsigned(F.xxhash64(F.col(ROW)), 11) / F.lit(float(1 << 53))
     placed = (sizes.withColumn("spot", spot)
               .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
               .withColumn("part", F.floor(F.col("spot") * F.ceil(F.col("documents") / GROUP_ROWS))))
-    parts = placed.groupBy("of", "part").agg(F.sum("size").alias("words")).select(
+    parts = keep(placed.groupBy("of", "part").agg(F.sum("size").alias("words")).select(
         F.col("of").alias("part_of"), F.col("part").alias("part_no"),
         F.coalesce(F.sum("words").over(Window.partitionBy("of").orderBy("part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier"))
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier")), "source-parts")
     inside = F.sum("size").over(Window.partitionBy("of", "part").orderBy("spot", ROW).rowsBetween(
         Window.unboundedPreceding, 0)) - F.col("size") / 2
     size, target = F.col("source_size"), F.col("target")
@@ -112,17 +118,12 @@ def schedule(sizes: DataFrame, curriculum: Sequence[tuple[float, float]] = CURRI
 def training_order(docs: DataFrame, curriculum: Sequence[tuple[float, float]] = CURRICULUM,
                    repeats: int = REPEATS) -> DataFrame:
     """The rows of ``docs`` as training takes them: repeated or left out to meet the targets, sorted by position."""
-    rows = keep_numbered(docs, "mix-documents")
-    sizes = rows.select(ROW, "source", word_count(text_or_empty()).alias("size"))
-    times = schedule(sizes, curriculum, repeats).select(F.col(ROW).alias("__taken"),
-                                                        F.explode("positions").alias("__position"))
-    return (rows.join(times, F.col(ROW) == F.col("__taken"))
-            .repartitionByRange("__position", ROW).sortWithinPartitions("__position", ROW)
-            .select(*docs.columns))
+    rows = docs.select(F.struct(*docs.columns).alias("document"), *_sized("source"))
+    return (schedule(rows, curriculum, repeats).select("document", ROW, F.explode("positions").alias("position"))
+            .repartitionByRange("position", ROW).sortWithinPartitions("position", ROW).select("document.*"))
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix takes: one row per document, with its source's size and target."""
-    docs = read(spark, folder, "documents")
-    sizes = keep_numbered(docs.select("doc_id", "source", word_count(text_or_empty()).alias("size")), "mix-sizes")
+    sizes = keep(read(spark, folder, "documents").select("doc_id", *_sized("source")), "mix-sizes")
     return schedule(sizes).drop(ROW)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from formshift.llm.components import components
 from formshift.llm.shingles import mix, shingle_set
-from formshift.llm.tables import ROW, keep, keep_numbered, read
+from formshift.llm.tables import ROW, keep, keep_numbered, passing_tables, read
 
 SIMILARITY = 75  # per cent
 TREES, DEPTH = 24, 4
@@ -190,7 +190,15 @@ def _confirm(regions: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def find_near_duplicates(rows: DataFrame) -> DataFrame:
-    """Group ``rows`` (__row, doc_id, text): __row, doc_id, n_shingles, component_id and kept for each."""
+    """Group ``rows`` (__row, doc_id, text): __row, doc_id, n_shingles, component_id and kept for each.
+
+    Only this result stays in the scratch folder.
+    """
+    with passing_tables(rows.sparkSession):
+        return keep(_grouped(rows), "near-duplicates", lasting=True)
+
+
+def _grouped(rows: DataFrame) -> DataFrame:
     signed = keep(rows.select(ROW, F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInPandas(_sign, SIGNED),
                   "signatures")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formshift.llm.shingles import mix, word_hashes
-from formshift.llm.tables import ROW, keep_numbered, read
+from formshift.llm.tables import read
 
 #: At most about so many labelled texts are used for fitting.
 SAMPLE = 8000
@@ -173,6 +173,10 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are good enough, with all their columns."""
-    rows = keep_numbered(docs, "quality-documents")
-    good = score(rows.select(ROW, "text"), learn(docs, labels)).where(F.col("score") >= ACCEPTED)
-    return rows.join(good.select(ROW), ROW, "left_semi").select(*docs.columns)
+    machine = learn(docs, labels)
+
+    @F.pandas_udf("double")
+    def worth(texts: pd.Series) -> pd.Series:
+        return pd.Series([machine.score(*features(text)) for text in texts], dtype="float64")
+
+    return docs.where(worth("text") >= ACCEPTED)

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formshift.llm.tables import read, text_or_empty
+from formshift.llm.tables import keep, read, text_or_empty
 from formshift.operators.numbering import global_positions
 
 BITS = 4
@@ -80,7 +80,7 @@ def hilbert_order(docs: DataFrame, dimensions: Mapping[str, Column], bits: int =
     """
     placed = docs
     for name, value in dimensions.items():
-        levels = _levels(docs, name, value, bits)
+        levels = keep(_levels(docs, name, value, bits), "levels")  # its size is known before it is joined
         placed = placed.withColumn("__at", value).join(
             levels, F.col("__at").eqNullSafe(F.col(f"__value_{name}")), "left").drop("__at", f"__value_{name}")
     names = [f"__level_{name}" for name in dimensions]

@@ -7,6 +7,8 @@ in ``spark.checkpoint.dir``, so a lost executor costs only its own tasks.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from formshift.session import scratch_dir
 
 ROW = "__row"
+_passing: list[list[str]] = []
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -25,9 +28,23 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return scratch_dir(spark, f"{name}-{uuid.uuid4().hex}")
 
 
-def keep(df: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``keep`` writes inside the block when it ends, except tables marked as lasting."""
+    _passing.append([])
+    try:
+        yield
+    finally:
+        for folder in _passing.pop():
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def keep(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """Write a table once and read it back, so that later steps share one computation."""
     path = new_folder(df.sparkSession, name)
+    if _passing and not lasting:
+        _passing[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
