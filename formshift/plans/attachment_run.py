@@ -66,9 +66,9 @@ def combined_manifest(t: Tables, process_codes: list[str] | None = None,
     manifest = forms.select(*MANIFEST_COLUMNS).unionByName(listed)
     unmapped = fields.filter(F.col("status") == "unmapped key")
     if process_codes is not None:
-        prefix = F.substring_index("application_number", "/", 1)
-        manifest = manifest.filter(prefix.isin(process_codes))
-        unmapped = unmapped.filter(prefix.isin(process_codes))
+        wanted = t["forms"].filter(F.col("process_code").isin(process_codes)).select(F.col("refid").alias("__w")).distinct()
+        belongs = F.col("application_number") == F.col("__w")
+        manifest, unmapped = manifest.join(wanted, belongs, "left_semi"), unmapped.join(wanted, belongs, "left_semi")
     return manifest, unmapped
 
 
@@ -85,7 +85,10 @@ def migrate_attachments(spark: SparkSession, t: Tables, share_root: str, transpo
     run_dir = paths.run_dir(run_id)
     manifest, unmapped = combined_manifest(t, process_codes, form_slots, field_slots)
     located = spark.read.parquet(write_snapshot(locate_files(manifest, share_root), run_dir, "located"))
-    requests = uploads.pending_requests(uploads.upload_requests(located), uploads.read_ledger(spark, paths.ledger))
+    # Files that already hold a document id stay in the manifest, but are not sent and keep their id.
+    held = t["cms_files"].filter(F.col("logical_doc_id").isNotNull()).select(F.col("file_id").alias("__held"))
+    unsent = located.join(held, F.col("file_id") == F.col("__held"), "left_anti")
+    requests = uploads.pending_requests(uploads.upload_requests(unsent), uploads.read_ledger(spark, paths.ledger))
     results = spark.read.parquet(write_snapshot(uploads.upload(requests, transport), run_dir, "results"))
     done = uploads.outcomes(results)
     uploads.ledger_rows(done, run_id, unmapped).write.mode("append").parquet(paths.ledger)

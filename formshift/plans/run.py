@@ -45,6 +45,9 @@ RUN_TABLES = ["forms", "form_fields", "form_labels", "form_comments", "work_item
               "file_sets", "file_links", "cms_files"]
 
 
+CERTIFICATE = "Self certificate"
+
+
 @dataclass
 class FormJob:
     process_code: str
@@ -87,29 +90,35 @@ def _loaded_headers(spark: SparkSession, form_root: str) -> DataFrame | None:
     loaded = spark.read.parquet(path)
     undone = os.path.join(form_root, "rolled_back")
     if exists(spark, undone):
-        gone = spark.read.parquet(undone).select(F.col("application_number").alias("__gone"))
-        loaded = loaded.join(gone, F.col("application_number") == F.col("__gone"), "left_anti")
+        gone = spark.read.parquet(undone).select(F.col("header_id").alias("__gone"))
+        loaded = loaded.join(gone, F.col("id") == F.col("__gone"), "left_anti")
     return loaded
 
 
 def certificate_run(spark: SparkSession, t: Tables, code: str, share_root: str, transport,
-                    run_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Upload the form type's self-certificates; returns the updated registry and ``(refid, doc id)``."""
+                    run_dir: str, ledger_path: str, run_id: str) -> tuple[DataFrame, DataFrame]:
+    """Upload the form type's self-certificates; returns the updated registry and ``(refid, doc id)``.
+
+    Attempts go to the same ledger as other files, so a certificate is sent until it succeeds once.
+    """
     certs = documents.certificate_manifest(t).filter(
         (F.col("process_code") == code) & ~F.col("already_uploaded"))
     manifest = certs.select("application_number", "file_name", "fiscal_year",
                             F.lit(None).cast("string").alias("regime"), F.lit(None).cast("string").alias("block_name"),
                             F.lit(None).cast("int").alias("document_type_id"),
-                            F.lit("Self certificate").alias("doc_type_name"),
-                            F.abs(F.xxhash64("application_number", "file_name")).alias("file_id"))
+                            F.lit(CERTIFICATE).alias("doc_type_name"),
+                            # Certificates have no file id of their own; negative ids never meet those of other files.
+                            (-1 - F.shiftrightunsigned(F.xxhash64("application_number", "file_name"), 2)).alias("file_id"))
     located = locate_files(manifest, share_root)
-    results = spark.read.parquet(write_snapshot(uploads.upload(uploads.upload_requests(located), transport),
-                                                run_dir, "certificate_results"))
-    done = uploads.outcomes(results).filter(F.col("status") == uploads.UPLOADED)
-    by_name = done.groupBy(F.col("file_name").alias("__n")).agg(F.max("logical_doc_id").alias("__doc"))
+    requests = uploads.pending_requests(uploads.upload_requests(located), uploads.read_ledger(spark, ledger_path))
+    results = spark.read.parquet(write_snapshot(uploads.upload(requests, transport), run_dir, "certificate_results"))
+    uploads.ledger_rows(uploads.outcomes(results), run_id).write.mode("append").parquet(ledger_path)
+    done = spark.read.parquet(ledger_path).filter(
+        (F.col("status") == uploads.UPLOADED) & (F.col("doc_type_name") == CERTIFICATE))
+    by_name = done.groupBy(F.col("document_name").alias("__n")).agg(F.max("logical_doc_id").alias("__doc"))
     registry = update_by_key(t["work_items"], by_name, "certificate_file", "__n",
                              {"logical_doc_id": F.col("__doc")})
-    by_app = done.groupBy(F.col("application_number").alias("refid")).agg(
+    by_app = done.groupBy("refid").agg(
         F.max("logical_doc_id").alias("certificate_doc_id"))
     return registry, by_app
 
@@ -141,9 +150,27 @@ def migrate_form(spark: SparkSession, t: Tables, job: FormJob, share_root: str,
                                                       "id", "header_id"), run_dir, "headers")
 
     for name, child in job.children.items():
-        how = "left" if name in job.keep_unmatched else "inner"
-        rows = attach_parent(child(t).output, ids, "application_number", "application_number", "id", "header_id", how)
+        made = child(t)
+        if made.rejects is not None:
+            written[f"{name}_rejects"] = write_snapshot(made.rejects, run_dir, f"{name}_rejects")
+        rows = made.output
+        if name in job.keep_unmatched:
+            # Rows without a header are written by the first run that meets them; loaded applications have theirs.
+            known = os.path.join(form_root, "unmatched", name)
+            for earlier in [loaded, spark.read.parquet(known) if exists(spark, known) else None]:
+                if earlier is not None:
+                    rows = rows.join(earlier.select(F.col("application_number").alias("__e")).distinct(),
+                                     F.col("application_number") == F.col("__e"), "left_anti")
+            late = attach_parent(made.output, ids, "application_number", "application_number", "id", "header_id")
+            alone = rows.join(ids.select(F.col("application_number").alias("__i")),
+                              F.col("application_number") == F.col("__i"), "left_anti")
+            rows = late.unionByName(alone.withColumn("header_id", F.lit(None).cast("bigint")))
+        else:
+            rows = attach_parent(rows, ids, "application_number", "application_number", "id", "header_id")
         written[name] = write_snapshot(rows, run_dir, name)
+        if name in job.keep_unmatched:
+            (spark.read.parquet(written[name]).filter(F.col("header_id").isNull()).select("application_number").distinct()
+             .write.mode("append").parquet(known))
 
     paths = ar.RunPaths(form_root)
     att = ar.migrate_attachments(spark, t, share_root, transport, paths, [job.process_code], run_id)
@@ -153,7 +180,8 @@ def migrate_form(spark: SparkSession, t: Tables, job: FormJob, share_root: str,
         F.col("application_number") == F.col("__a")).drop("__a")
     written["document_links"] = write_snapshot(links, run_dir, "document_links")
 
-    registry, certificates = certificate_run(spark, t, job.process_code, share_root, transport, run_dir)
+    registry, certificates = certificate_run(spark, t, job.process_code, share_root, transport, run_dir,
+                                             paths.ledger, run_id)
     written["work_items"] = write_snapshot(registry, run_dir, "work_items")
     header_rows = spark.read.parquet(written["headers"])
     with_cert = header_rows.join(certificates.withColumnRenamed("refid", "__r"),
@@ -198,6 +226,7 @@ def rollback_form_run(spark: SparkSession, root: str, process_code: str, run_id:
     result = cascade_delete(tables, relations, "headers", "header_id", marked, undo_dir)
     order = list(reversed(delete_order(relations, "headers")))
     written = read_snapshots(spark, write_snapshots({n: r.survivors for n, r in result.items()}, undo_dir, order))
-    result["headers"].removed.select("application_number").distinct().write.mode("append").parquet(
+    # By header id: the application may be loaded again under a new one.
+    result["headers"].removed.select("application_number", "header_id").distinct().write.mode("append").parquet(
         os.path.join(form_root, "rolled_back"))
     return removal_counts(tables, written)

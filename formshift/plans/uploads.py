@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 
 from formshift.functions import clean
 from formshift.operators.joins import update_by_key
-from formshift.sources.fileshare import FOUND, read_bytes
+from formshift.sources.fileshare import FOUND, MISSING, read_bytes
 from formshift.sources.snapshots import exists
 
 UPLOADED, NO_ID, FAILED, NO_NAME, NOT_FOUND, UNMAPPED = (
@@ -142,7 +142,8 @@ def outcomes(results: DataFrame) -> DataFrame:
     """Add ``logical_doc_id`` and ``status`` to upload results, one status per attempt."""
     doc = document_id()
     status = (F.when(F.col("locate_status") == "no file name", F.lit(NO_NAME))
-              .when(F.col("locate_status") != FOUND, F.lit(NOT_FOUND))
+              .when(F.col("locate_status") == MISSING, F.lit(NOT_FOUND))
+              .when(F.col("locate_status") != FOUND, F.lit(FAILED))  # empty or unreadable
               .when(F.col("error").isNotNull(), F.lit(FAILED))
               .when(doc.isNull(), F.lit(NO_ID))
               .otherwise(F.lit(UPLOADED)))

@@ -62,9 +62,9 @@ def test_upload_outcomes_and_idempotent_store(spark):
     assert requests.count() == 10
     done = uploads.outcomes(uploads.upload(requests, NoIdStore(store_root), partitions=3))
     status = {r.file_id: r.status for r in done.collect()}
-    assert status == {1: "uploaded", 2: "uploaded", 3: "file not found", 4: "uploaded", 5: "file not found",
-                      6: "no file name", 7: "no file name", 8: "no id in response", 9: "file not found",
-                      10: "file not found"}
+    assert status == {1: "uploaded", 2: "uploaded", 3: "upload failed", 4: "uploaded", 5: "file not found",
+                      6: "no file name", 7: "no file name", 8: "no id in response", 9: "upload failed",
+                      10: "upload failed"}
     store = uploads.FolderDocumentStore(store_root)
     keys = store.stored_keys()
     uploads.outcomes(uploads.upload(requests, NoIdStore(store_root), partitions=2)).count()
