@@ -53,13 +53,18 @@ def is_plain_number(c: str | Column) -> Column:
 
 def parse_date(c: str | Column, formats: Iterable[str] = DATE_FORMATS, strip: bool = True) -> Column:
     """First format that reads the whole text as a valid date, else NULL."""
-    c = strip_ws(c) if strip else col_of(c)
+    c = _short_numbers(strip_ws(c) if strip else col_of(c))
     return F.coalesce(*[F.try_to_date(c, f) for f in formats])
 
 
+def _short_numbers(c: Column) -> Column:
+    """NULL where a day or month has three digits or more, which the date parser would let pass."""
+    return F.when(~c.rlike(r"^0[0-9]{2}[/-]|[/-][0-9]{3}[/-]"), c)
+
+
 def matched_format(c: str | Column, formats: Iterable[str] = DATE_FORMATS, strip: bool = True) -> Column:
     """Name of the first format that fits, else NULL."""
-    c = strip_ws(c) if strip else col_of(c)
+    c = _short_numbers(strip_ws(c) if strip else col_of(c))
     expr = None
     for f in formats:
         hit = F.try_to_date(c, f).isNotNull()
@@ -144,15 +149,15 @@ def canonicalize_yes_no(c: str | Column) -> Column:
 
 
 def to_decimal(c: str | Column, precision: int = 38, scale: int = 10) -> Column:
-    """Plain number text to decimal (rounding half up); blank and non-numbers give NULL."""
+    """Plain number text to decimal (rounding half up); blanks, non-numbers and numbers too long give NULL."""
     v = F.trim(col_of(c))
-    return F.when(is_plain_number(v), v.cast(f"decimal({precision},{scale})"))
+    return F.when(is_plain_number(v), v.try_cast(f"decimal({precision},{scale})"))
 
 
-def bad_number(c: str | Column) -> Column:
-    """True when text is non-blank and not a plain number (the quarantine rule)."""
+def bad_number(c: str | Column, precision: int = 38, scale: int = 10) -> Column:
+    """True when text is non-blank and not a plain number that fits the type (the quarantine rule)."""
     v = F.trim(col_of(c))
-    return F.coalesce((v != F.lit("")) & ~is_plain_number(v), F.lit(False))
+    return F.coalesce((v != F.lit("")) & to_decimal(v, precision, scale).isNull(), F.lit(False))
 
 
 def to_int_if_digits(c: str | Column, strip: bool = False) -> Column:

@@ -44,7 +44,13 @@ def parse_payload(df: DataFrame, col: str) -> DataFrame:
     parsed = F.from_json(F.col(col), payload_schema(), {
         "allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     keys = F.json_object_keys(F.col(col))
-    well_formed = parsed.isNotNull() & parsed[CORRUPT].isNull() & keys.isNotNull()
+    # The parser stops at the end of the first value.  Inside a list and inside an object, only a text that is one
+    # value throughout can be read as such.
+    listed = F.from_json(F.concat(F.lit("["), F.col(col), F.lit("]")), "array<string>")
+    held = F.from_json(F.concat(F.lit('{"one":'), F.col(col), F.lit("}")), f"one string, {CORRUPT} string", {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    whole = F.coalesce((F.size(listed) == 1) & held["one"].isNotNull() & held[CORRUPT].isNull(), F.lit(False))
+    well_formed = parsed.isNotNull() & parsed[CORRUPT].isNull() & keys.isNotNull() & whole
     required = F.array(*[F.lit(k) for k in REQUIRED_KEYS])
     return df.withColumns({"__p": parsed,
                            "__missing": F.when(well_formed, F.array_except(required, keys))})

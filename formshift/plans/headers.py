@@ -69,7 +69,7 @@ AUDITOR_COLUMNS = ["application_number", "created_by", "creation_date", "contrac
 
 def auditor_header(t: Tables) -> Result:
     v = _gated_version(t, "AOA")
-    checked = split_rejects(v, {"bad_fee": clean.bad_number("total_feespay")}, ["refid"])
+    checked = split_rejects(v, {"bad_fee": clean.bad_number("total_feespay", 30, 2)}, ["refid"])
     v = remap_key(checked.output, creator_crosswalk(t["user_map"]), "created_by", "new_created_by", "null")
     v = with_remark(v, t["form_comments"])
     out = map_columns(v, {

@@ -11,15 +11,16 @@ was written.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from formshift.sources.snapshots import new_run_dir, write_snapshot
 from formshift.sources.tables import EXTRACT_SCHEMAS, check_schema, load
 
-# Upper-case key spellings of some legacy sources and the names jobs use.
+# Upper-case key spellings of some legacy sources and the names jobs use, where the extract declares that name.
 LEGACY_KEY_SPELLINGS = {"REF_ID": "refid", "COMMENT_ID": "commentid"}
 
 
@@ -27,9 +28,13 @@ class SchemaMismatch(ValueError):
     pass
 
 
-def normalise_columns(df: DataFrame) -> DataFrame:
-    """Lower-case names and map upper-case legacy key spellings; two spellings of one name stop the run."""
-    renamed = {c: LEGACY_KEY_SPELLINGS.get(c, c.lower()) for c in df.columns}
+def normalise_columns(df: DataFrame, declared: Collection[str] | None = None) -> DataFrame:
+    """Lower-case names and map upper-case legacy key spellings; two spellings of one name stop the run.
+
+    With the extract's ``declared`` columns, a key that is declared under its own name keeps it.
+    """
+    own = set(declared or ())
+    renamed = {c: c.lower() if c.lower() in own else LEGACY_KEY_SPELLINGS.get(c, c.lower()) for c in df.columns}
     targets = list(renamed.values())
     clashes = sorted({t for t in targets if targets.count(t) > 1})
     if clashes:
@@ -37,6 +42,10 @@ def normalise_columns(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed({k: v for k, v in renamed.items() if k != v})
 
 
+def declared_columns(name: str) -> list[str]:
+    return StructType.fromDDL(EXTRACT_SCHEMAS[name]).names
+
+
 def validated(df: DataFrame, name: str) -> DataFrame:
     problems = check_schema(df, EXTRACT_SCHEMAS[name])
     if problems:
@@ -48,7 +57,7 @@ def ingest(spark: SparkSession, source_dir: str, names: Iterable[str] = tuple(EX
            root: str | None = None) -> DataFrame:
     """Validate and land each extract; ``(table_name, rows, columns)`` per written snapshot."""
     run_dir = new_run_dir(spark, "ingest", root)
-    checked = {n: validated(normalise_columns(load(spark, source_dir, n)), n) for n in names}
+    checked = {n: validated(normalise_columns(load(spark, source_dir, n), declared_columns(n)), n) for n in names}
     parts = []
     for name, df in checked.items():
         path = write_snapshot(df, run_dir, name)

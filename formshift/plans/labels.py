@@ -123,7 +123,7 @@ def counted_meters(t: Tables, anchor: str) -> Result:
     rows = labels.filter(F.col("label_text").isin(list(METER_FIELDS.values()))).select(
         F.col("refid").alias("__r"), "num_seq", "label_text", "label_value", "created_by")
     band = ((F.col("refid") == F.col("__r")) & (F.col("num_seq") >= F.col("anchor_seq") + 2)
-            & (F.col("num_seq") <= F.col("anchor_seq") + 1 + F.col("meters") * METER_STRIDE))
+            & (F.col("num_seq") <= F.col("anchor_seq") + 1 + F.col("meters").cast("bigint") * METER_STRIDE))
     meters = checked.output.join(rows, band, "inner").withColumn(
         "meter_no", ((F.col("num_seq") - (F.col("anchor_seq") + 2)).cast("int") / F.lit(METER_STRIDE))
         .cast("int") + 1)

@@ -42,6 +42,9 @@ DEVELOPMENT_ACTIVITIES = [
 ]  # ids 26-35
 PROGRAMME_QUANTITIES = ["Oil", "Gas", "Condensate"]  # ids 36-38
 
+# Headings of the sections, which stand among the activity rows.
+SECTION_HEADINGS = ["Exploration_Activities", "Production_Activities", "Development_Activities"]
+
 # Target table of each activity-id range; uncatalogued rows follow SECTION_ROUTES by section.
 ROUTES = {"exploration": (1, 17), "production": (18, 25), "development": (26, 35), "quantity": (36, 38)}
 SECTION_ROUTES = {"EXPLORATION": "exploration", "PRODUCTION": "production", "DEVELOPMENT": "development"}
@@ -90,7 +93,8 @@ def quarterly_activities(lines: DataFrame, t: Tables) -> Result:
     status, created_by).  Labels match the catalogue untrimmed and exactly.
     """
     spark = lines.sparkSession
-    rows = lines.filter((F.trim("status") == "1") & F.col("label").isNotNull())
+    rows = lines.filter((F.trim("status") == "1") & F.col("label").isNotNull()
+                        & ~F.col("label").isin(SECTION_HEADINGS))
     rows = gate(rows, t["work_items"], "refid", "ref_id")
     rows = remap_key(rows, creator_crosswalk(t["user_map"]), "created_by", "new_created_by", "drop")
     section = F.when(F.col("label").isin(PROGRAMME_QUANTITIES), F.lit("QUANTITY")).otherwise(F.col("section"))

@@ -307,7 +307,7 @@ def meter_count_check(labels: DataFrame) -> DataFrame:
              .withColumn("found_rows", F.coalesce(F.col("__found"), F.lit(0)).cast("bigint")))
     declared = clean.to_int_if_digits("declared_text", strip=True)
     return found.select("refid", "anchor", "anchor_seq", "declared_text", declared.alias("declared"), "found_rows",
-                        (declared.isNotNull() & (F.col("found_rows") == declared * 6)).alias("consistent"))
+                        (declared.isNotNull() & (F.col("found_rows") == declared.cast("bigint") * 6)).alias("consistent"))
 
 
 def check_meter_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -42,14 +42,17 @@ def external_users(master: DataFrame, app_id: int = EXTERNAL_APP) -> Result:
     """
     rows = master.filter(F.col("appid") == F.lit(app_id))
     login = F.lower(F.trim("email"))
-    first_claim = Window.partitionBy(login).orderBy(F.col("userid").asc_nulls_last())
-    rows = rows.withColumn("__claim", F.when(login.isNotNull(), F.row_number().over(first_claim)))
-    checked = split_rejects(rows, {
+    rules = {
         "missing_user_id": F.col("userid").isNull() | (F.trim("userid") == F.lit("")),
         "missing_email": F.col("email").isNull() | (F.trim("email") == F.lit("")),
         "malformed_email": F.col("email").isNotNull() & (F.trim("email") != F.lit("")) & ~F.trim("email").rlike(EMAIL),
-        "duplicate_login": F.col("__claim") > 1,
-    }, ["userid"])
+    }
+    valid = ~F.greatest(*[F.coalesce(rule, F.lit(False)) for rule in rules.values()])
+    # Only valid rows claim a login; the others are spread over many groups of their own.
+    claimed = F.when(valid, login).otherwise(F.concat(F.lit("\n"), F.xxhash64(*rows.columns).cast("string")))
+    first_claim = Window.partitionBy(claimed).orderBy(F.col("userid").asc_nulls_last())
+    rows = rows.withColumn("__claim", F.when(valid, F.row_number().over(first_claim)))
+    checked = split_rejects(rows, {**rules, "duplicate_login": F.coalesce(F.col("__claim") > 1, F.lit(False))}, ["userid"])
     first, middle, last = clean.split_names("name")
     out = map_columns(checked.output, {
         "migrated_user_id": "userid", "first_name": first, "middle_name": middle, "last_name": last,

@@ -72,7 +72,7 @@ def well_tasks(wells: DataFrame) -> Result:
     keep = ["wel_loc_cha_deep_id", "well_type", "well_no", "ocr_avail", "ocr_unavail_text"]
     tasks = unpivot_families(wells, WELL_FAMILIES, keep, "task_type")
     tasks = tasks.filter(F.col("course_type").isin("1", "2"))
-    bad = (clean.bad_number("target_depth") | clean.bad_number("intended_depth"))
+    bad = (clean.bad_number("target_depth", 30, 2) | clean.bad_number("intended_depth", 30, 2))
     checked = split_rejects(tasks, {"non_numeric_depth": bad}, ["wel_loc_cha_deep_id", "well_no", "task_type"])
     out = map_columns(checked.output, {
         "application_number": "wel_loc_cha_deep_id", "well_type": clean.decode("well_type", WELL_TYPES),

@@ -13,7 +13,9 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StructType
+
+from formshift.sources.snapshots import exists
 
 # Declared schemas of the legacy extracts (lower-case names, legacy types).
 EXTRACT_SCHEMAS: dict[str, str] = {
@@ -52,17 +54,15 @@ EXTRACT_SCHEMAS: dict[str, str] = {
 KEY_ALIASES = {"ref_id_form": "refid", "comment_id_form": "commentid"}
 
 
-def table_path(source_dir: str, name: str) -> str:
-    """Path of one extract: ``<dir>/<name>.parquet`` if present, else ``<dir>/<name>``."""
-    single = os.path.join(source_dir, f"{name}.parquet")
-    if source_dir.startswith(("/", "file:")) and not os.path.exists(single):
-        return os.path.join(source_dir, name)
-    return single
+def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Path of one extract in any store Spark reads: ``<dir>/<name>`` if only that exists, else ``<dir>/<name>.parquet``."""
+    single, folder = os.path.join(source_dir, f"{name}.parquet"), os.path.join(source_dir, name)
+    return folder if not exists(spark, single) and exists(spark, folder) else single
 
 
 def load(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Lazy scan of one extract."""
-    return spark.read.parquet(table_path(source_dir, name))
+    return spark.read.parquet(table_path(spark, source_dir, name))
 
 
 def load_many(spark: SparkSession, source_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -98,17 +98,12 @@ def check_schema(df: DataFrame, declared: str) -> list[str]:
     for f in want.fields:
         if f.name not in have:
             problems.append(f"missing column {f.name}")
-        elif have[f.name] != f.dataType and not _same_timestamp(have[f.name], f.dataType):
+        elif have[f.name] != f.dataType:
             problems.append(f"column {f.name} is {have[f.name].simpleString()}, "
                             f"declared {f.dataType.simpleString()}")
     return problems
 
 
-def _same_timestamp(a, b) -> bool:
-    kinds = (TimestampType, TimestampNTZType)
-    return isinstance(a, kinds) and isinstance(b, kinds)
-
-
 def exact_rows(df: DataFrame) -> DataFrame:
     """Collapse rows equal in every column (repeated extraction rows)."""
     return df.dropDuplicates()
