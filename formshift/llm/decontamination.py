@@ -111,7 +111,8 @@ def uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spaced = docs.select(digest.alias(ROW), spaced_words(text_or_empty()).alias("spaced")).where("spaced != ''")
     keyed = keep(with_rarest_word(benchmark_windows(benchmark), spaced), "benchmark-windows")
     found = keep(occurrences(spaced, keyed).select(F.col(ROW).alias("__found")).distinct(), "contaminated-texts")
-    return docs.join(found, digest == F.col("__found"), "left_anti")
+    # The texts found grow with the corpus, so they are merged with it however few they are.
+    return docs.hint("merge").join(found, digest == F.col("__found"), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -209,7 +209,7 @@ def _grouped(rows: DataFrame) -> DataFrame:
     found = _confirm(regions, rows).select(F.col("node").alias("member"), "component")
     placed = keep(classes.join(found, F.col("node") == F.col("member"), "left")
                   .select("set_key", "first", F.coalesce("component", "node").alias("component")), "class-components")
-    firsts = placed.groupBy(F.col("component").alias("of")).agg(F.min("first").alias("stays"))
+    firsts = keep(placed.groupBy(F.col("component").alias("of")).agg(F.min("first").alias("stays")), "firsts")
     groups = keep(placed.join(firsts, F.col("component") == F.col("of"))
                   .select(F.col("set_key").alias("key"), "stays"), "groups")
     alone = F.col("set_key").isNull()
@@ -229,4 +229,5 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that repeat another one nearly or exactly."""
     rows = keep_numbered(docs, "near-documents")
     kept = find_near_duplicates(rows.select(ROW, "doc_id", "text")).where("kept").select(ROW)
-    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
+    # The rows that stay grow with the corpus, so they are merged with it however few they are.
+    return rows.hint("merge").join(kept, ROW, "left_semi").select(*docs.columns)
