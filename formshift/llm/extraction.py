@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formshift.llm.tables import ROW, keep, keep_numbered, read
+from formshift.llm.tables import keep, read
 
 #: An element is a template if it stands on at least so many different pages of its host.
 TEMPLATE_PAGES = 10
@@ -147,8 +147,7 @@ def _subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             text = "".join(text for i, text in page.texts if not page.elements[i].other)
             blocks = {e.digest for e in page.elements[1:] if not e.article and e.tag not in INLINE}
             found.append((sorted(blocks), xxhash.xxh64_intdigest(" ".join(text.split())) - (1 << 63)))
-        yield pd.DataFrame({ROW: batch[ROW], "host": batch["host"], "subtrees": [x[0] for x in found],
-                            "content": [x[1] for x in found]})
+        yield pd.DataFrame({"host": batch["host"], "subtrees": [x[0] for x in found], "content": [x[1] for x in found]})
 
 
 def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,16 +159,14 @@ def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """page_id, url and text for each row of ``pages`` (page_id, url, html)."""
-    rows = keep_numbered(pages.select("page_id", "url", "html"), "pages")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    subtrees = keep(rows.select(ROW, host.alias("host"), "html").mapInPandas(
-        _subtrees, f"{ROW} long, host string, subtrees array<long>, content long"), "subtrees")
-    each = subtrees.select(ROW, "host", "content", F.explode("subtrees").alias("subtree"))
-    recurring = keep(each.select("host", "subtree", "content").distinct().groupBy("host", "subtree")
-                     .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= template_pages).drop("n"), "templates")
-    by_page = (each.join(recurring, ["host", "subtree"]).groupBy(F.col(ROW).alias("__of"))
-               .agg(F.collect_list("subtree").alias("templates")))
-    return (rows.join(by_page, F.col(ROW) == F.col("__of"), "left").select("page_id", "url", "html", "templates")
+    rows = pages.select("page_id", "url", "html", host.alias("host"))
+    found = rows.select("host", "html").mapInPandas(_subtrees, "host string, subtrees array<long>, content long")
+    # One row per host, of known size when it is joined: pages are shuffled only if the templates are many.
+    templates = keep(found.select("host", "content", F.explode("subtrees").alias("subtree")).distinct()
+                     .groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= template_pages)
+                     .groupBy(F.col("host").alias("of")).agg(F.collect_list("subtree").alias("templates")), "templates")
+    return (rows.join(templates, F.col("host") == F.col("of"), "left").select("page_id", "url", "html", "templates")
             .mapInPandas(_texts, rows.select("page_id", "url").withColumn("text", F.lit("")).schema))
 
 
