@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formshift.llm.quality import fold
-from formshift.llm.tables import read
+from formshift.llm.tables import keep, read
 
 #: About so many texts are learned from for each language.
 SAMPLE = 2000
@@ -128,7 +128,8 @@ def learn(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     From a language with more than ``sample`` texts about that many are taken, by a hash of their id.
     """
     named = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
-    sizes = named.groupBy(F.col("lang").alias("of")).agg(F.count(F.lit(1)).alias("n"))
+    # One row per language, of known size when it is joined, so that texts need not be shuffled to be sampled.
+    sizes = keep(named.groupBy(F.col("lang").alias("of")).agg(F.count(F.lit(1)).alias("n")), "language-sizes")
     spot = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003.0
     tables = (named.join(sizes, F.col("lang") == F.col("of")).where(spot * F.col("n") < sample).select("lang", "text")
               .groupBy("lang").applyInPandas(_count, "lang string, slots binary, scripts binary")
