@@ -104,8 +104,8 @@ def cascade_delete(tables: Mapping[str, DataFrame], relations: Sequence[Relation
                    root_col: str, root_keys: DataFrame, workdir: str | None = None) -> dict[str, Removal]:
     """Remove root rows whose ``root_col`` is in ``root_keys`` and every dependent row, transitively.
 
-    A child row goes when its reference is held by a removed parent row and
-    by no surviving one.  Each table's doomed key set is computed once and
+    A child row goes when any of its references is held by a removed parent row
+    and by no surviving one.  Each table's doomed key set is computed once and
     checkpointed (it is read by the table's survivors, its removed rows and
     every child's key set); with ``workdir`` the key sets are written there
     as tables, otherwise checkpointed.  Returns survivors and removed rows per
@@ -117,22 +117,23 @@ def cascade_delete(tables: Mapping[str, DataFrame], relations: Sequence[Relation
         base.join(keys, F.col(root_col) == F.col("__k"), "left_anti"),
         base.join(keys, F.col(root_col) == F.col("__k"), "left_semi"))}
     for name in delete_order(relations, root)[1:]:
-        doomed = None
-        for r in (r for r in relations if r.child == name):
-            if r.parent not in out:
+        doomed: dict[str, DataFrame] = {}
+        for r in relations:
+            if r.child != name or r.parent not in out:
                 continue
             gone = out[r.parent].removed.select(F.col(r.parent_col).alias("__k")).distinct()
             kept = out[r.parent].survivors.select(F.col(r.parent_col).alias("__k")).distinct()
             orphaned = gone.join(kept, "__k", "left_anti")
-            doomed = orphaned if doomed is None else doomed.unionByName(orphaned)
-        df = tables[name]
-        cols = sorted({r.child_col for r in relations if r.child == name})
-        if len(cols) != 1:
-            raise ValueError(f"{name}: one reference column per child table is supported, got {cols}")
-        ref = cols[0]
-        doomed_keys = _materialised(doomed.select("__k").distinct(), workdir, name)
-        out[name] = Removal(df.join(doomed_keys, F.col(ref) == F.col("__k"), "left_anti"),
-                            df.join(doomed_keys, F.col(ref) == F.col("__k"), "left_semi"))
+            earlier = doomed.get(r.child_col)
+            doomed[r.child_col] = orphaned if earlier is None else earlier.unionByName(orphaned)
+        # Keys are distinct per reference column, so the joins tag rows and never repeat them.
+        tagged, gone = tables[name], F.lit(False)
+        for ref, keys in doomed.items():
+            keys = _materialised(keys.select(F.col("__k").alias(f"__{ref}")).distinct(), workdir, f"{name}.{ref}")
+            tagged = tagged.join(keys, F.col(ref) == F.col(f"__{ref}"), "left")
+            gone = gone | F.col(f"__{ref}").isNotNull()
+        columns = tables[name].columns
+        out[name] = Removal(tagged.filter(~gone).select(*columns), tagged.filter(gone).select(*columns))
     return out
 
 

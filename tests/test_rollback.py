@@ -45,6 +45,20 @@ def test_cascade_keeps_null_and_unmatched_references(spark):
     assert delete_order(rels, "parent") == ["parent", "child", "grand"]
 
 
+def test_cascade_follows_every_reference_of_a_table(spark):
+    order = spark.createDataFrame([(1,), (2,)], "pk int")
+    item = spark.createDataFrame([(10, 1), (20, 2)], "ik int, order_ref int")
+    note = spark.createDataFrame([("order", 1, 20), ("item", 2, 10), ("both", 1, 10), ("none", 2, 20), ("loose", None, None)],
+                                 "name string, order_ref int, item_ref int")
+    rels = [Relation("item", "order_ref", "order", "pk"), Relation("note", "order_ref", "order", "pk"),
+            Relation("note", "item_ref", "item", "ik")]
+    out = cascade_delete({"order": order, "item": item, "note": note}, rels, "order", "pk",
+                         spark.createDataFrame([(1,)], "pk int"))
+    assert sorted(r.name for r in out["note"].removed.collect()) == ["both", "item", "order"]
+    assert sorted(r.name for r in out["note"].survivors.collect()) == ["loose", "none"]
+    assert out["note"].survivors.columns == note.columns
+
+
 def test_cascade_refuses_a_cycle():
     with pytest.raises(ValueError):
         delete_order([Relation("a", "x", "b", "y"), Relation("b", "y", "a", "x")], "a")
