@@ -86,6 +86,14 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     return out
 
 
+def with_children(header: DataFrame, children: DataFrame, key: str = "application_number",
+                  kind: str = "row_kind") -> DataFrame:
+    """Header rows and the child rows under them in one table, told apart by ``kind`` (header, child)."""
+    keys = header.select(F.col(key).alias("__header"))
+    under = children.join(keys, F.col(key) == F.col("__header"), "left_semi")
+    return union_all(header.withColumn(kind, F.lit("header")), under.withColumn(kind, F.lit("child")))
+
+
 def unpivot_measures(df: DataFrame, spec: DataFrame, match: Sequence[str],
                      measures: Sequence[str] | Mapping[str, Column],
                      measure_col: str = "measure", value_col: str = "amount") -> DataFrame:

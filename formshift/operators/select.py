@@ -48,11 +48,18 @@ def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     return df.filter(~F.coalesce(predicate, F.lit(False)))
 
 
+# What tells the versions of an application apart, most significant first.
+VERSION_ORDER = ["seq", "created_on", "created_by"]
+
+
 def current_version(forms: DataFrame, process_codes: Sequence[str] | None = None,
                     live: bool = True, earliest: bool = False,
-                    extra: Column | None = None) -> DataFrame:
+                    extra: Column | None = None, columns: Sequence[str] | None = None) -> DataFrame:
     """One version per application: the live one with the highest (or lowest) seq.
 
+    ``columns`` names what the caller uses besides the key and the order.  A
+    whole row travels through the grouping, so only the named columns are then
+    read from storage and shuffled.
     Identical repeated rows collapse in the grouped aggregate; equal
     ``(refid, seq)`` rows are copies, so the choice is deterministic.
     """
@@ -63,7 +70,9 @@ def current_version(forms: DataFrame, process_codes: Sequence[str] | None = None
         f = f.filter(is_live("status"))
     if extra is not None:
         f = f.filter(F.coalesce(extra, F.lit(False)))
-    order = [F.col("seq"), F.col("created_on"), F.col("created_by")]
+    if columns is not None:
+        f = f.select(*dict.fromkeys(["refid", *VERSION_ORDER, *columns]))
+    order = [F.col(c) for c in VERSION_ORDER]
     return first_per_key(f, ["refid"], order) if earliest else latest_per_key(f, ["refid"], order)
 
 

@@ -57,7 +57,8 @@ def combined_manifest(t: Tables, process_codes: list[str] | None = None,
     fields = documents.field_attachment_manifest(t, field_slots)
     listed = fields.filter(F.col("status") == "listed")
     created = t["cms_files"].select(F.col("file_id").alias("__fid"), "created_on")
-    versions = documents.migrated_versions(t).select(F.col("refid").alias("__r"), "regime", "blockname")
+    versions = documents.migrated_versions(t, ["regime", "blockname"]).select(
+        F.col("refid").alias("__r"), "regime", "blockname")
     listed = (listed.join(created, F.col("file_id") == F.col("__fid"))
               .join(versions, F.col("application_number") == F.col("__r"), "left")
               .select("application_number", F.col("data_id").alias("slot"), "document_type_id", "doc_type_name",

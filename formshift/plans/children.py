@@ -70,6 +70,24 @@ LINK_CHILD_DOCUMENTS_SQL = (
     + " UNION ".join([_child_branch(c, "v.seq") for c in GUARANTEE_DETAIL_CELLS]
                      + [_child_branch(c, "CAST(NULL AS INTEGER)") for c in GUARANTEE_HEADER_CELLS]))
 
+# Attachment cells of a well row; the files belong to the well's tasks.
+WELL_CELLS = {"upload_ocr": (201, "OCR document"), "well_type_file": (204, "Well type document")}
+WELL_LINK_COLUMNS = ["application_number", "well_name", "slot", "file_id", "document_ref_number", "document_type_id",
+                     "document_name"]
+
+
+def well_documents(t: Tables) -> DataFrame:
+    """Document rows of wells, by application and well name.
+
+    ``wells`` holds (wel_loc_cha_deep_id, well_no, upload_ocr, well_type_file).
+    """
+    cells = unpivot_slots(t["wells"], ["wel_loc_cha_deep_id", "well_no"], WELL_CELLS)
+    links = _linked(cells, t).dropDuplicates(["wel_loc_cha_deep_id", "well_no", "slot", "file_id"])
+    return links.select(F.col("wel_loc_cha_deep_id").alias("application_number"), F.col("well_no").alias("well_name"),
+                        "slot", "file_id", F.col("logical_doc_id").alias("document_ref_number"),
+                        F.col("label_id").alias("document_type_id"), F.col("file_label").alias("document_name"))
+
+
 # -- workflow attachments ------------------------------------------------------------------------
 
 WORKFLOW_COLUMNS = ["application_number", "file_id", "file_name", "regime", "block_name", "process_name",

@@ -12,7 +12,7 @@ is never ranked inside one task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,9 +42,9 @@ FIELD_SLOTS = {
 }
 
 
-def migrated_versions(t: Tables) -> DataFrame:
-    """Registered applications' highest live version."""
-    return gate(current_version(t["forms"], None), t["work_items"], "refid", "ref_id")
+def migrated_versions(t: Tables, columns: Sequence[str] = ()) -> DataFrame:
+    """Registered applications' highest live version, with the named columns."""
+    return gate(current_version(t["forms"], columns=columns), t["work_items"], "refid", "ref_id")
 
 
 def active_sets(file_sets: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def form_attachment_manifest(t: Tables, skip_uploaded: bool = False,
     each form type can bring its own cells.  ``skip_uploaded`` leaves out
     files that already hold a document id, for reruns after uploads.
     """
-    v = migrated_versions(t)
+    v = migrated_versions(t, ["regime", "blockname", *slots])
     cells = unpivot_slots(v, ["refid"], slots, keep=["regime", "blockname"])
     cols = ("file_id", "file_name", "created_on", "logical_doc_id")
     files = files_behind(cells, "set_id", t, cols)
@@ -199,7 +199,8 @@ def certificate_manifest(t: Tables) -> DataFrame:
     reg = t["work_items"].filter(F.col("certificate_file").isNotNull() & (F.trim("certificate_file") != F.lit("")))
     pairs = reg.groupBy("ref_id", "certificate_file").agg(
         F.max(F.col("logical_doc_id").isNotNull()).alias("already_uploaded"))
-    v = current_version(t["forms"], None).select(F.col("refid").alias("__v"), "created_on", "process_code")
+    v = current_version(t["forms"], columns=["process_code"]).select(
+        F.col("refid").alias("__v"), "created_on", "process_code")
     out = pairs.join(v, F.col("ref_id") == F.col("__v"), "inner")
     return out.select(F.col("ref_id").alias("application_number"), F.col("certificate_file").alias("file_name"),
                       "already_uploaded", clean.fiscal_year("created_on").alias("fiscal_year"), "process_code")
@@ -228,9 +229,10 @@ def tanks_with_files(t: Tables) -> DataFrame:
     """The nth tank of a form with its nth tank-chart file; surplus on either side dropped."""
     tanks = tank_rows(labels_in_scope(t, ["MOP"])).select("refid", "tank_no").distinct()
     tanks = number_within(tanks, ["refid"], [F.col("tank_no").asc_nulls_last()], "position")
-    charts = application_files(t["file_sets"], t["file_links"], t["cms_files"],
-                               cols=["file_id", "file_label", "logical_doc_id"])
-    charts = charts.filter(F.col("file_label") == F.lit(TANK_CHART_LABEL)).select("refid", "file_id", "logical_doc_id")
+    # Few files are tank charts: they are picked before files meet their sets.
+    charts = application_files(t["file_sets"], t["file_links"],
+                               t["cms_files"].filter(F.col("file_label") == F.lit(TANK_CHART_LABEL)),
+                               cols=["file_id", "logical_doc_id"])
     charts = number_within(charts, ["refid"], ["file_id"], "position")
     paired = tanks.join(charts, ["refid", "position"], "inner")
     return paired.select(F.col("refid").alias("application_number"), "position", "tank_no", "file_id",

@@ -132,6 +132,12 @@ def extension_header(t: Mapping[str, DataFrame]) -> Result:
     return Result(out)
 
 
+def staged_extensions(t: Mapping[str, DataFrame]) -> Result:
+    """The staging rows and the payloads turned away, by application number."""
+    staged = shred(t["form_json"])
+    return Result(staged.output.withColumnRenamed("refid", "application_number"), staged.rejects)
+
+
 def migrate_extension_header(spark: SparkSession, source_dir: str) -> DataFrame:
     return extension_header(load_many(spark, source_dir, ["form_json", "user_map"])).output
 

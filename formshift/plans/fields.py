@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from formshift.functions import clean
 from formshift.operators.joins import creator_crosswalk, gate, only_new, remap_key
 from formshift.operators.reshape import pivot_fields
-from formshift.operators.select import Result, current_version, header_stamp, map_columns, split_rejects
+from formshift.operators.select import Result, current_version, header_stamp, live_rows, map_columns, split_rejects
 from formshift.plans import sqlparts as q
 from formshift.plans.headers import with_all_active_remarks
-from formshift.plans.steps import resolve_block_ids, latest_per_refid
+from formshift.plans.steps import resolve_block_ids
 from formshift.sources.tables import load_many
 
 Tables = Mapping[str, DataFrame]
@@ -53,7 +53,8 @@ TRANSFER_COLUMNS = ["application_number", "created_by", "creation_date", "block_
 
 def interest_transfer(t: Tables) -> Result:
     forms = t["forms"].filter(F.col("process_code") == F.lit("ATP"))
-    v = gate(latest_per_refid(forms), t["work_items"], "refid", "ref_id")
+    latest = current_version(forms, live=False, columns=["block_id", "regime", "commentid"])
+    v = gate(latest, t["work_items"], "refid", "ref_id")
     v = remap_key(v, creator_crosswalk(t["user_map"]), "created_by", "new_created_by", "drop")
     v = resolve_block_ids(v.withColumnRenamed("block_id", "__block_text"), t["block_map"], "__block_text", "regime")
     v = _attach(v, live_field_pivot(t["form_fields"], TRANSFER_FIELDS))
@@ -100,7 +101,7 @@ def greatest_active_comment(form_comments: DataFrame) -> DataFrame:
 
 
 def year_end_header(t: Tables) -> Result:
-    v = gate(current_version(t["forms"], ["EOY"]), t["work_items"], "refid", "ref_id")
+    v = gate(current_version(t["forms"], ["EOY"], columns=["commentid"]), t["work_items"], "refid", "ref_id")
     v = remap_key(v, creator_crosswalk(t["user_map"], migrated_only=False), "created_by", "new_created_by", "drop")
     v = _attach(v, live_field_pivot(t["form_fields"], YEAR_END_FIELDS, convert=clean.to_tristate))
     v = v.join(greatest_active_comment(t["form_comments"]), F.col("commentid") == F.col("__cid"), "left")
@@ -146,7 +147,7 @@ def strict_decimal_problem(c: str):
 
 
 def site_restoration_header(t: Tables, loaded: DataFrame | None = None) -> Result:
-    v = gate(current_version(t["forms"], ["SRP"]), t["work_items"], "refid", "ref_id")
+    v = gate(current_version(t["forms"], ["SRP"], columns=["commentid"]), t["work_items"], "refid", "ref_id")
     if loaded is not None:
         v = only_new(v, loaded, "refid", "application_number")
     v = remap_key(v, creator_crosswalk(t["user_map"], migrated_only=False), "created_by", "new_created_by", "drop")
@@ -163,6 +164,24 @@ def site_restoration_header(t: Tables, loaded: DataFrame | None = None) -> Resul
     return Result(out, checked.rejects)
 
 
+RELINQUISHED_COLUMNS = ["application_number", "field_name", "date_of_relinquishment", "is_active", "is_migrated"]
+
+
+def relinquished_fields(t: Tables) -> Result:
+    """Live relinquished fields of site-restoration plans.
+
+    ``relinquished_fields``: (refid, field_name, date_relinquishment, status, is_active), all text.
+    """
+    rows = live_rows(t["relinquished_fields"], {"status": "1", "is_active": "1"})
+    bad = clean.strip_ws("date_relinquishment") != F.lit("")
+    checked = split_rejects(rows, {"bad_date": bad & clean.parse_date("date_relinquishment").isNull()},
+                            ["refid", "field_name"])
+    out = map_columns(checked.output, {"application_number": "refid", "field_name": "field_name",
+                                       "date_of_relinquishment": clean.parse_date("date_relinquishment")},
+                      {"is_active": (1, "int"), "is_migrated": (1, "int")}, RELINQUISHED_COLUMNS)
+    return Result(out, checked.rejects)
+
+
 def migrate_site_restoration_header(spark: SparkSession, source_dir: str) -> DataFrame:
     return site_restoration_header(load_many(spark, source_dir, [
         "forms", "form_fields", "work_items", "user_map", "form_comments"])).output

@@ -10,7 +10,7 @@ extracts from a folder and return the header DataFrame.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from formshift.functions import clean
 from formshift.operators.joins import creator_crosswalk, gate, remap_key, skew_join
 from formshift.operators.reshape import pivot_fields
-from formshift.operators.select import Result, current_version, header_stamp, map_columns, split_rejects
+from formshift.operators.select import Result, current_version, header_stamp, live_rows, map_columns, split_rejects
 from formshift.plans import sqlparts as q
 from formshift.sources.tables import load_many
 
@@ -55,9 +55,9 @@ def with_all_active_remarks(df: DataFrame, form_comments: DataFrame, active_only
     return skew_join(df, c, "commentid", "__cid", "left").drop("__cid")
 
 
-def _gated_version(t: Tables, code: str, registry: bool = True, earliest: bool = False) -> DataFrame:
-    v = current_version(t["forms"], [code], earliest=earliest)
-    return gate(v, t["work_items"], "refid", "ref_id") if registry else v
+def _gated_version(t: Tables, code: str, columns: Sequence[str], earliest: bool = False) -> DataFrame:
+    v = current_version(t["forms"], [code], earliest=earliest, columns=columns)
+    return gate(v, t["work_items"], "refid", "ref_id")
 
 
 # -- auditor appointment ------------------------------------------------------------------
@@ -68,7 +68,8 @@ AUDITOR_COLUMNS = ["application_number", "created_by", "creation_date", "contrac
 
 
 def auditor_header(t: Tables) -> Result:
-    v = _gated_version(t, "AOA")
+    v = _gated_version(t, "AOA", ["contractname", "blockname", "blockcategory", "bid_round", "name_auth_sig_contra",
+                                  "designation", "ocr_avaiable", "total_feespay", "commentid"])
     checked = split_rejects(v, {"bad_fee": clean.bad_number("total_feespay", 30, 2)}, ["refid"])
     v = remap_key(checked.output, creator_crosswalk(t["user_map"]), "created_by", "new_created_by", "null")
     v = with_remark(v, t["form_comments"])
@@ -109,7 +110,7 @@ INSURANCE_COLUMNS = ["application_number", "created_by", "creation_date", "contr
 
 
 def insurance_header(t: Tables) -> Result:
-    v = _gated_version(t, "INS")
+    v = _gated_version(t, "INS", ["contractname", "blockname", "name_auth_sig_contra", "designation", "commentid"])
     v = remap_key(v, creator_crosswalk(t["user_map"]), "created_by", "new_created_by", "null")
     v = with_remark(v, t["form_comments"])
     out = map_columns(v, {
@@ -144,7 +145,7 @@ COST_PROFIT_COLUMNS = ["application_number", "created_by", "creation_date", "blo
 
 
 def cost_profit_header(t: Tables) -> Result:
-    v = _gated_version(t, "CPP")
+    v = _gated_version(t, "CPP", ["blockname", "consortium", "ocr_avaiable", "dos_contract", "commentid"])
     bad_date = F.col("dos_contract").isNotNull() & clean.strict_date("dos_contract").isNull()
     checked = split_rejects(v, {"bad_date": bad_date}, ["refid"])
     v = remap_key(checked.output, creator_crosswalk(t["user_map"]), "created_by", "new_created_by", 5)
@@ -184,7 +185,7 @@ BANK_GUARANTEE_COLUMNS = ["application_number", "created_by", "creation_date", "
 
 
 def bank_guarantee_header(t: Tables) -> Result:
-    v = _gated_version(t, "BG", earliest=True)
+    v = _gated_version(t, "BG", ["blockname", "consortium", "commentid"], earliest=True)
     v = remap_key(v, creator_crosswalk(t["user_map"], migrated_only=False), "created_by", "new_created_by", "null")
     v = with_remark(v, t["form_comments"])
     out = map_columns(v, {
@@ -216,7 +217,9 @@ BANK_GUARANTEE_DETAIL_COLUMNS = ["application_number", "source_seq", "fee_text",
 
 def bank_guarantee_detail(t: Tables) -> Result:
     f = t["forms"].filter((F.col("process_code") == "BG") & F.coalesce(F.trim("status") == "1", F.lit(False)))
-    f = gate(f, t["work_items"], "refid", "ref_id").dropDuplicates()
+    # Repeated rows are copies in every column, so those used here tell them from other versions.
+    f = f.select("refid", "seq", "total_feespay", "name_auth_sig_contra", "designation", "dos_contract").dropDuplicates()
+    f = gate(f, t["work_items"], "refid", "ref_id")
     out = map_columns(f, {
         "application_number": "refid", "source_seq": "seq", "fee_text": "total_feespay",
         "signatory_name": "name_auth_sig_contra", "designation": "designation",
@@ -245,7 +248,7 @@ CALIBRATION_COLUMNS = ["application_number", "created_by", "creation_date", "blo
 
 
 def calibration_header(t: Tables) -> Result:
-    v = _gated_version(t, "CFM")
+    v = _gated_version(t, "CFM", ["blockname", "contractname", "commentid"])
     v = remap_key(v, creator_crosswalk(t["user_map"]), "created_by", "new_created_by", "null")
     v = with_remark(v, t["form_comments"])
     out = map_columns(v, {
@@ -280,7 +283,7 @@ NOTICE_CHILD_TABLES = {"1": "next_phase", "2": "relinquishment"}
 
 
 def notice_header(t: Tables) -> Result:
-    v = current_version(t["forms"], ["NNP"])
+    v = current_version(t["forms"], ["NNP"], columns=["option_code", "extension_note"])
     v = remap_key(v, creator_crosswalk(t["user_map"]), "created_by", "new_created_by", 5)
     out = map_columns(v, {
         "application_number": "refid", "created_by": "new_created_by", "creation_date": "created_on",
@@ -309,7 +312,8 @@ NOTICE_CHILD_COLUMNS = ["application_number", "child_table", "period_value", "bl
 
 def notice_children(t: Tables) -> dict[str, DataFrame]:
     """Child rows routed by option: ``{'next_phase': df, 'relinquishment': df}``."""
-    v = current_version(t["forms"], ["NNP"]).withColumn("__opt", F.trim("option_code"))
+    v = current_version(t["forms"], ["NNP"], columns=["option_code", "extension_note", "blockname"])
+    v = v.withColumn("__opt", F.trim("option_code"))
     out = {}
     for code, table in NOTICE_CHILD_TABLES.items():
         out[table] = map_columns(v.filter(F.col("__opt") == code), {
@@ -341,7 +345,8 @@ DAMAGES_COLUMNS = ["application_number", "created_by", "creation_date", "block_n
 
 
 def damages_header(t: Tables) -> Result:
-    v = current_version(t["forms"], ["LQD"], extra=F.trim("is_active") == F.lit("1"))
+    v = current_version(t["forms"], ["LQD"], extra=F.trim("is_active") == F.lit("1"),
+                        columns=["blockname", "contractname"])
     v = remap_key(v, creator_crosswalk(t["user_map"]), "created_by", "new_created_by", "drop")
     out = map_columns(v, {
         "application_number": "refid", "created_by": "new_created_by", "creation_date": "created_on",
@@ -374,7 +379,7 @@ DISCOVERY_COLUMNS = ["application_number", "created_by", "creation_date", "field
 
 
 def discovery_header(t: Tables) -> Result:
-    v = current_version(t["forms"], ["FMC"])
+    v = current_version(t["forms"], ["FMC"], columns=["commentid"])
     fields = pivot_fields(
         t["form_fields"].filter(F.col("data_id").isin("txt_FieldName", "ddl_Regime", "txt_ApplicationDate")),
         ["refid"], {"field_name": "txt_FieldName", "regime_code": "ddl_Regime", "app_date_text": "txt_ApplicationDate"})
@@ -393,6 +398,20 @@ def discovery_header(t: Tables) -> Result:
     return Result(out)
 
 
+DISCOVERY_WELL_COLUMNS = ["application_number", "well_name", "is_active", "is_migrated"]
+
+
+def discovery_wells(t: Tables) -> Result:
+    """At most one well per commercial discovery: the greatest active name.
+
+    ``discovery_wells``: (refid, well_name, active), all text.
+    """
+    rows = live_rows(t["discovery_wells"], {"active": "1"}).filter(F.col("well_name") != F.lit(""))
+    one = rows.groupBy("refid").agg(F.max("well_name").alias("well_name"))
+    return Result(map_columns(one, {"application_number": "refid", "well_name": "well_name"},
+                              {"is_active": (1, "int"), "is_migrated": (1, "int")}, DISCOVERY_WELL_COLUMNS))
+
+
 def migrate_discovery_header(spark: SparkSession, source_dir: str) -> DataFrame:
     return discovery_header(load_many(spark, source_dir, ["forms", "form_fields", "user_map", "form_comments"])).output
 

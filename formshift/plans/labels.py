@@ -358,7 +358,7 @@ EXPLORATION_COLUMNS = ["application_number", "created_by", "creation_date", "ocr
 
 
 def exploration_extension(t: Tables) -> Result:
-    v = gate(current_version(t["forms"], ["EXP"]), t["work_items"], "refid", "ref_id")
+    v = gate(current_version(t["forms"], ["EXP"], columns=["ocr_avaiable"]), t["work_items"], "refid", "ref_id")
     v = remap_key(v, creator_crosswalk(t["user_map"]), "created_by", "new_created_by", "drop")
     periods = pivot_last(t["form_labels"].filter(F.col("label_text").isin(list(PERIOD_FIELDS.values()))),
                          ["refid"], PERIOD_FIELDS, "label_text", "label_value", label_order())

@@ -71,7 +71,8 @@ QUARTERLY_HEADER_COLUMNS = ["application_number", "created_by", "creation_date",
 
 def quarterly_header(t: Tables) -> Result:
     """Live registered reports with a known creator and an active comment (lowest id)."""
-    v = gate(current_version(t["forms"], ["QPR"]), t["work_items"], "refid", "ref_id")
+    v = current_version(t["forms"], ["QPR"], columns=["blockname", "commentid"])
+    v = gate(v, t["work_items"], "refid", "ref_id")
     v = remap_key(v, creator_crosswalk(t["user_map"]), "created_by", "new_created_by", "drop")
     c = first_active_comments(t["form_comments"]).select(F.col("comment_id").alias("__cid"),
                                                           F.col("comment_data").alias("remarks"))

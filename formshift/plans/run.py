@@ -8,12 +8,14 @@ output before the next step reads it:
    before anything refers to them;
 3. child rows carrying their header's id;
 4. the attachment run (manifest, lookup, upload, ledger, write-back);
-5. document rows linking each active file to its header id;
+5. document rows linking each active file to its header id, and files of child rows to those;
 6. self-certificates: uploaded, then the registry and the header updated;
 7. a summary of rows written per output, read back from storage.
 
-``FORM_JOBS`` configures the eleven form types whose headers have one row
-per application, with their child tables.
+``FORM_JOBS`` configures every form type with its child tables.  Header rows
+of one application (one per remark, for some forms) share its header id.  Some
+child tables come from sources outside the usual extracts; they are written
+when the caller brings the source (``FormJob.brought``).
 
 Each run writes under ``<root>/<form>/runs/<run id>``; the ledger and the
 loaded-header list persist under ``<root>/<form>`` so reruns resume.
@@ -28,13 +30,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formshift.operators.joins import attach_parent, only_new
+from formshift.operators.joins import attach_parent, only_new, update_by_key
 from formshift.operators.lineage import Relation, cascade_delete, delete_order, removal_counts
 from formshift.operators.numbering import dense_ids
 from formshift.operators.select import Result
 from formshift.plans import attachment_run as ar
-from formshift.plans import documents, fields, headers, labels, uploads
-from formshift.operators.joins import update_by_key
+from formshift.plans import (children, documents, extension, fields, headers, labels, quarterly, statements, uploads,
+                             wells)
 from formshift.plans.steps import HEADER_ID_START
 from formshift.sources.fileshare import locate_files
 from formshift.sources.snapshots import exists, read_snapshots, write_snapshot, write_snapshots
@@ -42,7 +44,7 @@ from formshift.sources.tables import load_many
 
 Tables = Mapping[str, DataFrame]
 RUN_TABLES = ["forms", "form_fields", "form_labels", "form_comments", "work_items", "user_map", "block_map",
-              "file_sets", "file_links", "cms_files"]
+              "file_sets", "file_links", "cms_files", "form_json", "statement_lines"]
 
 
 CERTIFICATE = "Self certificate"
@@ -55,30 +57,66 @@ class FormJob:
     children: dict[str, Callable[[Tables], Result]] = field(default_factory=dict)
     # Child tables whose rows stay when their application has no header (NULL header id).
     keep_unmatched: tuple[str, ...] = ()
+    # Document rows of child rows, made after the files have their document ids.
+    documents: dict[str, Callable[[Tables], DataFrame]] = field(default_factory=dict)
+    # Outputs that need a source table from the caller, and its name.
+    brought: dict[str, str] = field(default_factory=dict)
+    # The column naming the application in headers and child rows.
+    key: str = "application_number"
 
+    def outputs(self, made: Mapping[str, Callable], t: Tables) -> dict[str, Callable]:
+        """Those of ``made`` whose sources are at hand."""
+        return {name: job for name, job in made.items() if self.brought.get(name, "forms") in t}
 
-def _notice_children(t: Tables) -> Result:
-    routed = headers.notice_children(t)
-    return Result(routed["next_phase"].unionByName(routed["relinquishment"]))
 
+def _activities(target: str) -> Callable[[Tables], Result]:
+    return lambda t: Result(quarterly.quarterly_activities(t["report_lines"], t).output.filter(F.col("target") == target))
 
-# Form types whose header has one row per application, with their child tables.
+
+def _sales(form: str) -> Callable[[Tables], Result]:
+    def rows(t: Tables) -> Result:
+        made = statements.pricing_sales(t["statement_lines"])
+        return Result(made.output.filter(F.col("form") == form),
+                      made.rejects.filter(F.col("table_class") == f"FORM{form}"))
+    return rows
+
+
+# Form types with their child tables.
 FORM_JOBS = {
     "AOA": FormJob("AOA", headers.auditor_header),
     "INS": FormJob("INS", headers.insurance_header),
     "CPP": FormJob("CPP", headers.cost_profit_header),
     "CFM": FormJob("CFM", headers.calibration_header, {"calibration_equipment": labels.calibration_equipment},
                    keep_unmatched=("calibration_equipment",)),
-    "BG": FormJob("BG", headers.bank_guarantee_header, {"bank_guarantee_detail": headers.bank_guarantee_detail}),
+    "BG": FormJob("BG", headers.bank_guarantee_header, {"bank_guarantee_detail": headers.bank_guarantee_detail},
+                  documents={"detail_documents": children.guarantee_child_documents}),
     "EOY": FormJob("EOY", fields.year_end_header),
-    "NNP": FormJob("NNP", headers.notice_header, {"notice_children": _notice_children}),
+    "NNP": FormJob("NNP", headers.notice_header, {
+        "next_phase": lambda t: Result(headers.notice_children(t)["next_phase"]),
+        "relinquishment": lambda t: Result(headers.notice_children(t)["relinquishment"])}),
     "LQD": FormJob("LQD", labels.damages_fields),
     "INV": FormJob("INV", labels.inventory_header),
     "EXP": FormJob("EXP", labels.exploration_extension),
     "MOP": FormJob("MOP", labels.measurement_header, {
         "custody_meters": lambda t: labels.counted_meters(t, "Custody Transfer Meter"),
         "internal_meters": lambda t: labels.counted_meters(t, "Internal Meter"),
-        "flare_meters": labels.flare_meters, "tank_details": labels.tank_details}),
+        "flare_meters": labels.flare_meters, "tank_details": labels.tank_details},
+        documents={"tank_documents": documents.tanks_with_files}),
+    "ATP": FormJob("ATP", fields.interest_transfer),
+    "SRP": FormJob("SRP", fields.site_restoration_header, {"relinquished_fields": fields.relinquished_fields},
+                   brought={"relinquished_fields": "relinquished_fields"}),
+    "FMC": FormJob("FMC", headers.discovery_header, {"discovery_wells": headers.discovery_wells},
+                   brought={"discovery_wells": "discovery_wells"}),
+    "WLC": FormJob("WLC", wells.well_location_header, {"well_tasks": lambda t: wells.well_tasks(t["wells"])},
+                   documents={"well_documents": children.well_documents},
+                   brought={"well_tasks": "wells", "well_documents": "wells"}),
+    "QPR": FormJob("QPR", quarterly.quarterly_header, {name: _activities(name) for name in quarterly.ROUTES},
+                   brought=dict.fromkeys(quarterly.ROUTES, "report_lines")),
+    "EPS": FormJob("EPS", extension.extension_header, {"staging": extension.staged_extensions}),
+    "VPP": FormJob("VPP", lambda t: statements.production_statement(t["statement_lines"]), {
+        "field_details": lambda t: statements.production_field_details(t["statement_lines"]),
+        "levies": lambda t: statements.pricing_levies(t["statement_lines"]),
+        "sales_6a": _sales("6A"), "sales_6b": _sales("6B")}, key="statement_id"),
 }
 
 
@@ -133,8 +171,7 @@ def migrate_form(spark: SparkSession, t: Tables, job: FormJob, share_root: str,
 
     result = job.header(t)
     loaded = _loaded_headers(spark, form_root)
-    fresh = result.output if loaded is None else only_new(result.output, loaded, "application_number",
-                                                          "application_number")
+    fresh = result.output if loaded is None else only_new(result.output, loaded, job.key, "application_number")
     if result.rejects is not None:
         written["header_rejects"] = write_snapshot(result.rejects, run_dir, "header_rejects")
 
@@ -143,13 +180,13 @@ def migrate_form(spark: SparkSession, t: Tables, job: FormJob, share_root: str,
     issued = os.path.join(form_root, "loaded")
     if exists(spark, issued):
         start = max(HEADER_ID_START, (spark.read.parquet(issued).agg(F.max("id")).first()[0] or 0) + 1)
-    ids_path = write_snapshot(dense_ids(fresh, "application_number", start), run_dir, "header_ids")
+    numbered = dense_ids(fresh, job.key, start).withColumnRenamed(job.key, "application_number")
+    ids_path = write_snapshot(numbered, run_dir, "header_ids")
     ids = spark.read.parquet(ids_path)
     written["header_ids"] = ids_path
-    written["headers"] = write_snapshot(attach_parent(fresh, ids, "application_number", "application_number",
-                                                      "id", "header_id"), run_dir, "headers")
+    written["headers"] = write_snapshot(attach_parent(fresh, ids, job.key, "application_number"), run_dir, "headers")
 
-    for name, child in job.children.items():
+    for name, child in job.outputs(job.children, t).items():
         made = child(t)
         if made.rejects is not None:
             written[f"{name}_rejects"] = write_snapshot(made.rejects, run_dir, f"{name}_rejects")
@@ -166,7 +203,7 @@ def migrate_form(spark: SparkSession, t: Tables, job: FormJob, share_root: str,
                               F.col("application_number") == F.col("__i"), "left_anti")
             rows = late.unionByName(alone.withColumn("header_id", F.lit(None).cast("bigint")))
         else:
-            rows = attach_parent(rows, ids, "application_number", "application_number", "id", "header_id")
+            rows = attach_parent(rows, ids, job.key, "application_number")
         written[name] = write_snapshot(rows, run_dir, name)
         if name in job.keep_unmatched:
             (spark.read.parquet(written[name]).filter(F.col("header_id").isNull()).select("application_number").distinct()
@@ -179,13 +216,15 @@ def migrate_form(spark: SparkSession, t: Tables, job: FormJob, share_root: str,
         ids.select(F.col("application_number").alias("__a"), F.col("id").alias("header_id")),
         F.col("application_number") == F.col("__a")).drop("__a")
     written["document_links"] = write_snapshot(links, run_dir, "document_links")
+    for name, linked in job.outputs(job.documents, t).items():
+        written[name] = write_snapshot(attach_parent(linked(t_after), ids, job.key, "application_number"), run_dir, name)
 
     registry, certificates = certificate_run(spark, t, job.process_code, share_root, transport, run_dir,
                                              paths.ledger, run_id)
     written["work_items"] = write_snapshot(registry, run_dir, "work_items")
     header_rows = spark.read.parquet(written["headers"])
     with_cert = header_rows.join(certificates.withColumnRenamed("refid", "__r"),
-                                 F.col("application_number") == F.col("__r"), "left").drop("__r")
+                                 F.col(job.key) == F.col("__r"), "left").drop("__r")
     written["headers_with_certificates"] = write_snapshot(with_cert, run_dir, "headers_with_certificates")
 
     ids.select("application_number", "id").write.mode("append").parquet(os.path.join(form_root, "loaded"))
@@ -201,9 +240,10 @@ def migrate_form(spark: SparkSession, t: Tables, job: FormJob, share_root: str,
 
 
 def run_form_migration(spark: SparkSession, source_dir: str, share_root: str, transport, root: str,
-                       process_code: str = "AOA") -> DataFrame:
-    return migrate_form(spark, load_many(spark, source_dir, RUN_TABLES), FORM_JOBS[process_code], share_root,
-                        transport, root)
+                       process_code: str = "AOA", brought: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Migrate one form type; ``brought`` adds sources outside the extracts, by the names in ``FORM_JOBS``."""
+    t = load_many(spark, source_dir, RUN_TABLES) | dict(brought or {})
+    return migrate_form(spark, t, FORM_JOBS[process_code], share_root, transport, root)
 
 
 def rollback_form_run(spark: SparkSession, root: str, process_code: str, run_id: str) -> DataFrame:
@@ -218,7 +258,8 @@ def rollback_form_run(spark: SparkSession, root: str, process_code: str, run_id:
     job = FORM_JOBS[process_code]
     form_root = os.path.join(root, process_code)
     run_dir = os.path.join(form_root, "runs", run_id)
-    names = ["headers", *job.children, "document_links"]
+    made = [n for n in [*job.children, *job.documents] if exists(spark, os.path.join(run_dir, n))]
+    names = ["headers", *made, "document_links"]
     tables = {n: spark.read.parquet(os.path.join(run_dir, n)) for n in names}
     relations = [Relation(n, "header_id", "headers", "header_id") for n in names[1:]]
     marked = tables["headers"].filter(F.col("is_migrated") == 1).select("header_id")
@@ -227,6 +268,7 @@ def rollback_form_run(spark: SparkSession, root: str, process_code: str, run_id:
     order = list(reversed(delete_order(relations, "headers")))
     written = read_snapshots(spark, write_snapshots({n: r.survivors for n, r in result.items()}, undo_dir, order))
     # By header id: the application may be loaded again under a new one.
-    result["headers"].removed.select("application_number", "header_id").distinct().write.mode("append").parquet(
+    result["headers"].removed.select(
+        F.col(job.key).alias("application_number"), "header_id").distinct().write.mode("append").parquet(
         os.path.join(form_root, "rolled_back"))
     return removal_counts(tables, written)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from formshift.functions import clean
 from formshift.operators.joins import creator_crosswalk, gate, only_new
 from formshift.operators.numbering import dense_ids
-from formshift.operators.reshape import latest_batch, latest_per_key, pivot_fields
+from formshift.operators.reshape import latest_batch, pivot_fields
 from formshift.operators.select import current_version, is_live, split_rejects
 from formshift.plans import sqlparts as q
 from formshift.sources.tables import load, load_many
@@ -275,19 +275,11 @@ SELECT refid, seq, reasons, reasons = '' AS accepted FROM (
   FROM forms)
 """
 
-# -- current version helpers used by several steps ----------------------------------------------
-
-
-def highest_live(forms: DataFrame) -> DataFrame:
-    return current_version(forms, None)
-
-
-def latest_per_refid(forms: DataFrame) -> DataFrame:
-    return latest_per_key(forms, ["refid"], [F.col("seq"), F.col("created_on"), F.col("created_by")])
+# -- rerun guard ---------------------------------------------------------------------------------
 
 
 def pending_applications(forms: DataFrame, work_items: DataFrame, target: DataFrame) -> DataFrame:
     """Registered live applications not yet in ``target``, with their process code (the rerun guard)."""
-    v = gate(current_version(forms, None), work_items, "refid", "ref_id")
+    v = gate(current_version(forms, columns=["process_code"]), work_items, "refid", "ref_id")
     return only_new(v, target, "refid", "application_number").select(
         F.col("refid").alias("application_number"), "process_code")

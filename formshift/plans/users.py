@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formshift.functions import clean
+from formshift.operators.reshape import union_all
 from formshift.operators.select import Result, delete_where, map_columns, split_rejects
 
 EXTERNAL_APP = 301
@@ -94,6 +95,14 @@ def grant_access(users: DataFrame, operators: DataFrame, user_blocks: DataFrame,
     return roles.unionByName(ops).unionByName(menus).select(*ACCESS_COLUMNS)
 
 
+def change_access(grants: DataFrame, role_menus: DataFrame, role_id: int = REVOKED_ROLE,
+                  menus: Sequence[int] = REVOKED_MENUS) -> DataFrame:
+    """The grants, and one ``revoked_menu`` row for each menu that ``revoke_menus`` takes from the role."""
+    kept = revoke_menus(role_menus, role_id, menus).select("role_id", "menu_id")
+    gone = role_menus.select("role_id", "menu_id").distinct().join(kept, ["role_id", "menu_id"], "left_anti")
+    return union_all(grants, gone.withColumn("grant", F.lit("revoked_menu"))).select(*ACCESS_COLUMNS)
+
+
 def revoke_menus(role_menus: DataFrame, role_id: int = REVOKED_ROLE, menus: Sequence[int] = REVOKED_MENUS) -> DataFrame:
     """The role-menu table without ``menus`` for ``role_id``."""
     return delete_where(role_menus, (F.col("role_id") == role_id) & F.col("menu_id").isin(list(menus)))

@@ -27,7 +27,9 @@ WELL_HEADER_COLUMNS = ["application_number", "contractor_name", "block_name", "d
 
 
 def well_location_header(t: Tables) -> Result:
-    v = gate(current_version(t["forms"], ["WLC"]), t["work_items"], "refid", "ref_id")
+    v = current_version(t["forms"], ["WLC"], columns=[
+        "contractname", "blockname", "dos_contract", "blockcategory", "name_auth_sig_contra", "designation", "commentid"])
+    v = gate(v, t["work_items"], "refid", "ref_id")
     v = remap_key(v, creator_crosswalk(t["user_map"]), "created_by", "new_created_by", "null")
     comments = t["form_comments"].select("comment_id", "id", F.col("comment_data").alias("remarks"))
     v = lookup_one(v, comments, "commentid", "comment_id", [F.col("id")])
