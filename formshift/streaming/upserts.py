@@ -4,9 +4,10 @@ Parquet has no MERGE, so the maintained table is kept merge-on-read: each
 micro-batch appends one small delta (the batch already aggregated per key)
 and a commit-log row; a reader resolves the latest base plus the deltas
 committed after it with the same associative aggregate that produced them.
-Every ``compact_every`` batches the resolved table is written as a new base,
-so a batch costs work proportional to the batch, not to the table, and reads
-stay bounded.  A batch replayed after a restart commits a second, identical
+When the deltas hold as many bytes as the base, the resolved table is written
+as a new base: the table is rewritten each time it doubles, so all rewriting
+together stays in proportion to the data, however many batches bring it.  No
+streaming state is kept.  A batch replayed after a restart commits a second, identical
 delta under the same batch id; readers take one delta per batch id, so
 replays neither lose nor double-count rows.  The commit log is a Parquet
 table written by Spark, so all of this works on any shared file system.
@@ -47,9 +48,7 @@ class VersionedTable:
     def parts(self, before: int | None = None) -> list[str]:
         """Folders making up the table: the newest base and the deltas committed after it.
 
-        Only commits from the newest base on are brought to the driver, so
-        what it reads is bounded by the compaction interval, not by the
-        stream's age.
+        Only commits from the newest base on are brought to the driver.
         """
         if not exists(self.spark, self.log):
             return []
@@ -81,6 +80,17 @@ class VersionedTable:
     def append_delta(self, delta: DataFrame, batch_id: int) -> str:
         return self._commit(delta, batch_id, "delta")
 
+    def size(self, path: str) -> int:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
+
+    def outgrown(self, batch_id: int, share: float = 1.0) -> bool:
+        """Whether the deltas up to ``batch_id`` have reached ``share`` of the base's size."""
+        sizes = {"base": 0, "delta": 0}
+        for path in self.parts(before=batch_id + 1):
+            sizes[os.path.basename(path).split("-")[0]] += self.size(path)
+        return sizes["delta"] >= share * sizes["base"]
+
     def compact(self, batch_id: int) -> str | None:
         """Write the table as of ``batch_id`` (inclusive) as a new base."""
         table = self.read(before=batch_id + 1)
@@ -91,6 +101,8 @@ def run_upserts(stream: DataFrame, prepare: Prepare, target: VersionedTable, che
                 compact_every: int = 8, processing_time: str | None = None) -> StreamingQuery | None:
     """Merge each micro-batch into ``target`` as a delta.
 
+    Every ``compact_every`` batches the table is compacted if its deltas have outgrown its base.
+
     By default every available input file is processed and the call returns
     when done; with ``processing_time`` (e.g. ``'1 minute'``) the stream keeps
     running and its query handle is returned.
@@ -98,7 +110,7 @@ def run_upserts(stream: DataFrame, prepare: Prepare, target: VersionedTable, che
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         target.append_delta(prepare(batch), batch_id)
-        if (batch_id + 1) % compact_every == 0:
+        if (batch_id + 1) % compact_every == 0 and target.outgrown(batch_id):
             target.compact(batch_id)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -168,32 +180,33 @@ FIELD_VALUE_COLUMNS = ["refid", "data_id", "data_value", "last_row_no", "changes
 
 
 def values_delta(batch: DataFrame) -> DataFrame:
-    """A batch reduced per (refid, data_id): value of its greatest row_no, that row_no, its row count.
+    """The changes of a batch, each row_no once.
 
-    The batch arrives free of row_nos seen in earlier batches (streaming
-    deduplication), so counts add up across deltas.  The aggregate is partial
-    per partition, so one application with many rows combines before the
-    shuffle.
+    Row numbers stay in the table: a repeat may come in any later batch, and
+    counting changes exactly needs to know it.
     """
-    return batch.groupBy("refid", "data_id").agg(
-        F.max_by("data_value", "row_no").alias("data_value"), F.max("row_no").alias("last_row_no"),
-        F.count(F.lit(1)).alias("changes"))
+    return batch.dropDuplicates(["row_no"])
 
 
-def resolve_values(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("refid", "data_id").agg(
-        F.max_by("data_value", "last_row_no").alias("data_value"), F.max("last_row_no").alias("last_row_no"),
-        F.sum("changes").alias("changes"))
+def field_values_table(changes: DataFrame) -> DataFrame:
+    """Current value per (refid, data_id).
+
+    The aggregate is partial per partition, so one application with many rows
+    combines before the shuffle.
+    """
+    return changes.groupBy("refid", "data_id").agg(
+        F.max_by("data_value", "row_no").alias("data_value"), F.max("row_no").alias("last_row_no"),
+        F.count(F.lit(1)).alias("changes"))
 
 
 def current_field_values(spark: SparkSession, source_dir: str, root: str | None = None,
                          max_files_per_trigger: int = 1) -> DataFrame:
     root = root or os.path.join(scratch_dir(spark), "upsert_field_values")
-    target = VersionedTable(spark, os.path.join(root, "table"), resolve_values)
-    stream = (extract_stream(spark, source_dir, "form_fields", max_files_per_trigger)
-              .select("refid", "data_id", "data_value", "row_no").dropDuplicates(["row_no"]))
+    target = VersionedTable(spark, os.path.join(root, "table"), values_delta)
+    stream = extract_stream(spark, source_dir, "form_fields", max_files_per_trigger).select(
+        "refid", "data_id", "data_value", "row_no")
     run_upserts(stream, values_delta, target, os.path.join(root, "checkpoint"))
-    return target.read().select(*FIELD_VALUE_COLUMNS)
+    return field_values_table(target.read()).select(*FIELD_VALUE_COLUMNS)
 
 
 def upsert_field_values(spark: SparkSession, source_dir: str) -> DataFrame:

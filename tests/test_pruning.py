@@ -22,7 +22,7 @@ def form_columns(df) -> list[set[str]]:
     """Columns that each scan of the form table reads."""
     plan = df._jdf.queryExecution().executedPlan().toString()
     scans = [re.findall(r"(\w+)#\d+", found) for found in re.findall(r"FileScan parquet \[([^\]]*)\]", plan)]
-    return [set(columns) for columns in scans if {"refid", "seq", "created_by"} <= set(columns)]
+    return [set(columns) for columns in scans if {"refid", "seq", "status"} <= set(columns) or {"refid", "seq", "process_code"} <= set(columns)]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)

@@ -56,7 +56,7 @@ def test_field_values_with_shuffled_batches(spark, sf_dir):
 
 def test_replayed_batch_counts_once(spark):
     work = tempfile.mkdtemp(prefix="run-")
-    table = up.VersionedTable(spark, os.path.join(work, "t"), up.resolve_values)
+    table = up.VersionedTable(spark, os.path.join(work, "t"), up.values_delta)
     rows = spark.createDataFrame([("A", "k", "v1", 1), ("A", "k", None, 2)],
                                  "refid string, data_id string, data_value string, row_no long")
     table.append_delta(up.values_delta(rows), 0)
@@ -64,10 +64,24 @@ def test_replayed_batch_counts_once(spark):
     later = spark.createDataFrame([("A", "k", "v0", 0)], "refid string, data_id string, data_value string, row_no long")
     table.append_delta(up.values_delta(later), 1)
     table.compact(1)
-    r = table.read().first()
+    r = up.field_values_table(table.read()).first()
     assert (r.data_value, r.last_row_no, r.changes) == (None, 2, 3)
 
 
+def test_the_table_is_rewritten_when_it_doubles(spark):
+    table = up.VersionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "t"), up.values_delta)
+    batches, bases = 16, 0
+    for i in range(batches):
+        rows = spark.range(i * 2000, i * 2000 + 2000).selectExpr(
+            "'A' AS refid", "'k' AS data_id", "sha2(string(id), 256) AS data_value", "id AS row_no")
+        table.append_delta(up.values_delta(rows), i)
+        if table.outgrown(i):
+            table.compact(i)
+            bases += 1
+    assert 2 <= bases <= 6  # about log2 of the batches
+    assert up.field_values_table(table.read()).first().changes == batches * 2000
+
+
 def test_continuous_intake_keeps_up_with_arrivals(spark, sf_dir):
     work = tempfile.mkdtemp(prefix="run-")
     forms = load(spark, sf_dir, "forms")
