@@ -1,6 +1,6 @@
 """Connected components of a graph given as a table of links.
 
-Two steps alternate until nothing changes: every node hands its larger
+Two steps alternate until only stars are left: every node hands its larger
 neighbours to its smallest one, then its smaller neighbours.  Each component
 ends as a star around its smallest node, after about as many rounds as the
 logarithm of its size.  No node's links are ever gathered: a node only needs
@@ -28,16 +28,30 @@ def _to_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
     return met.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(own)
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node of ``links`` (a > b) has one smaller neighbour at most, which itself has none."""
+    ends = links.select("a", F.lit(1).alias("smaller"), F.lit(0).alias("larger")).unionByName(
+        links.select(F.col("b").alias("a"), F.lit(0).alias("smaller"), F.lit(1).alias("larger")))
+    nodes = ends.groupBy("a").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return nodes.where("smaller > 1 OR smaller = 1 AND larger = 1").agg(F.count(F.lit(1))).first()[0] == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for each node of ``links`` (a, b), the component being its smallest node."""
     here = keep(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                 .where("a != b").distinct(), "links")
-    state = None
-    while True:
-        found = here.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if found == state:
-            break
-        state = found
-        here = keep(_to_smallest(_to_smallest(here, True).distinct(), False).distinct(), "links")
+    while not _are_stars(here):
+        # Handing links over makes no new ones, so repeats are dropped once a round.
+        here = keep(_to_smallest(_to_smallest(here, True), False).distinct(), "links")
     stars = here.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())
+
+
+def merge_components(found: DataFrame, links: DataFrame) -> DataFrame:
+    """``found`` (node, component) after ``links`` (a, b) between components, or nodes that had none, are added."""
+    merged = components(links)
+    heads = found.where("node = component").select("node")
+    return (found.join(merged.select(F.col("node").alias("of"), F.col("component").alias("now")),
+                       F.col("component") == F.col("of"), "left")
+            .select("node", F.coalesce("now", "component").alias("component"))
+            .unionByName(merged.join(heads, "node", "left_anti")))

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formshift.llm.components import components
+from formshift.llm.components import components, merge_components
 from formshift.llm.shingles import mix, shingle_set
 from formshift.llm.tables import ROW, keep, keep_numbered, passing_tables, read
 
@@ -186,7 +186,7 @@ def _confirm(regions: DataFrame, rows: DataFrame) -> DataFrame:
     columns = ["region", "part", "block", "outlier", "node", "component"]
     more = (outliers.select(*columns).unionByName(others.select(*columns)).join(large.select("node", "text"), "node")
             .groupBy("region", "part", "block").applyInPandas(_compare_outliers, "a long, b long"))
-    return components(links.unionByName(more))
+    return merge_components(joined, more)
 
 
 def find_near_duplicates(rows: DataFrame) -> DataFrame:
