@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from formshift.functions import clean
 from formshift.plans import documents, uploads
+from formshift.plans.children import WORKFLOW_LABEL, workflow_manifest
 from formshift.sources.fileshare import locate_files
 from formshift.sources.snapshots import write_snapshot
 
@@ -82,12 +83,28 @@ def migrate_attachments(spark: SparkSession, t: Tables, share_root: str, transpo
     ``form_slots`` and ``field_slots`` configure the form type's attachment
     cells and upload keys; their order is the slot order of write-back.
     """
+    manifest, unmapped = combined_manifest(t, process_codes, form_slots, field_slots)
+    return deliver(spark, manifest, t["cms_files"], share_root, transport, paths, list(form_slots) + list(field_slots),
+                   unmapped, run_id)
+
+
+def migrate_workflow_attachments(spark: SparkSession, tasks: DataFrame, workflows: DataFrame, processes: DataFrame,
+                                 t: Tables, share_root: str, transport, paths: RunPaths,
+                                 run_id: str | None = None) -> dict[str, DataFrame]:
+    """Run every stage for the files of active workflow tasks; the files keep their own labels."""
+    manifest = workflow_manifest(tasks, workflows, processes, t).withColumn("slot", F.lit(WORKFLOW_LABEL))
+    return deliver(spark, manifest, t["cms_files"], share_root, transport, paths, [WORKFLOW_LABEL], run_id=run_id)
+
+
+def deliver(spark: SparkSession, manifest: DataFrame, cms_files: DataFrame, share_root: str, transport,
+            paths: RunPaths, slot_order: list[str], unmapped: DataFrame | None = None,
+            run_id: str | None = None) -> dict[str, DataFrame]:
+    """Locate, send, log and write back the files of ``manifest``; returns the stored outputs, read back."""
     run_id = run_id or new_run_id()
     run_dir = paths.run_dir(run_id)
-    manifest, unmapped = combined_manifest(t, process_codes, form_slots, field_slots)
     located = spark.read.parquet(write_snapshot(locate_files(manifest, share_root), run_dir, "located"))
     # Files that already hold a document id stay in the manifest, but are not sent and keep their id.
-    held = t["cms_files"].filter(F.col("logical_doc_id").isNotNull()).select(F.col("file_id").alias("__held"))
+    held = cms_files.filter(F.col("logical_doc_id").isNotNull()).select(F.col("file_id").alias("__held"))
     unsent = located.join(held, F.col("file_id") == F.col("__held"), "left_anti")
     requests = uploads.pending_requests(uploads.upload_requests(unsent), uploads.read_ledger(spark, paths.ledger))
     results = spark.read.parquet(write_snapshot(uploads.upload(requests, transport), run_dir, "results"))
@@ -96,8 +113,7 @@ def migrate_attachments(spark: SparkSession, t: Tables, share_root: str, transpo
     ledger = spark.read.parquet(paths.ledger)
     status = uploads.latest_status(ledger)
     uploaded = status.filter(F.col("status") == uploads.UPLOADED).select("file_id", "logical_doc_id")
-    slot_order = list(form_slots) + list(field_slots)
-    files = uploads.write_back(t["cms_files"], located, uploaded, slot_order)
+    files = uploads.write_back(cms_files, located, uploaded, slot_order)
     files = spark.read.parquet(write_snapshot(files, run_dir, "cms_files"))
     return {"located": located, "results": results, "outcomes": done, "ledger": ledger, "status": status,
             "cms_files": files}

@@ -90,8 +90,6 @@ def well_documents(t: Tables) -> DataFrame:
 
 # -- workflow attachments ------------------------------------------------------------------------
 
-WORKFLOW_COLUMNS = ["application_number", "file_id", "file_name", "regime", "block_name", "process_name",
-                    "module_name", "fiscal_year", "doc_type_name"]
 WORKFLOW_LABEL = "Workflow Documents"
 
 
@@ -110,10 +108,10 @@ def workflow_manifest(tasks: DataFrame, workflows: DataFrame, processes: DataFra
     sets = t["file_sets"].filter(F.col("active") == "1").select(F.col("fileref").alias("__set_ok")).distinct()
     joined = joined.join(sets, F.col("file_ref") == F.col("__set_ok"), "left_semi")
     files = files_of_sets(joined, "file_ref", t["file_links"], t["cms_files"],
-                          ["file_id", "file_name", "created_on"])
+                          ["file_id", "file_name", "created_on", "label_id"])
     names = processes.select(F.col("process_id").alias("__pid"), "process_longname", "module_name")
     files = files.join(names, F.col("__flow_process") == F.col("__pid"))
     return files.select(F.col("application_reference_number").alias("application_number"), "file_id", "file_name",
                         "regime", "block_name", F.col("process_longname").alias("process_name"), "module_name",
-                        clean.fiscal_year("created_on").alias("fiscal_year"),
+                        clean.fiscal_year("created_on").alias("fiscal_year"), F.col("label_id").alias("document_type_id"),
                         F.lit(WORKFLOW_LABEL).alias("doc_type_name"))
