@@ -2,11 +2,12 @@
 
 Every block element outside a page's marked article is hashed with all it
 holds.  Spark counts on how many pages of a host each hash stands, and elements
-found on many of them (menus, notices, banners, footers) are deleted.  What a
-page marks as something else than its article goes too, also where it differs
-from page to page: menus, page headers, footers, sidebars, notices, adverts,
-forms, reader comments, scripts and styles.  If a page marks its article, only
-that is kept, and recurring passages inside it stay.
+found on most of them (menus, notices, banners, footers) are deleted.  As it is
+the share of the host's pages that counts, passages that some pages of a large
+host have in common stay.  What a page marks as something else than its article goes
+too, also where it differs from page to page: menus, page headers, footers,
+sidebars, notices, adverts, forms, reader comments, scripts and styles.  If a
+page marks its article, only that is kept, and recurring passages inside it stay.
 
 Pages that differ only outside their article count once for a template, so
 copies of an article don't make it one.  Character references are decoded once.
@@ -28,8 +29,9 @@ from pyspark.sql import functions as F
 
 from formshift.llm.tables import keep, read
 
-#: An element is a template if it stands on at least so many different pages of its host.
-TEMPLATE_PAGES = 10
+#: An element is a template if it stands on at least this share of its host's different pages, and on so many of them.
+TEMPLATE_SHARE = 0.5
+TEMPLATE_PAGES = 4
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = frozenset("script style title textarea noscript iframe template svg math xmp noembed noframes".split())
@@ -139,6 +141,7 @@ def main_text(page: Page, templates: Iterable[int] = ()) -> str:
 
 
 def _subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The digests of each page's blocks, after a null that stands for the page itself."""
     for batch in batches:
         found = []
         for source in batch["html"]:
@@ -146,7 +149,7 @@ def _subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             hash_subtrees(page)
             text = "".join(text for i, text in page.texts if not page.elements[i].other)
             blocks = {e.digest for e in page.elements[1:] if not e.article and e.tag not in INLINE}
-            found.append((sorted(blocks), xxhash.xxh64_intdigest(" ".join(text.split())) - (1 << 63)))
+            found.append(([None, *sorted(blocks)], xxhash.xxh64_intdigest(" ".join(text.split())) - (1 << 63)))
         yield pd.DataFrame({"host": batch["host"], "subtrees": [x[0] for x in found], "content": [x[1] for x in found]})
 
 
@@ -157,15 +160,20 @@ def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch[["page_id", "url"]].assign(text=texts)
 
 
-def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame, template_share: float = TEMPLATE_SHARE,
+                      template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """page_id, url and text for each row of ``pages`` (page_id, url, html)."""
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
     rows = pages.select("page_id", "url", "html", host.alias("host"))
     found = rows.select("host", "html").mapInPandas(_subtrees, "host string, subtrees array<long>, content long")
+    counts = keep(found.select("host", "content", F.explode("subtrees").alias("subtree")).distinct()
+                  .groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= template_pages),
+                  "recurring-elements")
+    sizes = counts.where("subtree IS NULL").select(F.col("host").alias("of"), F.col("n").alias("pages"))
     # One row per host, of known size when it is joined: pages are shuffled only if the templates are many.
-    templates = keep(found.select("host", "content", F.explode("subtrees").alias("subtree")).distinct()
-                     .groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= template_pages)
-                     .groupBy(F.col("host").alias("of")).agg(F.collect_list("subtree").alias("templates")), "templates")
+    templates = keep(counts.where("subtree IS NOT NULL").join(sizes, F.col("host") == F.col("of"))
+                     .where(F.col("n") >= F.col("pages") * template_share)
+                     .groupBy("of").agg(F.collect_list("subtree").alias("templates")), "templates")
     return (rows.join(templates, F.col("host") == F.col("of"), "left").select("page_id", "url", "html", "templates")
             .mapInPandas(_texts, rows.select("page_id", "url").withColumn("text", F.lit("")).schema))
 

@@ -39,6 +39,18 @@ def test_templates_of_a_host_go(spark):
     assert found[45] == found[21]  # copies of one page are not a template
 
 
+def test_templates_are_a_share_of_the_pages(spark):
+    def page(i, shared):
+        return f"<div>Menu</div><h2>{'Opening hours' if shared else f'Title {i}'}</h2><p>Story {i}</p>"
+
+    rows = [(i, f"https://large.example/{i}", page(i, i < 12)) for i in range(60)]
+    rows += [(100 + i, f"https://small.example/{i}", page(i, i < 1)) for i in range(5)]
+    found = _texts(spark, rows)
+    assert found[3] == "Opening hours Story 3"  # on many pages, but few of this host's
+    assert found[30] == "Title 30 Story 30"
+    assert found[100] == "Opening hours Story 0" and found[104] == "Title 4 Story 4"
+
+
 def test_recurring_passages_in_articles_stay(spark):
     rows = [(i, "https://a.example/", f"<nav>{i}</nav><article><p>Same words.</p><p>{i}</p></article>") for i in range(15)]
     assert _texts(spark, rows) == {i: f"Same words. {i}" for i in range(15)}
