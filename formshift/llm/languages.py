@@ -93,9 +93,11 @@ class LanguageModel:
 def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     """The labels, one per row of ``scores``, with the highest sum less ``penalty`` for each change."""
     single = int(scores.sum(0).argmax())
-    # A stretch in another language must gain more than a change costs; if none does, no change pays.
+    # Each stretch between two changes must gain more than a change costs, or the first and last stretch
+    # together must, as they have one change less than stretches; if neither is so, no change pays.
     gains = np.vstack([np.zeros(scores.shape[1]), np.cumsum(scores - scores[:, [single]], axis=0)])
-    if (gains - np.minimum.accumulate(gains, axis=0)).max() <= penalty:
+    inner, ends = (gains - np.minimum.accumulate(gains, axis=0)).max(), gains.max() + (gains[-1] - gains).max()
+    if max(inner, ends) <= penalty:
         return np.full(len(scores), single)
     came_from = np.empty(scores.shape, np.int32)
     best, stay = np.zeros(scores.shape[1]), np.arange(scores.shape[1])

@@ -19,6 +19,12 @@ def test_best_path_equals_all_paths():
         assert np.isclose(worth(best_path(scores, penalty)), max(map(worth, itertools.product(range(3), repeat=6))))
 
 
+def test_two_halves_beat_a_language_that_fits_both():
+    halves = np.array([[4.5, -10, 0], [4.5, -10, 0], [-10, 4.5, 0], [-10, 4.5, 0]])
+    assert best_path(halves, 12.0).tolist() == [0, 0, 1, 1]  # two gains of 9 for one change
+    assert best_path(halves, 19.0).tolist() == [2, 2, 2, 2]
+
+
 def test_spans_of_two_languages_and_scripts(spark):
     # Made-up samples of three languages, one of them in another script.
     english, german, russian = "the weather was with them " * 9, "der schöne Tag zwischen euch " * 9, "это просто слова здесь " * 9
