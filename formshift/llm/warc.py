@@ -35,9 +35,9 @@ from formshift.llm.tables import keep, new_folder, read
 
 END = b"\r\n\r\n"
 VERSION = b"WARC/1."
+VERSION_LINE = re.compile(rb"WARC/1\.[^\r\n]*\r\n[^\r\n:]+:")
 MEMBER = b"\x1f\x8b\x08"
 CHUNK = 1 << 20
-LONGEST_HEADER = 1 << 20
 RECORDS_PER_FILE = 20_000
 ID_PREFIX = "urn:page:"
 
@@ -116,12 +116,14 @@ def _checked(headers: dict[str, str], block: bytes) -> None:
 
 def _read_plain(source: BinaryIO, at: int) -> Found:
     source.seek(at)
-    start = source.read(4096)
-    while END not in start and len(start) < LONGEST_HEADER and (more := source.read(CHUNK)):
-        start += more
+    start = bytearray(source.read(4096))
     if not start.startswith(VERSION):
         raise Damaged("no version line")
-    lines, end, _ = start.partition(END)
+    searched = 0
+    while start.find(END, searched) < 0 and VERSION_LINE.match(start) and (more := source.read(CHUNK)):
+        searched = len(start) - len(END) + 1
+        start += more
+    lines, end, _ = bytes(start).partition(END)
     headers = _headers(lines)
     size = headers.get("content-length", "")
     if not end or not re.fullmatch(r"[0-9]{1,18}", size):
@@ -244,19 +246,28 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
     return files.repartition(F.col("path")).mapInPandas(records, RECORDS)
 
 
+def undamaged(records: DataFrame) -> DataFrame:
+    """``records`` as they are; reading them fails at the first gap."""
+    message = F.concat(F.lit("gap in "), "archive", F.lit(" at byte "), F.col("offset").cast("string"), F.lit(": "), "problem")
+    return records.where(F.when(F.col("problem").isNull(), True).otherwise(F.raise_error(message).cast("boolean")))
+
+
 def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
     frame = pd.DataFrame(rows, columns=names)
     return frame.astype({"payload_bytes": "Int64"})
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """All pages written to new archives and read back: what each page's record says of its payload."""
+    """All pages written to new archives and read back: what each page's record says of its payload.
+
+    A gap in these archives would be a lost page, so it is an error.
+    """
     path = new_folder(spark, "archives")
     write_archives(read(spark, folder, "pages"), path)
 
     def page(urn: str) -> Column:
         return F.nullif(F.replace(F.col(urn), F.lit(ID_PREFIX), F.lit("")), F.lit("")).cast("bigint")
 
-    return read_archives(spark, path, with_payload=False).where("problem IS NULL").select(
+    return undamaged(read_archives(spark, path, with_payload=False)).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"))

@@ -8,7 +8,7 @@ import io
 import pytest
 
 from formshift.llm.tables import new_folder
-from formshift.llm.warc import read_archive, read_archives, write_archives
+from formshift.llm.warc import archive_pages, read_archive, read_archives, undamaged, write_archives
 
 
 def record(payload: bytes, name: str = "a") -> bytes:
@@ -65,6 +65,20 @@ def test_pages_come_back(spark):
     assert not texts
 
 
+def test_page_with_a_very_long_url(spark, tmp_path):
+    pages = [(1, "http://a/" + "x" * 2_500_000, "one"), (2, "http://b/", "two")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert sorted(r.page_id for r in archive_pages(spark, str(tmp_path)).collect()) == [1, 2]
+
+
+def test_gaps_are_errors_where_none_may_be(spark, tmp_path):
+    (tmp_path / "whole.warc").write_bytes(PARTS[0] + PARTS[1])
+    assert undamaged(read_archives(spark, str(tmp_path))).count() == 2
+    (tmp_path / "cut.warc").write_bytes(PARTS[0] + PARTS[1][:-20])  # made up for the test: a record without its end
+    with pytest.raises(Exception, match="gap in .*cut.warc at byte"):
+        undamaged(read_archives(spark, str(tmp_path))).count()
+
+
 def test_no_pages(spark):
     path = new_folder(spark, "archives")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
