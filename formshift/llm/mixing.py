@@ -124,6 +124,11 @@ def training_order(docs: DataFrame, curriculum: Sequence[tuple[float, float]] =
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the mix takes: one row per document, with its source's size and target."""
+    """How many words of each document the mix takes: one row per document, with its source's size and target.
+
+    Rows are sorted by the position at which training first meets them; documents it leaves out come last.
+    """
     sizes = keep(read(spark, folder, "documents").select("doc_id", *_sized("source")), "mix-sizes")
-    return schedule(sizes).drop(ROW)
+    first = F.coalesce(F.get("positions", F.lit(0)), F.lit(2.0))
+    return (schedule(sizes).withColumn("first", first).repartitionByRange("first", ROW)
+            .sortWithinPartitions("first", ROW).drop("first", ROW))

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from formshift.llm.mixing import CURRICULUM, schedule, source_targets, training_order, word_count
+from formshift.llm.mixing import CURRICULUM, mix_documents, schedule, source_targets, training_order, word_count
 from formshift.llm.tables import ROW, keep_numbered, text_or_empty
 from tests.llm.rows import documents, prose
 
@@ -56,6 +56,12 @@ def test_mix_shifts_over_training(spark):
     assert early > late + 0.1
 
 
+def test_documents_come_in_order_of_first_use(spark, tmp_path):
+    _docs(spark, {"a": [20] * 40, "b": [20] * 40, "c": [20] * 40}).write.parquet(f"{tmp_path}/documents.parquet")
+    first = [r.positions[0] if r.positions else 2.0 for r in mix_documents(spark, str(tmp_path)).collect()]
+    assert len(first) == 120 and first == sorted(first)
+
+
 def test_training_rows_keep_their_columns(spark):
     docs = _docs(spark, {"a": [50] * 30, "b": [10] * 30}, "size copies target spot")
     taken = training_order(docs)
