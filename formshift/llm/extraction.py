@@ -37,9 +37,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 UNREAD = frozenset("script style title textarea noscript iframe template svg math xmp noembed noframes".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rt rp s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 OTHER_TAGS = frozenset("nav footer aside form head button select option dialog menu object audio video canvas".split())
 OTHER_ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog dialog menu form".split())
-#: Parts of class names and ids that mark an element as something else than the article.
+#: Parts of class names, and whole ids but for a number, that mark an element as something else than the article.
 OTHER_NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
                         "consent cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation "
                         "newsletter notice notices popup promo promoted related share sharing sidebar signup social "
@@ -74,8 +75,11 @@ def _marked(tag: str, attributes: str, in_article: bool) -> bool:
     if not attributes or tag in ("html", "body", "main"):
         return False
     values = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in ATTRIBUTE.finditer(attributes)}
-    names = re.split(r"[^a-z0-9]+", f"{values.get('class', '')} {values.get('id', '')}")
-    return values.get("role") in OTHER_ROLES or not OTHER_NAMES.isdisjoint(names) or "hidden" in attributes.split()
+    if values.get("role") in OTHER_ROLES or "hidden" in attributes.split():
+        return True
+    # Ids are often made from headings ("related-work"), so one word of them says nothing.
+    names = {*re.split(r"[^a-z0-9]+", values.get("class", "")), re.sub(r"[-_]?[0-9]*$", "", values.get("id", ""))}
+    return tag not in HEADINGS and not OTHER_NAMES.isdisjoint(names)
 
 
 def parse(source: str) -> Page:

@@ -18,6 +18,13 @@ def test_article_without_surroundings():
     assert main_text(parse(PAGE)) == "Head & line Bold <b> &amp; next Second part."
 
 
+def test_ids_made_from_headings_stay():
+    page = """<article><h2 id="social-policy">Policy</h2><section id="related-work"><p>Work</p></section>
+    <h3 id="comments">On comments</h3><div id="comments"><p>First!</p></div><div id="ad-12">Buy</div>
+    <div class="cookie-notice">Cookies</div><p class="lead" id="menu-of-the-day">Soup</p></article>"""
+    assert main_text(parse(page)) == "Policy Work On comments Soup"
+
+
 def test_damaged_markup():
     assert main_text(parse("")) == ""
     assert main_text(parse("a < b <p class='x>open")) == "a < b <p class='x>open"
