@@ -38,14 +38,15 @@ UNKNOWN = "und"
 SCRIPTS = ((0x41, 1), (0x370, 2), (0x400, 3), (0x530, 4), (0x590, 5), (0x600, 6), (0x900, 7), (0x980, 8), (0xE00, 9),
            (0xE80, 8), (0x10A0, 10), (0x1100, 11), (0x1200, 8), (0x1E00, 1), (0x1F00, 2), (0x2000, 1), (0x2E80, 12),
            (0x3040, 13), (0x3100, 12), (0x3130, 11), (0x3190, 12), (0xA000, 8), (0xAC00, 11), (0xD7B0, 8), (0xF900, 12),
-           (0xFB00, 1), (0xFB1D, 5), (0xFB50, 6), (0xFF00, 1), (0xFF66, 13))
+           (0xFB00, 1), (0xFB1D, 5), (0xFB50, 6), (0xFF00, 1), (0xFF66, 13), (0x10000, 8), (0x1D400, 1), (0x1D800, 8),
+           (0x20000, 12))
 N_SCRIPTS = 14
 
 
 def _letters() -> np.ndarray:
     """The script of every code point that is a letter; of others 0."""
     starts, numbers = np.array(SCRIPTS).T
-    points = np.arange(0x10000)
+    points = np.arange(0x110000)
     scripts = numbers[np.maximum(0, np.searchsorted(starts, points, "right") - 1)]
     return np.where([chr(p).isalpha() for p in points], scripts, 0).astype(np.uint8)
 
@@ -56,7 +57,7 @@ SCRIPT_OF = _letters()
 def trigrams(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of each letter, the slot of the trigram around it and its script; and where words start among the letters."""
     points = np.frombuffer(f" {text or ''} ".lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    scripts = SCRIPT_OF[np.minimum(points, 0xFFFF)]
+    scripts = SCRIPT_OF[points]
     letter = scripts > 0
     shown = np.where(letter, points, 32).astype(np.uint32)
     mixed = (shown[:-2] * np.uint32(0x9E3779B1) ^ shown[1:-1] * np.uint32(0x85EBCA6B)) * np.uint32(0xC2B2AE35)
@@ -114,14 +115,18 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     return path
 
 
-def _count(texts: pd.DataFrame) -> pd.DataFrame:
-    """Trigram and script counts of one language's sample."""
-    slots, seen = np.zeros(SLOTS, np.int64), np.zeros(N_SCRIPTS, np.int64)
-    for text in texts["text"]:
-        codes, scripts, _ = trigrams(text)
-        slots += np.bincount(codes, minlength=SLOTS)
-        seen += np.bincount(scripts, minlength=N_SCRIPTS)
-    return pd.DataFrame({"lang": texts["lang"].iloc[:1], "slots": [slots.tobytes()], "scripts": [seen.tobytes()]})
+def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often each trigram slot, and behind those each script, occurs in this partition's texts of a language."""
+    counts: dict[str, np.ndarray] = {}
+    for batch in batches:
+        for lang, text in zip(batch["lang"], batch["text"], strict=True):
+            codes, scripts, _ = trigrams(text)
+            counts.setdefault(lang, np.zeros(SLOTS + N_SCRIPTS, np.int64))
+            counts[lang][:SLOTS] += np.bincount(codes, minlength=SLOTS)
+            counts[lang][SLOTS:] += np.bincount(scripts, minlength=N_SCRIPTS)
+    for lang, found in counts.items():
+        slots = np.union1d(np.flatnonzero(found), [0])  # a language without letters is known too
+        yield pd.DataFrame({"lang": lang, "slot": slots, "n": found[slots]})
 
 
 def learn(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
@@ -133,16 +138,18 @@ def learn(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     # One row per language, of known size when it is joined, so that texts need not be shuffled to be sampled.
     sizes = keep(named.groupBy(F.col("lang").alias("of")).agg(F.count(F.lit(1)).alias("n")), "language-sizes")
     spot = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003.0
-    tables = (named.join(sizes, F.col("lang") == F.col("of")).where(spot * F.col("n") < sample).select("lang", "text")
-              .groupBy("lang").applyInPandas(_count, "lang string, slots binary, scripts binary")
-              .toPandas().sort_values("lang"))
-    if tables.empty:
+    counted = (named.join(sizes, F.col("lang") == F.col("of")).where(spot * F.col("n") < sample).select("lang", "text")
+               .mapInPandas(_count, "lang string, slot int, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
+               .toPandas())
+    if counted.empty:
         return LanguageModel([], np.zeros((SLOTS, 0)), np.zeros((N_SCRIPTS, 0)))
-    slots = np.stack([np.frombuffer(t, np.int64) for t in tables["slots"]], 1) + 0.5
-    scripts = np.stack([np.frombuffer(t, np.int64) for t in tables["scripts"]], 1)
+    languages, column = np.unique(counted["lang"].to_numpy(str), return_inverse=True)
+    table = np.zeros((SLOTS + N_SCRIPTS, len(languages)))
+    table[counted["slot"], column] = counted["n"]
+    slots, scripts = table[:SLOTS] + 0.5, table[SLOTS:]
     common = scripts / np.maximum(1, scripts.sum(0)) > 0.001
     logs = np.log(slots / slots.sum(0))
-    return LanguageModel(tables["lang"].tolist(), (logs - logs.mean(1, keepdims=True)).astype(np.float32),
+    return LanguageModel(languages.tolist(), (logs - logs.mean(1, keepdims=True)).astype(np.float32),
                          np.where(common | ~common.any(1, keepdims=True), 0.0, -4 * PENALTY))
 
 

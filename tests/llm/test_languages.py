@@ -38,6 +38,14 @@ def test_spans_of_two_languages_and_scripts(spark):
     assert learn(documents(spark, [])).identify("text") == ("und", 0.0)
 
 
+def test_letters_of_every_plane(spark):
+    # Made-up samples: rare ideographs, and words in mathematical letters.
+    model = learn(documents(spark, [(1, "the weather " * 20, "en"), (2, "漢字 𠀀𠀁𠀂 " * 20, "zh")]))
+    assert model.identify("𠀀𠀁")[0] == "zh"
+    assert model.identify("𝒜𝒷")[0] == "en"
+    assert model.identify("🙂 12") == ("und", 0.0)
+
+
 def test_held_out_accuracy(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang")
     rows = identify_documents(spark, sf_dir).join(docs, "doc_id").where("held_out").collect()
