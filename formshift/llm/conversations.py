@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import insort
 from collections.abc import Iterator
 
 import pandas as pd
@@ -67,18 +68,21 @@ class Transcript:
 
     def __init__(self) -> None:
         self.messages: dict[int, tuple[str, list[str]]] = {}
+        self.order: list[int] = []
 
     def apply(self, kind: str, message: int, role: str, text: str) -> None:
-        if kind != "delta":
-            for later in [m for m in self.messages if m > message]:
-                del self.messages[later]
-            role = role or self.messages.get(message, ("", []))[0]
-            self.messages[message] = (role, [text] if kind == "edit" else [])
-        else:
-            self.messages.setdefault(message, (role, []))[1].append(text)
+        if message not in self.messages:
+            insort(self.order, message)
+            self.messages[message] = ("", []) if kind != "delta" else (role, [])
+        if kind == "delta":
+            self.messages[message][1].append(text)
+            return
+        while self.order[-1] > message:  # each message is removed once, so a log takes time in proportion to its length
+            del self.messages[self.order.pop()]
+        self.messages[message] = (role or self.messages[message][0], [text] if kind == "edit" else [])
 
     def turns(self) -> list[tuple[str, str]]:
-        return [(role, "".join(parts)) for _, (role, parts) in sorted(self.messages.items())]
+        return [(role, "".join(parts)) for role, parts in map(self.messages.__getitem__, self.order)]
 
 
 FORMATTED = "conv_id long, formatted string, loss_spans array<struct<start:long,end:long>>"

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 from hypothesis import given
 from hypothesis import strategies as st
 
-from formshift.llm.conversations import CONTROL, format_conversations, read_back, render, summarise, unescape
+from formshift.llm.conversations import CONTROL, Transcript, format_conversations, read_back, render, summarise, unescape
 
 EVENTS = "conv_id long, seq long, kind string, message long, role string, text string"
 PIECES = st.lists(st.sampled_from([*CONTROL, "\\", "\n", "a", "é", "<", "[", "|>", "<|turn|>", "<|text|>", "<|end|>"])).map("".join)
@@ -20,6 +21,33 @@ def test_round_trip(turns):
         assert control not in formatted
 
 
+@given(st.lists(st.tuples(st.sampled_from(["delta", "edit", "regenerate"]), st.integers(0, 6), st.sampled_from("ab"),
+                          st.sampled_from("xyz")), max_size=30))
+def test_fold_of_any_log(events):
+    transcript, expected = Transcript(), {}
+    for kind, message, role, text in events:
+        transcript.apply(kind, message, role, text)
+        if kind == "delta":
+            known = expected.setdefault(message, (role, ""))
+            expected[message] = (known[0], known[1] + text)
+        else:
+            expected = {m: known for m, known in expected.items() if m <= message}
+            expected[message] = (role, text if kind == "edit" else "")
+    assert transcript.turns() == [expected[m] for m in sorted(expected)]
+
+
+def test_many_edited_turns():
+    def seconds(turns):
+        transcript, start = Transcript(), time.process_time()
+        for message in range(turns):
+            transcript.apply("delta", message, "user", "draft")
+            transcript.apply("edit", message, "", "text")
+        assert len(transcript.turns()) == turns
+        return time.process_time() - start
+
+    assert seconds(100_000) < 40 * max(seconds(10_000), 0.005)
+
+
 def test_fold(spark):
     # A made-up chat: streamed answer, regenerated answer, edited question, and a log that arrives out of order.
     events = [
