@@ -223,8 +223,7 @@ def _row(archive: str, found: Found, with_payload: bool) -> tuple:
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
     """All records under ``path``, and a row with ``problem`` for each gap of bytes that had to be skipped.
 
-    Files are listed by Spark and read by the tasks in pieces, so a task holds
-    one record at a time, not a file.
+    Each file is a task of its own, which reads it in pieces and holds one record at a time.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length")
 
@@ -243,7 +242,8 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
                 if rows:
                     yield _frame(rows, names)
 
-    return files.repartition(F.col("path")).mapInPandas(records, RECORDS)
+    # Paths are tiny, so tasks of a number that is not given would be merged into one.
+    return files.select("path").repartition(max(1, files.count())).mapInPandas(records, RECORDS)
 
 
 def undamaged(records: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from formshift.llm.tables import new_folder
 from formshift.llm.warc import archive_pages, read_archive, read_archives, undamaged, write_archives
@@ -79,6 +80,14 @@ def test_gaps_are_errors_where_none_may_be(spark, tmp_path):
         undamaged(read_archives(spark, str(tmp_path))).count()
 
 
+def test_archives_are_read_side_by_side(spark, tmp_path):
+    for i in range(12):
+        (tmp_path / f"{i}.warc").write_bytes(record(b"page", str(i)))
+    records = read_archives(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    assert records.select("archive").distinct().count() == 12
+    assert records.select("task").distinct().count() > 6
+
+
 def test_no_pages(spark):
     path = new_folder(spark, "archives")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
