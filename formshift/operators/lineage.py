@@ -9,14 +9,19 @@ small; each level is still a plain Spark join.
 dependency order, every row whose reference no surviving parent row holds
 any more.  Marking is a semi-join on the reference, keeping is an anti-join:
 NULL references never match and so are never removed.
+
+That needs an order of tables.  Where rows of one table refer to each other, or
+tables refer to each other in rings, ``cascade_rows`` follows the references row
+by row instead, until no newly removed row is referred to.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formshift.session import scratch_dir
@@ -137,6 +142,53 @@ def cascade_delete(tables: Mapping[str, DataFrame], relations: Sequence[Relation
     return out
 
 
+#: References followed in one job: long chains then take few jobs.
+HOPS = 8
+
+
+def dependents(references: DataFrame, roots: DataFrame, workdir: str | None = None) -> DataFrame:
+    """``(node, depth)`` for ``roots`` (node) and all that leads to them by ``references`` (node, refers_to).
+
+    ``depth`` is the smallest number of references from the node to a root.  Rings end the walk, as a
+    node is followed once only.
+    """
+    links = _materialised(references.where("node IS NOT NULL AND refers_to IS NOT NULL").distinct()
+                          .select(F.col("node").alias("__from"), F.col("refers_to").alias("__to")), workdir, "references")
+    found = _materialised(roots.select("node", F.lit(0).alias("depth")).distinct(), workdir, "found-0")
+    frontier, depth = found, 0
+    while not frontier.isEmpty():
+        hop, reached = frontier.select("node"), []
+        for _ in range(HOPS):
+            depth += 1
+            hop = hop.join(links, F.col("node") == F.col("__to")).select(F.col("__from").alias("node")).distinct()
+            reached.append(hop.withColumn("depth", F.lit(depth)))
+        step = reduce(DataFrame.unionByName, reached).groupBy("node").agg(F.min("depth").alias("depth"))
+        step = _materialised(step.join(found.select("node"), "node", "left_anti"), workdir, f"found-{depth}")
+        found, frontier = found.unionByName(step), step.where(F.col("depth") == depth)
+    return found
+
+
+def cascade_rows(tables: Mapping[str, DataFrame], keys: Mapping[str, str], relations: Sequence[Relation], root: str,
+                 root_keys: DataFrame, workdir: str | None = None) -> dict[str, Removal]:
+    """Remove the ``root_keys`` rows of ``root`` and every row that refers to a removed one, through any rings.
+
+    ``keys`` names each table's unique key, which all references hold.  Removed rows carry their ``depth``.
+    """
+    def node(table: str, column: str) -> Column:
+        return F.when(F.col(column).isNotNull(), F.struct(F.lit(table).alias("table"), F.col(column).cast("string").alias("key")))
+
+    references = reduce(DataFrame.unionByName, [
+        tables[r.child].select(node(r.child, keys[r.child]).alias("node"), node(r.parent, r.child_col).alias("refers_to"))
+        for r in relations])
+    found = dependents(references, root_keys.select(node(root, root_keys.columns[0]).alias("node")), workdir)
+    found = _materialised(found.select("node.table", F.col("node.key").alias("__key"), "depth"), workdir, "removed")
+    out = {}
+    for name, rows in tables.items():
+        gone, same = found.where(F.col("table") == name).drop("table"), F.col(keys[name]).cast("string") == F.col("__key")
+        out[name] = Removal(rows.join(gone, same, "left_anti"), rows.join(gone, same).drop("__key"))
+    return out
+
+
 def removal_counts(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
     """``(table_name, rows_before, rows_removed, rows_after)`` from each source and its surviving snapshot."""
     parts = []

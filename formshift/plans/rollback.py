@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formshift.operators.lineage import Relation, Removal, cascade_delete, delete_order, removal_counts
-from formshift.sources.snapshots import new_run_dir, read_snapshots, write_snapshots
-from formshift.sources.tables import load_many
+from formshift.operators.lineage import (Relation, Removal, cascade_delete, cascade_rows, delete_order,
+                                         removal_counts)
+from formshift.sources.snapshots import new_run_dir, read_snapshots, write_routed, write_snapshots
+from formshift.sources.tables import load, load_many
 
 EXTRACT_RELATIONS = [
     Relation("form_fields", "refid", "forms", "refid"),
@@ -63,3 +64,36 @@ ROLLBACK_PROCESS_FORMS_SQL = " UNION ALL ".join([
     _count_sql("file_links", f"ref_id IN (SELECT fileref FROM file_sets WHERE refid IN {_ROOTS}) "
                              f"AND ref_id NOT IN (SELECT fileref FROM file_sets WHERE refid NOT IN {_ROOTS})"),
 ])
+
+# -- workflows and tasks, which refer to each other in rings -----------------------------------
+
+WORKFLOW_KINDS = ("workflow", "task")
+WORKFLOW_RELATIONS = [Relation("workflow_items", column, "workflow_items", "item_id") for column in ("workflow_id", "parent_id")]
+
+
+def inactive_workflows(items: DataFrame, workdir: str | None = None) -> Removal:
+    """Inactive workflows and everything that depends on them, at any distance."""
+    roots = items.where("kind = 'workflow' AND is_active = '0'").select("item_id")
+    return cascade_rows({"workflow_items": items}, {"workflow_items": "item_id"}, WORKFLOW_RELATIONS, "workflow_items",
+                        roots, workdir)["workflow_items"]
+
+
+def rollback_workflows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The removed rows; those that stay are written as new tables of workflows and tasks, in one pass."""
+    run_dir = new_run_dir(spark, "rollback_workflows")
+    removal = inactive_workflows(load(spark, source_dir, "workflow_items"), run_dir)
+    write_routed(removal.survivors, "kind", WORKFLOW_KINDS, run_dir, "survivors")
+    return removal.removed.select("kind", "item_id", "depth")
+
+
+ROLLBACK_WORKFLOWS_SQL = """
+WITH RECURSIVE refs AS (
+    SELECT item_id, workflow_id AS above FROM workflow_items WHERE workflow_id IS NOT NULL
+    UNION SELECT item_id, parent_id FROM workflow_items WHERE parent_id IS NOT NULL),
+gone AS (
+    SELECT item_id, 0 AS depth FROM workflow_items WHERE kind = 'workflow' AND is_active = '0'
+    UNION SELECT r.item_id, g.depth + 1 FROM gone g JOIN refs r ON r.above = g.item_id
+    WHERE g.depth < 100)
+SELECT any_value(i.kind) AS kind, i.item_id, min(g.depth) AS depth
+FROM gone g JOIN workflow_items i USING (item_id) GROUP BY i.item_id
+"""

@@ -11,8 +11,10 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from formshift.session import scratch_dir
 
@@ -38,6 +40,29 @@ def read_snapshots(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, D
     return {name: spark.read.parquet(p) for name, p in paths.items()}
 
 
+@dataclass(frozen=True)
+class Routed:
+    """Rows written in one pass to a folder for each value of ``column``, and how many went where."""
+
+    rows: DataFrame
+    column: str
+    counts: dict[str, int]
+
+    def part(self, value: str) -> DataFrame:
+        """The rows of one route; only its folder is read."""
+        return self.rows.where(F.col(self.column) == value).drop(self.column)
+
+
+def write_routed(df: DataFrame, column: str, values: Sequence[str], run_dir: str, name: str) -> Routed:
+    """Write ``df`` once, split by ``column``, which holds one of ``values`` in each row."""
+    path, seen = os.path.join(run_dir, name), Observation()
+    counts = [F.count_if(F.col(column) == value).alias(f"n{i}") for i, value in enumerate(values)]
+    df.observe(seen, *counts).write.mode("errorifexists").partitionBy(column).parquet(path)
+    # The schema is given, as a table without rows has no file to tell it.
+    rows = df.sparkSession.read.schema(df.schema).parquet(path)
+    return Routed(rows, column, {value: seen.get[f"n{i}"] for i, value in enumerate(values)})
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through Spark's Hadoop file system (works for any shared store)."""
     jvm = spark.sparkContext._jvm

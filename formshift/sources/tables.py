@@ -69,6 +69,11 @@ def load_many(spark: SparkSession, source_dir: str, names: Iterable[str]) -> dic
     return {n: load(spark, source_dir, n) for n in names}
 
 
+def small_extract(small_extracts: DataFrame, name: str) -> DataFrame:
+    """One of the extracts that share a table, without exact repeats (which have the same line number)."""
+    return small_extracts.where(F.col("extract") == F.lit(name)).dropDuplicates(["line_no"])
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: Mapping[str, str],
               partition_column: str | None = None, lower: int | None = None,
               upper: int | None = None, num_partitions: int = 64) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from formshift.operators.lineage import Relation, cascade_delete, dependency_levels, delete_order
+from formshift.operators.lineage import (Relation, cascade_delete, cascade_rows, delete_order, dependency_levels,
+                                         dependents)
 from formshift.plans import rollback as rb
-from formshift.sources.tables import load_many
+from formshift.sources.tables import load, load_many
 from tests.compare import assert_same, duck
 
 
@@ -62,3 +63,32 @@ def test_cascade_follows_every_reference_of_a_table(spark):
 def test_cascade_refuses_a_cycle():
     with pytest.raises(ValueError):
         delete_order([Relation("a", "x", "b", "y"), Relation("b", "y", "a", "x")], "a")
+
+
+def test_workflows_match_result_sql(spark, sf_dir):
+    assert_same(rb.rollback_workflows(spark, sf_dir), duck(sf_dir), rb.ROLLBACK_WORKFLOWS_SQL)
+
+
+def test_second_workflow_rollback_removes_nothing(spark, sf_dir):
+    stay = rb.inactive_workflows(load(spark, sf_dir, "workflow_items")).survivors
+    assert stay.count() > 0
+    assert rb.inactive_workflows(stay).removed.count() == 0
+
+
+def test_rings_of_rows_and_tables(spark):
+    # a1 is removed; b1 refers to it, a2 to b1, and a1 to a2 again.  a3 and b3 only refer to each other.
+    a = spark.createDataFrame([(1, 2, None), (2, 1, None), (3, 3, None), (4, None, 4), (5, None, 2)], "a int, b_ref int, a_ref int")
+    b = spark.createDataFrame([(1, 1), (2, 2), (3, 3), (9, None), (8, 77)], "b int, a_ref int")
+    out = cascade_rows({"a": a, "b": b}, {"a": "a", "b": "b"}, [
+        Relation("a", "b_ref", "b", "b"), Relation("a", "a_ref", "a", "a"), Relation("b", "a_ref", "a", "a")],
+        "a", spark.createDataFrame([(1,)], "a int"))
+    assert sorted((r.a, r.depth) for r in out["a"].removed.collect()) == [(1, 0), (2, 2), (5, 3)]
+    assert sorted((r.b, r.depth) for r in out["b"].removed.collect()) == [(1, 1), (2, 3)]
+    assert sorted(r.a for r in out["a"].survivors.collect()) == [3, 4]
+    assert sorted(r.b for r in out["b"].survivors.collect()) == [3, 8, 9]
+
+
+def test_chain_longer_than_one_job(spark):
+    links = spark.range(30).selectExpr("id + 1 AS node", "id AS refers_to")
+    found = dependents(links, spark.createDataFrame([(0,)], "node long")).collect()
+    assert sorted(map(tuple, found)) == [(i, i) for i in range(31)]
