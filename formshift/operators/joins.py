@@ -6,16 +6,14 @@ left to adaptive execution, which measures the reduced side at run time and
 falls back to a sort-merge join when it is large; skewed keys on the large
 side (one legacy user owning a tenth of the forms) are split by AQE's skew
 handling.  Where a hot key sits on the side adaptive execution cannot split
-(the right of a left join), ``skew_join`` salts it explicitly.  Positional
-joins (offsets, bands) are equi-joins on the form key with a residual on
-position, never nested loops.
+(the right of a left join), ``skew_join`` salts it explicitly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formshift.operators.reshape import first_per_key
@@ -72,44 +70,12 @@ def lookup_one(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str,
     return df.join(one, df[left_key] == one[dim_key], how)
 
 
-def lookup_all(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str) -> DataFrame:
-    """Plain left join: one output row per matching ``dim`` row, one row when none match."""
-    return df.join(dim, df[left_key] == dim[dim_key], "left")
-
-
 def only_new(df: DataFrame, target: DataFrame, key: str, target_key: str) -> DataFrame:
     """Skip rows already loaded into ``target`` (rerun guard)."""
     t = target.select(F.col(target_key).alias("__loaded"))
     return df.join(t, F.col(key) == F.col("__loaded"), "left_anti")
 
 
-def value_at_offset(anchors: DataFrame, rows: DataFrame, key: str, pos: str, offset: int,
-                    label_col: str, label: str, value_col: str, out: str,
-                    anchor_pos: str = "anchor_seq") -> DataFrame:
-    """Value of the row exactly ``offset`` places after each anchor if its label matches.
-
-    A self-join on (key, position + offset); gaps in positions leave NULL, unlike ``lead``.
-    Several rows at that position give the greatest value.
-    """
-    hit = (rows.filter(F.col(label_col) == F.lit(label))
-           .groupBy(F.col(key).alias("__k"), F.col(pos).alias("__p"))
-           .agg(F.max(value_col).alias(out)))
-    return (anchors.join(hit, (F.col(key) == F.col("__k")) & (F.col(anchor_pos) + F.lit(offset) == F.col("__p")),
-                         "left").drop("__k", "__p"))
-
-
-def rows_after(anchors: DataFrame, rows: DataFrame, key: str, pos: str,
-               lo: Column | int, hi: Column | int, anchor_pos: str = "anchor_seq") -> DataFrame:
-    """Band join: rows of the same key whose position lies in anchor+lo .. anchor+hi."""
-    lo_c = F.lit(lo) if isinstance(lo, int) else lo
-    hi_c = F.lit(hi) if isinstance(hi, int) else hi
-    r = rows.withColumnRenamed(key, "__rk")
-    cond = ((F.col(key) == F.col("__rk"))
-            & (F.col(pos) >= F.col(anchor_pos) + lo_c)
-            & (F.col(pos) <= F.col(anchor_pos) + hi_c))
-    return anchors.join(r, cond, "inner").drop("__rk")
-
-
 def join_any(df: DataFrame, cols: Sequence[str], other: DataFrame, other_key: str,
              out: str = "__any_key") -> DataFrame:
     """``other_key IN (c1, c2, ...)`` with one match when two columns hold one value."""
@@ -117,17 +83,6 @@ def join_any(df: DataFrame, cols: Sequence[str], other: DataFrame, other_key: st
     return exploded.join(other, exploded[out] == other[other_key], "inner")
 
 
-def zip_by_position(left: DataFrame, right: DataFrame, key: str,
-                    left_order: Sequence[Column], right_order: Sequence[Column]) -> DataFrame:
-    """Pair the nth left row with the nth right row per key; surplus dropped."""
-    lw = Window.partitionBy(key).orderBy(*left_order)
-    rw = Window.partitionBy(key).orderBy(*right_order)
-    lr = left.withColumn("position", F.row_number().over(lw))
-    rr = right.withColumn("position", F.row_number().over(rw)).withColumnRenamed(key, "__rk")
-    return (lr.join(rr, (F.col(key) == F.col("__rk")) & (lr["position"] == rr["position"]), "inner")
-            .drop(rr["position"]).drop("__rk"))
-
-
 def keep_if_in(df: DataFrame, col: str, other: DataFrame, other_col: str) -> DataFrame:
     o = other.select(F.col(other_col).alias("__in"))
     return df.join(o, F.col(col) == F.col("__in"), "left_semi")

@@ -126,13 +126,6 @@ def unpivot_families(df: DataFrame, families: Mapping[str, Mapping[str, str]],
     return df.select(*keep, F.inline(F.array(*structs)))
 
 
-def tag_sections(df: DataFrame, col: str, tags: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Keep rows whose ``col`` is listed in any tag; add a 0/1 column per tag."""
-    allowed = sorted({v for vs in tags.values() for v in vs})
-    out = df.filter(F.col(col).isin(allowed))
-    return out.withColumns({t: F.when(F.col(col).isin(list(vs)), 1).otherwise(0) for t, vs in tags.items()})
-
-
 def repeat_stats(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Exact ``(by..., total_rows, distinct_rows, max_copies)`` of rows equal in every column.
 

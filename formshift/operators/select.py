@@ -38,11 +38,6 @@ def live_rows(df: DataFrame, flags: Mapping[str, str], trim: bool = True) -> Dat
     return df.filter(cond)
 
 
-def select_rows(df: DataFrame, predicate: Column) -> DataFrame:
-    """Keep rows where the predicate is true; NULL drops the row."""
-    return df.filter(F.coalesce(predicate, F.lit(False)))
-
-
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     """Drop rows where the predicate is true; NULL keeps the row."""
     return df.filter(~F.coalesce(predicate, F.lit(False)))
@@ -115,18 +110,9 @@ def split_rejects(df: DataFrame, rules: Mapping[str, Column], key: Sequence[str]
     return Result(ok, bad)
 
 
-def route_by_value(df: DataFrame, col: str, routes: Mapping[str, str]) -> dict[str, DataFrame]:
-    """One DataFrame per route value; rows with other values go nowhere."""
-    return {name: df.filter(F.col(col) == F.lit(v)) for v, name in routes.items()}
-
-
-def route_by_range(df: DataFrame, col: str, ranges: Mapping[str, tuple[int, int]], out: str = "route") -> DataFrame:
-    """Tag each row with the range its value falls in (inclusive); other rows dropped."""
-    tag = None
-    for name, (lo, hi) in ranges.items():
-        c = F.col(col).between(lo, hi)
-        tag = F.when(c, F.lit(name)) if tag is None else tag.when(c, F.lit(name))
-    return df.withColumn(out, tag).filter(F.col(out).isNotNull())
+def range_tag(col: str, ranges: Mapping[str, tuple[int, int]]) -> Column:
+    """The name of the range (bounds included) that the value falls in, else NULL."""
+    return F.coalesce(*[F.when(F.col(col).between(lo, hi), F.lit(name)) for name, (lo, hi) in ranges.items()])
 
 
 def evolve(df: DataFrame, add: Mapping[str, tuple[object, str]] | None = None,

@@ -23,7 +23,7 @@ from formshift.operators.joins import gate
 from formshift.operators.numbering import number_within
 from formshift.operators.select import current_version
 from formshift.plans import sqlparts as q
-from formshift.plans.labels import labels_in_scope, tank_rows
+from formshift.plans.labels import tank_rows
 from formshift.sources.tables import load_many
 
 Tables = Mapping[str, DataFrame]
@@ -227,7 +227,7 @@ PAIR_COLUMNS = ["application_number", "position", "tank_no", "file_id", "documen
 
 def tanks_with_files(t: Tables) -> DataFrame:
     """The nth tank of a form with its nth tank-chart file; surplus on either side dropped."""
-    tanks = tank_rows(labels_in_scope(t, ["MOP"])).select("refid", "tank_no").distinct()
+    tanks = tank_rows(t).select("refid", "tank_no").distinct()
     tanks = number_within(tanks, ["refid"], [F.col("tank_no").asc_nulls_last()], "position")
     # Few files are tank charts: they are picked before files meet their sets.
     charts = application_files(t["file_sets"], t["file_links"],

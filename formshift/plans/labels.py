@@ -2,11 +2,8 @@
 
 A label list is ``(refid, num_seq, label_text, label_value, ...)`` where a
 repeated group (a meter, a tank) is defined by its position after an anchor
-row.  Positional steps are equi-joins on the application with a residual on
-position: offsets are exact-position joins (gaps give NULL, unlike ``lead``),
-bands are ranges whose bounds may come from a count row.  Anchors per
-application are few, so each band join touches one form's rows; adaptive
-execution splits an application that holds a large share of all rows.
+row.  ``label_lists`` adds to each row what stands around it, all in one pass
+over the extract, and the tables of meters, tanks and equipment are read off that.
 """
 
 from __future__ import annotations
@@ -18,6 +15,7 @@ from pyspark.sql import functions as F
 
 from formshift.functions import clean
 from formshift.operators.joins import creator_crosswalk, gate, remap_key, update_by_key
+from formshift.operators.positions import all_anchors, first_position, greatest_near, lowest_value
 from formshift.operators.reshape import pivot_last
 from formshift.operators.select import Result, current_version, header_stamp, map_columns, split_rejects
 from formshift.plans import sqlparts as q
@@ -95,48 +93,69 @@ METER_STRIDE = 6
 STANDBY_PREFIX = "Stand by meter availability"
 
 
-def switched_on_anchors(labels: DataFrame, anchor: str) -> DataFrame:
-    """Anchor rows with value '1': ``(refid, anchor_seq)``, repeats removed."""
-    return (labels.filter((F.col("label_text") == F.lit(anchor)) & (F.col("label_value") == F.lit("1")))
-            .select("refid", F.col("num_seq").alias("anchor_seq")).distinct())
+COUNTED_ANCHORS = ("Custody Transfer Meter", "Internal Meter")
+FLARE_SPAN = 5
+
+
+def _labelled(label: str) -> Column:
+    return F.when(F.col("label_text") == F.lit(label), F.col("label_value"))
+
+
+def _near(label: str, first: int, last: int | None = None) -> Column:
+    return greatest_near(_labelled(label), "refid", "num_seq", first, last)
+
+
+def label_lists(t: Tables, codes: Sequence[str]) -> DataFrame:
+    """Label rows in scope with what stands around each; columns that a caller doesn't use cost nothing.
+
+    ``count_text``, ``agency`` and ``date_text`` come from fixed places behind the row, ``after`` from the five rows
+    behind it.  ``anchors`` (all counted, switched-on meter anchors), ``standby`` and ``first_tank`` are the list's.
+    """
+    if "label_lists" in t:
+        return t["label_lists"]
+    rows = labels_in_scope(t, codes).withColumns({
+        "count_text": _near("Number of meters", 1), "agency": _near("Calibration agency", 1),
+        "date_text": _near("Date of calibration", 2),
+        "after": F.struct(*(_near(label, 1, FLARE_SPAN).alias(out) for out, label in METER_FIELDS.items()))})
+    meters = clean.to_int_if_digits("count_text", strip=True)
+    counted = F.col("label_text").isin(*COUNTED_ANCHORS) & (F.col("label_value") == "1") & meters.isNotNull()
+    anchor = F.struct(F.col("label_text").alias("kind"), F.col("num_seq").alias("anchor_seq"), meters.alias("meters"))
+    return rows.withColumns({
+        "anchors": all_anchors(anchor, counted, "refid"),
+        "standby": lowest_value(F.col("label_text").startswith(STANDBY_PREFIX), "refid", "num_seq", "label_value"),
+        "first_tank": first_position(F.col("label_text") == "Tank Details", "refid", "num_seq")})
+
+
+def switched_on(lists: DataFrame, anchor: str, *columns: str) -> DataFrame:
+    """Anchor rows with value '1' as refid, anchor_seq and ``columns``, repeats removed."""
+    return (lists.filter((F.col("label_text") == F.lit(anchor)) & (F.col("label_value") == F.lit("1")))
+            .select("refid", F.col("num_seq").alias("anchor_seq"), *columns).distinct())
 
 
 def counted_meters(t: Tables, anchor: str) -> Result:
     """Meters after each switched-on ``anchor``: a count at anchor+1, six rows per meter.
 
-    Anchors whose count is missing or not an integer are rejected.  The meter
-    rows are a band join (anchor+2 .. anchor+1+6n) and are grouped by
-    (application, anchor, meter number, resolved creator).
+    Anchors whose count is missing or not an integer are rejected.  A meter row
+    belongs to every anchor whose count reaches it (anchor+2 .. anchor+1+6n).
     """
-    labels = labels_in_scope(t, ["MOP"])
-    anchors = switched_on_anchors(labels, anchor)
-    counts = (labels.filter(F.col("label_text") == F.lit("Number of meters"))
-              .groupBy(F.col("refid").alias("__cr"), F.col("num_seq").alias("__cp"))
-              .agg(F.max("label_value").alias("count_text")))
-    anchors = anchors.join(counts, (F.col("refid") == F.col("__cr")) & (F.col("__cp") == F.col("anchor_seq") + 1),
-                           "left").drop("__cr", "__cp")
-    n = clean.to_int_if_digits("count_text", strip=True)
-    checked = split_rejects(anchors.withColumn("meters", n),
+    lists = label_lists(t, ["MOP"])
+    meters = clean.to_int_if_digits("count_text", strip=True)
+    checked = split_rejects(switched_on(lists, anchor, "count_text"),
                             {"missing_count": F.col("count_text").isNull(),
-                             "count_not_integer": F.col("count_text").isNotNull() & F.col("meters").isNull()},
+                             "count_not_integer": F.col("count_text").isNotNull() & meters.isNull()},
                             ["refid", "anchor_seq"])
-    rows = labels.filter(F.col("label_text").isin(list(METER_FIELDS.values()))).select(
-        F.col("refid").alias("__r"), "num_seq", "label_text", "label_value", "created_by")
-    band = ((F.col("refid") == F.col("__r")) & (F.col("num_seq") >= F.col("anchor_seq") + 2)
-            & (F.col("num_seq") <= F.col("anchor_seq") + 1 + F.col("meters").cast("bigint") * METER_STRIDE))
-    meters = checked.output.join(rows, band, "inner").withColumn(
-        "meter_no", ((F.col("num_seq") - (F.col("anchor_seq") + 2)).cast("int") / F.lit(METER_STRIDE))
-        .cast("int") + 1)
-    meters = remap_key(meters, creator_crosswalk(t["user_map"]), "created_by", "new_created_by", "null")
-    grouped = greatest_by_label(meters, ["refid", "anchor_seq", "meter_no", "new_created_by"], METER_FIELDS)
-    standby = (labels.filter(F.col("label_text").startswith(STANDBY_PREFIX))
-               .groupBy(F.col("refid").alias("__sr"))
-               .agg(F.min_by("label_value", F.struct("num_seq", "label_value")).alias("__standby")))
-    grouped = grouped.join(standby, F.col("refid") == F.col("__sr"), "left")
+    reached = F.filter("anchors", lambda a: (a["kind"] == F.lit(anchor)) & F.col("num_seq").between(
+        a["anchor_seq"] + 2, a["anchor_seq"] + 1 + a["meters"].cast("bigint") * METER_STRIDE))
+    rows = (lists.filter(F.col("label_text").isin(list(METER_FIELDS.values())))
+            .withColumn("anchor", F.explode(reached)).withColumn("anchor_seq", F.col("anchor.anchor_seq"))
+            .withColumn("meter_no", F.expr(f"(num_seq - anchor_seq - 2) div {METER_STRIDE}").cast("int") + 1))
+    rows = remap_key(rows, creator_crosswalk(t["user_map"]), "created_by", "new_created_by", "null")
+    grouped = greatest_by_label(rows, ["refid", "anchor_seq", "meter_no", "new_created_by"], METER_FIELDS,
+                                [F.max("standby").alias("standby")])
     out = map_columns(grouped, {
         "application_number": "refid", "anchor_seq": "anchor_seq", "meter_no": "meter_no",
         "created_by": "new_created_by", **{c: c for c in METER_FIELDS},
-        "standby": F.when(F.col("__standby") == F.lit("1"), F.lit("Yes")).otherwise(F.lit("No")),
+        "standby": F.when(F.col("standby") == F.lit("1"), F.lit("Yes")).otherwise(F.lit("No")),
     }, {"is_migrated": (1, "int")}, METER_COLUMNS)
     return Result(out, checked.rejects)
 
@@ -181,25 +200,12 @@ INTERNAL_METERS_SQL = _meters_sql("Internal Meter")
 # -- flare meters: five rows after each anchor ------------------------------------------------
 
 FLARE_COLUMNS = ["application_number", "anchor_seq", *METER_FIELDS, "is_migrated"]
-FLARE_SPAN = 5
 
 
 def flare_meters(t: Tables) -> Result:
-    labels = labels_in_scope(t, ["MOP"])
-    anchors = switched_on_anchors(labels, "Flare Meter")
-    rows = labels.filter(F.col("label_text").isin(list(METER_FIELDS.values()))).select(
-        F.col("refid").alias("__r"), "num_seq", "label_text", "label_value")
-    band = ((F.col("refid") == F.col("__r")) & (F.col("num_seq") >= F.col("anchor_seq") + 1)
-            & (F.col("num_seq") <= F.col("anchor_seq") + FLARE_SPAN))
-    # Inner band join plus the anchors themselves (with no label): anchors
-    # without rows still get a row of NULLs, and no outer join keeps the
-    # large side from being split when one application is heavy.
-    matched = anchors.join(rows, band, "inner").select("refid", "anchor_seq", "label_text", "label_value")
-    bare = anchors.select("refid", "anchor_seq", F.lit(None).cast("string").alias("label_text"),
-                          F.lit(None).cast("string").alias("label_value"))
-    grouped = greatest_by_label(matched.unionByName(bare), ["refid", "anchor_seq"], METER_FIELDS)
-    out = map_columns(grouped, {"application_number": "refid", "anchor_seq": "anchor_seq",
-                                **{c: c for c in METER_FIELDS}}, {"is_migrated": (1, "int")}, FLARE_COLUMNS)
+    anchors = switched_on(label_lists(t, ["MOP"]), "Flare Meter", "after")
+    out = map_columns(anchors, {"application_number": "refid", "anchor_seq": "anchor_seq",
+                                **{c: f"after.{c}" for c in METER_FIELDS}}, {"is_migrated": (1, "int")}, FLARE_COLUMNS)
     return Result(out)
 
 
@@ -223,22 +229,18 @@ TANK_COLUMNS = ["application_number", "tank_no", *TANK_FIELDS, "is_migrated"]
 TANK_BUCKET = 5
 
 
-def tank_rows(labels: DataFrame) -> DataFrame:
+def tank_rows(t: Tables) -> DataFrame:
     """Tank label rows with their bucket: ``(refid, tank_no, label_text, label_value)``.
 
-    The first 'Tank Details' position of each form is a grouped minimum,
-    joined back; a form without one puts all its tank rows in a NULL bucket.
+    Buckets count from the list's first 'Tank Details'; without one, all tank rows are in a NULL bucket.
     """
-    first = (labels.filter(F.col("label_text") == F.lit("Tank Details"))
-             .groupBy(F.col("refid").alias("__ar")).agg(F.min("num_seq").alias("__anchor")))
-    rows = labels.filter(F.col("label_text").isin(list(TANK_FIELDS.values())))
-    rows = rows.join(first, F.col("refid") == F.col("__ar"), "left")
-    bucket = F.expr(f"(num_seq - __anchor) div {TANK_BUCKET}").cast("int")
+    rows = label_lists(t, ["MOP"]).filter(F.col("label_text").isin(list(TANK_FIELDS.values())))
+    bucket = F.expr(f"(num_seq - first_tank) div {TANK_BUCKET}").cast("int")
     return rows.select("refid", bucket.alias("tank_no"), "label_text", "label_value")
 
 
 def tank_details(t: Tables) -> Result:
-    grouped = greatest_by_label(tank_rows(labels_in_scope(t, ["MOP"])), ["refid", "tank_no"], TANK_FIELDS)
+    grouped = greatest_by_label(tank_rows(t), ["refid", "tank_no"], TANK_FIELDS)
     out = map_columns(grouped, {"application_number": "refid", "tank_no": "tank_no", **{c: c for c in TANK_FIELDS}},
                       {"is_migrated": (1, "int")}, TANK_COLUMNS)
     return Result(out.orderBy("application_number", F.col("tank_no").asc_nulls_last()))
@@ -263,22 +265,11 @@ GROUP BY 1, 2
 EQUIPMENT_COLUMNS = ["application_number", "anchor_seq", "agency", "calibration_date", "is_migrated"]
 
 
-def value_at(labels: DataFrame, anchors: DataFrame, offset: int, label: str, out: str) -> DataFrame:
-    """Greatest value of the row exactly ``offset`` places after each anchor, if it carries ``label``."""
-    hit = (labels.filter(F.col("label_text") == F.lit(label))
-           .groupBy(F.col("refid").alias("__k"), F.col("num_seq").alias("__p")).agg(F.max("label_value").alias(out)))
-    cond = (F.col("refid") == F.col("__k")) & (F.col("__p") == F.col("anchor_seq") + offset)
-    return anchors.join(hit, cond, "left").drop("__k", "__p")
-
-
 def calibration_equipment(t: Tables) -> Result:
-    labels = labels_in_scope(t, ["CFM", "MOP"])
-    anchors = (labels.filter(F.col("label_text") == F.lit("Meter calibration"))
-               .select("refid", F.col("num_seq").alias("anchor_seq")).distinct())
-    rows = value_at(labels, anchors, 1, "Calibration agency", "agency")
-    rows = value_at(labels, rows, 2, "Date of calibration", "__date_text")
+    rows = (label_lists(t, ["CFM", "MOP"]).filter(F.col("label_text") == F.lit("Meter calibration"))
+            .select("refid", F.col("num_seq").alias("anchor_seq"), "agency", "date_text").distinct())
     out = map_columns(rows, {"application_number": "refid", "anchor_seq": "anchor_seq", "agency": "agency",
-                             "calibration_date": clean.parse_date("__date_text")},
+                             "calibration_date": clean.parse_date("date_text")},
                       {"is_migrated": (1, "int")}, EQUIPMENT_COLUMNS)
     return Result(out)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from formshift.functions import clean
 from formshift.operators.joins import creator_crosswalk, gate, remap_key
-from formshift.operators.select import Result, current_version, header_stamp, map_columns
+from formshift.operators.select import Result, current_version, header_stamp, map_columns, range_tag
 from formshift.plans.headers import first_active_comments
 
 Tables = Mapping[str, DataFrame]
@@ -104,12 +104,8 @@ def quarterly_activities(lines: DataFrame, t: Tables) -> Result:
     # The catalogue has a few dozen rows: broadcasting it is bounded.
     rows = rows.join(F.broadcast(cat), (F.col("__sec") == F.col("__section")) & (F.col("label") == F.col("__label")),
                      "left")
-    by_id = None
-    for target, (lo, hi) in ROUTES.items():
-        hit = F.col("activity_id").between(lo, hi)
-        by_id = F.when(hit, F.lit(target)) if by_id is None else by_id.when(hit, F.lit(target))
     by_section = clean.decode("__sec", SECTION_ROUTES)
-    target = F.when(F.col("activity_id").isNotNull(), by_id).otherwise(by_section)
+    target = F.when(F.col("activity_id").isNotNull(), range_tag("activity_id", ROUTES)).otherwise(by_section)
     out = map_columns(rows.withColumn("target", target).filter(F.col("target").isNotNull()), {
         "application_number": "refid", "target": "target", "section": "__sec", "activity_id": "activity_id",
         "activity_name": F.when(F.col("activity_id").isNull(), clean.clean_text("label")).otherwise(F.col("label")),

@@ -52,3 +52,17 @@ def test_extension_accepted_plus_rejected_is_input(spark, sf_dir):
     assert result.output.count() + result.rejects.count() == src.dropDuplicates().count()
     assert result.rejects.filter("reason = 'malformed'").count() > 0
     assert result.rejects.filter("reason LIKE 'missing keys:%'").count() > 0
+
+
+def test_label_lists_scan_and_sort_the_extract_once(spark, sf_dir):
+    from formshift.sources.tables import load_many
+
+    t = load_many(spark, sf_dir, ["form_labels", "forms", "work_items"])
+    lists = lb.label_lists(t, ["MOP"])
+    plan = lists._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("form_labels.parquet") == 1
+    # Read off the stored lists, every table is the same as from the extract.
+    stored = {"label_lists": lists.checkpoint(), "user_map": spark.read.parquet(f"{sf_dir}/user_map.parquet")}
+    for table in (lb.flare_meters, lb.tank_details, lambda t: lb.counted_meters(t, "Internal Meter")):
+        apart = table({**t, "user_map": stored["user_map"]}).output
+        assert table(stored).output.exceptAll(apart).count() == apart.exceptAll(table(stored).output).count() == 0

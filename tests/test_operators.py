@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from formshift.functions import clean
-from formshift.operators import joins, numbering, reshape, select
+from formshift.operators import joins, numbering, positions, reshape, select
 
 
 def test_repeat_stats_counts_exactly_with_nulls(spark):
@@ -47,15 +47,17 @@ def test_first_and_latest_per_key_with_null_order(spark):
     assert latest.v == "y" and first.v == "z"
 
 
-def test_offsets_do_not_bridge_gaps_and_bands_are_inclusive(spark):
-    labels = spark.createDataFrame([("r", 1, "Anchor", "x"), ("r", 4, "Date", "d"), ("q", 1, "Anchor", "y"),
-                                    ("q", 3, "Date", "e")], "refid string, pos int, label string, value string")
-    anchors = labels.filter("label = 'Anchor'").select("refid", F.col("pos").alias("anchor_seq"))
-    out = {r.refid: r.date for r in joins.value_at_offset(anchors, labels, "refid", "pos", 2, "label", "Date",
-                                                          "value", "date").collect()}
-    assert out == {"r": None, "q": "e"}
-    band = joins.rows_after(anchors, labels, "refid", "pos", 1, 3).collect()
-    assert sorted((r.refid, r.pos) for r in band) == [("q", 3), ("r", 4)]
+def test_positions_do_not_bridge_gaps(spark):
+    rows = [("r", 1, "Anchor", "x"), ("r", 4, "Date", "d"), ("q", 1, "Anchor", "y"), ("q", 3, "Date", "e"), ("q", 3, "Date", "f")]
+    labels = spark.createDataFrame(rows, "refid string, pos int, label string, value string")
+    date, anchor = F.when(F.col("label") == "Date", F.col("value")), F.col("label") == "Anchor"
+    found = labels.select("refid", "label", positions.greatest_near(date, "refid", "pos", 2).alias("at"),
+                          positions.greatest_near(date, "refid", "pos", 1, 3).alias("within"),
+                          positions.lowest_value(~anchor, "refid", "pos", "value").alias("lowest"),
+                          positions.first_position(~anchor, "refid", "pos").alias("first"),
+                          positions.all_anchors(F.col("value"), ~anchor, "refid").alias("all"))
+    assert {tuple(r)[0]: tuple(r)[2:] for r in found.filter("label = 'Anchor'").collect()} == {
+        "r": (None, "d", "d", 4, ["d"]), "q": ("f", "f", "e", 3, ["e", "f"])}
 
 
 def test_update_by_key_overwrites_with_null_and_never_inserts(spark):
@@ -67,15 +69,11 @@ def test_update_by_key_overwrites_with_null_and_never_inserts(spark):
     assert out == {"a": None, "b": 2}
 
 
-def test_join_any_matches_once_and_zip_drops_surplus(spark):
+def test_join_any_matches_once(spark):
     df = spark.createDataFrame([("w1", "A", "A", "B")], "id string, c1 string, c2 string, c3 string")
     other = spark.createDataFrame([("A", 1), ("B", 2), ("C", 3)], "name string, n int")
     got = sorted(r.n for r in joins.join_any(df, ["c1", "c2", "c3"], other, "name").collect())
     assert got == [1, 2]
-    left = spark.createDataFrame([("r", 30), ("r", 10), ("r", 20)], "k string, t int")
-    right = spark.createDataFrame([("r", 7), ("r", 5)], "k string, f int")
-    pairs = sorted((r.t, r.f) for r in joins.zip_by_position(left, right, "k", [F.col("t")], [F.col("f")]).collect())
-    assert pairs == [(10, 5), (20, 7)]
 
 
 def test_unpivot_keeps_null_measures(spark):
@@ -87,8 +85,8 @@ def test_unpivot_keeps_null_measures(spark):
 
 def test_routes_and_rejects(spark):
     df = spark.createDataFrame([(1,), (18,), (40,), (None,)], "a int")
-    tagged = {r.a: r.route for r in select.route_by_range(df, "a", {"x": (1, 17), "p": (18, 25)}).collect()}
-    assert tagged == {1: "x", 18: "p"}
+    tagged = df.select("a", select.range_tag("a", {"x": (1, 17), "p": (18, 25)}).alias("route")).collect()
+    assert dict(map(tuple, tagged)) == {1: "x", 18: "p", 40: None, None: None}
     res = select.split_rejects(df, {"big": F.col("a") > 10, "missing": F.col("a").isNull()}, ["a"])
     assert res.output.count() == 1 and {r.reasons for r in res.rejects.collect()} == {"big", "missing"}
     assert select.delete_where(df, F.col("a") > 10).count() == 2
@@ -166,12 +164,8 @@ def test_lookups_membership_tags_and_unions(spark):
     got = {r.k: r.block for r in joins.lookup(df, dim, [F.trim("num").try_cast("int"), F.col("regime")],
                                               ["n", "r"]).collect()}
     assert got == {"A": 500, "B": 501, "C": None}
-    comments = spark.createDataFrame([("A", "x"), ("A", "y")], "cid string, text string")
-    assert joins.lookup_all(df, comments, "k", "cid").count() == 4
     labels = spark.createDataFrame([("A",), ("A",), ("Z",)], "v string")
     assert sorted(r.k for r in joins.keep_if_in(df, "k", labels, "v").collect()) == ["A"]
-    tagged = reshape.tag_sections(df, "regime", {"onland": ["PSC"], "offshore": ["NELP"]}).collect()
-    assert sorted((r.k, r.onland, r.offshore) for r in tagged) == [("A", 1, 0), ("B", 0, 1), ("C", 1, 0)]
     padded = reshape.union_all(df.select("k"), spark.createDataFrame([(1,)], "extra int"))
     assert padded.columns == ["k", "extra"] and padded.count() == 4
     flags = select.live_rows(spark.createDataFrame([(" 1",), ("1 ",), ("Y",), (None,)], "s string"), {"s": "1"})
