@@ -74,7 +74,7 @@ def matched_format(c: str | Column, formats: Iterable[str] = DATE_FORMATS, strip
 
 def strict_date(c: str | Column, fmt: str = "d/M/yyyy") -> Column:
     """Date read with one format and no trimming; NULL when it does not fit."""
-    return F.try_to_date(col_of(c), fmt)
+    return F.try_to_date(_short_numbers(col_of(c)), fmt)
 
 
 def to_flag(c: str | Column, true_value: str = "YES", strip: bool = True,

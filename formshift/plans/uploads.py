@@ -9,8 +9,7 @@ The stages, each a Spark plan:
    ``mapInPandas``: one file in memory at a time, one failure recorded and
    the rest carried on.  Each request carries an idempotency key derived from
    the file id, so a task retried by Spark, or a resumed run, cannot create a
-   second document when the receiver honours the key (the folder store here
-   does).  Results are written once and only read afterwards.
+   second document when the receiver honours the key.  Results are written once and only read afterwards.
 3. ``outcomes`` reads the document id from each reply and names one status
    per attempt; ``ledger_rows`` shapes them for the append-only ledger.
 4. ``write_back`` stores the document id and label on the file record (last
@@ -21,11 +20,9 @@ The stages, each a Spark plan:
 
 from __future__ import annotations
 
-import json
-import os
 from collections.abc import Mapping, Sequence
+from typing import Protocol
 
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,40 +39,11 @@ REQUEST_COLUMNS = ["idempotency_key", "file_id", "file_name", "path", "locate_st
                    "document_type_id", "doc_type_name", "fiscal_year", "regime", "block_name"]
 
 
-class FolderDocumentStore:
-    """A document store in a shared folder, answering like the document service.
-
-    ``send`` keeps the bytes under the idempotency key and answers
-    ``{"responseObject": [{"fileName": ..., "docId": ...}]}``; sending the same
-    key again returns the first answer without storing a second copy.
-    """
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def doc_id(self, key: str) -> int:
-        return xxhash.xxh64_intdigest(key) & 0x3FFFFFFFFFFFFFFF
+class Transport(Protocol):
+    """What sends a file to the document service."""
 
     def send(self, key: str, file_name: str, content: bytes, fields: Mapping[str, object]) -> str:
-        folder = os.path.join(self.root, key)
-        reply_path = os.path.join(folder, "reply.json")
-        if os.path.exists(reply_path):
-            with open(reply_path, encoding="utf-8") as fh:
-                return fh.read()
-        os.makedirs(folder, exist_ok=True)
-        with open(os.path.join(folder, "content"), "wb") as fh:
-            fh.write(content)
-        reply = json.dumps({"responseObject": [{"fileName": file_name, "docId": self.doc_id(key)}],
-                            "fields": {k: (None if v is None else str(v)) for k, v in fields.items()}})
-        with open(reply_path + ".tmp", "w", encoding="utf-8") as fh:
-            fh.write(reply)
-        os.replace(reply_path + ".tmp", reply_path)
-        return reply
-
-    def stored_keys(self) -> list[str]:
-        if not os.path.isdir(self.root):
-            return []
-        return sorted(k for k in os.listdir(self.root) if os.path.exists(os.path.join(self.root, k, "reply.json")))
+        """Send one file and return the service's JSON reply.  The same ``key`` must not store a second document."""
 
 
 def idempotency_key(file_id: str | Column = "file_id") -> Column:
@@ -92,7 +60,7 @@ def upload_requests(located: DataFrame) -> DataFrame:
     return one.withColumn("idempotency_key", idempotency_key()).select(*REQUEST_COLUMNS, *extra)
 
 
-def _sender(transport):
+def _sender(transport: Transport):
     def run(batches):
         for pdf in batches:
             replies, errors = [], []
@@ -117,7 +85,7 @@ def _sender(transport):
     return run
 
 
-def upload(requests: DataFrame, transport, partitions: int | None = None) -> DataFrame:
+def upload(requests: DataFrame, transport: Transport, partitions: int | None = None) -> DataFrame:
     """Send every found file; one output row per request with ``reply`` or ``error``.
 
     Requests are spread over ``partitions`` tasks by key, so uploads run in

@@ -128,7 +128,9 @@ def locate_files(manifest: DataFrame, root: str) -> DataFrame:
     blank = F.col("file_name").isNull() | (F.trim("file_name") == F.lit(""))
     named = manifest.filter(~blank)
     schema = StructType(named.schema.fields + StructType.fromDDL(LOCATED_FIELDS).fields)
-    looked_up = named.mapInPandas(_lookup(root), schema)
+    # Rows are tiny but each waits for the share, so they are spread over a given number of tasks.
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    looked_up = named.repartition(tasks).mapInPandas(_lookup(root), schema)
     unnamed = manifest.filter(blank).withColumns({
         "path": F.lit(None).cast("string"), "size": F.lit(None).cast("long"), "locate_status": F.lit(NO_NAME)})
     return looked_up.unionByName(unnamed)

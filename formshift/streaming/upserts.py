@@ -1,21 +1,14 @@
 """Upserted tables maintained from Structured Streaming sources.
 
-Parquet has no MERGE, so the maintained table is kept merge-on-read: each
-micro-batch appends one small delta (the batch already aggregated per key)
-and a commit-log row; a reader resolves the latest base plus the deltas
-committed after it with the same associative aggregate that produced them.
-When the deltas hold as many bytes as the base, the resolved table is written
-as a new base: the table is rewritten each time it doubles, so all rewriting
-together stays in proportion to the data, however many batches bring it.  No
-streaming state is kept.  A batch replayed after a restart commits a second, identical
-delta under the same batch id; readers take one delta per batch id, so
-replays neither lose nor double-count rows.  The commit log is a Parquet
-table written by Spark, so all of this works on any shared file system.
+Each micro-batch is reduced to what it says about its keys and appended to a
+Parquet folder.  Reading the table groups that folder by key once more.  The
+aggregates don't mind the order of rows or seeing one twice, so late rows,
+repeats, and a batch that is replayed after a restart all leave the table right.
 
 ``latest_version_intake`` keeps each application's latest form version;
 ``current_field_values`` keeps the current value of each (application, key).
-Both run with ``trigger(availableNow=True)``: every file present is
-processed, in as many micro-batches as ``max_files_per_trigger`` asks for.
+Both process every file present, in as many micro-batches as
+``max_files_per_trigger`` asks for, and go on from there when called again.
 """
 
 from __future__ import annotations
@@ -32,88 +25,19 @@ from formshift.session import scratch_dir
 from formshift.sources.snapshots import exists
 from formshift.sources.tables import EXTRACT_SCHEMAS
 
-Resolve = Callable[[DataFrame], DataFrame]
-Prepare = Callable[[DataFrame], DataFrame]
-
-
-class VersionedTable:
-    """A merge-on-read table under ``root``: a base plus deltas, tracked in a commit log."""
-
-    def __init__(self, spark: SparkSession, root: str, resolve: Resolve):
-        self.spark = spark
-        self.root = root
-        self.resolve = resolve
-        self.log = os.path.join(root, "_commits")
-
-    def parts(self, before: int | None = None) -> list[str]:
-        """Folders making up the table: the newest base and the deltas committed after it.
-
-        Only commits from the newest base on are brought to the driver.
-        """
-        if not exists(self.spark, self.log):
-            return []
-        commits = self.spark.read.schema("batch_id long, kind string, path string").parquet(self.log)
-        if before is not None:
-            commits = commits.filter(F.col("batch_id") < before)
-        base_id = commits.filter(F.col("kind") == "base").agg(F.max("batch_id")).first()[0]
-        base_id = -1 if base_id is None else base_id
-        # One committed folder per (batch, kind): a replayed batch may have committed twice.
-        recent = (commits.filter(F.col("batch_id") >= base_id).groupBy("batch_id", "kind")
-                  .agg(F.max("path").alias("path")).collect())
-        paths = [c["path"] for c in recent if c["kind"] == "base" and c["batch_id"] == base_id]
-        paths += [c["path"] for c in recent if c["kind"] == "delta" and c["batch_id"] > base_id]
-        return paths
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        paths = self.parts(before)
-        if not paths:
-            return None
-        return self.resolve(self.spark.read.parquet(*paths))
-
-    def _commit(self, df: DataFrame, batch_id: int, kind: str) -> str:
-        path = os.path.join(self.root, f"{kind}-{batch_id:012d}-{uuid.uuid4().hex}")
-        df.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(batch_id, kind, path)], "batch_id long, kind string, path string") \
-            .write.mode("append").parquet(self.log)
-        return path
-
-    def append_delta(self, delta: DataFrame, batch_id: int) -> str:
-        return self._commit(delta, batch_id, "delta")
-
-    def size(self, path: str) -> int:
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
-
-    def outgrown(self, batch_id: int, share: float = 1.0) -> bool:
-        """Whether the deltas up to ``batch_id`` have reached ``share`` of the base's size."""
-        sizes = {"base": 0, "delta": 0}
-        for path in self.parts(before=batch_id + 1):
-            sizes[os.path.basename(path).split("-")[0]] += self.size(path)
-        return sizes["delta"] >= share * sizes["base"]
-
-    def compact(self, batch_id: int) -> str | None:
-        """Write the table as of ``batch_id`` (inclusive) as a new base."""
-        table = self.read(before=batch_id + 1)
-        return None if table is None else self._commit(table, batch_id, "base")
-
-
-def run_upserts(stream: DataFrame, prepare: Prepare, target: VersionedTable, checkpoint: str,
-                compact_every: int = 8, processing_time: str | None = None) -> StreamingQuery | None:
-    """Merge each micro-batch into ``target`` as a delta.
-
-    Every ``compact_every`` batches the table is compacted if its deltas have outgrown its base.
+
+def run_upserts(stream: DataFrame, reduce_batch: Callable[[DataFrame], DataFrame], root: str,
+                processing_time: str | None = None) -> StreamingQuery | None:
+    """Append each reduced micro-batch to ``<root>/table``.
 
     By default every available input file is processed and the call returns
     when done; with ``processing_time`` (e.g. ``'1 minute'``) the stream keeps
     running and its query handle is returned.
     """
+    def append(batch: DataFrame, _: int) -> None:
+        reduce_batch(batch).write.mode("append").parquet(os.path.join(root, "table"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        target.append_delta(prepare(batch), batch_id)
-        if (batch_id + 1) % compact_every == 0 and target.outgrown(batch_id):
-            target.compact(batch_id)
-
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", os.path.join(root, "checkpoint"))
     if processing_time is not None:
         return writer.trigger(processingTime=processing_time).start()
     writer.trigger(availableNow=True).start().awaitTermination()
@@ -131,41 +55,35 @@ def extract_stream(spark: SparkSession, source_dir: str, name: str, max_files_pe
 
 # -- latest form version per application ------------------------------------------------------
 
-INTAKE_COLUMNS = ["refid", "seq", "status", "created_by", "created_on", "versions_seen"]
-
-
-def versions_delta(batch: DataFrame) -> DataFrame:
+def newest_versions(batch: DataFrame) -> DataFrame:
     """A batch reduced per refid: its greatest (seq, created_on, created_by) row and its set of seqs."""
     best = F.struct("seq", "created_on", "created_by", "status")
     return batch.groupBy("refid").agg(F.max(best).alias("best"), F.collect_set("seq").alias("seqs"))
 
 
-def resolve_versions(parts: DataFrame) -> DataFrame:
-    """Combine deltas: the greatest row wins and the seq sets unite, so repeats and late rows change nothing."""
-    merged = parts.groupBy("refid").agg(F.max("best").alias("best"),
-                                        F.array_distinct(F.flatten(F.collect_list("seqs"))).alias("seqs"))
-    return merged.select("refid", "best", "seqs")
-
+def intake_table(spark: SparkSession, root: str) -> DataFrame:
+    """The latest version of each application among all batches so far."""
+    merged = spark.read.parquet(os.path.join(root, "table")).groupBy("refid").agg(
+        F.max("best").alias("best"), F.size(F.array_distinct(F.flatten(F.collect_list("seqs")))).alias("versions_seen"))
+    return merged.select("refid", "best.seq", "best.status", "best.created_by", "best.created_on", "versions_seen")
 
-def intake_table(resolved: DataFrame) -> DataFrame:
-    return resolved.select("refid", "best.seq", "best.status", "best.created_by", "best.created_on",
-                           F.size("seqs").cast("int").alias("versions_seen"))
 
-
-def latest_version_intake(spark: SparkSession, source_dir: str, root: str | None = None,
-                          max_files_per_trigger: int = 1) -> DataFrame:
-    """Run the intake stream over ``source_dir``'s forms files; return the maintained table."""
-    root = root or os.path.join(scratch_dir(spark), "incremental_form_intake")
-    target = VersionedTable(spark, os.path.join(root, "table"), resolve_versions)
+def start_intake(spark: SparkSession, source_dir: str, root: str, processing_time: str | None = "1 minute",
+                 max_files_per_trigger: int = 1) -> StreamingQuery | None:
+    """Keep the latest-version table current as form files arrive; ``intake_table`` reads it meanwhile."""
     stream = extract_stream(spark, source_dir, "forms", max_files_per_trigger).select(
         "refid", "seq", "status", "created_by", "created_on")
-    run_upserts(stream, versions_delta, target, os.path.join(root, "checkpoint"))
-    return intake_table(target.read())
+    return run_upserts(stream, newest_versions, root, processing_time)
+
+
+def latest_version_intake(spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Take in the forms files that have landed in ``source_dir`` and return the maintained table."""
+    start_intake(spark, source_dir, root, None, max_files_per_trigger)
+    return intake_table(spark, root)
 
 
 def incremental_form_intake(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = os.path.join(scratch_dir(spark), "incremental_form_intake", uuid.uuid4().hex)
-    return latest_version_intake(spark, source_dir, root)
+    return latest_version_intake(spark, source_dir, scratch_dir(spark, "incremental_form_intake", uuid.uuid4().hex))
 
 
 INCREMENTAL_FORM_INTAKE_SQL = """
@@ -179,39 +97,27 @@ JOIN (SELECT refid, CAST(count(DISTINCT seq) AS INTEGER) AS versions_seen FROM f
 FIELD_VALUE_COLUMNS = ["refid", "data_id", "data_value", "last_row_no", "changes"]
 
 
-def values_delta(batch: DataFrame) -> DataFrame:
-    """The changes of a batch, each row_no once.
-
-    Row numbers stay in the table: a repeat may come in any later batch, and
-    counting changes exactly needs to know it.
-    """
-    return batch.dropDuplicates(["row_no"])
-
-
-def field_values_table(changes: DataFrame) -> DataFrame:
+def field_values_table(spark: SparkSession, root: str) -> DataFrame:
     """Current value per (refid, data_id).
 
-    The aggregate is partial per partition, so one application with many rows
-    combines before the shuffle.
+    Row numbers stay in the folder, as a repeat may come in any later batch and counts as no change.
     """
+    changes = spark.read.parquet(os.path.join(root, "table")).dropDuplicates(["row_no"])
     return changes.groupBy("refid", "data_id").agg(
         F.max_by("data_value", "row_no").alias("data_value"), F.max("row_no").alias("last_row_no"),
         F.count(F.lit(1)).alias("changes"))
 
 
-def current_field_values(spark: SparkSession, source_dir: str, root: str | None = None,
-                         max_files_per_trigger: int = 1) -> DataFrame:
-    root = root or os.path.join(scratch_dir(spark), "upsert_field_values")
-    target = VersionedTable(spark, os.path.join(root, "table"), values_delta)
+def current_field_values(spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Take in the key/value files that have landed in ``source_dir`` and return the maintained table."""
     stream = extract_stream(spark, source_dir, "form_fields", max_files_per_trigger).select(
         "refid", "data_id", "data_value", "row_no")
-    run_upserts(stream, values_delta, target, os.path.join(root, "checkpoint"))
-    return field_values_table(target.read()).select(*FIELD_VALUE_COLUMNS)
+    run_upserts(stream, lambda batch: batch.dropDuplicates(["row_no"]), root)
+    return field_values_table(spark, root).select(*FIELD_VALUE_COLUMNS)
 
 
 def upsert_field_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = os.path.join(scratch_dir(spark), "upsert_field_values", uuid.uuid4().hex)
-    return current_field_values(spark, source_dir, root)
+    return current_field_values(spark, source_dir, scratch_dir(spark, "upsert_field_values", uuid.uuid4().hex))
 
 
 UPSERT_FIELD_VALUES_SQL = """
@@ -222,16 +128,3 @@ JOIN (SELECT refid, data_id, count(DISTINCT row_no) AS changes FROM form_fields
   USING (refid, data_id)
 """
 
-
-def start_intake(spark: SparkSession, source_dir: str, root: str, processing_time: str = "1 minute",
-                 max_files_per_trigger: int = 1) -> tuple[StreamingQuery, VersionedTable]:
-    """Keep the latest-version table current as form files arrive; returns the running query and table.
-
-    ``intake_table(table.read())`` gives the table as of the last committed batch.
-    """
-    target = VersionedTable(spark, os.path.join(root, "table"), resolve_versions)
-    stream = extract_stream(spark, source_dir, "forms", max_files_per_trigger).select(
-        "refid", "seq", "status", "created_by", "created_on")
-    query = run_upserts(stream, versions_delta, target, os.path.join(root, "checkpoint"),
-                        processing_time=processing_time)
-    return query, target

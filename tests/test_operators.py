@@ -104,6 +104,12 @@ def test_cleaning_helpers(spark):
     assert r.f == 1 and str(r.n) == "12.50" and r.fy == "2021-2022"
 
 
+def test_strict_dates_have_short_days_and_months(spark):
+    texts = ["5/4/2021", "05/04/2021", "010/2/2020", "1/002/2020", " 5/4/2021", "31/2/2021", None]
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    assert [r[0] and str(r[0]) for r in df.select(clean.strict_date("d")).collect()] == ["2021-04-05"] * 2 + [None] * 5
+
+
 def test_append_by_name_and_defaults(spark):
     import os
     import tempfile

@@ -55,40 +55,23 @@ def test_field_values_with_shuffled_batches(spark, sf_dir):
 
 
 def test_replayed_batch_counts_once(spark):
-    work = tempfile.mkdtemp(prefix="run-")
-    table = up.VersionedTable(spark, os.path.join(work, "t"), up.values_delta)
-    rows = spark.createDataFrame([("A", "k", "v1", 1), ("A", "k", None, 2)],
-                                 "refid string, data_id string, data_value string, row_no long")
-    table.append_delta(up.values_delta(rows), 0)
-    table.append_delta(up.values_delta(rows), 0)  # the same batch committed again after a restart
-    later = spark.createDataFrame([("A", "k", "v0", 0)], "refid string, data_id string, data_value string, row_no long")
-    table.append_delta(up.values_delta(later), 1)
-    table.compact(1)
-    r = up.field_values_table(table.read()).first()
+    root = tempfile.mkdtemp(prefix="run-")
+    schema = "refid string, data_id string, data_value string, row_no long"
+    rows = spark.createDataFrame([("A", "k", "v1", 1), ("A", "k", None, 2)], schema)
+    later = spark.createDataFrame([("A", "k", "v0", 0)], schema)
+    for batch in (rows, rows, later):  # the first batch comes again after a restart
+        batch.write.mode("append").parquet(os.path.join(root, "table"))
+    r = up.field_values_table(spark, root).first()
     assert (r.data_value, r.last_row_no, r.changes) == (None, 2, 3)
 
 
-def test_the_table_is_rewritten_when_it_doubles(spark):
-    table = up.VersionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "t"), up.values_delta)
-    batches, bases = 16, 0
-    for i in range(batches):
-        rows = spark.range(i * 2000, i * 2000 + 2000).selectExpr(
-            "'A' AS refid", "'k' AS data_id", "sha2(string(id), 256) AS data_value", "id AS row_no")
-        table.append_delta(up.values_delta(rows), i)
-        if table.outgrown(i):
-            table.compact(i)
-            bases += 1
-    assert 2 <= bases <= 6  # about log2 of the batches
-    assert up.field_values_table(table.read()).first().changes == batches * 2000
-
-
 def test_continuous_intake_keeps_up_with_arrivals(spark, sf_dir):
     work = tempfile.mkdtemp(prefix="run-")
     forms = load(spark, sf_dir, "forms")
     _split_into_files(spark, forms, os.path.join(work, "src", "forms"), 3, seed=3)
-    query, table = up.start_intake(spark, os.path.join(work, "src"), os.path.join(work, "state"), "1 second")
+    query = up.start_intake(spark, os.path.join(work, "src"), os.path.join(work, "state"), "1 second")
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same(up.intake_table(table.read()), duck(sf_dir), up.INCREMENTAL_FORM_INTAKE_SQL)
+    assert_same(up.intake_table(spark, os.path.join(work, "state")), duck(sf_dir), up.INCREMENTAL_FORM_INTAKE_SQL)

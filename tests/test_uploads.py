@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from formshift.plans import uploads
 from formshift.sources.fileshare import locate_files
+from tests.document_store import FolderDocumentStore
 
 MANIFEST = "application_number string, slot string, document_type_id int, doc_type_name string, " \
            "file_id bigint, file_name string, fiscal_year string, regime string, block_name string"
@@ -40,7 +41,7 @@ def _manifest(spark):
     return spark.createDataFrame(rows, MANIFEST)
 
 
-class NoIdStore(uploads.FolderDocumentStore):
+class NoIdStore(FolderDocumentStore):
     """Answers without a document id for one made-up file name."""
 
     def send(self, key, file_name, content, fields):
@@ -65,14 +66,14 @@ def test_upload_outcomes_and_idempotent_store(spark):
     assert status == {1: "uploaded", 2: "uploaded", 3: "upload failed", 4: "uploaded", 5: "file not found",
                       6: "no file name", 7: "no file name", 8: "no id in response", 9: "upload failed",
                       10: "upload failed"}
-    store = uploads.FolderDocumentStore(store_root)
+    store = FolderDocumentStore(store_root)
     keys = store.stored_keys()
     uploads.outcomes(uploads.upload(requests, NoIdStore(store_root), partitions=2)).count()
     assert store.stored_keys() == keys == ["file-1", "file-2", "file-4"]
 
 
 def test_failures_do_not_stop_the_rest(spark):
-    class Broken(uploads.FolderDocumentStore):
+    class Broken(FolderDocumentStore):
         def send(self, key, file_name, content, fields):
             if file_name == "a.pdf":
                 raise ConnectionError("refused")
@@ -109,6 +110,6 @@ def test_uri_shares_behave_like_mounted_ones(spark):
     located = locate_files(_manifest(spark), "file://" + root)
     remote = {r.file_id: r.locate_status for r in located.collect()}
     assert remote == local
-    done = uploads.outcomes(uploads.upload(uploads.upload_requests(located), uploads.FolderDocumentStore(
+    done = uploads.outcomes(uploads.upload(uploads.upload_requests(located), FolderDocumentStore(
         tempfile.mkdtemp(prefix="run-"))))
     assert {r.file_id for r in done.filter("status = 'uploaded'").collect()} == {1, 2, 4, 8}
