@@ -103,16 +103,17 @@ def attach_parent(child: DataFrame, parent_ids: DataFrame, key: str, parent_key:
 
 
 def update_by_key(target: DataFrame, changes: DataFrame, key: str, change_key: str,
-                  values: Mapping[str, Column]) -> DataFrame:
+                  values: Mapping[str, Column | str]) -> DataFrame:
     """Overwrite ``values`` on target rows that have a change row (even with NULL); never insert.
 
-    ``values`` are expressions over the change columns.  The change side has
+    ``values`` are change columns or expressions over them.  The change side has
     one row per key, so the left join keeps the target's row count.
     """
     marked = changes.withColumn("__matched", F.lit(True))
     joined = target.join(marked, F.col(key) == F.col(change_key), "left")
     hit = F.coalesce(F.col("__matched"), F.lit(False))
-    return joined.select(*[F.when(hit, values[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c)
+    new = {c: F.col(v) if isinstance(v, str) else v for c, v in values.items()}
+    return joined.select(*[F.when(hit, new[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c)
                            for c in target.columns])
 
 

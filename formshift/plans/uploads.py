@@ -29,11 +29,11 @@ from pyspark.sql.types import StructType
 
 from formshift.functions import clean
 from formshift.operators.joins import update_by_key
-from formshift.sources.fileshare import FOUND, MISSING, read_bytes
+from formshift.sources.fileshare import FOUND, MISSING, NO_NAME as NAMELESS, read_bytes
 from formshift.sources.snapshots import exists
 
 UPLOADED, NO_ID, FAILED, NO_NAME, NOT_FOUND, UNMAPPED = (
-    "uploaded", "no id in response", "upload failed", "no file name", "file not found", "unmapped key")
+    "uploaded", "no id in reply", "failed", "no name", "not found", "unmapped key")
 RESULT_FIELDS = "reply string, error string"
 REQUEST_COLUMNS = ["idempotency_key", "file_id", "file_name", "path", "locate_status", "application_number",
                    "document_type_id", "doc_type_name", "fiscal_year", "regime", "block_name"]
@@ -109,7 +109,7 @@ def document_id(reply: str | Column = "reply", file_name: str | Column = "file_n
 def outcomes(results: DataFrame) -> DataFrame:
     """Add ``logical_doc_id`` and ``status`` to upload results, one status per attempt."""
     doc = document_id()
-    status = (F.when(F.col("locate_status") == "no file name", F.lit(NO_NAME))
+    status = (F.when(F.col("locate_status") == NAMELESS, F.lit(NO_NAME))
               .when(F.col("locate_status") == MISSING, F.lit(NOT_FOUND))
               .when(F.col("locate_status") != FOUND, F.lit(FAILED))  # empty or unreadable
               .when(F.col("error").isNotNull(), F.lit(FAILED))
@@ -135,23 +135,27 @@ def ledger_rows(done: DataFrame, run_id: str, unmapped: DataFrame | None = None)
     return rows
 
 
-def write_back(cms_files: DataFrame, located: DataFrame, uploaded: DataFrame,
-               slot_order: Sequence[str]) -> DataFrame:
-    """The file table with ``logical_doc_id`` and ``label_id`` set for uploaded files.
+def written_back(listed: DataFrame, uploaded: DataFrame, rank: Column) -> DataFrame:
+    """What to store on each uploaded file: ``(of, doc, label)``.
 
-    ``uploaded`` is ``(file_id, logical_doc_id)``.  A file in several slots
-    takes the label of its last slot in ``slot_order``; files not uploaded
-    keep their values.
+    ``uploaded`` is ``(file_id, logical_doc_id)``.  A file ``listed`` in several slots takes the document type of the
+    one with the highest ``rank``.
     """
     ok = uploaded.select(F.col("file_id").alias("__f"), "logical_doc_id")
+    last = listed.join(ok, F.col("file_id") == F.col("__f")).groupBy(F.col("file_id").alias("of")).agg(
+        F.max_by(F.struct("logical_doc_id", "document_type_id"), rank).alias("w"))
+    return last.select("of", F.col("w.logical_doc_id").alias("doc"), F.col("w.document_type_id").cast("int").alias("label"))
+
+
+#: The columns of the file table that ``written_back`` holds new values of.
+FILE_VALUES = {"logical_doc_id": "doc", "label_id": "label"}
+
+
+def write_back(cms_files: DataFrame, located: DataFrame, uploaded: DataFrame,
+               slot_order: Sequence[str]) -> DataFrame:
+    """The file table with ``logical_doc_id`` and ``label_id`` set for uploaded files; others keep their values."""
     rank = F.array_position(F.array(*[F.lit(s) for s in slot_order]), F.col("slot"))
-    slots = located.select("file_id", "slot", "document_type_id").join(ok, F.col("file_id") == F.col("__f"))
-    last = slots.groupBy(F.col("file_id").alias("__cf")).agg(
-        F.max_by(F.struct("logical_doc_id", "document_type_id"), rank).alias("__w"))
-    changes = last.select("__cf", F.col("__w.logical_doc_id").alias("__doc"),
-                          F.col("__w.document_type_id").alias("__label"))
-    return update_by_key(cms_files, changes, "file_id", "__cf",
-                         {"logical_doc_id": F.col("__doc"), "label_id": F.col("__label").cast("int")})
+    return update_by_key(cms_files, written_back(located, uploaded, rank), "file_id", "of", FILE_VALUES)
 
 
 def pending_requests(requests: DataFrame, ledger: DataFrame | None) -> DataFrame:

@@ -50,7 +50,7 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def update_keyed(spark: SparkSession, path: str, key: str, changes: DataFrame, change_key: str,
-                 values: Mapping[str, Column], parts: int = PARTS) -> int:
+                 values: Mapping[str, Column | str], parts: int = PARTS) -> int:
     """``update_by_key`` on the stored table; returns how many parts were written.
 
     ``changes`` has one row per key, and ``parts`` is the number the table was created with.

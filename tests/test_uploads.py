@@ -63,9 +63,9 @@ def test_upload_outcomes_and_idempotent_store(spark):
     assert requests.count() == 10
     done = uploads.outcomes(uploads.upload(requests, NoIdStore(store_root), partitions=3))
     status = {r.file_id: r.status for r in done.collect()}
-    assert status == {1: "uploaded", 2: "uploaded", 3: "upload failed", 4: "uploaded", 5: "file not found",
-                      6: "no file name", 7: "no file name", 8: "no id in response", 9: "upload failed",
-                      10: "upload failed"}
+    assert status == {1: "uploaded", 2: "uploaded", 3: "failed", 4: "uploaded", 5: "not found",
+                      6: "no name", 7: "no name", 8: "no id in reply", 9: "failed",
+                      10: "failed"}
     store = FolderDocumentStore(store_root)
     keys = store.stored_keys()
     uploads.outcomes(uploads.upload(requests, NoIdStore(store_root), partitions=2)).count()
@@ -82,7 +82,7 @@ def test_failures_do_not_stop_the_rest(spark):
     located = locate_files(_manifest(spark), _share())
     done = uploads.outcomes(uploads.upload(uploads.upload_requests(located), Broken(tempfile.mkdtemp())))
     status = {r.file_id: (r.status, r.error) for r in done.collect()}
-    assert status[1][0] == "upload failed" and "refused" in status[1][1]
+    assert status[1][0] == "failed" and "refused" in status[1][1]
     assert status[2][0] == "uploaded"
 
 
