@@ -7,10 +7,17 @@ and each is a candidate neighbour of the first in its run.  Candidates joined
 over all trees make regions; two documents of similarity 0.75 miss each other in
 all 24 trees about once in 10,000 times, and nearly never from 0.8 on.
 
+Texts that only share boilerplate can make a large region, so there the forest
+goes deeper.  Longer signatures are sorted in further orders, the more the larger
+the region, and each class meets those next to it: the ones with the longest
+common prefix, however long that is where the region is dense.  Only neighbours
+whose signatures are nearly as alike as near duplicates stay together.
+
 Inside a region the full sets decide.  A region that fits a task is compared
 there completely.  A larger one is cut into blocks in three different ways,
 which joins all but its outliers, and those are then compared with the whole
 region, block by block.  No pairs are written out, only what joins with what.
+Very long texts count as many, so that a block's sets fit a task.
 
 A text without words is linked with nothing.  The document with the smallest
 id stands for its group (a null id comes last, and of repeated rows one
@@ -21,6 +28,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -34,19 +42,28 @@ from formshift.llm.tables import ROW, keep, keep_numbered, passing_tables, read
 SIMILARITY = 75  # per cent
 TREES, DEPTH = 24, 4
 BLOCK = 512
+BLOCK_SHINGLES = 1 << 23
 WAYS = 3
+#: In large regions: hashes of a long signature, how many must agree, and how many of them an order sorts by.
+HASHES, ALIKE, PREFIX = 256, 160, 24
+NEIGHBOURS = 3
 
-_seeds = mix(np.arange(1, 2 * TREES * DEPTH + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_seeds = mix(np.arange(1, 2 * (TREES * DEPTH + HASHES) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _FACTORS, _OFFSETS = _seeds[::2] | np.uint64(1), _seeds[1::2]
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """MinHash signature of a set, two 32-bit hashes to a long; each tree owns ``DEPTH / 2`` longs."""
-    least = np.full(TREES * DEPTH, 0xFFFFFFFF, np.uint32)
+def least_hashes(shingles: np.ndarray, functions: slice) -> np.ndarray:
+    factors, offsets = _FACTORS[functions], _OFFSETS[functions]
+    least = np.full(len(factors), 0xFFFFFFFF, np.uint32)
     for at in range(0, len(shingles), 1024):
-        hashed = (shingles[at:at + 1024, None] * _FACTORS + _OFFSETS) >> np.uint64(32)
+        hashed = (shingles[at:at + 1024, None] * factors + offsets) >> np.uint64(32)
         least = np.minimum(least, hashed.min(0).astype(np.uint32))
-    return least.view(np.int64)
+    return least
+
+
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """MinHash signature of a set, two 32-bit hashes to a long; each tree owns ``DEPTH / 2`` longs."""
+    return least_hashes(shingles, slice(TREES * DEPTH)).view(np.int64)
 
 
 SIGNED = f"{ROW} long, doc_id long, n_shingles long, set_key binary, signature array<long>"
@@ -150,24 +167,91 @@ def _compare_outliers(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": outlier["component"].to_numpy()[i], "b": other["component"].to_numpy()[j]}).drop_duplicates()
 
 
-def _confirm(regions: DataFrame, rows: DataFrame) -> DataFrame:
+def orders_of(size: int) -> int:
+    """Sorted orders for a region of ``size`` classes.
+
+    A pair of similarity 0.75 among classes of similarity 0.44 stands side by side in about size ** -0.35 of the orders.
+    """
+    return int(np.ceil(4 * size ** 0.35))
+
+
+@cache
+def picked(order: int) -> np.ndarray:
+    """Which hashes of a long signature the order sorts by."""
+    return np.random.default_rng(order).permutation(HASHES)[:PREFIX]
+
+
+SORTED_COLUMNS = ["region", "order", "prefix", "node", "hashes"]
+
+
+def _long_signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each class once for every order of its region, with the hashes that the order sorts by."""
+    for batch in batches:
+        rows = []
+        for node, region, size, text in batch[["node", "region", "size", "text"]].itertuples(index=False):
+            hashes = least_hashes(shingle_set(text), slice(TREES * DEPTH, None)).astype(np.uint8)
+            for order in range(orders_of(size)):
+                rows.append((region, order, hashes[picked(order)].tobytes(), node, hashes.tobytes()))
+            if len(rows) > 20_000:
+                yield pd.DataFrame(rows, columns=SORTED_COLUMNS)
+                rows = []
+        yield pd.DataFrame(rows, columns=SORTED_COLUMNS)
+
+
+def _side_by_side(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Link sorted rows to those few places before them, where their long signatures are alike."""
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        hashes = np.frombuffer(b"".join(rows["hashes"]), np.uint8).reshape(-1, HASHES)
+        place, nodes = rows[["region", "order"]].to_numpy(), rows["node"].to_numpy()
+        for gap in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
+            near = ((hashes[gap:] == hashes[:-gap]).sum(1) >= ALIKE) & (place[gap:] == place[:-gap]).all(1)
+            yield pd.DataFrame({"a": nodes[gap:][near], "b": nodes[:-gap][near]})
+        held = rows.iloc[-NEIGHBOURS:]
+
+
+def _go_deeper(crowded: DataFrame) -> DataFrame:
+    """(node, region) for the classes of large regions that have near neighbours in the deeper forest."""
+    order = ["region", "order", "prefix", "node"]
+    ranged = (crowded.mapInPandas(_long_signatures, "region long, order int, prefix binary, node long, hashes binary")
+              .repartitionByRange(*order).sortWithinPartitions(*order))
+    links = keep(ranged.mapInPandas(_side_by_side, "a long, b long").distinct(), "neighbours")
+    return components(links).withColumnRenamed("component", "region")
+
+
+def _sized(regions: DataFrame, classes: DataFrame) -> DataFrame:
+    """``regions`` (node, region) with the region's number of classes and of blocks that it is compared in."""
+    weighed = keep(regions.join(classes.select(F.col("node").alias("of"), "n_shingles"), F.col("node") == F.col("of"))
+                   .select("node", "region", "n_shingles"), "regions")
+    # Written before it is joined, so that Spark can split a large region.
+    sizes = keep(weighed.groupBy(F.col("region").alias("of")).agg(F.count(F.lit(1)).alias("size"), F.greatest(
+        F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")), "region-sizes")
+    return weighed.join(sizes, F.col("region") == F.col("of")).select("node", "region", "size", "blocks")
+
+
+def _confirm(regions: DataFrame, rows: DataFrame, classes: DataFrame) -> DataFrame:
     """(node, component) for ``regions`` (node, region), joined where the full sets are near duplicates.
 
     ``rows`` holds the texts by __row.  Where a class goes is settled before its
     text is fetched, so the text of a large region is never in one place.
     """
-    sizes = regions.groupBy(F.col("region").alias("of")).agg(F.count(F.lit(1)).alias("size"))
-    sized = regions.join(sizes, F.col("region") == F.col("of")).drop("of")
     # All texts are shuffled once, by the same plan for every size of corpus.
-    texts = keep(rows.select(F.col(ROW).alias("node"), "text").hint("merge").join(sized, "node"), "region-texts")
-    ways = F.when(F.col("size") <= BLOCK, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(WAYS - 1)))
-    blocks = F.ceil(F.col("size") / BLOCK)
+    texts = keep(rows.select(F.col(ROW).alias("node"), "text").hint("merge").join(_sized(regions, classes), "node"),
+                 "region-texts")
+    crowded = texts.where("blocks > 1")
+    if not crowded.isEmpty():
+        deeper = _sized(_go_deeper(crowded), classes)
+        texts = texts.where("blocks = 1").unionByName(keep(crowded.select("node", "text").join(deeper, "node"), "deeper-texts"))
+    ways, blocks = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(WAYS - 1))), F.col("blocks")
+    # Comparing costs time, not bytes, so the number of tasks is given.
+    tasks, block = max(1, -(-texts.count() // BLOCK)), ["region", "way", "block"]
     links = keep(texts.withColumn("way", F.explode(ways))
                  .withColumn("block", F.pmod(F.xxhash64("node", "way"), blocks))
-                 .groupBy("region", "way", "block")
+                 .repartition(tasks, *block).groupBy(*block)
                  .applyInPandas(_compare_block, "a long, b long"), "confirmed")
     joined = components(links)
-    large = texts.where(F.col("size") > BLOCK)
+    large = texts.where("blocks > 1")
     if large.isEmpty():
         return joined
     placed = keep(large.drop("text").join(joined.withColumnRenamed("node", "n"), F.col("node") == F.col("n"), "left")
@@ -203,10 +287,11 @@ def _grouped(rows: DataFrame) -> DataFrame:
                   "signatures")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
     classes = keep(signed.where("set_key IS NOT NULL").groupBy("set_key")
-                   .agg(F.min(order).alias("first"), F.first("signature").alias("signature"))
-                   .select("set_key", "first", F.col(f"first.{ROW}").alias("node"), "signature"), "classes")
+                   .agg(F.min(order).alias("first"), F.first("signature").alias("signature"),
+                        F.first("n_shingles").alias("n_shingles"))
+                   .select("set_key", "first", F.col(f"first.{ROW}").alias("node"), "signature", "n_shingles"), "classes")
     regions = components(neighbours(classes)).withColumnRenamed("component", "region")
-    found = _confirm(regions, rows).select(F.col("node").alias("member"), "component")
+    found = _confirm(regions, rows, classes).select(F.col("node").alias("member"), "component")
     placed = keep(classes.join(found, F.col("node") == F.col("member"), "left")
                   .select("set_key", "first", F.coalesce("component", "node").alias("component")), "class-components")
     firsts = keep(placed.groupBy(F.col("component").alias("of")).agg(F.min("first").alias("stays")), "firsts")

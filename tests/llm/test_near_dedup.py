@@ -53,6 +53,44 @@ def test_regions_larger_than_a_task(spark, monkeypatch):
     assert _found(spark, rows) == _brute(rows)
 
 
+def _with_boilerplate(count, pairs):
+    """Texts that share 100 of their 160 words, and so are 0.44 alike; ``pairs`` of them are near copies of another."""
+    shared, pick, rows = " ".join(prose(7, 100)), random.Random(8), []
+    for i in range(count):
+        own = [f"o{i}x{j}" for j in range(60)]
+        rows.append((i, f"{shared} {' '.join(own)}"))
+        if i < pairs:
+            for _ in range(4):
+                own[pick.randrange(60)] = "changed"
+            rows.append((i + 100_000, f"{shared} {' '.join(own)}"))
+    return rows
+
+
+def test_boilerplate_makes_no_large_region(spark, monkeypatch):
+    sizes, confirm = [], near_dedup._sized
+
+    def sized(regions, classes):
+        out = confirm(regions, classes)
+        sizes.append(out.agg({"size": "max"}).first()[0] or 0)
+        return out
+
+    monkeypatch.setattr(near_dedup, "_sized", sized)
+    rows = _with_boilerplate(1500, 150)
+    found = dict((doc_id, component) for doc_id, _, component, _ in _found(spark, rows))
+    assert sizes[0] > 1000 and sizes[-1] < 10
+    alike = [i for i in range(150) if 100 * len(_set(rows[2 * i][1]) & _set(rows[2 * i + 1][1]))
+             >= 75 * len(_set(rows[2 * i][1]) | _set(rows[2 * i + 1][1]))]
+    assert len(alike) > 60
+    assert sum(found[i + 100_000] == i for i in alike) >= 0.98 * len(alike)
+    assert all(found[i] == i for i in range(1500))
+
+
+def test_very_long_texts_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 500)
+    rows = _copies(30, 7)
+    assert _found(spark, rows) == _brute(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, odd_texts(), "kept node component_id signature")
     kept = one_of_each(docs)
