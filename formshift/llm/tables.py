@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from formshift.session import scratch_dir
 
 ROW = "__row"
-_passing: list[list[str]] = []
+#: Folders to remove when the blocks that are open in this thread end, the innermost last.
+_passing: ContextVar[tuple[list[str], ...]] = ContextVar("passing", default=())
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -29,13 +31,18 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 @contextmanager
-def passing_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove what ``keep`` writes inside the block when it ends, except tables marked as lasting."""
-    _passing.append([])
+def passing_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove what ``keep`` writes inside the block when it ends, and the folders added to the list it gives.
+
+    Tables marked as lasting are left to the block around this one, if there is one.
+    """
+    folders: list[str] = []
+    outer = _passing.set((*_passing.get(), folders))
     try:
-        yield
+        yield folders
     finally:
-        for folder in _passing.pop():
+        _passing.reset(outer)
+        for folder in folders:
             path = spark._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
@@ -43,8 +50,13 @@ def passing_tables(spark: SparkSession) -> Iterator[None]:
 def keep(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """Write a table once and read it back, so that later steps share one computation."""
     path = new_folder(df.sparkSession, name)
-    if _passing and not lasting:
-        _passing[-1].append(path)
+    blocks = _passing.get()[:-1] if lasting else _passing.get()
+    if blocks:
+        blocks[-1].append(path)
+    return keep_at(df, path)
+
+
+def keep_at(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
