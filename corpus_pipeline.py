@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from formshift.llm import decontamination, mixing, near_dedup, quality, sharding
-from formshift.llm.tables import keep, read
+from formshift.llm.tables import keep_at, new_folder, passing_tables, read
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,8 +48,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of ``folder`` after all stages."""
-    docs = read(spark, folder, "documents")
+    """The documents of ``folder`` after all stages.
+
+    A stage's table is removed as soon as the next one is written; that of the last but one stays, as the result reads it.
+    """
+    docs, read_last = read(spark, folder, "documents"), []
     for name, stage in STAGES[:-1]:
-        docs = keep(stage(spark, docs, folder), name.replace(" ", "-"))
+        path = new_folder(spark, name.replace(" ", "-"))
+        with passing_tables(spark) as passing:
+            docs = keep_at(stage(spark, docs, folder), path)
+            passing.extend(read_last)
+        read_last = [path]
     return STAGES[-1][1](spark, docs, folder)
