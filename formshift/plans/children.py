@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from formshift.functions import clean
 from formshift.operators.attachments import files_of_sets, unpivot_slots
 from formshift.operators.joins import gate
+from formshift.operators.reshape import union_all
 from formshift.operators.select import is_live
-from formshift.sources.tables import load_many
+from formshift.sources.tables import load_many, small_extract
 
 Tables = Mapping[str, DataFrame]
 
@@ -53,8 +54,10 @@ def guarantee_child_documents(t: Tables) -> DataFrame:
 
 
 def link_child_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    return guarantee_child_documents(load_many(spark, source_dir, [
-        "forms", "work_items", "file_links", "cms_files"]))
+    """Files of guarantee details, by the version's sequence, and of wells, by name; header files have neither."""
+    t = load_many(spark, source_dir, ["forms", "work_items", "file_links", "cms_files", "small_extracts"])
+    wells = well_documents({**t, "wells": small_extract(t["small_extracts"], "well")})
+    return union_all(guarantee_child_documents(t), wells).select(*CHILD_LINK_COLUMNS, "well_name")
 
 
 def _child_branch(cell: str, seq: str) -> str:
@@ -64,14 +67,21 @@ def _child_branch(cell: str, seq: str) -> str:
             f"JOIN cms_files c ON c.file_id = l.file_id AND c.is_active = 1 WHERE v.{cell} <> ''")
 
 
+# Attachment cells of a well row; the files belong to the well's tasks.
+WELL_CELLS = {"upload_ocr": (201, "OCR document"), "well_type_file": (204, "Well type document")}
+
 LINK_CHILD_DOCUMENTS_SQL = (
     "WITH v AS (SELECT DISTINCT * FROM forms WHERE process_code = 'BG' AND trim(status) = '1' "
     "AND refid IN (SELECT ref_id FROM work_items)) "
+    + "SELECT *, CAST(NULL AS VARCHAR) AS well_name FROM ("
     + " UNION ".join([_child_branch(c, "v.seq") for c in GUARANTEE_DETAIL_CELLS]
-                     + [_child_branch(c, "CAST(NULL AS INTEGER)") for c in GUARANTEE_HEADER_CELLS]))
+                     + [_child_branch(c, "CAST(NULL AS INTEGER)") for c in GUARANTEE_HEADER_CELLS]) + ")"
+    + "".join(" UNION ALL SELECT DISTINCT w.wel_loc_cha_deep_id, CAST(NULL AS INTEGER), "
+              f"'{cell}', c.file_id, c.logical_doc_id, c.label_id, c.file_label, w.well_no FROM small_extracts w "
+              f"JOIN file_links l ON l.ref_id = w.{cell} AND l.is_active = 1 "
+              f"JOIN cms_files c ON c.file_id = l.file_id AND c.is_active = 1 WHERE w.extract = 'well' AND w.{cell} <> ''"
+              for cell in WELL_CELLS))
 
-# Attachment cells of a well row; the files belong to the well's tasks.
-WELL_CELLS = {"upload_ocr": (201, "OCR document"), "well_type_file": (204, "Well type document")}
 WELL_LINK_COLUMNS = ["application_number", "well_name", "slot", "file_id", "document_ref_number", "document_type_id",
                      "document_name"]
 

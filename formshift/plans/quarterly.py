@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from formshift.functions import clean
 from formshift.operators.joins import creator_crosswalk, gate, remap_key
+from formshift.operators.reshape import with_children
 from formshift.operators.select import Result, current_version, header_stamp, map_columns, range_tag
 from formshift.plans.headers import first_active_comments
+from formshift.sources.tables import load_many, small_extract
 
 Tables = Mapping[str, DataFrame]
 
@@ -47,7 +49,8 @@ SECTION_HEADINGS = ["Exploration_Activities", "Production_Activities", "Developm
 
 # Target table of each activity-id range; uncatalogued rows follow SECTION_ROUTES by section.
 ROUTES = {"exploration": (1, 17), "production": (18, 25), "development": (26, 35), "quantity": (36, 38)}
-SECTION_ROUTES = {"EXPLORATION": "exploration", "PRODUCTION": "production", "DEVELOPMENT": "development"}
+SECTION_ROUTES = {"EXPLORATION": "exploration", "PRODUCTION": "production", "DEVELOPMENT": "development",
+                  "QUANTITY": "quantity"}
 
 
 def catalogue_rows() -> list[tuple[str, str, int]]:
@@ -87,11 +90,12 @@ ACTIVITY_COLUMNS = ["application_number", "target", "section", "activity_id", "a
                     "reason_for_variance", "cumulative", "remarks", "created_by"]
 
 
-def quarterly_activities(lines: DataFrame, t: Tables) -> Result:
+def quarterly_activities(lines: DataFrame, t: Tables, activities: DataFrame | None = None) -> Result:
     """Catalogued and other activity rows, each tagged with its target table.
 
     ``lines``: (refid, section, label, planned, actual, reason_for_variance, cumulative, remarks,
     status, created_by).  Labels match the catalogue untrimmed and exactly.
+    ``activities`` (section, label, activity_id) is a catalogue with ids of its own, whose rows go by section.
     """
     spark = lines.sparkSession
     rows = lines.filter((F.trim("status") == "1") & F.col("label").isNotNull()
@@ -100,12 +104,14 @@ def quarterly_activities(lines: DataFrame, t: Tables) -> Result:
     rows = remap_key(rows, creator_crosswalk(t["user_map"]), "created_by", "new_created_by", "drop")
     section = F.when(F.col("label").isin(PROGRAMME_QUANTITIES), F.lit("QUANTITY")).otherwise(F.col("section"))
     rows = rows.withColumn("__sec", section)
-    cat = catalogue(spark)
+    cat = catalogue(spark) if activities is None else activities.select(
+        F.col("section").alias("__section"), F.col("label").alias("__label"), "activity_id")
     # The catalogue has a few dozen rows: broadcasting it is bounded.
     rows = rows.join(F.broadcast(cat), (F.col("__sec") == F.col("__section")) & (F.col("label") == F.col("__label")),
                      "left")
     by_section = clean.decode("__sec", SECTION_ROUTES)
-    target = F.when(F.col("activity_id").isNotNull(), range_tag("activity_id", ROUTES)).otherwise(by_section)
+    by_id = by_section if activities is not None else range_tag("activity_id", ROUTES)
+    target = F.when(F.col("activity_id").isNotNull(), by_id).otherwise(by_section)
     out = map_columns(rows.withColumn("target", target).filter(F.col("target").isNotNull()), {
         "application_number": "refid", "target": "target", "section": "__sec", "activity_id": "activity_id",
         "activity_name": F.when(F.col("activity_id").isNull(), clean.clean_text("label")).otherwise(F.col("label")),
@@ -113,3 +119,20 @@ def quarterly_activities(lines: DataFrame, t: Tables) -> Result:
         "cumulative": "cumulative", "remarks": "remarks", "created_by": "new_created_by",
     }, order=ACTIVITY_COLUMNS)
     return Result(out)
+
+
+def report_lines(small_extracts: DataFrame) -> DataFrame:
+    """Line items of quarterly reports as ``quarterly_activities`` takes them."""
+    return small_extract(small_extracts, "quarterly").select(
+        "refid", F.col("type").alias("section"), "label", F.col("planned_act").alias("planned"),
+        F.col("actual_act").alias("actual"), F.col("reason_act").alias("reason_for_variance"),
+        F.col("cumulative_act").alias("cumulative"), F.col("remark_act").alias("remarks"), "status", "created_by")
+
+
+def migrate_quarterly_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Header rows of quarterly reports, and their activity and quantity rows."""
+    t = load_many(spark, source_dir, ["forms", "work_items", "user_map", "form_comments", "small_extracts"])
+    catalogued = small_extract(t["small_extracts"], "activity").where("activity_id IS NOT NULL").select(
+        F.col("type").alias("section"), "label", "activity_id")
+    made = quarterly_activities(report_lines(t["small_extracts"]), t, catalogued)
+    return with_children(quarterly_header(t).output, made.output)

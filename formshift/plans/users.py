@@ -15,12 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formshift.functions import clean
 from formshift.operators.reshape import union_all
 from formshift.operators.select import Result, delete_where, map_columns, split_rejects
+from formshift.sources.tables import load, load_many, small_extract
 
 EXTERNAL_APP = 301
 EXTERNAL_ROLE = 5
@@ -59,12 +60,17 @@ def external_users(master: DataFrame, app_id: int = EXTERNAL_APP) -> Result:
         "migrated_user_id": "userid", "first_name": first, "middle_name": middle, "last_name": last,
         "full_name": "name", "user_name": F.trim("email"), "mobile_no": "phone", "email_id": F.trim("email"),
         "department_name": "role", "designation": "designation", "user_mode": F.lit("e"),
-        "is_account_locked": clean.to_flag("is_locked", "1", whitespace=True),
+        "is_account_locked": clean.to_flag(F.col("is_locked").cast("string"), "1", whitespace=True),
         "is_active": clean.to_flag("user_status", "ACTIVE", whitespace=True),
     }, {"is_migrated": (1, "int"), "is_password_changed": (0, "int")}, USER_COLUMNS)
     return Result(out, checked.rejects)
 
 
+def migrate_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Target rows of the external users of one application; repeated source rows are one user."""
+    return external_users(load(spark, source_dir, "ext_users").drop("blocks").dropDuplicates()).output
+
+
 ACCESS_COLUMNS = ["grant", "user_id", "role_id", "operator_id", "block_id", "menu_id", "granted_on"]
 
 
@@ -106,3 +112,14 @@ def change_access(grants: DataFrame, role_menus: DataFrame, role_id: int = REVOK
 def revoke_menus(role_menus: DataFrame, role_id: int = REVOKED_ROLE, menus: Sequence[int] = REVOKED_MENUS) -> DataFrame:
     """The role-menu table without ``menus`` for ``role_id``."""
     return delete_where(role_menus, (F.col("role_id") == role_id) & F.col("menu_id").isin(list(menus)))
+
+
+def grant_user_access(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grants for the external users of one application, and the menus taken from a role."""
+    t = load_many(spark, source_dir, ["ext_users", "user_map", "block_map", "small_extracts"])
+    users = t["ext_users"].where(F.col("appid") == EXTERNAL_APP).withColumnRenamed("userid", "legacy_user")
+    blocks = users.select("legacy_user", F.inline("blocks")).select(
+        "legacy_user", F.col("field_id").alias("block_number"), "block_type", F.col("approved_time").alias("approved_on"))
+    operators = users.where("operator_id IS NOT NULL").select("legacy_user", "operator_id").distinct()
+    grants = grant_access(t["user_map"], operators, blocks, t["block_map"])
+    return change_access(grants, small_extract(t["small_extracts"], "role_menu").select("role_id", "menu_id"))

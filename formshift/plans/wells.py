@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formshift.functions import clean
 from formshift.operators.joins import creator_crosswalk, gate, lookup_one, remap_key
-from formshift.operators.reshape import unpivot_families
+from formshift.operators.reshape import unpivot_families, with_children
 from formshift.operators.select import Result, current_version, header_stamp, map_columns, split_rejects
+from formshift.sources.tables import load_many, small_extract
 
 Tables = Mapping[str, DataFrame]
 
@@ -42,22 +43,15 @@ def well_location_header(t: Tables) -> Result:
     return Result(out)
 
 
-# Family -> task type and its columns (lower-case spellings of the legacy well table).
-WELL_FAMILIES = {
-    "Review": {"surface_latitude": "rew_loc_surface_lati", "surface_longitude": "rew_loc_surface",
-               "sub_surface_latitude": "rew_loc_sub_surface_lati", "sub_surface_longitude": "rew_loc_sub_surface",
-               "course_type": "rew_well_course_type", "target_depth": "rew_tag_well_depth",
-               "intended_depth": "rew_int_depth", "geological_objective": "rew_exp_geo_obj"},
-    "Change": {"surface_latitude": "chan_loc_surface_lati", "surface_longitude": "chan_loc_surface_name",
-               "sub_surface_latitude": "chan_loc_sub_surface_lati",
-               "sub_surface_longitude": "chan_loc_sub_surface_name", "course_type": "chan_well_course_type",
-               "target_depth": "chan_tag_well_depth", "intended_depth": "chan_int_depth",
-               "geological_objective": "chan_exp_geo_obj"},
-    "Deepening": {"surface_latitude": "deep_loc_surface_lati", "surface_longitude": "deep_loc_surface",
-                  "sub_surface_latitude": "deep_loc_sub_surface_lati", "sub_surface_longitude": "deep_loc_sub_surface",
-                  "course_type": "deep_well_course_type", "target_depth": "deep_tag_well_depth_met",
-                  "intended_depth": "deep_int_depth_met", "geological_objective": "deep_exp_geo_obj"},
-}
+# Task type of each family of columns in the legacy well table, by the columns' prefix.
+FAMILY_PREFIXES = {"Review": "rew", "Change": "chan", "Deepening": "deep"}
+# What a family holds, and the rest of its columns' names.
+FAMILY_COLUMNS = {"surface_latitude": "surface_lati", "surface_longitude": "surface_long",
+                  "sub_surface_latitude": "sub_surface_lati", "sub_surface_longitude": "sub_surface_long",
+                  "course_type": "course_type", "target_depth": "target_depth", "intended_depth": "intended_depth",
+                  "geological_objective": "geo_objective"}
+WELL_FAMILIES = {task: {role: f"{prefix}_{name}" for role, name in FAMILY_COLUMNS.items()}
+                 for task, prefix in FAMILY_PREFIXES.items()}
 # Well type codes of the legacy well table and their names.
 WELL_TYPES = {"1": "Exploratory", "2": "Appraisal", "3": "Development"}
 WELL_TASK_COLUMNS = ["application_number", "well_type", "task_type", "well_name", "surface_latitude",
@@ -88,3 +82,9 @@ def well_tasks(wells: DataFrame) -> Result:
         "ocr_available": F.when(F.col("ocr_avail") == "1", 1).otherwise(0), "ocr_unavailable_text": "ocr_unavail_text",
     }, {"is_active": (1, "int"), "is_migrated": (1, "int")}, WELL_TASK_COLUMNS)
     return Result(out, checked.rejects)
+
+
+def migrate_well_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Header rows of well-location applications, and the task rows of their wells."""
+    t = load_many(spark, source_dir, ["forms", "work_items", "user_map", "form_comments", "small_extracts"])
+    return with_children(well_location_header(t).output, well_tasks(small_extract(t["small_extracts"], "well")).output)

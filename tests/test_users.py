@@ -43,3 +43,13 @@ def test_grants_and_revokes(spark):
                                        "role_id int, menu_id int")
     kept = sorted((r.role_id or 0, r.menu_id) for r in u.revoke_menus(role_menus).collect())
     assert kept == [(0, 140), (5, 140), (11, 141)]
+
+
+def test_users_of_the_extracts(spark, sf_dir):
+    users = u.migrate_users(spark, sf_dir)
+    assert users.count() == users.select("migrated_user_id").distinct().count() > 0
+    assert users.filter("user_mode <> 'e' OR is_migrated <> 1").count() == 0
+    grants = u.grant_user_access(spark, sf_dir)
+    assert {r.grant for r in grants.select("grant").distinct().collect()} == {"role", "operator", "block_menu", "revoked_menu"}
+    revoked = {(r.role_id, r.menu_id) for r in grants.filter("grant = 'revoked_menu'").collect()}
+    assert revoked and revoked <= {(u.REVOKED_ROLE, menu) for menu in u.REVOKED_MENUS}
