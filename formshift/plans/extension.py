@@ -1,10 +1,8 @@
 """Contract-extension payloads: JSON text shredded into staging rows, then headers.
 
-Each payload is one flat JSON object.  ``from_json`` with single quotes
-disallowed and a corrupt-record column tells well-formed objects from
-truncated, single-quoted or non-object text; ``json_object_keys`` lists the
-keys present, so an absent key (a reject) is told apart from an explicit
-JSON null (accepted).  Both run per row inside the JVM.
+Each payload is one flat JSON object, parsed once into a map.  The map tells an
+absent key (a reject) from an explicit JSON null (accepted); text that is no
+single object from start to end gives no map.
 """
 
 from __future__ import annotations
@@ -32,28 +30,21 @@ OPTIONAL_KEYS = ("EXTENSION_START_DATE", "EXTENSION_END_DATE")
 REQUIRED_KEYS = tuple(k for k in PAYLOAD_KEYS if k not in OPTIONAL_KEYS)
 STAGING_COLUMNS = ["refid", "process_id", "block_name", "consortium", "created_by_legacy", "application_date",
                    "extension_start", "extension_end", "fiscal_1", "fiscal_2", "fiscal_3", "fiscal_4", "declaration"]
-CORRUPT = "_corrupt_payload"
-
-
-def payload_schema() -> str:
-    return ", ".join(f"{k} string" for k in PAYLOAD_KEYS) + f", {CORRUPT} string"
 
 
 def parse_payload(df: DataFrame, col: str) -> DataFrame:
-    """Add ``__p`` (parsed struct) and ``__missing`` (required keys absent; NULL when malformed)."""
-    parsed = F.from_json(F.col(col), payload_schema(), {
-        "allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    keys = F.json_object_keys(F.col(col))
-    # The parser stops at the end of the first value.  Inside a list and inside an object, only a text that is one
-    # value throughout can be read as such.
-    listed = F.from_json(F.concat(F.lit("["), F.col(col), F.lit("]")), "array<string>")
-    held = F.from_json(F.concat(F.lit('{"one":'), F.col(col), F.lit("}")), f"one string, {CORRUPT} string", {
-        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    whole = F.coalesce((F.size(listed) == 1) & held["one"].isNotNull() & held[CORRUPT].isNull(), F.lit(False))
-    well_formed = parsed.isNotNull() & parsed[CORRUPT].isNull() & keys.isNotNull() & whole
-    required = F.array(*[F.lit(k) for k in REQUIRED_KEYS])
-    return df.withColumns({"__p": parsed,
-                           "__missing": F.when(well_formed, F.array_except(required, keys))})
+    """Add ``__p`` (key to value) and ``__missing`` (required keys absent), both NULL when the text is malformed."""
+    # The parser stops at the end of the first value.  So the text is put into a list before an object that holds the
+    # text's own hash: only a text that is one value throughout gives a list of these two.
+    mark = F.xxhash64(col).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), F.col(col), F.lit(',{"mark":"'), mark, F.lit('"}]')),
+                         "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    # Filters on what a generator makes stay behind it; else each would parse the text again.
+    parsed = df.select("*", F.explode_outer(F.array(listed)).alias("__l"))
+    whole = (F.size("__l") == 2) & (F.try_element_at("__l", F.lit(2))["mark"] == mark)
+    payload = F.when(whole, F.try_element_at("__l", F.lit(1)))
+    missing = F.array_except(F.array(*[F.lit(k) for k in REQUIRED_KEYS]), F.map_keys(payload))
+    return parsed.withColumns({"__p": payload, "__missing": missing}).drop("__l")
 
 
 def shred(form_json: DataFrame) -> Result:

@@ -34,6 +34,18 @@ def test_only_one_whole_json_object_is_well_formed(spark):
     assert [r[0] for r in found] == [True, True] + [False] * 7
 
 
+def test_payload_keys_may_be_null_but_not_absent_and_text_is_parsed_once(spark):
+    good = "{" + ",".join(f'"{k}":null' for k in extension.REQUIRED_KEYS) + "}"
+    texts = [good, "{}", good.replace('"REF_ID":null,', ""), None, "", "null"]
+    rows = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "refid string, sc_form_data_a string")
+    made = extension.shred(rows)
+    reasons = {r.refid: r.reason for r in made.rejects.collect()}
+    assert [r.refid for r in made.output.collect()] == ["0"]
+    assert reasons["1"] == "missing keys: " + ",".join(extension.REQUIRED_KEYS) and reasons["2"] == "missing keys: REF_ID"
+    assert [reasons[i] for i in "345"] == ["malformed"] * 3
+    assert made.output._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
 def test_invalid_rows_claim_no_login(spark):
     columns = ("userid string, name string, email string, phone string, role string, designation string, "
                "is_locked string, user_status string, appid int")
