@@ -17,8 +17,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formshift.plans import (attachment_slots, children, documents, extension, fields, headers, ingest, labels, quarterly,
-                             reports, rollback, statement_levels, statements, steps, users, wells)
+from formshift.plans import (attachment_slots, children, documents, extension, fields, headers, ingest, labels, landed,
+                             quarterly, reports, rollback, statement_levels, statements, steps, users, wells)
 from formshift.session import build_session
 from formshift.streaming import upserts
 
@@ -28,7 +28,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job that needs only an extract folder, by name."""
     modules = (headers, fields, extension, labels, statements, statement_levels, documents, attachment_slots, children,
-               quarterly, wells, users, steps, reports, ingest, rollback, upserts)
+               quarterly, wells, users, steps, reports, ingest, landed, rollback, upserts)
     found: dict[str, Job] = {}
     for module in modules:
         for name in getattr(module, "__dict__", {}):
