@@ -6,7 +6,7 @@ output before the next step reads it:
 1. headers (skipping applications an earlier run loaded) and their rejects;
 2. generated header ids, numbered above the highest id already used, stored
    before anything refers to them;
-3. child rows carrying their header's id;
+3. child rows carrying their header's id, and that of the child row they belong to where there is a level between;
 4. the attachment run (manifest, lookup, upload, ledger, write-back);
 5. document rows linking each active file to its header id, and files of child rows to those;
 6. self-certificates: uploaded, then the registry and the header updated;
@@ -35,16 +35,16 @@ from formshift.operators.lineage import Relation, cascade_delete, delete_order,
 from formshift.operators.numbering import dense_ids
 from formshift.operators.select import Result
 from formshift.plans import attachment_run as ar
-from formshift.plans import (children, documents, extension, fields, headers, labels, quarterly, statements, uploads,
-                             wells)
+from formshift.plans import (children, documents, extension, fields, headers, labels, quarterly, statement_levels,
+                             statements, uploads, wells)
 from formshift.plans.steps import HEADER_ID_START
 from formshift.sources.fileshare import locate_files
 from formshift.sources.snapshots import exists, read_snapshots, write_snapshot, write_snapshots
-from formshift.sources.tables import load_many
+from formshift.sources.tables import load_many, small_extract
 
 Tables = Mapping[str, DataFrame]
 RUN_TABLES = ["forms", "form_fields", "form_labels", "form_comments", "work_items", "user_map", "block_map",
-              "file_sets", "file_links", "cms_files", "form_json", "statement_lines"]
+              "file_sets", "file_links", "cms_files", "form_json", "statement_lines", "small_extracts"]
 
 
 CERTIFICATE = "Self certificate"
@@ -59,6 +59,8 @@ class FormJob:
     keep_unmatched: tuple[str, ...] = ()
     # Document rows of child rows, made after the files have their document ids.
     documents: dict[str, Callable[[Tables], DataFrame]] = field(default_factory=dict)
+    # Child tables whose rows belong to a row of another child table, which has one row per application and comes first.
+    below: dict[str, str] = field(default_factory=dict)
     # Outputs that need a source table from the caller, and its name.
     brought: dict[str, str] = field(default_factory=dict)
     # The column naming the application in headers and child rows.
@@ -114,9 +116,13 @@ FORM_JOBS = {
                    brought=dict.fromkeys(quarterly.ROUTES, "report_lines")),
     "EPS": FormJob("EPS", extension.extension_header, {"staging": extension.staged_extensions}),
     "VPP": FormJob("VPP", lambda t: statements.production_statement(t["statement_lines"]), {
+        "field_header": lambda t: Result(statement_levels.field_headers(t, statement_levels.live_statements(t))),
+        "pricing_header": lambda t: Result(statement_levels.pricing_headers(t)),
         "field_details": lambda t: statements.production_field_details(t["statement_lines"]),
         "levies": lambda t: statements.pricing_levies(t["statement_lines"]),
-        "sales_6a": _sales("6A"), "sales_6b": _sales("6B")}, key="statement_id"),
+        "sales_6a": _sales("6A"), "sales_6b": _sales("6B")},
+        below={"field_details": "field_header", "levies": "pricing_header", "sales_6a": "pricing_header",
+               "sales_6b": "pricing_header"}, key="statement_id"),
 }
 
 
@@ -204,6 +210,12 @@ def migrate_form(spark: SparkSession, t: Tables, job: FormJob, share_root: str,
             rows = late.unionByName(alone.withColumn("header_id", F.lit(None).cast("bigint")))
         else:
             rows = attach_parent(rows, ids, job.key, "application_number")
+        if name in job.below.values():
+            # One row per header, so the header's number tells the rows of this level apart as well.
+            rows = rows.withColumn(f"{name}_id", F.col("header_id"))
+        elif name in job.below:
+            above = spark.read.parquet(written[job.below[name]])
+            rows = attach_parent(rows, above, job.key, job.key, f"{job.below[name]}_id", f"{job.below[name]}_id", "left")
         written[name] = write_snapshot(rows, run_dir, name)
         if name in job.keep_unmatched:
             (spark.read.parquet(written[name]).filter(F.col("header_id").isNull()).select("application_number").distinct()
@@ -242,7 +254,9 @@ def migrate_form(spark: SparkSession, t: Tables, job: FormJob, share_root: str,
 def run_form_migration(spark: SparkSession, source_dir: str, share_root: str, transport, root: str,
                        process_code: str = "AOA", brought: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Migrate one form type; ``brought`` adds sources outside the extracts, by the names in ``FORM_JOBS``."""
-    t = load_many(spark, source_dir, RUN_TABLES) | dict(brought or {})
+    t = load_many(spark, source_dir, RUN_TABLES)
+    t |= {"wells": small_extract(t["small_extracts"], "well"),
+          "report_lines": quarterly.report_lines(t["small_extracts"])} | dict(brought or {})
     return migrate_form(spark, t, FORM_JOBS[process_code], share_root, transport, root)
 
 

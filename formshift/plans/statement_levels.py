@@ -93,15 +93,20 @@ PRICING_HEADER_COLUMNS = ["statement_id", "block_name", "basin", "contractor_nam
                           "lessee_or_licensee", "n_levies", "n_sales", "is_active", "is_migrated"]
 
 
+def pricing_headers(t: Tables) -> DataFrame:
+    """What the pricing form of each statement in force says about its block and licensee."""
+    return live_statements(t).selectExpr(
+        "statement_id", "blockname AS block_name", "basin", "contractname AS contractor_name",
+        "dos_contract AS contract_date_text", "state", "licensee AS lessee_or_licensee", "1 AS is_active", "1 AS is_migrated")
+
+
 def store_pricing(t: Tables, run_dir: str) -> dict[str, Routed]:
     """Write pricing headers, levies and sales, the latter with their pricing header's id."""
     levies, sales = st.pricing_levies(t["statement_lines"]), st.pricing_sales(t["statement_lines"])
     write_snapshot(levies.rejects, run_dir, "levy_rejects")
     write_snapshot(sales.rejects, run_dir, "sale_rejects")
     levy_rows, sale_rows = _stored(levies.output, run_dir, "read_levies"), _stored(sales.output, run_dir, "read_sales")
-    headers = live_statements(t).selectExpr(
-        "statement_id", "blockname AS block_name", "basin", "contractname AS contractor_name",
-        "dos_contract AS contract_date_text", "state", "licensee AS lessee_or_licensee", "1 AS is_active", "1 AS is_migrated")
+    headers = pricing_headers(t)
     for rows, out in ((levy_rows, "n_levies"), (sale_rows, "n_sales")):
         headers = (headers.join(_rows_of(rows, out), F.col("statement_id") == F.col("of"), "left").drop("of")
                    .withColumn(out, F.coalesce(out, F.lit(0).cast("bigint"))))
