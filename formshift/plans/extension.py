@@ -16,6 +16,7 @@ from formshift.functions import clean
 from formshift.operators.joins import creator_crosswalk, remap_key
 from formshift.operators.select import Result, map_columns
 from formshift.plans import sqlparts as q
+from formshift.sources.snapshots import ACCEPTED, new_run_dir, write_judged
 from formshift.sources.tables import load, load_many
 
 # Keys of an extension payload, in their documented order.
@@ -47,36 +48,38 @@ def parse_payload(df: DataFrame, col: str) -> DataFrame:
     return parsed.withColumns({"__p": payload, "__missing": missing}).drop("__l")
 
 
-def shred(form_json: DataFrame) -> Result:
-    """Accepted payloads as staging rows; rejects as ``(refid, reason)``.
-
-    Every distinct input row lands on exactly one side.
-    """
+def judged_payloads(form_json: DataFrame) -> DataFrame:
+    """A staging row for each distinct input row, with the ``reason`` to turn it away or NULL."""
     rows = parse_payload(form_json.dropDuplicates(), "sc_form_data_a")
     reason = (F.when(F.col("__missing").isNull(), F.lit("malformed"))
               .when(F.size("__missing") > 0, F.concat(F.lit("missing keys: "), F.array_join("__missing", ","))))
-    tagged = rows.withColumn("__reason", reason)
-    ok = tagged.filter(F.col("__reason").isNull())
-    rejects = tagged.filter(F.col("__reason").isNotNull()).select("refid", F.col("__reason").alias("reason"))
     p = F.col("__p")
 
     def fiscal(n: int) -> Column:
         return clean.to_flag(p[f"FISCAL_PARAMETERS_{n}"], "YES", whitespace=True)
 
-    out = map_columns(ok, {
+    return map_columns(rows, {
         "refid": "refid", "process_id": p["PROCESS_ID"].try_cast("int"), "block_name": p["BLOCK_NAME"],
         "consortium": p["CONSORTIUM"], "created_by_legacy": p["CREATED_BY"],
         "application_date": clean.parse_date(p["APPLICATION_DATE"], clean.DATE_FORMATS_SHORT),
         "extension_start": clean.parse_date(p["EXTENSION_START_DATE"], clean.DATE_FORMATS_SHORT),
         "extension_end": clean.parse_date(p["EXTENSION_END_DATE"], clean.DATE_FORMATS_SHORT),
         **{f"fiscal_{n}": fiscal(n) for n in range(1, 5)},
-        "declaration": F.when(p["DECLARATION"] == F.lit("Y"), 1).otherwise(0),
-    }, order=STAGING_COLUMNS)
-    return Result(out, rejects)
+        "declaration": F.when(p["DECLARATION"] == F.lit("Y"), 1).otherwise(0), "reason": reason,
+    }, order=[*STAGING_COLUMNS, "reason"])
+
+
+def shred(form_json: DataFrame) -> Result:
+    """Accepted payloads as staging rows; rejects as ``(refid, reason)``."""
+    rows = judged_payloads(form_json)
+    return Result(rows.where("reason IS NULL").drop("reason"), rows.where("reason IS NOT NULL").select("refid", "reason"))
 
 
 def shred_extension_json(spark: SparkSession, source_dir: str) -> DataFrame:
-    return shred(load(spark, source_dir, "form_json")).output
+    """The staging table of accepted payloads; rejects are stored beside it."""
+    stored = write_judged(judged_payloads(load(spark, source_dir, "form_json")), "reason",
+                          new_run_dir(spark, "extension_payloads"), "staging")
+    return stored.part(ACCEPTED).drop("reason")
 
 
 def _key_sql(k: str) -> str:

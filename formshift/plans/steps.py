@@ -9,15 +9,16 @@ the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formshift.functions import clean
 from formshift.operators.joins import creator_crosswalk, gate, only_new
 from formshift.operators.numbering import dense_ids
 from formshift.operators.reshape import latest_batch, pivot_fields
-from formshift.operators.select import current_version, is_live, split_rejects
+from formshift.operators.select import current_version, is_live
 from formshift.plans import sqlparts as q
+from formshift.sources.snapshots import ACCEPTED, Routed, new_run_dir, write_judged
 from formshift.sources.tables import load, load_many
 
 # -- versions ----------------------------------------------------------------------------------
@@ -230,10 +231,8 @@ FROM (SELECT DISTINCT refid FROM forms WHERE trim(status) = '1' AND refid IN (SE
 
 # -- validation --------------------------------------------------------------------------------
 
-FORM_RULES_ORDER = ("bad_fee", "bad_date", "unknown_creator")
 
-
-def form_row_rules(known_users: DataFrame) -> dict:
+def form_row_rules() -> dict[str, Column]:
     """Rule columns for wide form rows; ``__known`` must be joined in first."""
     fee = F.trim("total_feespay")
     date_text = clean.strip_ws("dos_contract")
@@ -245,23 +244,19 @@ def form_row_rules(known_users: DataFrame) -> dict:
     }
 
 
-def quarantine_forms(forms: DataFrame, user_map: DataFrame):
-    """Check every form row; returns (accepted rows, rejects with reasons)."""
+def quarantine_forms(forms: DataFrame, user_map: DataFrame, run_dir: str) -> Routed:
+    """Check every form row; accepted rows and rejects are written apart, the latter with all ``reasons``."""
     known = user_map.select(F.col("migrated_user_id").alias("__uid")).distinct().withColumn("__known", F.lit(True))
-    tagged = forms.join(known, F.col("created_by") == F.col("__uid"), "left").drop("__uid")
-    result = split_rejects(tagged, form_row_rules(known), ["refid", "seq"])
-    return result.output.drop("__known"), result.rejects
+    tagged = forms.join(known, F.col("created_by") == F.col("__uid"), "left")
+    reasons = F.concat_ws(",", *[F.when(F.coalesce(broken, F.lit(False)), F.lit(name))
+                                 for name, broken in form_row_rules().items()])
+    return write_judged(tagged.withColumn("reasons", reasons).drop("__uid", "__known"), "reasons", run_dir, "forms")
 
 
 def quarantine_form_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_many(spark, source_dir, ["forms", "user_map"])
-    known = t["user_map"].select(F.col("migrated_user_id").alias("__uid")).distinct().withColumn(
-        "__known", F.lit(True))
-    tagged = t["forms"].join(known, F.col("created_by") == F.col("__uid"), "left")
-    rules = form_row_rules(known)
-    reasons = F.concat_ws(",", *[F.when(F.coalesce(rules[n], F.lit(False)), F.lit(n)) for n in FORM_RULES_ORDER])
-    return tagged.select("refid", "seq", reasons.alias("reasons")).withColumn(
-        "accepted", F.col("reasons") == F.lit(""))
+    stored = quarantine_forms(t["forms"], t["user_map"], new_run_dir(spark, "form_rows"))
+    return stored.rows.select("refid", "seq", "reasons", (F.col(stored.column) == ACCEPTED).alias("accepted"))
 
 
 QUARANTINE_FORM_ROWS_SQL = f"""

@@ -63,6 +63,15 @@ def write_routed(df: DataFrame, column: str, values: Sequence[str], run_dir: str
     return Routed(rows, column, {value: seen.get[f"n{i}"] for i, value in enumerate(values)})
 
 
+ACCEPTED, REJECTED = "accepted", "rejected"
+
+
+def write_judged(df: DataFrame, reasons: str, run_dir: str, name: str) -> Routed:
+    """Write accepted rows, whose ``reasons`` are NULL or empty, and rejects apart, in one pass."""
+    outcome = F.when(F.coalesce(reasons, F.lit("")) == "", ACCEPTED).otherwise(REJECTED)
+    return write_routed(df.withColumn("outcome", outcome), "outcome", [ACCEPTED, REJECTED], run_dir, name)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through Spark's Hadoop file system (works for any shared store)."""
     jvm = spark.sparkContext._jvm

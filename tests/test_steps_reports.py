@@ -9,6 +9,8 @@ import pytest
 
 from formshift.plans import reports as r
 from formshift.plans import steps as s
+from formshift.sources.snapshots import ACCEPTED, REJECTED, new_run_dir
+from formshift.sources.tables import load_many
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -76,3 +78,14 @@ def test_fee_quantiles_are_values_within_rank_error(spark, sf_dir):
             want = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vs) if v == est]
             assert min(abs(k - want) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_form_rows_are_dealt_to_accepted_and_rejected_in_one_pass(spark, sf_dir):
+    t = load_many(spark, sf_dir, ["forms", "user_map"])
+    stored = s.quarantine_forms(t["forms"], t["user_map"], new_run_dir(spark, "form_rows"))
+    accepted, rejected = stored.part(ACCEPTED), stored.part(REJECTED)
+    assert stored.counts == {ACCEPTED: accepted.count(), REJECTED: rejected.count()} and min(stored.counts.values()) > 0
+    assert sum(stored.counts.values()) == t["forms"].count()
+    assert accepted.where("reasons != ''").count() == rejected.where("reasons = ''").count() == 0
+    none = s.quarantine_forms(t["forms"].limit(0), t["user_map"], new_run_dir(spark, "form_rows"))
+    assert none.counts == {ACCEPTED: 0, REJECTED: 0} and none.part(REJECTED).count() == 0
