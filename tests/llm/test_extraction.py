@@ -1,6 +1,8 @@
 from __future__ import annotations
 
-from formshift.llm.extraction import extract_main_text, main_text, parse
+from html.parser import HTMLParser
+
+from formshift.llm.extraction import extract_main_text, main_text, page_texts, parse
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <header><h1>Site</h1></header><nav><ul><li><a href="/x">Menu</a></li></ul></nav><div class="cookie-notice">Cookies</div>
@@ -69,3 +71,35 @@ def test_odd_rows(spark):
             (5, "http://h/", "<p>" + "long " * 200_000)]
     assert _texts(spark, rows) == {1: "", 2: "", 3: "plain", 4: "deep", None: "x", 5: ("long " * 200_000).strip()}
     assert _texts(spark, []) == {}
+
+
+class Article(HTMLParser):
+    """The text inside the article of a page, with a space at each tag but those for bold type."""
+
+    def __init__(self, source: str):
+        super().__init__()
+        self.inside, self.parts = 0, []
+        self.feed(source)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self.inside += tag == "article"
+        self.parts.append("" if tag == "b" else " ")
+
+    def handle_endtag(self, tag):
+        self.inside -= tag == "article"
+        self.parts.append("" if tag == "b" else " ")
+
+    def handle_data(self, data):
+        if self.inside:
+            self.parts.append(data)
+
+
+def test_pages_table_equals_a_second_parser(spark, tiny_dir, sf_dir):
+    for folder in (tiny_dir, sf_dir):
+        pages = {r.page_id: r for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
+        found = page_texts(spark, folder).collect()
+        assert len(found) == len(pages)
+        for r in found:
+            want = " ".join("".join(Article(pages[r.page_id].html or "").parts).split())
+            assert (r.url, r.text, r.n_chars) == (pages[r.page_id].url, want, len(want))

@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 import itertools
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from formshift.llm.sharding import hilbert_index, shard_rows
+from formshift.llm.sharding import SHARDS, hilbert_index, shard_documents, shard_rows
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -36,3 +37,17 @@ def test_odd_rows_and_no_rows(spark):
     assert sorted((r.shard, r.slot) for r in shard_rows(documents(spark, rows), 4).collect()) == [
         (s, i) for s, n in enumerate((3, 2, 3, 2)) for i in range(n)]
     assert shard_rows(documents(spark, []), 4).count() == 0
+
+
+def test_documents_table(spark, tiny_dir, sf_dir):
+    for folder in (tiny_dir, sf_dir):
+        texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+        found = sorted(shard_documents(spark, folder).collect(), key=lambda r: (r.shard, r.slot))
+        assert {r.doc_id: (r.size, r.text_crc32) for r in found} == {
+            doc: (len(text) + 8, zlib.crc32(text)) for doc, text in texts.items()}
+        assert len(found) == len(texts) and {r.law for r in found} == {"rows"}
+        places = [(r.hilbert, r.text_crc32, r.doc_id) for r in found]
+        assert places == sorted(places)  # one way along the curve through all shards
+        sizes = Counter(r.shard for r in found)
+        assert sorted(sizes) == list(range(SHARDS)) and max(sizes.values()) - min(sizes.values()) <= 1
+        assert [r.slot for r in found] == [slot for shard in range(SHARDS) for slot in range(sizes[shard])]
