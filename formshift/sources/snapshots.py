@@ -72,12 +72,12 @@ def write_judged(df: DataFrame, reasons: str, run_dir: str, name: str) -> Routed
     return write_routed(df.withColumn("outcome", outcome), "outcome", [ACCEPTED, REJECTED], run_dir, name)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked through Spark's Hadoop file system (works for any shared store)."""
+def exists(spark: SparkSession, path: str, folder: bool = False) -> bool:
+    """Whether ``path`` exists (as a folder), asked through Spark's Hadoop file system (works for any shared store)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    return bool(fs.exists(hadoop_path)) and (not folder or bool(fs.getFileStatus(hadoop_path).isDirectory()))
 
 
 def append(df: DataFrame, target: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> None:

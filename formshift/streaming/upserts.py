@@ -25,6 +25,9 @@ from formshift.session import scratch_dir
 from formshift.sources.snapshots import exists
 from formshift.sources.tables import EXTRACT_SCHEMAS
 
+#: Files per micro-batch when a whole folder is taken in at once: enough to keep a cluster's tasks busy.
+FILES_AT_ONCE = 64
+
 
 def run_upserts(stream: DataFrame, reduce_batch: Callable[[DataFrame], DataFrame], root: str,
                 processing_time: str | None = None) -> StreamingQuery | None:
@@ -45,11 +48,11 @@ def run_upserts(stream: DataFrame, reduce_batch: Callable[[DataFrame], DataFrame
 
 
 def extract_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the files of one extract: ``<name>.parquet`` files or a ``<name>`` folder."""
+    """Stream the files of one extract: a ``<name>`` or ``<name>.parquet`` folder, or a file ``<name>.parquet``."""
     reader = spark.readStream.schema(EXTRACT_SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = os.path.join(source_dir, name)
-    if exists(spark, folder):
-        return reader.option("recursiveFileLookup", "true").parquet(folder)
+    for folder in (os.path.join(source_dir, name), os.path.join(source_dir, f"{name}.parquet")):
+        if exists(spark, folder, folder=True):
+            return reader.option("recursiveFileLookup", "true").parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
 
@@ -83,7 +86,8 @@ def latest_version_intake(spark: SparkSession, source_dir: str, root: str, max_f
 
 
 def incremental_form_intake(spark: SparkSession, source_dir: str) -> DataFrame:
-    return latest_version_intake(spark, source_dir, scratch_dir(spark, "incremental_form_intake", uuid.uuid4().hex))
+    root = scratch_dir(spark, "incremental_form_intake", uuid.uuid4().hex)
+    return latest_version_intake(spark, source_dir, root, FILES_AT_ONCE)
 
 
 INCREMENTAL_FORM_INTAKE_SQL = """

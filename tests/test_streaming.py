@@ -54,6 +54,19 @@ def test_field_values_with_shuffled_batches(spark, sf_dir):
     assert_same(final, duck(sf_dir), up.UPSERT_FIELD_VALUES_SQL)
 
 
+def test_extracts_written_as_folders_are_read(spark):
+    source = tempfile.mkdtemp(prefix="run-")
+    forms = spark.createDataFrame([("A", 1), ("A", 2), ("B", 1)], "refid string, seq int").selectExpr(
+        "*", "'1' AS status", "'u' AS created_by", "TIMESTAMP_NTZ '2020-01-01 00:00:00' AS created_on")
+    forms.repartition(3).write.parquet(os.path.join(source, "forms.parquet"))
+    fields = spark.createDataFrame([("A", "k", "old", 1), ("A", "k", "new", 2)],
+                                   "refid string, data_id string, data_value string, row_no long")
+    fields.repartition(2).write.parquet(os.path.join(source, "form_fields.parquet"))
+    latest = up.incremental_form_intake(spark, source).select("refid", "seq", "versions_seen")
+    assert sorted(map(tuple, latest.collect())) == [("A", 2, 2), ("B", 1, 1)]
+    assert [tuple(r) for r in up.upsert_field_values(spark, source).collect()] == [("A", "k", "new", 2, 2)]
+
+
 def test_replayed_batch_counts_once(spark):
     root = tempfile.mkdtemp(prefix="run-")
     schema = "refid string, data_id string, data_value string, row_no long"
