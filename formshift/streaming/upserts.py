@@ -121,7 +121,7 @@ def current_field_values(spark: SparkSession, source_dir: str, root: str, max_fi
 
 
 def upsert_field_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    return current_field_values(spark, source_dir, scratch_dir(spark, "upsert_field_values", uuid.uuid4().hex))
+    return current_field_values(spark, source_dir, scratch_dir(spark, "upsert_field_values", uuid.uuid4().hex), FILES_AT_ONCE)
 
 
 UPSERT_FIELD_VALUES_SQL = """
