@@ -74,7 +74,7 @@ def combined_manifest(t: Tables, process_codes: list[str] | None = None,
     return manifest, unmapped
 
 
-def migrate_attachments(spark: SparkSession, t: Tables, share_root: str, transport, paths: RunPaths,
+def migrate_attachments(spark: SparkSession, t: Tables, share_root: str | DataFrame, transport, paths: RunPaths,
                         process_codes: list[str] | None = None, run_id: str | None = None,
                         form_slots: Mapping[str, tuple[int, str]] = documents.FORM_SLOTS,
                         field_slots: Mapping[str, tuple[int, str]] = documents.FIELD_SLOTS) -> dict[str, DataFrame]:
@@ -89,14 +89,14 @@ def migrate_attachments(spark: SparkSession, t: Tables, share_root: str, transpo
 
 
 def migrate_workflow_attachments(spark: SparkSession, tasks: DataFrame, workflows: DataFrame, processes: DataFrame,
-                                 t: Tables, share_root: str, transport, paths: RunPaths,
+                                 t: Tables, share_root: str | DataFrame, transport, paths: RunPaths,
                                  run_id: str | None = None) -> dict[str, DataFrame]:
     """Run every stage for the files of active workflow tasks; the files keep their own labels."""
     manifest = workflow_manifest(tasks, workflows, processes, t).withColumn("slot", F.lit(WORKFLOW_LABEL))
     return deliver(spark, manifest, t["cms_files"], share_root, transport, paths, [WORKFLOW_LABEL], run_id=run_id)
 
 
-def deliver(spark: SparkSession, manifest: DataFrame, cms_files: DataFrame, share_root: str, transport,
+def deliver(spark: SparkSession, manifest: DataFrame, cms_files: DataFrame, share_root: str | DataFrame, transport,
             paths: RunPaths, slot_order: list[str], unmapped: DataFrame | None = None,
             run_id: str | None = None) -> dict[str, DataFrame]:
     """Locate, send, log and write back the files of ``manifest``; returns the stored outputs, read back."""
@@ -107,7 +107,7 @@ def deliver(spark: SparkSession, manifest: DataFrame, cms_files: DataFrame, shar
     held = cms_files.filter(F.col("logical_doc_id").isNotNull()).select(F.col("file_id").alias("__held"))
     unsent = located.join(held, F.col("file_id") == F.col("__held"), "left_anti")
     requests = uploads.pending_requests(uploads.upload_requests(unsent), uploads.read_ledger(spark, paths.ledger))
-    results = spark.read.parquet(write_snapshot(uploads.upload(requests, transport), run_dir, "results"))
+    results = spark.read.parquet(write_snapshot(uploads.upload(requests, transport, share=share_root), run_dir, "results"))
     done = uploads.outcomes(results)
     uploads.ledger_rows(done, run_id, unmapped).write.mode("append").parquet(paths.ledger)
     ledger = spark.read.parquet(paths.ledger)

@@ -139,7 +139,7 @@ def _loaded_headers(spark: SparkSession, form_root: str) -> DataFrame | None:
     return loaded
 
 
-def certificate_run(spark: SparkSession, t: Tables, code: str, share_root: str, transport,
+def certificate_run(spark: SparkSession, t: Tables, code: str, share_root: str | DataFrame, transport,
                     run_dir: str, ledger_path: str, run_id: str) -> tuple[DataFrame, DataFrame]:
     """Upload the form type's self-certificates; returns the updated registry and ``(refid, doc id)``.
 
@@ -155,7 +155,7 @@ def certificate_run(spark: SparkSession, t: Tables, code: str, share_root: str,
                             (-1 - F.shiftrightunsigned(F.xxhash64("application_number", "file_name"), 2)).alias("file_id"))
     located = locate_files(manifest, share_root)
     requests = uploads.pending_requests(uploads.upload_requests(located), uploads.read_ledger(spark, ledger_path))
-    results = spark.read.parquet(write_snapshot(uploads.upload(requests, transport), run_dir, "certificate_results"))
+    results = spark.read.parquet(write_snapshot(uploads.upload(requests, transport, share=share_root), run_dir, "certificate_results"))
     uploads.ledger_rows(uploads.outcomes(results), run_id).write.mode("append").parquet(ledger_path)
     done = spark.read.parquet(ledger_path).filter(
         (F.col("status") == uploads.UPLOADED) & (F.col("doc_type_name") == CERTIFICATE))
@@ -167,7 +167,7 @@ def certificate_run(spark: SparkSession, t: Tables, code: str, share_root: str,
     return registry, by_app
 
 
-def migrate_form(spark: SparkSession, t: Tables, job: FormJob, share_root: str, transport, root: str,
+def migrate_form(spark: SparkSession, t: Tables, job: FormJob, share_root: str | DataFrame, transport, root: str,
                  run_id: str | None = None) -> DataFrame:
     """Run every step for one form type; returns ``(step, rows)`` counted from what was written."""
     run_id = run_id or ar.new_run_id()
@@ -251,7 +251,7 @@ def migrate_form(spark: SparkSession, t: Tables, job: FormJob, share_root: str,
     return out
 
 
-def run_form_migration(spark: SparkSession, source_dir: str, share_root: str, transport, root: str,
+def run_form_migration(spark: SparkSession, source_dir: str, share_root: str | DataFrame, transport, root: str,
                        process_code: str = "AOA", brought: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Migrate one form type; ``brought`` adds sources outside the extracts, by the names in ``FORM_JOBS``."""
     t = load_many(spark, source_dir, RUN_TABLES)

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from formshift.functions import clean
 from formshift.operators.joins import update_by_key
-from formshift.sources.fileshare import FOUND, MISSING, NO_NAME as NAMELESS, read_bytes
+from formshift.sources.fileshare import CONTENT, FOUND, MISSING, NO_NAME as NAMELESS, read_bytes, with_content
 from formshift.sources.snapshots import exists
 
 UPLOADED, NO_ID, FAILED, NO_NAME, NOT_FOUND, UNMAPPED = (
@@ -69,7 +69,7 @@ def _sender(transport: Transport):
                     replies.append(None), errors.append(None)
                     continue
                 try:
-                    content = read_bytes(row.path)
+                    content = getattr(row, CONTENT) if CONTENT in pdf else read_bytes(row.path)
                     fields = {"referenceNumber": row.application_number, "block": row.block_name,
                               "regime": row.regime, "financialYear": row.fiscal_year, "label": row.doc_type_name,
                               "process": getattr(row, "process_name", None),
@@ -78,22 +78,26 @@ def _sender(transport: Transport):
                     errors.append(None)
                 except Exception as exc:  # one failed file must not stop the others
                     replies.append(None), errors.append(f"{type(exc).__name__}: {exc}")
-            out = pdf.copy()
+            out = pdf.drop(columns=CONTENT, errors="ignore")
             out["reply"], out["error"] = replies, errors
             yield out
 
     return run
 
 
-def upload(requests: DataFrame, transport: Transport, partitions: int | None = None) -> DataFrame:
+def upload(requests: DataFrame, transport: Transport, partitions: int | None = None,
+           share: str | DataFrame | None = None) -> DataFrame:
     """Send every found file; one output row per request with ``reply`` or ``error``.
 
     Requests are spread over ``partitions`` tasks by key, so uploads run in
-    parallel and each task holds one file at a time.
+    parallel and each task holds one file at a time.  Files located in a
+    ``share`` that is a table get their bytes from it, a batch of
+    ``spark.sql.execution.arrow.maxBytesPerBatch`` at a time.
     """
     n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = requests.repartition(n, "idempotency_key")
-    schema = StructType(spread.schema.fields + StructType.fromDDL(RESULT_FIELDS).fields)
+    schema = StructType(requests.schema.fields + StructType.fromDDL(RESULT_FIELDS).fields)
+    loaded = with_content(requests, share) if isinstance(share, DataFrame) else requests
+    spread = loaded.repartition(n, "idempotency_key")
     return spread.mapInPandas(_sender(transport), schema)
 
 

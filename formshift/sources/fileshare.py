@@ -7,6 +7,10 @@ and not with the size of the share.  Listing the share with Spark's
 ``binaryFile`` source instead (``share_listing``) costs a listing of every
 file on the share and silently skips empty files and names starting with
 ``_`` or ``.``, which a migration must report rather than miss.
+
+A share of millions of small files is better landed first, as a table of
+``file_name`` and ``content``: opening each file costs more than its bytes.  The
+functions here take such a table wherever they take a folder, and join it by name.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from pyspark.sql.types import StructType
 
 FOUND, EMPTY, MISSING, UNREADABLE, NO_NAME = "found", "empty file", "file not found", "unreadable", "no file name"
 LOCATED_FIELDS = "path string, size long, locate_status string"
+CONTENT = "share_content"
 
 
 def _local(path: str) -> str:
@@ -118,19 +123,41 @@ def _lookup(root: str):
     return run
 
 
-def locate_files(manifest: DataFrame, root: str) -> DataFrame:
+def _matched(named: DataFrame, files: DataFrame) -> DataFrame:
+    """Look names up in a share landed as a table, which holds each name once; a NULL content could not be read."""
+    held = files.select(F.col("file_name").alias("__name"), F.octet_length("content").cast("long").alias("size"))
+    leaves = F.col("file_name").rlike(r"^/|(^|/)\.\.(/|$)")
+    state = (F.when(F.col("size") > 0, FOUND).when(F.col("size") == 0, EMPTY)
+             .when(F.col("__name").isNotNull() | leaves, UNREADABLE).otherwise(MISSING))
+    joined = named.join(held, F.col("file_name") == F.col("__name"), "left")
+    return joined.select(*named.columns, F.col("__name").alias("path"), "size", state.alias("locate_status"))
+
+
+def with_content(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the bytes of found files from a share landed as a table."""
+    held = files.select(F.col("file_name").alias("__name"), F.col("content").alias(CONTENT))
+    # Rows without a path match nothing; their own key keeps them from meeting in one task.
+    name = F.coalesce("path", "idempotency_key")
+    return requests.join(held, (name == F.col("__name")) & (F.col("locate_status") == FOUND), "left").drop("__name")
+
+
+def locate_files(manifest: DataFrame, share: str | DataFrame) -> DataFrame:
     """Add ``path``, ``size`` and ``locate_status`` to every manifest row (``file_name`` column).
 
+    ``share`` is a folder, a URI or a table of ``file_name`` and ``content``.
     Status is 'no file name' for a NULL or blank name, 'found', 'empty file',
     'file not found' or 'unreadable' (also for a name that would lead outside
     the share).
     """
     blank = F.col("file_name").isNull() | (F.trim("file_name") == F.lit(""))
     named = manifest.filter(~blank)
-    schema = StructType(named.schema.fields + StructType.fromDDL(LOCATED_FIELDS).fields)
-    # Rows are tiny but each waits for the share, so they are spread over a given number of tasks.
-    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    looked_up = named.repartition(tasks).mapInPandas(_lookup(root), schema)
+    if isinstance(share, str):
+        schema = StructType(named.schema.fields + StructType.fromDDL(LOCATED_FIELDS).fields)
+        # Rows are tiny but each waits for the share, so they are spread over a given number of tasks.
+        tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        looked_up = named.repartition(tasks).mapInPandas(_lookup(share), schema)
+    else:
+        looked_up = _matched(named, share)
     unnamed = manifest.filter(blank).withColumns({
         "path": F.lit(None).cast("string"), "size": F.lit(None).cast("long"), "locate_status": F.lit(NO_NAME)})
     return looked_up.unionByName(unnamed)

@@ -113,3 +113,22 @@ def test_uri_shares_behave_like_mounted_ones(spark):
     done = uploads.outcomes(uploads.upload(uploads.upload_requests(located), FolderDocumentStore(
         tempfile.mkdtemp(prefix="run-"))))
     assert {r.file_id for r in done.filter("status = 'uploaded'").collect()} == {1, 2, 4, 8}
+
+
+def test_shares_landed_as_tables_behave_like_folders(spark):
+    folder = _share()
+    rows = [(name, open(os.path.join(folder, name), "rb").read()) for name in os.listdir(folder)]
+    share = spark.createDataFrame(rows, "file_name string, content binary")
+    root = tempfile.mkdtemp(prefix="run-")
+    stores = {kind: FolderDocumentStore(os.path.join(root, kind)) for kind in ("folder", "table")}
+    seen = {}
+    for kind, held in (("folder", folder), ("table", share)):
+        located = locate_files(_manifest(spark), held)
+        done = uploads.outcomes(uploads.upload(uploads.upload_requests(located), stores[kind], share=held))
+        assert "share_content" not in done.columns
+        seen[kind] = (sorted((r.file_id, r.locate_status, r.size) for r in located.collect()),
+                      sorted((r.file_id, r.status, r.logical_doc_id) for r in done.collect()))
+    assert seen["table"] == seen["folder"]
+    for key in ("file-1", "file-2", "file-4", "file-8"):
+        kept = [open(os.path.join(s.root, key, "content"), "rb").read() for s in stores.values()]
+        assert kept[0] == kept[1] != b""
