@@ -89,10 +89,14 @@ def keep_if_in(df: DataFrame, col: str, other: DataFrame, other_col: str) -> Dat
 
 
 def orphans(child: DataFrame, parent: DataFrame, child_col: Column, parent_col: Column) -> DataFrame:
-    """Child rows whose non-NULL reference has no parent (all child columns kept)."""
+    """Child rows whose non-NULL reference has no parent (all child columns kept).
+
+    Not an anti join, which Spark moves below a grouping of the child rows: it would then sort every
+    row of a heavily repeated value in one task, instead of the one row that counts them.
+    """
     p = parent.select(parent_col.alias("__p")).filter(F.col("__p").isNotNull()).distinct()
     c = child.filter(child_col.isNotNull())
-    return c.join(p, child_col == F.col("__p"), "left_anti")
+    return c.join(p, child_col == F.col("__p"), "left").filter(F.col("__p").isNull()).drop("__p")
 
 
 def attach_parent(child: DataFrame, parent_ids: DataFrame, key: str, parent_key: str,

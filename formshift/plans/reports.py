@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from formshift.functions import clean
 from formshift.operators.attachments import application_files
 from formshift.operators.joins import creator_crosswalk, orphans
-from formshift.operators.reshape import repeat_stats
+from formshift.operators.reshape import repeat_stats, union_all
 from formshift.operators.select import is_live
 from formshift.plans import sqlparts as q
 from formshift.sources.tables import load, load_many
@@ -161,18 +161,18 @@ RELATIONS = {
 
 def orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_many(spark, source_dir, {n for r in RELATIONS.values() for n in (r[0], r[2])})
-    parts = []
-    for name, (child, ccol, parent, pcol) in RELATIONS.items():
-        # Count per child value first: partial aggregation shrinks a heavily
-        # repeated value to one row before the anti-join shuffle.
-        values = (t[child].filter(F.col(ccol).isNotNull())
-                  .groupBy(F.col(ccol).cast("string").alias("orphan_value")).agg(F.count(F.lit(1)).alias("child_rows")))
-        found = orphans(values, t[parent], F.col("orphan_value"), F.col(pcol).cast("string"))
-        parts.append(found.select(F.lit(name).alias("relation"), "orphan_value", "child_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def references(table: int, column: int) -> DataFrame:
+        """One side of all relations as ``<relation>:<value>``, so that a single join checks them."""
+        return union_all(*[t[r[table]].filter(F.col(r[column]).isNotNull()).select(
+            F.concat(F.lit(f"{name}:"), F.col(r[column]).cast("string")).alias("reference")) for name, r in RELATIONS.items()])
+
+    # Counted per value first: partial aggregation shrinks a heavily repeated value to one row before the shuffle.
+    counted = references(0, 1).groupBy("reference").agg(F.count(F.lit(1)).alias("child_rows"))
+    found = orphans(counted, references(2, 3).withColumnRenamed("reference", "parent"), F.col("reference"), F.col("parent"))
+    relation = F.substring_index("reference", ":", 1)
+    return found.select(relation.alias("relation"), F.expr("substring(reference, instr(reference, ':') + 1)").alias("orphan_value"),
+                        "child_rows")
 
 
 ORPHAN_REPORT_SQL = " UNION ALL ".join(

@@ -89,3 +89,10 @@ def test_form_rows_are_dealt_to_accepted_and_rejected_in_one_pass(spark, sf_dir)
     assert accepted.where("reasons != ''").count() == rejected.where("reasons = ''").count() == 0
     none = s.quarantine_forms(t["forms"].limit(0), t["user_map"], new_run_dir(spark, "form_rows"))
     assert none.counts == {ACCEPTED: 0, REJECTED: 0} and none.part(REJECTED).count() == 0
+
+
+def test_references_are_counted_before_they_are_checked(spark, sf_dir):
+    """One application with very many fields reaches the join as one row."""
+    plan = r.orphan_report(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1
+    assert plan.index("Join") < plan.index("count(1)")
