@@ -32,13 +32,15 @@ def global_positions(df: DataFrame, order: Sequence[str | Column], out: str = "p
     """Add ``out``: 0-based position of each row in the total ``order``.
 
     ``order`` must be a total order over the rows (unique), otherwise tied
-    rows are numbered in an arbitrary but consistent order.
+    rows are numbered in an arbitrary but consistent order.  With 0
+    ``partitions``, adaptive execution sizes them, so few rows take few tasks.
     """
     spark = df.sparkSession
     scratch_dir(spark)  # makes sure the shared checkpoint folder is set
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _cols(order)
-    ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions")) if partitions is None else partitions
+    spread = df.repartitionByRange(n, *cols) if n else df.repartitionByRange(*cols)
+    ranged = (spread.sortWithinPartitions(*cols)
               .withColumn("__mid", F.monotonically_increasing_id()))
     ranged = ranged.checkpoint(eager=True)
     ranged = ranged.withColumns({"__part": F.shiftright(F.col("__mid"), 33),
@@ -57,7 +59,7 @@ def global_positions(df: DataFrame, order: Sequence[str | Column], out: str = "p
 def dense_ids(df: DataFrame, key: str, start: int, out: str = "id") -> DataFrame:
     """``start + rank - 1`` of each distinct ``key`` in ascending binary order."""
     keys = df.select(key).distinct()
-    return global_positions(keys, [key], "__pos").select(
+    return global_positions(keys, [key], "__pos", partitions=0).select(
         key, (F.col("__pos") + F.lit(start)).cast("bigint").alias(out))
 
 

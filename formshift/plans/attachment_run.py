@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formshift.functions import clean
+from formshift.operators.attachments import unpivot_slots
+from formshift.operators.joins import gate
 from formshift.plans import documents, uploads
 from formshift.plans.children import WORKFLOW_LABEL, workflow_manifest
 from formshift.sources.fileshare import locate_files
@@ -49,29 +51,35 @@ def new_run_id() -> str:
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
+def of_form_types(t: Tables, process_codes: list[str]) -> Tables:
+    """The tables with the form versions and registry rows of applications that have a version of these form types."""
+    wanted = t["forms"].filter(F.col("process_code").isin(process_codes)).select(F.col("refid").alias("application")).distinct()
+    return {**t, "forms": gate(t["forms"], wanted, "refid", "application"),
+            "work_items": gate(t["work_items"], wanted, "ref_id", "application")}
+
+
 def combined_manifest(t: Tables, process_codes: list[str] | None = None,
                       form_slots: Mapping[str, tuple[int, str]] = documents.FORM_SLOTS,
                       field_slots: Mapping[str, tuple[int, str]] = documents.FIELD_SLOTS
                       ) -> tuple[DataFrame, DataFrame]:
-    """Files behind form cells and upload keys in one manifest, plus the unmapped-key rows."""
-    forms = documents.form_attachment_manifest(t, slots=form_slots)
-    fields = documents.field_attachment_manifest(t, field_slots)
-    listed = fields.filter(F.col("status") == "listed")
-    created = t["cms_files"].select(F.col("file_id").alias("__fid"), "created_on")
-    versions = documents.migrated_versions(t, ["regime", "blockname"]).select(
-        F.col("refid").alias("__r"), "regime", "blockname")
-    listed = (listed.join(created, F.col("file_id") == F.col("__fid"))
-              .join(versions, F.col("application_number") == F.col("__r"), "left")
-              .select("application_number", F.col("data_id").alias("slot"), "document_type_id", "doc_type_name",
-                      "file_id", "file_name", F.col("created_on"), "regime", F.col("blockname").alias("block_name")))
-    listed = listed.withColumn("fiscal_year", clean.fiscal_year("created_on")).select(*MANIFEST_COLUMNS)
-    manifest = forms.select(*MANIFEST_COLUMNS).unionByName(listed)
-    unmapped = fields.filter(F.col("status") == "unmapped key")
+    """Files behind form cells and upload keys in one manifest, plus the unmapped-key rows.
+
+    Cells and keys are put together first, so that the file tables are joined once for both.
+    """
     if process_codes is not None:
-        wanted = t["forms"].filter(F.col("process_code").isin(process_codes)).select(F.col("refid").alias("__w")).distinct()
-        belongs = F.col("application_number") == F.col("__w")
-        manifest, unmapped = manifest.join(wanted, belongs, "left_semi"), unmapped.join(wanted, belongs, "left_semi")
-    return manifest, unmapped
+        t = of_form_types(t, process_codes)
+    versions = documents.migrated_versions(t, ["regime", "blockname", *form_slots])
+    cells = unpivot_slots(versions, ["refid"], form_slots, keep=["regime", "blockname"])
+    keys = documents.upload_keys(t, field_slots)
+    owners = documents.migrated_versions(t, ["regime", "blockname"]).select(F.col("refid").alias("__r"), "regime", "blockname")
+    mapped = (keys.filter(F.col("__key").isNotNull()).join(owners, F.col("refid") == F.col("__r"), "left")
+              .select("refid", F.col("data_id").alias("slot"), "document_type_id", "doc_type_name",
+                      F.col("data_value").alias("set_id"), "regime", "blockname"))
+    sets = cells.withColumn("__keyed", F.lit(False)).unionByName(mapped.withColumn("__keyed", F.lit(True)))
+    files = documents.files_behind(sets, "set_id", t).dropDuplicates(["__keyed", "refid", "slot", "file_id"])
+    manifest = files.withColumnsRenamed({"refid": "application_number", "blockname": "block_name"}).withColumn(
+        "fiscal_year", clean.fiscal_year("created_on")).select(*MANIFEST_COLUMNS)
+    return manifest, documents.unmapped_keys(keys)
 
 
 def migrate_attachments(spark: SparkSession, t: Tables, share_root: str | DataFrame, transport, paths: RunPaths,

@@ -115,27 +115,35 @@ def field_slots_table(spark: SparkSession, slots: Mapping[str, tuple[int, str]]
     return spark.createDataFrame(rows, "__key string, document_type_id int, doc_type_name string")
 
 
+def upload_keys(t: Tables, slots: Mapping[str, tuple[int, str]] = FIELD_SLOTS) -> DataFrame:
+    """Filled upload keys of registered applications with their document type; ``__key`` is NULL where none is mapped."""
+    spark = t["form_fields"].sparkSession
+    rows = t["form_fields"].filter(F.lower(F.col("data_id")).startswith("btn_") & (F.col("status") == F.lit("1"))
+                                   & F.col("data_value").isNotNull() & (F.col("data_value") != F.lit("")))
+    rows = gate(rows, t["work_items"], "refid", "ref_id").select("refid", "data_id", "data_value").distinct()
+    # The key map is a literal table of a few rows: broadcasting it is bounded.
+    return rows.join(F.broadcast(field_slots_table(spark, slots)), F.col("data_id") == F.col("__key"), "left")
+
+
+def unmapped_keys(keys: DataFrame) -> DataFrame:
+    return keys.filter(F.col("__key").isNull()).select(
+        F.col("refid").alias("application_number"), "data_id", F.lit(None).cast("int").alias("document_type_id"),
+        F.lit(None).cast("string").alias("doc_type_name"), F.lit(None).cast("bigint").alias("file_id"),
+        F.lit(None).cast("string").alias("file_name"), F.lit("unmapped key").alias("status"))
+
+
 def field_attachment_manifest(t: Tables, slots: Mapping[str, tuple[int, str]] = FIELD_SLOTS) -> DataFrame:
     """Files behind upload keys (status 'listed') and unmapped keys (status 'unmapped key').
 
     ``slots`` maps upload keys (matched case-sensitively) to document types;
     document-type ids differ between environments, so each run passes its own.
     """
-    spark = t["form_fields"].sparkSession
-    rows = t["form_fields"].filter(F.lower(F.col("data_id")).startswith("btn_") & (F.col("status") == F.lit("1"))
-                                   & F.col("data_value").isNotNull() & (F.col("data_value") != F.lit("")))
-    rows = gate(rows, t["work_items"], "refid", "ref_id").select("refid", "data_id", "data_value").distinct()
-    # The key map is a literal table of a few rows: broadcasting it is bounded.
-    mapped = rows.join(F.broadcast(field_slots_table(spark, slots)), F.col("data_id") == F.col("__key"), "left")
+    mapped = upload_keys(t, slots)
     listed = files_behind(mapped.filter(F.col("__key").isNotNull()), "data_value", t, ("file_id", "file_name"))
     listed = listed.dropDuplicates(["refid", "data_id", "file_id"]).select(
         F.col("refid").alias("application_number"), "data_id", "document_type_id", "doc_type_name", "file_id",
         "file_name", F.lit("listed").alias("status"))
-    unmapped = mapped.filter(F.col("__key").isNull()).select(
-        F.col("refid").alias("application_number"), "data_id", F.lit(None).cast("int").alias("document_type_id"),
-        F.lit(None).cast("string").alias("doc_type_name"), F.lit(None).cast("bigint").alias("file_id"),
-        F.lit(None).cast("string").alias("file_name"), F.lit("unmapped key").alias("status"))
-    return listed.unionByName(unmapped)
+    return listed.unionByName(unmapped_keys(mapped))
 
 
 def build_field_attachment_manifest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formshift.operators.joins import attach_parent, only_new, update_by_key
+from formshift.operators.joins import attach_parent, gate, only_new, update_by_key
 from formshift.operators.lineage import Relation, cascade_delete, delete_order, removal_counts
 from formshift.operators.numbering import dense_ids
 from formshift.operators.select import Result
@@ -145,7 +145,7 @@ def certificate_run(spark: SparkSession, t: Tables, code: str, share_root: str |
 
     Attempts go to the same ledger as other files, so a certificate is sent until it succeeds once.
     """
-    certs = documents.certificate_manifest(t).filter(
+    certs = documents.certificate_manifest(ar.of_form_types(t, [code])).filter(
         (F.col("process_code") == code) & ~F.col("already_uploaded"))
     manifest = certs.select("application_number", "file_name", "fiscal_year",
                             F.lit(None).cast("string").alias("regime"), F.lit(None).cast("string").alias("block_name"),
@@ -224,7 +224,8 @@ def migrate_form(spark: SparkSession, t: Tables, job: FormJob, share_root: str |
     paths = ar.RunPaths(form_root)
     att = ar.migrate_attachments(spark, t, share_root, transport, paths, [job.process_code], run_id)
     t_after = {**t, "cms_files": att["cms_files"]}
-    links = documents.header_documents(t_after).join(
+    migrated = {**t_after, "forms": gate(t["forms"], ids, "refid", "application_number")}
+    links = documents.header_documents(migrated).join(
         ids.select(F.col("application_number").alias("__a"), F.col("id").alias("header_id")),
         F.col("application_number") == F.col("__a")).drop("__a")
     written["document_links"] = write_snapshot(links, run_dir, "document_links")

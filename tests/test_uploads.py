@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -9,6 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from formshift.plans import uploads
+from formshift.plans.attachment_run import combined_manifest
 from formshift.sources.fileshare import locate_files
 from tests.document_store import FolderDocumentStore
 
@@ -132,3 +134,40 @@ def test_shares_landed_as_tables_behave_like_folders(spark):
     for key in ("file-1", "file-2", "file-4", "file-8"):
         kept = [open(os.path.join(s.root, key, "content"), "rb").read() for s in stores.values()]
         assert kept[0] == kept[1] != b""
+
+
+def _extracts(spark):
+    """Made up for the test: two applications, each with a file behind a form cell and one behind an upload key."""
+    codes = {"AOA/1": "AOA", "BG/1": "BG"}
+    forms = [(a, 1, c, "1", dt.datetime(2020, 5, 1), None, "PSC", "B1", f"{a}-cell", None, None) for a, c in codes.items()]
+    tables = {
+        "forms": (forms, "refid string, seq int, process_code string, status string, created_on timestamp, created_by string, "
+                         "regime string, blockname string, upload_ocr string, scope_work string, fileref string"),
+        "work_items": ([(a,) for a in codes], "ref_id string"),
+        "form_fields": ([(a, k, v, "1") for a in codes for k, v in (("btn_UploadAgreement", f"{a}-key"), ("btn_Other", "x"))],
+                        "refid string, data_id string, data_value string, status string"),
+        "file_sets": ([(f"{a}-{s}", a, "1") for a in codes for s in ("cell", "key")], "fileref string, refid string, active string"),
+        "file_links": ([("AOA/1-cell", 1, 1), ("AOA/1-key", 2, 1), ("BG/1-cell", 3, 1), ("BG/1-key", 4, 1)],
+                       "ref_id string, file_id bigint, is_active int"),
+        "cms_files": ([(i, name, 1, dt.datetime(2020, 5, 1), None) for i, name in enumerate(["a", "b", "c", " "], 1)],
+                      "file_id bigint, file_name string, is_active int, created_on timestamp, logical_doc_id bigint")}
+    root = tempfile.mkdtemp(prefix="run-")
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{root}/{name}")
+    return {name: spark.read.parquet(f"{root}/{name}") for name in tables}
+
+
+def test_one_form_type_lists_its_own_files_and_keys(spark):
+    manifest, unmapped = combined_manifest(_extracts(spark), ["BG"])
+    assert {(r.application_number, r.slot, r.file_id, r.fiscal_year, r.regime) for r in manifest.collect()} == {
+        ("BG/1", "upload_ocr", 3, "2020-2021", "PSC"), ("BG/1", "btn_UploadAgreement", 4, "2020-2021", "PSC")}
+    assert [(r.application_number, r.data_id) for r in unmapped.collect()] == [("BG/1", "btn_Other")]
+
+
+def test_the_file_table_is_read_once_to_list_and_locate_files(spark):
+    share = spark.createDataFrame([("a", b"A"), ("b", b""), (" ", b"S")], "file_name string, content binary")
+    manifest, _ = combined_manifest(_extracts(spark))
+    located = locate_files(manifest, share)
+    assert located._jdf.queryExecution().executedPlan().toString().count("/cms_files") == 1
+    assert {r.file_id: r.locate_status for r in located.collect()} == {
+        1: "found", 2: "empty file", 3: "file not found", 4: "no file name"}
