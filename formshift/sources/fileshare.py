@@ -21,7 +21,7 @@ from urllib.parse import quote
 
 import pandas as pd
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -123,14 +123,16 @@ def _lookup(root: str):
     return run
 
 
-def _matched(named: DataFrame, files: DataFrame) -> DataFrame:
+def _matched(manifest: DataFrame, files: DataFrame, blank: Column) -> DataFrame:
     """Look names up in a share landed as a table, which holds each name once; a NULL content could not be read."""
     held = files.select(F.col("file_name").alias("__name"), F.octet_length("content").cast("long").alias("size"))
     leaves = F.col("file_name").rlike(r"^/|(^|/)\.\.(/|$)")
-    state = (F.when(F.col("size") > 0, FOUND).when(F.col("size") == 0, EMPTY)
+    state = (F.when(blank, NO_NAME).when(F.col("size") > 0, FOUND).when(F.col("size") == 0, EMPTY)
              .when(F.col("__name").isNotNull() | leaves, UNREADABLE).otherwise(MISSING))
-    joined = named.join(held, F.col("file_name") == F.col("__name"), "left")
-    return joined.select(*named.columns, F.col("__name").alias("path"), "size", state.alias("locate_status"))
+    # Rows without a name match nothing; a key of their own keeps them from meeting in one task.
+    name = F.when(blank, F.xxhash64(*manifest.columns).cast("string")).otherwise(F.col("file_name"))
+    joined = manifest.join(held, (name == F.col("__name")) & ~blank, "left")
+    return joined.select(*manifest.columns, F.col("__name").alias("path"), "size", state.alias("locate_status"))
 
 
 def with_content(requests: DataFrame, files: DataFrame) -> DataFrame:
@@ -150,14 +152,13 @@ def locate_files(manifest: DataFrame, share: str | DataFrame) -> DataFrame:
     the share).
     """
     blank = F.col("file_name").isNull() | (F.trim("file_name") == F.lit(""))
+    if not isinstance(share, str):
+        return _matched(manifest, share, blank)
     named = manifest.filter(~blank)
-    if isinstance(share, str):
-        schema = StructType(named.schema.fields + StructType.fromDDL(LOCATED_FIELDS).fields)
-        # Rows are tiny but each waits for the share, so they are spread over a given number of tasks.
-        tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        looked_up = named.repartition(tasks).mapInPandas(_lookup(share), schema)
-    else:
-        looked_up = _matched(named, share)
+    schema = StructType(named.schema.fields + StructType.fromDDL(LOCATED_FIELDS).fields)
+    # Rows are tiny but each waits for the share, so they are spread over a given number of tasks.
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    looked_up = named.repartition(tasks).mapInPandas(_lookup(share), schema)
     unnamed = manifest.filter(blank).withColumns({
         "path": F.lit(None).cast("string"), "size": F.lit(None).cast("long"), "locate_status": F.lit(NO_NAME)})
     return looked_up.unionByName(unnamed)
