Store field value batches without shuffling them first

Symptom: upsert_field_values shuffled its rows three times: once to drop repeats from each batch, again to drop them on reading the table, and once to group by key.
Evidence: on 53 MB of form_fields the three shuffles wrote 119, 113 and 125 MB, and the first took away only 1 % of the rows.
Fix: batches are stored as they come; reading the table drops repeats within and across batches, as it did before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 463 -> 439 s, shuffle 3.76 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.61 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 2110 -> 1554 s, shuffle 22.78 -> 7.54 GB, spill 0.00 -> 0.00 GB, read 6.67 -> 9.64 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 839 -> 134 MB; with hot keys, at 1 GB of input CPU 485 -> 409 s, shuffle 3.49 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 2.24 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -1,9 +1,9 @@
 """Upserted tables maintained from Structured Streaming sources.
 
-Each micro-batch is reduced to what it says about its keys and appended to a
-Parquet folder.  Reading the table groups that folder by key once more.  The
-aggregates don't mind the order of rows or seeing one twice, so late rows,
-repeats, and a batch that is replayed after a restart all leave the table right.
+Each micro-batch is appended to a Parquet folder, reduced first where that makes
+it smaller.  Reading the table groups that folder by key.  The aggregates don't
+mind the order of rows or seeing one twice, so late rows, repeats, and a batch
+that is replayed after a restart all leave the table right.
 
 ``latest_version_intake`` keeps each application's latest form version;
 ``current_field_values`` keeps the current value of each (application, key).
@@ -31,7 +31,7 @@ FILES_AT_ONCE = 64
 
 def run_upserts(stream: DataFrame, reduce_batch: Callable[[DataFrame], DataFrame], root: str,
                 processing_time: str | None = None) -> StreamingQuery | None:
-    """Append each reduced micro-batch to ``<root>/table``.
+    """Append what ``reduce_batch`` makes of each micro-batch to ``<root>/table``.
 
     By default every available input file is processed and the call returns
     when done; with ``processing_time`` (e.g. ``'1 minute'``) the stream keeps
@@ -116,7 +116,8 @@ def current_field_values(spark: SparkSession, source_dir: str, root: str, max_fi
     """Take in the key/value files that have landed in ``source_dir`` and return the maintained table."""
     stream = extract_stream(spark, source_dir, "form_fields", max_files_per_trigger).select(
         "refid", "data_id", "data_value", "row_no")
-    run_upserts(stream, lambda batch: batch.dropDuplicates(["row_no"]), root)
+    # Kept as they come: repeats may span batches, so reading the table has to drop them anyway.
+    run_upserts(stream, lambda batch: batch, root)
     return field_values_table(spark, root).select(*FIELD_VALUE_COLUMNS)
 
 

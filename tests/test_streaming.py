@@ -78,6 +78,28 @@ def test_replayed_batch_counts_once(spark):
     assert (r.data_value, r.last_row_no, r.changes) == (None, 2, 3)
 
 
+def test_taking_in_field_values_moves_no_rows_between_tasks(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="run-")
+    schema = "refid string, data_id string, data_value string, row_no long"
+    rows = [("A", "k", "old", 1), ("A", "k", "", 2), ("A", "K", None, 3), ("B", "k", "x", 4)]
+    for name, part in (("p0", rows[:3] + rows[:2]), ("p1", rows[1:])):  # repeats within a batch and across batches
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(os.path.join(work, "src", "form_fields", name))
+    plans = []
+    run_upserts = up.run_upserts
+
+    def noting_plans(stream, reduce_batch, root):
+        def noted(batch):
+            reduced = reduce_batch(batch)
+            plans.append(reduced._jdf.queryExecution().executedPlan().toString())
+            return reduced
+        return run_upserts(stream, noted, root)
+
+    monkeypatch.setattr(up, "run_upserts", noting_plans)
+    table = up.current_field_values(spark, os.path.join(work, "src"), os.path.join(work, "state"))
+    assert {tuple(r) for r in table.collect()} == {("A", "k", "", 2, 2), ("A", "K", None, 3, 1), ("B", "k", "x", 4, 1)}
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+
+
 def test_continuous_intake_keeps_up_with_arrivals(spark, sf_dir):
     work = tempfile.mkdtemp(prefix="run-")
     forms = load(spark, sf_dir, "forms")
