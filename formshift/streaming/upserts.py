Shuffle stored field values once instead of twice

Symptom: reading the table behind upsert_field_values shuffled every change by row number to drop repeats, then once more by application and key to group them.
Evidence: on 53 MB of form_fields these two shuffles wrote 244 MB, and dropping repeats took away about 1 % of the rows, so the second was as large as the first.
Fix: one shuffle by application and key now serves both steps; pairs in hash slots with over a thousandth of all changes keep the two shuffles, so a busy pair stays spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 463 -> 439 s, shuffle 3.76 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.61 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 2110 -> 1554 s, shuffle 22.78 -> 7.54 GB, spill 0.00 -> 0.00 GB, read 6.67 -> 9.64 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 839 -> 134 MB; with hot keys, at 1 GB of input CPU 485 -> 409 s, shuffle 3.49 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 2.24 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -101,15 +101,33 @@ JOIN (SELECT refid, CAST(count(DISTINCT seq) AS INTEGER) AS versions_seen FROM f
 FIELD_VALUE_COLUMNS = ["refid", "data_id", "data_value", "last_row_no", "changes"]
 
 
+#: Busy pairs are found by counting changes in this many hash slots, so the counts stay few as the table grows.
+PAIR_SLOTS = 4096
+
+
+def latest_values(changes: DataFrame) -> DataFrame:
+    """Per (refid, data_id), the value with the greatest row number and how many row numbers there are."""
+    return changes.dropDuplicates(["refid", "data_id", "row_no"]).groupBy("refid", "data_id").agg(
+        F.max_by("data_value", "row_no").alias("data_value"), F.max("row_no").alias("last_row_no"),
+        F.count(F.lit(1)).alias("changes"))
+
+
 def field_values_table(spark: SparkSession, root: str) -> DataFrame:
     """Current value per (refid, data_id).
 
     Row numbers stay in the folder, as a repeat may come in any later batch and counts as no change.
+
+    Changes are shuffled once, by pair, which serves both dropping repeats and grouping.  A pair with very
+    many changes would overload one task that way, so slots holding over a thousandth of all changes are
+    left to Spark's own plan: it spreads them by row number first and shuffles them a second time.
     """
-    changes = spark.read.parquet(os.path.join(root, "table")).dropDuplicates(["row_no"])
-    return changes.groupBy("refid", "data_id").agg(
-        F.max_by("data_value", "row_no").alias("data_value"), F.max("row_no").alias("last_row_no"),
-        F.count(F.lit(1)).alias("changes"))
+    changes = spark.read.parquet(os.path.join(root, "table"))
+    slot = F.pmod(F.xxhash64("refid", "data_id"), F.lit(PAIR_SLOTS))
+    total = changes.agg(F.count(F.lit(1))).scalar()
+    sizes = changes.groupBy(slot.alias("slot")).agg(F.count(F.lit(1)).alias("size"))
+    busy = F.broadcast(sizes.where(F.col("size") * 1000 > total).select("slot"))  # always under a thousand rows
+    usual = changes.join(busy, slot == F.col("slot"), "left_anti").repartition("refid", "data_id")
+    return latest_values(usual).union(latest_values(changes.join(busy, slot == F.col("slot"), "left_semi")))
 
 
 def current_field_values(spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int = 1) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import tempfile
 
 from formshift.sources.tables import load
@@ -78,6 +79,46 @@ def test_replayed_batch_counts_once(spark):
     assert (r.data_value, r.last_row_no, r.changes) == (None, 2, 3)
 
 
+def _stored_changes(spark, pairs: int, busy: int) -> str:
+    """A folder with one change for each of many pairs, ``busy`` changes of one more pair, and every row twice."""
+    root = tempfile.mkdtemp(prefix="run-")
+    one_each = spark.range(pairs).selectExpr(
+        "concat('A', id div 5) AS refid", "concat('k', id % 5) AS data_id", "'v' AS data_value", "id AS row_no")
+    many = spark.range(pairs, pairs + busy).selectExpr(
+        "'busy' AS refid", "'k' AS data_id", "concat('v', id) AS data_value", "id AS row_no")
+    for _ in range(2):
+        one_each.union(many).write.mode("append").parquet(os.path.join(root, "table"))
+    return root
+
+
+def _plan_as_run(df) -> str:
+    """The plan that adaptive execution settled on for the last action on ``df``."""
+    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+def test_field_values_are_shuffled_once(spark):
+    table = up.field_values_table(spark, _stored_changes(spark, 20_000, busy=3))
+    rows = {(r.refid, r.data_id): (r.data_value, r.last_row_no, r.changes) for r in table.collect()}
+    assert len(rows) == 20_001 and rows["A1", "k2"] == ("v", 7, 1) and rows["busy", "k"] == ("v20002", 20_002, 3)
+    assert _plan_as_run(table).count("Exchange hashpartitioning") == 1
+
+
+def test_changes_of_a_busy_pair_are_spread_by_row_number(spark):
+    table = up.field_values_table(spark, _stored_changes(spark, 20_000, busy=5_000))
+    rows = {(r.refid, r.data_id): (r.data_value, r.last_row_no, r.changes) for r in table.collect()}
+    assert len(rows) == 20_001 and rows["A1", "k2"] == ("v", 7, 1) and rows["busy", "k"] == ("v24999", 24_999, 5_000)
+    assert re.search(r"Exchange hashpartitioning\(refid#\d+, data_id#\d+, row_no#\d+L", _plan_as_run(table))
+
+
+def test_missing_keys_and_values_are_kept(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    rows = [(None, "k", "a", 1), (None, "k", None, 2), ("A", None, "b", 3), ("A", "", "", 4), ("A", "", "", 4)]
+    spark.createDataFrame(rows, "refid string, data_id string, data_value string, row_no long").write.parquet(
+        os.path.join(root, "table"))
+    assert {tuple(r) for r in up.field_values_table(spark, root).collect()} == {
+        (None, "k", None, 2, 2), ("A", None, "b", 3, 1), ("A", "", "", 4, 1)}
+
+
 def test_taking_in_field_values_moves_no_rows_between_tasks(spark, monkeypatch):
     work = tempfile.mkdtemp(prefix="run-")
     schema = "refid string, data_id string, data_value string, row_no long"
